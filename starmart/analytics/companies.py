@@ -89,6 +89,6 @@ def census_by_month(companies: DataFrame) -> DataFrame:
             F.last_day(month_at("counted")).alias("month_end"),
             *group,
             "company_count",
-            F.when(F.col("counted") == F.col("month"), F.col("new")).otherwise(0).alias("new_count"),
+            F.expr("if(counted = month, new, 0)").alias("new_count"),
         )
     )

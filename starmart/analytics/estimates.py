@@ -32,15 +32,15 @@ def active_companies(reviews: DataFrame) -> DataFrame:
 
 def premium_quantiles(policies: DataFrame, timeline: DataFrame) -> DataFrame:
     """Per industry: the exact range of premiums and estimates of their p50, p90 and p99."""
-    percents = (50, 90, 99)
-    estimates = F.percentile_approx("premium_amount", [p / 100 for p in percents], _QUANTILE_ACCURACY)
+    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    estimates = F.percentile_approx("premium_amount", list(shares.values()), _QUANTILE_ACCURACY)
     return (
         policies_with(["industry"], policies, timeline)
         .groupBy("industry")
         .agg(
             F.count("*").alias("policy_count"),
             F.min("premium_amount").alias("min_premium"),
-            *(estimates[n].alias(f"p{percent}") for n, percent in enumerate(percents)),
+            *(estimates[n].alias(name) for n, name in enumerate(shares)),
             F.max("premium_amount").alias("max_premium"),
         )
     )

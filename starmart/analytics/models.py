@@ -105,13 +105,14 @@ def segment_companies(
         )
         .where("review_count > 0")
     )
-    if companies.isEmpty():
-        return companies.withColumn("segment", F.lit(1))
     axes = [F.log1p("review_count"), F.col("avg_rating"), F.log1p("premium_sum")]
+    varying = _standardised(companies, axes)
+    if not varying:
+        return companies.withColumn("segment", F.lit(1))
     points = (
         companies.repartition(_SEGMENT_PARTITIONS, "company_id")
         .sortWithinPartitions("company_id")
-        .withColumn("features", array_to_vector(F.array(*_standardised(companies, axes))))
+        .withColumn("features", array_to_vector(F.array(*varying)))
     )
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3).fit(points)
     segment = (F.col("prediction") + 1).alias("segment")
@@ -135,9 +136,10 @@ def _fit_log_odds(training: DataFrame, outcome: str, features: Sequence[str]) ->
 
 
 def _standardised(df: DataFrame, axes: Sequence[Column]) -> list[Column]:
-    """The axes scaled to mean 0 and variance 1 over ``df``; a constant axis becomes 0."""
+    """The axes scaled to mean 0 and variance 1 over ``df``, leaving out those that don't vary."""
     moments = df.agg(*(F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
     return [
-        F.round((axis - mean) / deviation, _STABLE_DIGITS) if deviation > 1e-12 else F.lit(0.0)
+        F.round((axis - mean) / deviation, _STABLE_DIGITS)
         for axis, (mean, deviation) in zip(axes, moments)
+        if deviation is not None and deviation > 1e-12
     ]

@@ -27,9 +27,10 @@ def weekly_channel_ratings(reviews: DataFrame) -> DataFrame:
             F.avg("rating").alias("avg_rating"),
         )
     )
-    # Channels are free text, so a week's rows are totalled and joined back, not windowed.
+    # Channels are free text, so a week's rows are totalled rather than windowed. The calendar
+    # bounds the number of totals.
     totals = weekly.groupBy("week_start").agg(F.sum("review_count").alias("week_count"))
-    return weekly.join(totals, "week_start").select(
+    return weekly.join(F.broadcast(totals), "week_start").select(
         "channel",
         "week_start",
         *calendar_attributes("week_start", "week"),
@@ -53,6 +54,7 @@ def rolling_company_rating(
         expired = F.sum(measure).over(so_far.rangeBetween(Window.unboundedPreceding, -days - 1))
         return through_today - F.zeroifnull(expired)
 
+    qualifies = F.col("review_count") >= min_reviews
     return (
         marts.daily_ratings(reviews)
         .withColumns({"day_no": F.unix_date("review_day"), "day_count": F.col("review_count")})
@@ -62,7 +64,7 @@ def rolling_company_rating(
             "review_day",
             "day_count",
             F.col("review_count").alias("review_count_90d"),
-            F.when(F.col("review_count") >= min_reviews, marts.mean_rating()).alias("avg_rating_90d"),
+            F.when(qualifies, marts.mean_rating()).alias("avg_rating_90d"),
         )
     )
 
@@ -76,7 +78,8 @@ def monthly_leaderboards(
 ) -> DataFrame:
     """The leaderboard as of each month's last review day, for all months in one pass.
 
-    Each daily total is sent to the few months whose trailing period can reach it.
+    Each daily total is sent to the few months whose trailing period can reach it. The months'
+    last review days are broadcast; the calendar bounds their number.
     """
     day = F.col("review_day")
     daily = materialize(marts.daily_ratings(reviews))
@@ -96,9 +99,8 @@ def monthly_leaderboards(
 
 def rating_as_was_as_is(reviews: DataFrame, timeline: DataFrame) -> DataFrame:
     """Ratings per industry, by the industry at review time (was) and by today's (now)."""
-    covering = timeline.where(F.col("is_current") | (F.col("valid_from") <= F.col("valid_to")))
     today = F.max_by("industry", "valid_from").over(Window.partitionBy("company_id"))
-    history = covering.withColumns({"was": F.col("industry"), "now": today})
+    history = timeline.withColumns({"was": F.col("industry"), "now": today})
     daily = company_as_of(marts.daily_ratings(reviews), history, "review_day", "was", "now")
     was, now = (F.col(view) == F.col("industry") for view in ("was", "now"))
 

@@ -26,7 +26,9 @@ def parse_utc_timestamp(text: ColumnOrName) -> Column:
     would accept ``2025``, ``2025-3-1`` or a bare clock, which it places on today's date.
     """
     local = extract_padded(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
-    offset = extract_padded(text, _ISO_TIME, 2).cast("interval hour to minute")
+    # Only text with a sign behind its date can have an offset; the rest is spared a second match.
+    signed = as_column(text).contains("+") | (F.locate("-", text, len("YYYY-MM-DD") + 1) > 0)
+    offset = F.when(signed, extract_padded(text, _ISO_TIME, 2).cast("interval hour to minute"))
     return local - F.coalesce(offset, F.expr("INTERVAL '0:00' HOUR TO MINUTE"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.functions import ColumnOrName
+from starmart.functions import ColumnOrName, as_column
 
 # Unicode's white space, which ends at U+3000, plus the separators U+001C..U+001F.
 WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
@@ -12,7 +12,10 @@ WHITESPACE_CLASS = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 def strip_text(text: ColumnOrName, default: str | None = None) -> Column:
     """Remove white space from both ends. ``default`` replaces null, but not blank, text."""
-    stripped = F.btrim(text, F.lit(WHITESPACE))
+    text = as_column(text)
+    # Most values start and end in printable ASCII, which is far cheaper to see than to trim.
+    unpadded = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    stripped = F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITESPACE)))
     return stripped if default is None else F.coalesce(stripped, F.lit(default))
 
 

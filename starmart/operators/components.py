@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.relational import add_up
 from starmart.sources.scratch import materialize
 
 
@@ -55,5 +56,5 @@ def _rewire_smaller(graph: DataFrame) -> DataFrame:
 def _only_stars(graph: DataFrame) -> bool:
     """Whether no node has two parents, or both a parent and a child."""
     ends = graph.selectExpr("stack(2, node, 1, 0, parent, 0, 1) AS (vertex, parents, children)")
-    degrees = ends.groupBy("vertex").agg(F.sum("parents").alias("up"), F.sum("children").alias("down"))
-    return degrees.where("up > 1 OR (up = 1 AND down > 0)").isEmpty()
+    degrees = add_up(ends, ["vertex"], ["parents", "children"])
+    return degrees.where("parents > 1 OR (parents = 1 AND children > 0)").isEmpty()

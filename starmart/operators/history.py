@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.relational import latest_per_key
@@ -55,6 +55,52 @@ def build_versions(
     )
 
 
+def build_timeline(
+    log: DataFrame, key: str, day: str, order: Sequence[str], tracked: Sequence[str], floor: date
+) -> DataFrame:
+    """Each entity's state on every day from ``floor`` on, as :func:`build_versions` defines it.
+
+    Lookups by day don't need the versions that came and went within one. Without them a day is
+    just its first and last state, which aggregation finds, and the only window runs over one
+    row per day. So this takes a single pass over the log, however hot a key is.
+
+    Returns ``key``, the tracked columns, ``valid_from`` and ``valid_to``. One such range can
+    span several versions, if a change was undone on the day it was made.
+    """
+    dated = log.select(key, day, *order, *tracked).dropna(subset=[key, day])
+    observation = F.struct(*order, F.struct(*tracked).alias("state"))
+    days = (
+        latest_per_key(dated, [key, day, *tracked], order)
+        .groupBy(key, day)
+        .agg(F.min(observation).alias("opening"), F.max(observation).alias("closing"))
+        .withColumn("day_no", F.row_number().over(Window.partitionBy(key).orderBy(day)))
+    )
+
+    def start(valid_from: Column, side: str) -> Column:
+        return F.struct(valid_from.alias("valid_from"), F.col(side)["state"].alias("state"))
+
+    backdated = F.when((F.col("day_no") == 1) & (F.col(day) > floor), floor)
+    starts = F.array(start(backdated, "opening"), start(F.col(day), "closing"))
+    states = days.select(key, F.inline(starts)).where(F.col("valid_from").isNotNull())
+    ranges = close_ranges(states.select(key, "valid_from", "state.*"), key, tracked)
+    return ranges.drop("is_current")
+
+
+def close_ranges(states: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    """Let each state last until a different one begins; adds ``valid_to`` and ``is_current``.
+
+    ``states`` has at most one row per key and ``valid_from``, so the calendar bounds the window.
+    """
+    in_time = Window.partitionBy(key).orderBy("valid_from")
+    state = F.struct(*tracked)
+    return (
+        states.withColumn("_unchanged", state.eqNullSafe(F.lag(state).over(in_time)))
+        .where(~F.col("_unchanged"))
+        .withColumn("valid_to", F.date_sub(F.lead("valid_from").over(in_time), 1))
+        .select(key, *tracked, "valid_from", "valid_to", F.isnull("valid_to").alias("is_current"))
+    )
+
+
 def attribute_changes(versions: DataFrame, tracked: Sequence[str]) -> DataFrame:
     """One row per version and tracked attribute that it changed; first versions give none.
 

@@ -6,7 +6,7 @@ the table into slices, each slice numbers its own rows, and the slices' sizes su
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import ColumnOrName
@@ -38,8 +38,8 @@ def number_as_ordered(df: DataFrame, name: str) -> DataFrame:
 
 def first_rows(df: DataFrame, order: Sequence[ColumnOrName], limit: int) -> DataFrame:
     """The first ``limit`` rows with a leading ``position``. Only those rows meet in one task."""
-    position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-    return df.orderBy(*order).limit(limit).select(position.alias("position"), "*")
+    first = df.orderBy(*order).limit(limit).coalesce(1).sortWithinPartitions(*order)
+    return first.select((F.monotonically_increasing_id() + 1).alias("position"), "*")
 
 
 def _slice_shifts(sliced: DataFrame) -> Column:

@@ -1,6 +1,6 @@
 """Table checks. Each returns its findings as rows; what to do about them is up to the caller."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.text import strip_text
 from starmart.operators.relational import union_all
 from starmart.operators.sequences import in_key_order
+from starmart.sources.scratch import materialize
 
 
 def count_nulls(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -35,32 +36,33 @@ def count_repeats(df: DataFrame, column: str) -> DataFrame:
 def count_broken_references(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Check integer foreign keys, each named as in its dimension, in one scan of the fact.
 
-    Per ``column_name``: ``null_rows``, the distinct ``missing_keys`` and the ``orphan_rows``
-    that hold them. Fact and dimension keys meet in an aggregation rather than a join, so hot
-    keys are combined before the shuffle and repeated dimension keys multiply nothing.
+    Per ``column_name``: the fact's ``row_count``, its ``null_rows``, the distinct
+    ``missing_keys`` and the ``orphan_rows`` that hold them.
     """
-    keys = fact.select(*(F.col(column).cast("bigint") for column in dimensions))
-    used = keys.unpivot([], list(dimensions), "column_name", "key").withColumns(
-        {"uses": F.lit(1), "defined": F.lit(False)}
-    )
-    defined = (
-        dimension.select(F.lit(column), F.col(column).cast("bigint"), F.lit(0), F.lit(True))
-        for column, dimension in dimensions.items()
-    )
-    per_key = (
-        union_all([used, *(rows.toDF(*used.columns) for rows in defined)])
-        .unionByName(_placeholders(fact, dimensions), allowMissingColumns=True)
-        .groupBy("column_name", "key")
-        .agg(F.sum("uses").alias("uses"), F.bool_or("defined").alias("defined"))
-    )
     missing = F.col("key").isNotNull() & ~F.col("defined")
-    return per_key.groupBy("column_name").agg(
-        _uses_where(F.col("key").isNull()).alias("null_rows"),
-        F.count_if(missing).alias("missing_keys"),
-        _uses_where(missing).alias("orphan_rows"),
+    return (
+        _key_usage(fact, dimensions)
+        .groupBy("column_name")
+        .agg(
+            F.sum("uses").alias("row_count"),
+            _uses_where(F.col("key").isNull()).alias("null_rows"),
+            F.count_if(missing).alias("missing_keys"),
+            _uses_where(missing).alias("orphan_rows"),
+        )
     )
 
 
+def orphan_rows(fact: DataFrame, identifier: str, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """``identifier``, ``column_name`` and ``key`` of each reference that leads nowhere.
+
+    The missing keys are found first, so the fact is matched against them and not the dimensions.
+    """
+    unknown = _key_usage(fact, dimensions).where("key IS NOT NULL AND NOT defined")
+    missing = materialize(unknown.select("column_name", "key"))
+    references = _references(fact, dimensions, identifier)
+    return references.join(missing, missing.columns, "left_semi").select(references.columns)
+
+
 def without_one_current(history: DataFrame, key: str) -> DataFrame:
     """The entities that have no current version or several, with both counts."""
     return (
@@ -115,7 +117,29 @@ def profile_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _placeholders(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _references(fact: DataFrame, columns: Iterable[str], *kept: str) -> DataFrame:
+    """The fact's foreign keys as rows of ``column_name`` and ``key``."""
+    keys = [F.col(column).cast("bigint").alias(column) for column in columns]
+    return fact.unpivot(list(kept), keys, "column_name", "key")
+
+
+def _key_usage(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Per ``column_name`` and ``key``: its ``uses`` in the fact and whether it is ``defined``.
+
+    Fact and dimension keys meet in an aggregation rather than a join, so hot keys are combined
+    before the shuffle and repeated dimension keys multiply nothing.
+    """
+    used = _references(fact, dimensions).withColumns({"uses": F.lit(1), "defined": F.lit(False)})
+    defined = union_all(_references(table, [column]) for column, table in dimensions.items())
+    return (
+        used.unionByName(defined.withColumns({"uses": F.lit(0), "defined": F.lit(True)}))
+        .unionByName(_placeholders(fact, dimensions), allowMissingColumns=True)
+        .groupBy("column_name", "key")
+        .agg(F.sum("uses").alias("uses"), F.bool_or("defined").alias("defined"))
+    )
+
+
+def _placeholders(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """A weightless row per column, so that an empty table is still reported on."""
     names = F.explode(F.lit(list(columns))).alias("column_name")
     return df.sparkSession.range(0, 1, numPartitions=1).select(names, F.lit(0).alias("uses"))

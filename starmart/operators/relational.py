@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import ColumnOrName, as_column
@@ -19,6 +19,17 @@ def union_labelled(label: str, tables: Mapping[object, DataFrame]) -> DataFrame:
     return union_all(df.select(F.lit(name).alias(label), "*") for name, df in tables.items())
 
 
+def with_computed_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, for costly expressions whose results are going to be filtered on.
+
+    Spark moves a filter below a projection by copying the projected expressions into it, once
+    for each mention. It can't move one below a generator, so these are evaluated once per row.
+    """
+    kept = [name for name in df.columns if name not in columns]
+    one_row = F.array(F.struct(*(value.alias(name) for name, value in columns.items())))
+    return df.select(*kept, F.inline(one_row)).select(*dict.fromkeys([*df.columns, *columns]))
+
+
 def add_up(df: DataFrame, keys: Sequence[ColumnOrName], measures: Sequence[str]) -> DataFrame:
     """Sum additive measures to a coarser grain, keeping their names."""
     return df.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))

@@ -10,7 +10,7 @@ from starmart.operators.numbering import number_rows
 
 # Each pass narrows the search to one of 2^12 hash ranges, until one is small enough to rank.
 _BITS_PER_PASS = 12
-_RANKED_ROWS = 100_000
+_RANKED_ROWS = 20_000
 
 
 def chosen_rows(df: DataFrame, size: int, draws: Draws) -> Column:
@@ -23,19 +23,20 @@ def chosen_rows(df: DataFrame, size: int, draws: Draws) -> Column:
     if size <= 0:
         return F.lit(False)
     candidates = df.select(draws.bits().alias("bits"))
-    wanted, shift = size, 64
-    while wanted > _RANKED_ROWS and shift > 0:
-        shift = max(shift - _BITS_PER_PASS, 0)
+    wanted = size
+    for shift in range(64 - _BITS_PER_PASS, 0, -_BITS_PER_PASS):
         prefix = F.shiftright("bits", shift)
         for value, rows in sorted(candidates.groupBy(prefix).count().collect()):
             if rows >= wanted:
-                candidates = candidates.where(prefix == value)
                 break
             wanted -= rows
         else:
             return F.lit(True)
-    cutoff = candidates.orderBy("bits").limit(wanted).agg(F.max("bits")).first()[0]
-    return F.lit(False) if cutoff is None else draws.bits() <= cutoff
+        candidates = candidates.where(prefix == value)
+        if rows <= _RANKED_ROWS:
+            (cutoff,) = sorted(candidates.collect())[wanted - 1]
+            return draws.bits() <= cutoff
+    raise ValueError("An exact sample needs a unique key, but many rows share one.")
 
 
 def sample_exact(df: DataFrame, size: int, draws: Draws) -> DataFrame:

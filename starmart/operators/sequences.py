@@ -21,6 +21,7 @@ HOT_KEY_SETTING = "spark.starmart.hotKeyRows"
 
 _DEFAULT_HOT_KEY_ROWS = 100_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+_BLOCK_ROWS = 1024
 
 
 class Walk(Protocol):
@@ -51,12 +52,13 @@ def in_key_order(
     hot_keys = _hot_keys(rows, key, limit)
     if hot_keys.isEmpty():
         return ordinary(rows)
-    hot = logic(rows.join(hot_keys, key, "left_semi"), partial(_walk_by_blocks, key, limit))
+    by_blocks = partial(_walk_by_blocks, key, min(limit, _BLOCK_ROWS))
+    hot = logic(rows.join(hot_keys, key, "left_semi"), by_blocks)
     return ordinary(rows.join(hot_keys, key, "left_anti")).unionByName(hot)
 
 
 def _hot_keys(rows: DataFrame, key: str, limit: int) -> DataFrame:
-    """Stored, so that both parts of the split see the same sample."""
+    """Stored, because rows would be lost or doubled unless both parts split on one sample."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
     sampled = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
     return materialize(sampled.where(F.col("count") > limit * fraction).select(key))

@@ -1,6 +1,6 @@
 """The gold stage: build the star schema, and publish it only if its keys hold."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,23 +19,34 @@ Progress = Callable[[str], None]
 
 
 class StarRefusedError(ValueError):
-    """A star schema has null or dangling fact keys. ``findings`` covers all six keys."""
+    """A star schema failed the quality gate. ``findings`` covers all six foreign keys."""
 
     def __init__(self, message: str, findings: DataFrame):
         super().__init__(message)
         self.findings = findings
 
 
-def quality_gate(tables: Tables, layout: StarLayout = GOLD) -> DataFrame:
-    """The findings for the six foreign keys; raises :class:`StarRefusedError` on any fault."""
+def quality_gate(
+    tables: Tables, layout: StarLayout = GOLD, fact_rows: Mapping[str, int] | None = None
+) -> DataFrame:
+    """The findings for the six foreign keys; raises :class:`StarRefusedError` on any fault.
+
+    A fault is a null or dangling key, or a fact with another size than ``fact_rows`` gives for
+    it. The latter is the only trace of a record that found no company version and was dropped.
+    """
     findings = materialize(broken_references(tables, layout))
-    faults = sorted(
-        f"{row.table_name}.{row.column_name} has {row.null_rows} null rows "
-        f"and {row.missing_keys} missing keys"
-        for row in findings.where("null_rows > 0 OR missing_keys > 0").collect()
-    )
+    faults = set()
+    for key in findings.collect():
+        if key.null_rows or key.missing_keys:
+            faults.add(
+                f"{key.table_name}.{key.column_name} has {key.null_rows} null rows "
+                f"and {key.missing_keys} missing keys"
+            )
+        expected = (fact_rows or {}).get(key.table_name, key.row_count)
+        if key.row_count != expected:
+            faults.add(f"{key.table_name} has {key.row_count} rows instead of {expected}")
     if faults:
-        raise StarRefusedError(f"Nothing was published: {'; '.join(faults)}.", findings)
+        raise StarRefusedError(f"Nothing was published: {'; '.join(sorted(faults))}.", findings)
     return findings
 
 
@@ -44,13 +55,15 @@ def publish_star(
     root: str,
     tables: Tables,
     layout: StarLayout = GOLD,
+    fact_rows: Mapping[str, int] | None = None,
     on_written: Progress | None = None,
 ) -> DataFrame:
-    """Pass a candidate through the gate, then make it the gold layer. Returns the findings.
+    """Pass a candidate through :func:`quality_gate`, then make it the gold layer.
 
     Dimensions are written before facts; ``on_written`` is told the name of each finished table.
+    Returns the gate's findings.
     """
-    findings = quality_gate(tables, layout)
+    findings = quality_gate(tables, layout, fact_rows)
     candidate = {name: tables[own] for name, own in zip(GOLD.tables, layout.tables)}
     facts = list(GOLD.foreign_keys)
     dimensions = [name for name in GOLD.tables if name not in facts]
@@ -69,7 +82,10 @@ def publish_star(
 
 def refresh_gold(spark: SparkSession, root: str, on_written: Progress | None = None) -> None:
     """Rebuild all six gold tables from the stored silver tables."""
-    publish_star(spark, root, build_star(**read_silver(spark, root)), on_written=on_written)
+    silver = read_silver(spark, root)
+    fact_rows = {GOLD.review: silver["reviews"].count, GOLD.premium: silver["policies"].count}
+    star = build_star(**silver)
+    publish_star(spark, root, star, GOLD, concurrently(spark, fact_rows), on_written)
 
 
 def read_gold(spark: SparkSession, root: str) -> Tables:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from starmart.operators.numbering import number_as_ordered
-from starmart.operators.relational import union_labelled
+from starmart.operators.relational import union_all
 from starmart.plans.gold import read_gold
 from starmart.session import concurrently
 from starmart.sources import filesystem
@@ -108,11 +108,10 @@ def _summary(staged: Tables) -> DataFrame:
             F.to_json(content, {"ignoreNullFields": "false"}).alias("content"),
         )
 
-    previews = union_labelled("mart", {name: preview(rows) for name, rows in staged.items()})
-    return summarize(staged, previews)
+    return union_all(summarize(name, rows, preview(rows)) for name, rows in staged.items())
 
 
 def _flattened(df: DataFrame) -> DataFrame:
     """CSV has no nested values, so they are written as JSON text."""
     nested = (f.name for f in df.schema if isinstance(f.dataType, (ArrayType, MapType, StructType)))
-    return df.withColumns({name: F.to_json(name) for name in nested})
+    return df.withColumns({name: F.to_json(f"`{name}`") for name in nested})

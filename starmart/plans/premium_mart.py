@@ -19,8 +19,8 @@ _GRAIN = ["city", "year", "month"]
 def premium_totals(spark: SparkSession, folder: str) -> RunningTotals:
     """The stored subtotals behind the premium mart."""
     schema = (
-        "city string, year smallint, month tinyint, "
-        "policy_count bigint, exact_sum decimal(38,12), oversize_sum double"
+        "city string, year smallint, month tinyint, oversize double, "
+        "policy_count bigint, exact_sum decimal(38,12)"
     )
     return RunningTotals(spark, folder, schema, marts.PREMIUM_MEASURES)
 
@@ -65,7 +65,7 @@ class PremiumMart:
         known = known_ids(register)
         policies = self._policies.rows(known)
         if not finished:
-            return marts.premium_subtotals_by_city_month(policies, company_timeline(register))
+            return marts.located_premiums(policies, company_timeline(register))
 
         mentioned = F.broadcast(known_ids(self._register.read(load_no)))
         changed = self._policies.signed_changes(known, load_no)
@@ -81,7 +81,7 @@ class PremiumMart:
         def subtotals(weight: int, observations: DataFrame) -> DataFrame:
             timeline = company_timeline(observations.join(owners, "company_id", "left_semi"))
             side = affected.where(F.col("weight") == weight)
-            return marts.premium_subtotals_by_city_month(side, timeline, F.lit(weight))
+            return marts.located_premiums(side, timeline, F.lit(weight))
 
         return subtotals(-1, self._register.read(*finished)).unionByName(subtotals(1, register))
 

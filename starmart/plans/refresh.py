@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.operators.relational import union_labelled
 from starmart.plans.bronze import by_table_name, land_bronze, read_bronze
@@ -11,7 +12,10 @@ from starmart.plans.marts import mart_files, read_mart, refresh_marts
 from starmart.plans.silver import read_silver, refresh_silver
 from starmart.sources.tables import Feeds
 from starmart.warehouse.audit import row_counts
-from starmart.warehouse.marts import MART_SQL_DIR
+from starmart.warehouse.diagnostics import discarded_rows
+from starmart.warehouse.gold import GOLD
+from starmart.warehouse.marts import MART_SQL_DIR, PREMIUM_MART, RATING_MART, Mart
+from starmart.warehouse.silver import known_ids
 
 STAGES = ("bronze", "silver", "gold", "marts")
 
@@ -57,3 +61,34 @@ def count_outputs(spark: SparkSession, root: str, sql_dir: str = MART_SQL_DIR) -
         "marts": {name: read_mart(spark, root, name) for name in mart_files(spark, sql_dir)},
     }
     return union_labelled("layer", {name: row_counts(tables) for name, tables in layers.items()})
+
+
+def reconcile_layers(spark: SparkSession, root: str) -> DataFrame:
+    """Follow reviews and policies through the stored layers and see that none went astray.
+
+    A feed is ``balanced`` if each bronze row was either kept or discarded for a reason, and the
+    fact and the mart each count exactly the kept rows. Layers left by different runs aren't.
+    """
+    landed, silver, gold = (read(spark, root) for read in (read_bronze, read_silver, read_gold))
+    discarded = discarded_rows(landed, known_ids(silver["companies"]))
+
+    def trail(feed: str, table: str, fact: str, mart: Mart) -> DataFrame:
+        counted = {
+            "bronze_rows": landed[feed],
+            "discarded_rows": discarded.where(F.col("feed") == feed),
+            "silver_rows": silver[table],
+            "fact_rows": gold[fact],
+        }
+        in_mart = read_mart(spark, root, mart.name).agg(F.lit("mart_rows"), F.sum(mart.count))
+        figures = row_counts(counted).union(in_mart)
+        return figures.groupBy().pivot("table_name", [*counted, "mart_rows"]).sum().fillna(0)
+
+    trails = {
+        "review_feed": trail("review_feed", "reviews", GOLD.review, RATING_MART),
+        "policy_feed": trail("policy_feed", "policies", GOLD.premium, PREMIUM_MART),
+    }
+    balanced = F.expr(
+        "bronze_rows = discarded_rows + silver_rows "
+        "AND silver_rows = fact_rows AND fact_rows = mart_rows"
+    )
+    return union_labelled("feed", trails).withColumn("balanced", balanced)

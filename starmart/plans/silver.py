@@ -49,11 +49,10 @@ def write_silver(spark: SparkSession, root: str, feeds: Feeds) -> None:
     with Layer(spark, root, "silver").replacing() as layer:
         write_parquet(clean_companies(feeds["company_feed"]), layer.path("companies"))
         known = known_ids(read_parquet(spark, layer.path("companies"), SILVER_SCHEMAS["companies"]))
-        records = {
-            "reviews": REVIEWS.clean(feeds["review_feed"], known),
-            "policies": POLICIES.clean(feeds["policy_feed"], known),
+        writes = {
+            name: partial(write_parquet, rules.clean(feeds[rules.feed], known), layer.path(name))
+            for name, rules in (("reviews", REVIEWS), ("policies", POLICIES))
         }
-        writes = {name: partial(write_parquet, df, layer.path(name)) for name, df in records.items()}
         concurrently(spark, writes)
 
 
@@ -103,4 +102,6 @@ def park_early_records(feeds: Feeds, path: str) -> DataFrame:
     """Replace ``path`` with the records still waiting for their company; return all that waited."""
     parked = materialize(diagnostics.parked_records(feeds))
     write_parquet(parked.where("released_on IS NULL").drop("released_on", "waited_days"), path)
-    return parked.select("feed", "record_id", "company_id", "parked_on", "released_on", "waited_days")
+    return parked.select(
+        "feed", "record_id", "company_id", "parked_on", "released_on", "waited_days"
+    )

@@ -10,7 +10,8 @@ WITH entries AS (
 SELECT as_of,
   (row_number() OVER (
     PARTITION BY as_of
-    ORDER BY avg_rating_90d DESC, review_count_90d DESC, company_id, company_name))::INT AS position,
+    ORDER BY avg_rating_90d DESC, review_count_90d DESC, company_id, company_name
+  ))::INT AS position,
   * EXCLUDE (as_of)
 FROM entries
 QUALIFY position <= 20

@@ -28,6 +28,11 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.check_foreign_keys(InputTables(spark, data_dir), ARCHIVE)
 
 
+def list_dangling_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived reviews and policies whose keys lead nowhere, as a work list for repairs."""
+    return audit.dangling_facts(InputTables(spark, data_dir), ARCHIVE)
+
+
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeats in the archive's columns that must be unique."""
     return audit.check_unique(InputTables(spark, data_dir), ARCHIVE)
@@ -48,6 +53,11 @@ def check_contiguous(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repair_company_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived company history with overlaps decided and gaps closed, ready to migrate."""
+    return archive.repair_history(read_input(spark, data_dir, ARCHIVE.company))
+
+
 def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the gold tables' sizes are plausible for what the sources delivered."""
     tables = Derived.over(spark, data_dir)

@@ -3,7 +3,8 @@ WITH counts(check_name, source_count, row_count) AS (
   SELECT 'fact_review', count(DISTINCT event_id), (SELECT count(*) FROM fact_review)
   FROM review_deliveries
   UNION ALL
-  SELECT 'fact_policy_premium', count(DISTINCT policy_id), (SELECT count(*) FROM fact_policy_premium)
+  SELECT 'fact_policy_premium', count(DISTINCT policy_id),
+    (SELECT count(*) FROM fact_policy_premium)
   FROM policy_deliveries
   UNION ALL
   SELECT 'dim_company', count(DISTINCT company_id), (SELECT count(*) FROM dim_company)

@@ -6,7 +6,8 @@ WITH texts AS (
 pieces AS (
   SELECT feed, seq, unnest(regexp_extract(
     regexp_replace(raw, '^[\s\v\x1c-\x1f\x85\pZ]+|[\s\v\x1c-\x1f\x85\pZ]+$', '', 'g'),
-    '^(\d{4}-\d\d-\d\d)(?:[T ](\d\d):(\d\d)(?::(\d\d)(?:\.(\d{1,6}))?)?(?:Z|([+-])(\d\d):(\d\d))?)?$',
+    '^(\d{4}-\d\d-\d\d)(?:[T ](\d\d):(\d\d)(?::(\d\d)(?:\.(\d{1,6}))?)?'
+      || '(?:Z|([+-])(\d\d):(\d\d))?)?$',
     ['ymd', 'hh', 'mi', 'ss', 'fraction', 'sign', 'zone_hh', 'zone_mi']))
   FROM texts
 ),

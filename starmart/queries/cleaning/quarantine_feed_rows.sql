@@ -1,6 +1,7 @@
 -- uses: typed_records
 SELECT 'company_feed' AS feed, seq, raw.company_id AS raw_id,
-  CASE WHEN NOT good_id THEN 'bad_id' WHEN NOT is_valid THEN 'bad_date' ELSE 'repeated' END AS reason
+  CASE WHEN NOT good_id THEN 'bad_id' WHEN NOT is_valid THEN 'bad_date' ELSE 'repeated' END
+    AS reason
 FROM typed_companies
 JOIN company_feed raw USING (seq)
 WHERE seq NOT IN (SELECT seq FROM clean_companies)

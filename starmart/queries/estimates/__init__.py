@@ -26,7 +26,8 @@ def approx_premium_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company ids that hold about 1% or more of the review or the policy feed."""
-    return per_record_feed(InputTables(spark, data_dir), lambda _, feed: estimates.hot_companies(feed))
+    feeds = InputTables(spark, data_dir)
+    return per_record_feed(feeds, lambda _, feed: estimates.hot_companies(feed))
 
 
 def channel_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ WITH rebuilt AS (
   QUALIFY seq = max(seq) OVER (PARTITION BY as_of, policy_id) AND is_valid
 )
 SELECT as_of::INT AS load_no, policy_id,
-  CASE WHEN was IS NULL THEN 'insert' WHEN content IS NULL THEN 'delete' ELSE 'update' END AS action,
+  CASE WHEN was IS NULL THEN 'insert' WHEN content IS NULL THEN 'delete' ELSE 'update' END
+    AS action,
   unnest(coalesce(content, was))
 FROM (SELECT as_of + 1 AS as_of, policy_id, content AS was FROM rebuilt)
 FULL JOIN rebuilt USING (as_of, policy_id)

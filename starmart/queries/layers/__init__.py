@@ -5,17 +5,21 @@ from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.operators.numbering import number_rows
-from starmart.operators.relational import union_all, union_labelled
-from starmart.plans import bronze, gold, marts, silver
-from starmart.plans.refresh import count_outputs, refresh
+from starmart.operators.relational import union_labelled
+from starmart.plans import bronze, gold, marts, refresh, silver
 from starmart.queries import LOAD_CUTOFFS
 from starmart.session import concurrently
 from starmart.sources.deliveries import in_file_order
 from starmart.sources.scratch import scratch_folder
-from starmart.sources.tables import FEED_FIELDS, InputTables, read_input, split_by_landing
+from starmart.sources.tables import (
+    FEED_FIELDS,
+    InputTables,
+    read_input,
+    split_by_landing,
+    stack_feeds,
+)
 from starmart.warehouse.archive import ARCHIVE
 from starmart.warehouse.audit import audit_star, totals_by_industry
 from starmart.warehouse.gold import GOLD
@@ -29,14 +33,11 @@ def land_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the feeds as JSON lines and CSV; every record as read back, numbered per feed."""
     root = scratch_folder(spark, "warehouse")
     bronze.land_bronze(spark, root, InputTables(spark, data_dir))
-
-    def numbered(feed: str, records: DataFrame) -> DataFrame:
-        fields = (F.col(name).alias(f"field_{n}") for n, name in enumerate(FEED_FIELDS[feed], 1))
-        return number_rows(records.select("seq", *fields), ["seq"], "position").drop("seq")
-
-    landed = bronze.read_bronze(spark, root)
-    jobs = {feed: partial(numbered, feed, records) for feed, records in landed.items()}
-    return union_labelled("feed", concurrently(spark, jobs))
+    numbering = {
+        feed: partial(number_rows, records.drop("landed_on"), ["seq"], "position")
+        for feed, records in bronze.read_bronze(spark, root).items()
+    }
+    return stack_feeds(concurrently(spark, numbering), "position")
 
 
 def refresh_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,14 +66,21 @@ def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     numbered = concurrently(
         spark, {name: partial(in_file_order, rows, "position") for name, rows in published.items()}
     )
-    return union_all(in_common_columns(mart, numbered[mart.name]) for mart in MARTS)
+    return union_labelled("mart", {m.name: in_common_columns(m, numbered[m.name]) for m in MARTS})
 
 
 def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the feeds through all four layers; the row count of every stored output."""
     root = scratch_folder(spark, "warehouse")
-    refresh(spark, root, "all", InputTables(spark, data_dir))
-    return count_outputs(spark, root)
+    refresh.refresh(spark, root, "all", InputTables(spark, data_dir))
+    return refresh.count_outputs(spark, root)
+
+
+def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh everything, then account for every review and policy row from bronze to mart."""
+    root = scratch_folder(spark, "warehouse")
+    refresh.refresh(spark, root, "all", InputTables(spark, data_dir))
+    return refresh.reconcile_layers(spark, root)
 
 
 def restart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,11 +95,11 @@ def restart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         if table == GOLD.company:
             raise InterruptedError(f"Drill: stopped after writing {table}.")
 
-    refresh(spark, root, "all", earlier)
+    refresh.refresh(spark, root, "all", earlier)
     with suppress(InterruptedError):
-        refresh(spark, root, "all", feeds, on_gold_written=stop_after_companies)
-    refresh(spark, root, "gold")
-    refresh(spark, root, "marts")
+        refresh.refresh(spark, root, "all", feeds, on_gold_written=stop_after_companies)
+    refresh.refresh(spark, root, "gold")
+    refresh.refresh(spark, root, "marts")
     return totals_by_industry(gold.read_gold(spark, root))
 
 

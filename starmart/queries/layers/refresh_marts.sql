@@ -5,7 +5,8 @@ SELECT 'avg_rating_by_industry' AS mart,
   avg_rating AS value, review_count AS item_count
 FROM avg_rating_by_industry
 UNION ALL
-SELECT 'premium_sum_by_city_month', row_number() OVER (ORDER BY year, month, premium_sum DESC, city),
+SELECT 'premium_sum_by_city_month',
+  row_number() OVER (ORDER BY year, month, premium_sum DESC, city),
   city, NULL, year, month, premium_sum, policy_count
 FROM premium_sum_by_city_month
 UNION ALL

@@ -7,7 +7,7 @@ from starmart.functions.draws import Draws
 from starmart.operators.relational import union_labelled
 from starmart.operators.sampling import draw_parents, sample_exact
 from starmart.sources.scratch import materialize
-from starmart.sources.tables import read_input
+from starmart.sources.tables import read_input, stack_feeds
 from starmart.synthetic import faults, feeds
 from starmart.synthetic.faults import percent_of
 from starmart.synthetic.feeds import DEFAULT_SEED, POLICY_RECIPE, REVIEW_RECIPE
@@ -68,3 +68,11 @@ def generate_test_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many generated policies as the policy feed has rows."""
     size = read_input(spark, data_dir, "policy_feed").count()
     return generate_table(spark, size, POLICY_RECIPE.columns, DEFAULT_SEED)
+
+
+def generate_test_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three generated feeds with the usual faults, as large as the real ones but safe to share."""
+    tables = Derived.over(spark, data_dir)
+    companies = min(tables.known.count(), feeds.MAX_GENERATED_COMPANIES)
+    reviews, policies = (tables.feeds[feed].count() for feed in ("review_feed", "policy_feed"))
+    return stack_feeds(feeds.generate_feeds(spark, companies, reviews, policies), "seq")

@@ -65,7 +65,7 @@ def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_wide_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store reviews with all their dimensions' attributes by month; the export as read back."""
     tables = Derived.over(spark, data_dir)
-    wide = gold.wide_reviews(tables.reviews, tables.timeline)
+    wide = gold.wide_reviews(tables.reviews, tables.observations)
     return export_by_month(wide, scratch_folder(spark, "wide-reviews"))
 
 

@@ -11,7 +11,7 @@ from starmart.warehouse.derived import Derived
 def avg_rating_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rating and review count per industry, as the industry stood on each review's day."""
     tables = Derived.over(spark, data_dir)
-    return marts.avg_rating_by_industry(tables.reviews, tables.timeline)
+    return marts.avg_rating_by_industry(marts.daily_ratings(tables.reviews), tables.timeline)
 
 
 def premium_sum_by_city_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def premium_sum_by_city_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_companies_by_rating_last_90_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty best-rated companies with at least five reviews in the trailing period."""
     tables = Derived.over(spark, data_dir)
-    return marts.top_companies(tables.reviews, tables.timeline)
+    return marts.top_companies(materialize(marts.daily_ratings(tables.reviews)), tables.timeline)
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:

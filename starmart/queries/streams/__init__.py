@@ -27,7 +27,8 @@ def stream_current_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad values and unknown companies in the review and policy streams, per landing day."""
     job = FeedHealth(spark, scratch_folder(spark, "stream"), Derived.over(spark, data_dir).known)
-    return job.catch_up(*(_replay(spark, data_dir, feed) for feed in ("review_feed", "policy_feed")))
+    streams = (_replay(spark, data_dir, feed) for feed in ("review_feed", "policy_feed"))
+    return job.catch_up(*streams)
 
 
 def stream_rating_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +52,8 @@ def stream_top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(_replay(spark, data_dir, "review_feed"))
 
 
-def _replay(spark: SparkSession, data_dir: str, feed: str, file_format: str = "parquet") -> DataFrame:
+def _replay(
+    spark: SparkSession, data_dir: str, feed: str, file_format: str = "parquet"
+) -> DataFrame:
     inbox = Inbox(spark, scratch_folder(spark, "inbox"), feed, file_format)
     return inbox.replay(read_input(spark, data_dir, feed), REPLAY_BATCHES)

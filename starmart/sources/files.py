@@ -8,10 +8,11 @@ from pyspark.sql.types import StructType
 
 Schema = StructType | str
 
-# Standard CSV: quotes are doubled, and padding and line breaks inside values are data.
+# Standard CSV: quotes are doubled, and padding, line breaks and NUL inside values are data.
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -34,13 +34,13 @@ class Layer:
 
     def readable_path(self, table: str) -> str:
         """Where a table can be read. Raises if the layer is closed or the table is missing."""
-        state = self.path(_STATE_FILE)
+        state, remedy = self.path(_STATE_FILE), f"rerun the {self.name} stage"
         if not filesystem.exists(self.spark, state):
             raise IncompleteLayerError(f"No {self.name} layer at {self.folder}; run that stage.")
         if filesystem.read_text(self.spark, state) != _COMPLETE:
-            raise IncompleteLayerError(f"{self.folder} is half written; rerun the {self.name} stage.")
+            raise IncompleteLayerError(f"{self.folder} is half written; {remedy}.")
         if not filesystem.exists(self.spark, self.path(table)):
-            raise FileNotFoundError(f"{self.path(table)} is missing; rerun the {self.name} stage.")
+            raise FileNotFoundError(f"{self.path(table)} is missing; {remedy}.")
         return self.path(table)
 
     @contextmanager

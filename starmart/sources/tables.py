@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.relational import union_labelled
 from starmart.sources.files import read_parquet
 
 # The text columns that each source system sends.
@@ -72,6 +73,16 @@ class InputTables(Mapping[str, DataFrame]):
         return len(INPUT_SCHEMAS)
 
 
+def stack_feeds(feeds: Feeds, order: str) -> DataFrame:
+    """The three feeds in one table: ``feed``, ``order`` and ``field_1`` to ``field_5``."""
+    numbered = [f"field_{n}" for n in range(1, 6)]
+    renamed = {
+        feed: feeds[feed].select(order, *fields).toDF(order, *numbered)
+        for feed, fields in FEED_FIELDS.items()
+    }
+    return union_labelled("feed", renamed)
+
+
 def split_by_landing(feed: DataFrame, *cutoffs: date) -> list[DataFrame]:
     """A feed's loads between ascending cutoff days. A cutoff day belongs to the later load."""
     landed = F.col("landed_on")

@@ -34,7 +34,7 @@ class StreamJob(ABC):
         """The stored table as of the last finished batch."""
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch at an interval such as ``"5 minutes"``, or else until the input is used up."""
+        """Run a batch ``every`` interval, say ``"5 minutes"``, or until the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)

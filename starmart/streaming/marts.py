@@ -18,6 +18,7 @@ from starmart.sources.loads import LoadLog
 from starmart.sources.scratch import materialize
 from starmart.streaming.job import StreamJob
 from starmart.warehouse import marts
+from starmart.warehouse.gold import company_as_of
 from starmart.warehouse.marts import LEADERBOARD_SIZE, MIN_REVIEWS, RATING_MEASURES, TOP_MART
 from starmart.warehouse.silver import POLICIES, REVIEWS, RecordRules
 
@@ -27,7 +28,7 @@ class _CorrectedTotals(StreamJob):
         super().__init__(folder)
         self._records = RecordTable(timeline.sparkSession, f"{folder}/records", rules)
         self._timeline = materialize(timeline)
-        self._known = self._timeline.where("is_current").select("company_id")
+        self._known = self._timeline.where("valid_to IS NULL").select("company_id")
         self._totals = totals
 
     @abstractmethod
@@ -47,8 +48,8 @@ class DailyIndustryRatings(_CorrectedTotals):
         super().__init__(folder, REVIEWS, timeline, _rating_totals(spark, folder, "industry"))
 
     def _subtotals(self, signed: DataFrame) -> DataFrame:
-        daily = marts.daily_ratings_with("industry", signed, self._timeline, F.col("weight"))
-        return daily.drop("company_id")
+        daily = marts.daily_ratings(signed, F.col("weight"))
+        return company_as_of(daily, self._timeline, "review_day", "industry").drop("company_id")
 
     def table(self) -> DataFrame:
         mean = marts.mean_rating().alias("avg_rating")
@@ -62,7 +63,7 @@ class CityMonthPremiums(_CorrectedTotals):
         super().__init__(folder, POLICIES, timeline, premium_totals(spark, f"{folder}/totals"))
 
     def _subtotals(self, signed: DataFrame) -> DataFrame:
-        return marts.premium_subtotals_by_city_month(signed, self._timeline, F.col("weight"))
+        return marts.located_premiums(signed, self._timeline, F.col("weight"))
 
     def table(self) -> DataFrame:
         return marts.premium_figures(self._totals.current())
@@ -81,11 +82,13 @@ class Leaderboard(_CorrectedTotals):
         self._boards = LoadLog(spark, f"{folder}/leaderboard", f"position int, {TOP_MART.schema}")
 
     def _subtotals(self, signed: DataFrame) -> DataFrame:
-        return marts.daily_ratings_with("name", signed, self._timeline, F.col("weight"))
+        daily = marts.daily_ratings(signed, F.col("weight"))
+        return company_as_of(daily, self._timeline, "review_day", "name")
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         super().absorb(batch, batch_no)
-        entries = marts.leaderboard_entries(marts.trailing_days(self._totals.current()), MIN_REVIEWS)
+        recent = marts.trailing_days(self._totals.current())
+        entries = marts.leaderboard_entries(recent, MIN_REVIEWS)
         board = first_rows(entries, TOP_MART.order(), LEADERBOARD_SIZE)
         self._boards.append(batch_no, board.withColumn("position", F.col("position").cast("int")))
 

@@ -28,6 +28,7 @@ DEFAULT_SEED = 7
 
 # The id that orphans point at, which leaves the ids below it to generated companies.
 MISSING_COMPANY_ID = "C999999"
+MAX_GENERATED_COMPANIES = 999_998
 
 # The days that generated records fall on, the last day of a company change, and landing day.
 RECORD_DAYS = (date(2025, 1, 1), date(2026, 1, 31))
@@ -56,7 +57,7 @@ COMPANY_RECIPE = FeedRecipe(
             ("Bakery", "Freight", "Foundry", "Mutual", "Press", "Studio", "Supply", "Yard"),
         ),
         "industry": phrase(("Building", "Catering", "Farming", "Media", "Shipping", "Software")),
-        "city": phrase(("Ashby", "Brookvale", "Dunmere", "Eastwick", "Kelby", "Marlow", "Oakhaven")),
+        "city": phrase(("Ashby", "Brookvale", "Dunmere", "Eastwick", "Kelby", "Marlow", "Oakham")),
         "created_at": even_day(date(2019, 1, 1), date(2025, 12, 31)),
     },
     duplicates_percent=1.25,
@@ -106,7 +107,7 @@ def generate_feeds(
     seed: int = DEFAULT_SEED,
 ) -> Feeds:
     """Feeds about that many entities, with changes, duplicates, orphans and bad cells added."""
-    if companies >= int(MISSING_COMPANY_ID[1:]):
+    if companies > MAX_GENERATED_COMPANIES:
         raise ValueError(f"Company ids must stay below {MISSING_COMPANY_ID}.")
 
     founded = _clean_rows(spark, COMPANY_RECIPE, companies, seed)
@@ -143,5 +144,7 @@ def _spoiled(rows: DataFrame, recipe: FeedRecipe, size: int, seed: int) -> DataF
     duplicates = percent_of(size, recipe.duplicates_percent)
     feed = faults.inject_duplicates(feed, duplicates, seed).select(columns)
     if orphans := percent_of(size, recipe.orphans_percent):
-        feed = faults.inject_orphans(feed, fields[0], "company_id", MISSING_COMPANY_ID, orphans, seed)
+        feed = faults.inject_orphans(
+            feed, fields[0], "company_id", MISSING_COMPANY_ID, orphans, seed
+        )
     return faults.corrupt_cells(feed, recipe.cell_faults, seed, rows=size).select(columns)

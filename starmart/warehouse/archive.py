@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_of
+from starmart.operators.history import close_ranges
 from starmart.operators.intervals import resolve_overlaps
 from starmart.operators.relational import latest_per_key
 from starmart.warehouse.changes import old_and_new_attributes
@@ -32,6 +33,18 @@ def reviews_with_archived_version(reviews: DataFrame, archive_company: DataFrame
     )
 
 
+def repair_history(archive_company: DataFrame) -> DataFrame:
+    """The archived history made sound: no overlaps, no gaps, one current version per company.
+
+    Where versions overlap, the usual precedence decides; a version hidden for a while resumes
+    afterwards. A gap is covered by the version before it, and the last version stays open.
+    """
+    tracked = ["company_key", *COMPANY_ATTRIBUTES]
+    pieces = resolve_overlaps(archive_company, "company_id", [*_PRECEDENCE, *COMPANY_ATTRIBUTES])
+    log = pieces.select("company_id", "valid_from", *(F.col("winner")[c].alias(c) for c in tracked))
+    return close_ranges(log, "company_id", tracked)
+
+
 def compare_current(archive_company: DataFrame, companies: DataFrame) -> DataFrame:
     """Each company's latest archived state beside its current one, with a ``verdict``."""
     attributes = F.struct(*COMPANY_ATTRIBUTES)

@@ -23,7 +23,7 @@ POLICY_YIELD = (960, 1010)
 def check_not_null(tables: Tables, layout: StarLayout) -> DataFrame:
     """Nulls in the facts' foreign keys and in the company versions' start days."""
     required = {**layout.foreign_keys, layout.company: ["valid_from"]}
-    counts = {name: quality.count_nulls(tables[name], list(cols)) for name, cols in required.items()}
+    counts = {name: quality.count_nulls(tables[name], list(required[name])) for name in required}
     return _verdicts(
         union_labelled("table_name", counts), "row_count", F.col("null_rows").alias("violations")
     )
@@ -32,14 +32,24 @@ def check_not_null(tables: Tables, layout: StarLayout) -> DataFrame:
 def broken_references(tables: Tables, layout: StarLayout) -> DataFrame:
     """Null and dangling values in all six foreign keys, with one scan of each fact."""
     findings = {
-        fact: quality.count_broken_references(
-            tables[fact], {column: tables[dimension] for column, dimension in keys.items()}
-        )
-        for fact, keys in layout.foreign_keys.items()
+        fact: quality.count_broken_references(tables[fact], _dimensions_of(fact, tables, layout))
+        for fact in layout.foreign_keys
     }
     return union_labelled("table_name", findings)
 
 
+def dangling_facts(tables: Tables, layout: StarLayout) -> DataFrame:
+    """The reviews and policies behind failed foreign key checks, with the key each is missing."""
+    orphans = {
+        fact: quality.orphan_rows(tables[fact], record_id, _dimensions_of(fact, tables, layout))
+        .toDF("record_id", "column_name", "missing_key")
+        .groupBy("record_id", "column_name", "missing_key")
+        .agg(F.count("*").alias("row_count"))
+        for fact, record_id in ((layout.review, REVIEWS.key), (layout.premium, POLICIES.key))
+    }
+    return union_labelled("table_name", orphans)
+
+
 def check_foreign_keys(tables: Tables, layout: StarLayout) -> DataFrame:
     """Foreign keys that lead nowhere, and the fact rows that hold them."""
     findings = broken_references(tables, layout)
@@ -81,10 +91,8 @@ def audit_star(tables: Tables, layout: StarLayout = GOLD) -> DataFrame:
             quality.broken_successions(companies, "company_id", ["company_key"])
         ),
     }
-    findings = union_labelled(
-        "check_name",
-        {name: rows.select("table_name", "column_name", "violations") for name, rows in checks.items()},
-    )
+    shared = ["table_name", "column_name", "violations"]
+    findings = union_labelled("check_name", {name: checks[name].select(shared) for name in checks})
     sizes = row_counts({name: tables[name] for name in layout.tables})
     return findings.join(F.broadcast(sizes), "table_name").select(
         "check_name", "table_name", "column_name", "row_count", "violations"
@@ -145,6 +153,10 @@ def totals_by_industry(gold: Tables) -> DataFrame:
     return add_up(located, ["industry"], per_version.columns[1:])
 
 
+def _dimensions_of(fact: str, tables: Tables, layout: StarLayout) -> Tables:
+    return {column: tables[name] for column, name in layout.foreign_keys[fact].items()}
+
+
 def _unique_dimension_columns(layout: StarLayout) -> list[tuple[str, str]]:
     return [
         (layout.date, "date_key"),

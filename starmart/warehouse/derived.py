@@ -58,16 +58,12 @@ class Derived:
     @cached_property
     def marts(self) -> Tables:
         """The three KPI marts by name, stored."""
-        reviews, timeline = materialize_all(
-            {
-                "reviews": self.reviews.select("company_id", "review_date", "rating"),
-                "timeline": self.timeline,
-            }
-        ).values()
+        shared = {"daily": marts.daily_ratings(self.reviews), "timeline": self.timeline}
+        daily, timeline = materialize_all(shared).values()
         return materialize_all(
             {
-                marts.RATING_MART.name: marts.avg_rating_by_industry(reviews, timeline),
+                marts.RATING_MART.name: marts.avg_rating_by_industry(daily, timeline),
                 marts.PREMIUM_MART.name: marts.premium_sum_by_city_month(self.policies, timeline),
-                marts.TOP_MART.name: marts.top_companies(reviews, timeline),
+                marts.TOP_MART.name: marts.top_companies(daily, timeline),
             }
         )

@@ -80,10 +80,9 @@ def discarded_rows(feeds: Feeds, known: DataFrame) -> DataFrame:
     so a record that was sent countless times doesn't pile up in one task.
     """
 
-    def judged(feed: str, typed: DataFrame, same: list[str], reasons: dict[str, Column]):
-        last_copies = typed.groupBy(*same).agg(F.max("seq").alias("seq"))
+    def judged(feed: str, typed: DataFrame, last: DataFrame, reasons: dict[str, Column]):
         reason = F.coalesce(*(F.when(applies, name) for name, applies in reasons.items()))
-        return flag_members(typed, last_copies, "seq", "is_last").select(
+        return flag_members(typed, last, "seq", "is_last").select(
             "seq",
             F.col("delivered")[FEED_FIELDS[feed][0]].alias("raw_id"),
             reason.alias("reason"),
@@ -100,7 +99,7 @@ def discarded_rows(feeds: Feeds, known: DataFrame) -> DataFrame:
         "company_feed": judged(
             "company_feed",
             silver.typed_companies(keeping_raw("company_feed")),
-            list(FEED_FIELDS["company_feed"]),
+            silver.clean_companies(feeds["company_feed"]),
             {
                 "bad_id": ~silver.is_company_id().eqNullSafe(True),
                 "bad_date": F.col("created_at").isNull(),
@@ -111,8 +110,8 @@ def discarded_rows(feeds: Feeds, known: DataFrame) -> DataFrame:
     for rules in RECORD_FEEDS:
         verdicts[rules.feed] = judged(
             rules.feed,
-            rules.with_faults(rules.typed(keeping_raw(rules.feed)), known),
-            [rules.key],
+            rules.with_faults(rules.with_typed_values(keeping_raw(rules.feed)), known),
+            feeds[rules.feed].groupBy(rules.standard_key()).agg(F.max("seq").alias("seq")),
             {"superseded": ~F.col("is_last"), **{fault: F.col(fault) for fault in RECORD_FAULTS}},
         )
     return union_labelled("feed", verdicts).where(F.col("reason").isNotNull())
@@ -148,13 +147,11 @@ def redelivery_conflicts(feeds: Feeds, known: DataFrame) -> DataFrame:
 
     def conflicts(rules: RecordRules, feed: DataFrame) -> DataFrame:
         values = [field for field in rules.fields if field != rules.key]
-        variants = (
-            feed.groupBy(rules.standard_key().alias("record_id"), *values)
-            .agg(F.count("*").alias("copies"), F.max("seq").alias("seq"))
-            .withColumn(rules.key, F.col("record_id"))
+        variants = feed.groupBy(rules.standard_key().alias("record_id"), *values).agg(
+            F.count("*").alias("copies"), F.max("seq").alias("seq")
         )
         return (
-            rules.with_faults(rules.typed(variants), known)
+            rules.with_faults(rules.with_typed_values(variants), known)
             .groupBy("record_id")
             .agg(
                 F.sum("copies").alias("copies"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import EARLIEST_DAY, calendar_attributes, date_key, day_of
 from starmart.operators.dimensions import calendar_dimension, day_range, lookup_dimension
-from starmart.operators.history import build_versions
+from starmart.operators.history import build_timeline, build_versions
 from starmart.operators.intervals import join_as_of
 from starmart.operators.numbering import number_rows
 from starmart.session import concurrently
@@ -18,6 +18,9 @@ from starmart.warehouse.silver import MAX_COMPANIES
 COMPANY_ATTRIBUTES = ("name", "city", "industry")
 VALIDITY = ("valid_from", "valid_to", "is_current")
 
+# The order of a company's observations: when they were recorded, then when they were sent.
+_OBSERVED = ("created_at", "seq")
+
 Tables = Mapping[str, DataFrame]
 
 
@@ -65,7 +68,7 @@ def fact_day_range(reviews: DataFrame, policies: DataFrame) -> tuple[date | None
 def company_versions(companies: DataFrame, floor: date | None = None) -> DataFrame:
     """The register's type-2 history, without keys; see :func:`build_versions`."""
     log = companies.withColumn("day", day_of("created_at"))
-    return build_versions(log, "company_id", "day", ["created_at", "seq"], COMPANY_ATTRIBUTES, floor)
+    return build_versions(log, "company_id", "day", _OBSERVED, COMPANY_ATTRIBUTES, floor)
 
 
 def company_timeline(companies: DataFrame) -> DataFrame:
@@ -74,8 +77,8 @@ def company_timeline(companies: DataFrame) -> DataFrame:
     It assigns events the same attributes as the dimension does, but needs neither keys nor a
     pass over the facts to find their first day.
     """
-    versions = company_versions(companies, EARLIEST_DAY)
-    return versions.select("company_id", *COMPANY_ATTRIBUTES, *VALIDITY)
+    log = companies.withColumn("day", day_of("created_at"))
+    return build_timeline(log, "company_id", "day", _OBSERVED, COMPANY_ATTRIBUTES, EARLIEST_DAY)
 
 
 def with_company_keys(versions: DataFrame) -> DataFrame:
@@ -162,10 +165,11 @@ def build_star(companies: DataFrame, reviews: DataFrame, policies: DataFrame) ->
     }
 
 
-def wide_reviews(reviews: DataFrame, timeline: DataFrame) -> DataFrame:
-    """Each review with the attributes of all its dimensions in place of their keys."""
+def wide_reviews(reviews: DataFrame, companies: DataFrame) -> DataFrame:
+    """Each review with the attributes of all its dimensions, without numbering any keys."""
+    versions = company_versions(companies, EARLIEST_DAY)
     dated = reviews.withColumn("date", day_of("review_date"))
-    return company_as_of(dated, timeline, "date", *COMPANY_ATTRIBUTES, "is_current").select(
+    return company_as_of(dated, versions, "date", *COMPANY_ATTRIBUTES, "is_current").select(
         "event_id",
         "rating",
         "date",

@@ -1,7 +1,7 @@
 """The three KPI marts, computed from additive subtotals.
 
 Each mart has two halves. The first turns records into subtotals that can be added up and, with a
-negative weight, taken back; the second turns subtotals into the published figures. Full builds,
+``weight`` of -1, taken back; the second turns subtotals into the published figures. Full builds,
 load-by-load maintenance and streams all share these halves. The files in ``mart_sql`` state the
 same marts over a stored star schema, where analysts can add their own beside them.
 
@@ -73,7 +73,7 @@ MARTS = (RATING_MART, PREMIUM_MART, TOP_MART)
 
 # The additive measures behind the marts, each led by its count of records.
 RATING_MEASURES = ("review_count", "rating_sum")
-PREMIUM_MEASURES = ("policy_count", "exact_sum", "oversize_sum")
+PREMIUM_MEASURES = ("policy_count", "exact_sum")
 
 
 def mean_rating() -> Column:
@@ -89,44 +89,45 @@ def daily_ratings(reviews: DataFrame, weight: Column | None = None) -> DataFrame
     )
 
 
-def daily_ratings_with(
-    attribute: str, reviews: DataFrame, timeline: DataFrame, weight: Column | None = None
-) -> DataFrame:
-    """:func:`daily_ratings` with one company attribute as it stood on the day."""
-    return company_as_of(daily_ratings(reviews, weight), timeline, "review_day", attribute)
-
-
-def avg_rating_by_industry(reviews: DataFrame, timeline: DataFrame) -> DataFrame:
-    """Rounded mean rating and review count per industry as of the review's day."""
-    totals = add_up(daily_ratings_with("industry", reviews, timeline), ["industry"], RATING_MEASURES)
-    return totals.select("industry", round_scaled(mean_rating()).alias("avg_rating"), "review_count")
+def avg_rating_by_industry(daily: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Rounded mean and count of :func:`daily_ratings` per industry as of the review's day."""
+    located = company_as_of(daily, timeline, "review_day", "industry")
+    mean = round_scaled(mean_rating()).alias("avg_rating")
+    return add_up(located, ["industry"], RATING_MEASURES).select("industry", mean, "review_count")
 
 
-def premium_subtotals_by_city_month(
+def located_premiums(
     policies: DataFrame, timeline: DataFrame, weight: Column | None = None
 ) -> DataFrame:
-    """``PREMIUM_MEASURES`` per start month and city as of the start day."""
+    """Subtotals of ``PREMIUM_MEASURES`` under their start month and the city of their start day.
+
+    Amounts too large for a decimal are counted per value of ``oversize`` rather than summed,
+    because a sum of doubles can't be taken back exactly. For all others ``oversize`` is 0.
+    """
     weight = F.lit(1) if weight is None else weight
-    exact, oversize = split_money(weight * F.col("premium_amount"))
-    daily = policies.groupBy("company_id", day_of("start_date").alias("start_day")).agg(
+    exact, oversize = split_money("premium_amount")
+    daily = policies.groupBy(
+        "company_id", day_of("start_date").alias("start_day"), oversize.alias("oversize")
+    ).agg(
         F.sum(weight).alias("policy_count"),
-        F.sum(exact).alias("exact_sum"),
-        F.sum(oversize).alias("oversize_sum"),
+        F.sum(F.when(weight < 0, -exact).otherwise(exact)).alias("exact_sum"),
+    )
+    return company_as_of(daily, timeline, "start_day", "city").select(
+        "city", *calendar_attributes("start_day", "year", "month"), "oversize", *PREMIUM_MEASURES
     )
-    located = company_as_of(daily, timeline, "start_day", "city")
-    grain = ["city", *calendar_attributes("start_day", "year", "month")]
-    return add_up(located, grain, PREMIUM_MEASURES)
 
 
 def premium_figures(subtotals: DataFrame) -> DataFrame:
-    """The premium mart from its subtotals."""
-    premium_sum = round_money("exact_sum", "oversize_sum").alias("premium_sum")
-    return subtotals.select("city", "year", "month", premium_sum, "policy_count")
+    """The premium mart from :func:`located_premiums`, or from sums of them."""
+    total = round_money(F.sum("exact_sum"), F.sum(F.col("oversize") * F.col("policy_count")))
+    return subtotals.groupBy("city", "year", "month").agg(
+        total.alias("premium_sum"), F.sum("policy_count").alias("policy_count")
+    )
 
 
 def premium_sum_by_city_month(policies: DataFrame, timeline: DataFrame) -> DataFrame:
     """Premium total and policy count per city and start month. Every status counts."""
-    return premium_figures(premium_subtotals_by_city_month(policies, timeline))
+    return premium_figures(located_premiums(policies, timeline))
 
 
 def leaderboard_entries(daily: DataFrame, min_reviews: int, *per: str) -> DataFrame:
@@ -142,25 +143,18 @@ def leaderboard_entries(daily: DataFrame, min_reviews: int, *per: str) -> DataFr
 
 
 def trailing_days(daily: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
-    """The rows from ``days`` before the table's own latest ``review_day`` onwards."""
+    """The rows from ``days`` before the table's latest ``review_day`` on. Reads it twice."""
     latest = daily.agg(F.max("review_day")).scalar()
     return daily.where(F.col("review_day") >= F.date_sub(latest, days))
 
 
-def leaderboard(
-    recent: DataFrame, min_reviews: int = MIN_REVIEWS, size: int = LEADERBOARD_SIZE
-) -> DataFrame:
-    """The best-rated companies in some named daily ratings."""
-    return leaderboard_entries(recent, min_reviews).orderBy(*TOP_MART.order()).limit(size)
-
-
 def top_companies(
-    reviews: DataFrame,
+    daily: DataFrame,
     timeline: DataFrame,
     days: int = TRAILING_DAYS,
     min_reviews: int = MIN_REVIEWS,
     size: int = LEADERBOARD_SIZE,
 ) -> DataFrame:
-    """The best-rated companies over the days leading up to the latest review."""
-    recent = trailing_days(daily_ratings(reviews), days)
-    return leaderboard(company_as_of(recent, timeline, "review_day", "name"), min_reviews, size)
+    """The best-rated companies over the last days of some stored :func:`daily_ratings`."""
+    recent = company_as_of(trailing_days(daily, days), timeline, "review_day", "name")
+    return leaderboard_entries(recent, min_reviews).orderBy(*TOP_MART.order()).limit(size)

@@ -126,7 +126,6 @@ def in_common_columns(mart: Mart, rows: DataFrame) -> DataFrame:
         return (F.col(name) if name in rows.columns else F.lit(None)).cast(data_type).alias(name)
 
     return rows.select(
-        F.lit(mart.name).alias("mart"),
         "position",
         F.col(mart.label).alias("label"),
         optional("company_name", "string"),
@@ -137,32 +136,34 @@ def in_common_columns(mart: Mart, rows: DataFrame) -> DataFrame:
     )
 
 
-def summarize(marts: Marts, previews: DataFrame) -> DataFrame:
-    """Put each mart's title and row count beside its preview rows (``mart``, ``position``, ...).
+def summarize(name: str, mart: DataFrame, preview: DataFrame) -> DataFrame:
+    """Put a mart's name, title and row count beside its preview rows, which have a ``position``.
 
-    A mart without rows still appears once, at position 0.
+    A mart without rows still gives one, at position 0.
     """
-    sizes = {
-        name: rows.agg(
-            F.lit(name.replace("_", " ").title()).alias("title"), F.count("*").alias("row_count")
-        )
-        for name, rows in marts.items()
-    }
-    shown = [column for column in previews.columns if column not in ("mart", "position")]
+    size = mart.agg(F.count("*").alias("row_count"))
+    if_empty = size.where("row_count = 0").withColumn("position", F.lit(0))
     return (
-        union_labelled("mart", sizes)
-        .join(previews, "mart", "left")
-        .select("mart", F.zeroifnull("position").alias("position"), "title", "row_count", *shown)
+        preview.withColumn("row_count", size.scalar())
+        .unionByName(if_empty, allowMissingColumns=True)
+        .select(
+            F.lit(name).alias("mart"),
+            "position",
+            F.lit(name.replace("_", " ").title()).alias("title"),
+            "row_count",
+            *preview.drop("position").columns,
+        )
     )
 
 
 def mart_summary(marts: Marts, preview_rows: int = PREVIEW_ROWS) -> DataFrame:
     """The title, size and first rows of each built-in mart."""
-    previews = union_all(
-        in_common_columns(mart, first_rows(marts[mart.name], mart.order(), preview_rows))
-        for mart in MARTS
-    )
-    return summarize(marts, previews)
+
+    def summary(mart: Mart) -> DataFrame:
+        preview = first_rows(marts[mart.name], mart.order(), preview_rows)
+        return summarize(mart.name, marts[mart.name], in_common_columns(mart, preview))
+
+    return union_all(map(summary, MARTS))
 
 
 def _named(mart: DataFrame, label: str) -> DataFrame:

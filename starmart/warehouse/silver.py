@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import parse_utc_timestamp
 from starmart.functions.numbers import parse_number
 from starmart.functions.text import fold_text, matches_fully, strip_text
-from starmart.operators.relational import dedup_exact, flag_members, latest_per_key
+from starmart.operators.relational import (
+    dedup_exact,
+    flag_members,
+    latest_per_key,
+    with_computed_once,
+)
 from starmart.sources.tables import FEED_FIELDS
 
 # The company id format, and the number of ids it allows at any size of data.
@@ -44,13 +49,12 @@ def is_company_id() -> Column:
 
 def typed_companies(company_feed: DataFrame) -> DataFrame:
     """Every row of the register feed with standard text and a parsed time, valid or not."""
-    return company_feed.withColumns(
+    tested = {"company_id": standard_company_id(), "created_at": parse_utc_timestamp("created_at")}
+    return with_computed_once(company_feed, tested).withColumns(
         {
-            "company_id": standard_company_id(),
             "name": strip_text("name", UNKNOWN_NAME),
             "industry": strip_text("industry", UNKNOWN_ATTRIBUTE),
             "city": strip_text("city", UNKNOWN_ATTRIBUTE),
-            "created_at": parse_utc_timestamp("created_at"),
         }
     )
 
@@ -101,19 +105,21 @@ class RecordRules:
 
     def typed(self, feed: DataFrame) -> DataFrame:
         """Every row with standard text and parsed values; what is unreadable becomes null."""
-        return feed.withColumns(
-            {
-                self.key: self.standard_key(),
-                "company_id": standard_company_id(),
-                self.measure: parse_number(self.measure),
-                self.time: parse_utc_timestamp(self.time),
-                self.category: self.standard_category(),
-            }
-        )
+        return self.with_typed_values(feed.withColumn(self.key, self.standard_key()))
+
+    def with_typed_values(self, rows: DataFrame) -> DataFrame:
+        """:meth:`typed` for the four fields other than the key."""
+        tested = {
+            "company_id": standard_company_id(),
+            self.measure: parse_number(self.measure),
+            self.time: parse_utc_timestamp(self.time),
+        }
+        return with_computed_once(rows, tested).withColumn(self.category, self.standard_category())
 
     def last_copies(self, feed: DataFrame) -> DataFrame:
         """The typed row with the highest ``seq`` of each record, valid or not."""
-        return latest_per_key(self.typed(feed), [self.key], ["seq"])
+        keyed = feed.withColumn(self.key, self.standard_key())
+        return self.with_typed_values(latest_per_key(keyed, [self.key], ["seq"]))
 
     def has_sound_values(self) -> Column:
         """Whether a typed row passes the number and date tests; null counts as no."""
