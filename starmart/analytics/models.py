@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.analytics.companies import activity
+from starmart.analytics.premiums import policies_with
 from starmart.functions.dates import day_of
 from starmart.operators.effects import crossed_effects
 from starmart.operators.relational import add_up
@@ -22,6 +23,9 @@ LOST_STATUSES = ("lapsed", "cancelled")
 _PRIOR_REVIEWS = 5
 _MIDDLE_RATING = 3
 
+# An industry's record starts from this many imagined policies with the overall loss rate.
+_PRIOR_POLICIES = 50
+
 # Log-odds are kept within this bound, so no probability rounds to 0 or 1.
 _MAX_LOG_ODDS = 12.0
 
@@ -59,12 +63,14 @@ def channel_adjusted_ratings(reviews: DataFrame, penalty: float = 5.0) -> DataFr
     )
 
 
-def predict_policy_lapse(policies: DataFrame, reviews: DataFrame, cutoff: date) -> DataFrame:
+def predict_policy_lapse(
+    policies: DataFrame, reviews: DataFrame, timeline: DataFrame, cutoff: date
+) -> DataFrame:
     """The ``probability`` that each decided policy starting on or after ``cutoff`` is lost.
 
-    A logistic regression on the premium and the company's standing with its reviewers is fitted
-    to the policies that start earlier. Nothing dated from ``cutoff`` on informs it; ``lost``, the
-    true outcome, is returned only so that the predictions can be scored.
+    A logistic regression on the premium, the company's standing with its reviewers and its
+    industry's record is fitted to the policies that start earlier. No later policy or review
+    informs it; ``lost``, the true outcome, is returned only so that predictions can be scored.
     """
     praise = F.sum(F.col("rating") - _MIDDLE_RATING) / (F.count("*") + _PRIOR_REVIEWS)
     standing = (
@@ -72,21 +78,27 @@ def predict_policy_lapse(policies: DataFrame, reviews: DataFrame, cutoff: date)
         .groupBy("company_id")
         .agg(praise.alias("standing"))
     )
+    decided = policies.where(F.col("status").isin("active", *LOST_STATUSES))
     # One number per company is within ``MAX_COMPANIES`` rows.
     examples = materialize(
-        policies.where(F.col("status").isin("active", *LOST_STATUSES))
+        policies_with(["industry"], decided, timeline)
         .join(F.broadcast(standing), "company_id", "left")
         .select(
             "policy_id",
             F.col("status").isin(*LOST_STATUSES).alias("lost"),
-            (day_of("start_date") < cutoff).alias("is_training"),
+            (F.col("start_day") < cutoff).alias("is_training"),
             F.log1p("premium_amount").alias("log_premium"),
             F.zeroifnull("standing").alias("standing"),
+            "industry",
         )
     )
-    log_odds = _fit_log_odds(examples.where("is_training"), "lost", ["log_premium", "standing"])
-    bounded = F.least(F.greatest(log_odds, F.lit(-_MAX_LOG_ODDS)), F.lit(_MAX_LOG_ODDS))
-    probability = 1 / (1 + F.exp(-bounded))
+    base_rate = examples.where("is_training").agg(F.avg(F.col("lost").cast("int"))).first()[0]
+    if base_rate in (None, 0, 1):
+        probability = F.lit(0.5)
+    else:
+        examples = _with_industry_record(examples, base_rate)
+        features = ["log_premium", "standing", "industry_record"]
+        probability = _fit_probability(examples.where("is_training"), "lost", features)
     scored = examples.where(~F.col("is_training"))
     return scored.select("policy_id", "lost", probability.alias("probability"))
 
@@ -119,10 +131,15 @@ def segment_companies(
     return model.transform(points).select(*companies.columns, segment)
 
 
-def _fit_log_odds(training: DataFrame, outcome: str, features: Sequence[str]) -> Column:
-    """The fitted model as a plain expression; even odds unless both outcomes were seen."""
-    if training.agg(F.bool_or(outcome) & ~F.bool_and(outcome)).first()[0] is not True:
-        return F.lit(0.0)
+def _with_industry_record(examples: DataFrame, base_rate: float) -> DataFrame:
+    """Add by how much the training policies of the row's industry exceeded the base loss rate."""
+    excess = (F.count_if("lost") - F.count("*") * base_rate) / (F.count("*") + _PRIOR_POLICIES)
+    records = examples.where("is_training").groupBy("industry").agg(excess.alias("industry_record"))
+    return examples.join(materialize(records), "industry", "left").fillna({"industry_record": 0.0})
+
+
+def _fit_probability(training: DataFrame, outcome: str, features: Sequence[str]) -> Column:
+    """A fitted logistic regression as a plain expression, so that scoring is a projection."""
     vectors = training.select(
         F.col(outcome).cast("double").alias("label"),
         array_to_vector(F.array(*features)).alias("features"),
@@ -132,7 +149,9 @@ def _fit_log_odds(training: DataFrame, outcome: str, features: Sequence[str]) ->
         round(float(weight), _STABLE_DIGITS) * F.col(feature)
         for feature, weight in zip(features, model.coefficients.toArray())
     )
-    return sum(terms, F.lit(round(model.intercept, _STABLE_DIGITS)))
+    log_odds = sum(terms, F.lit(round(model.intercept, _STABLE_DIGITS)))
+    bounded = F.least(F.greatest(log_odds, F.lit(-_MAX_LOG_ODDS)), F.lit(_MAX_LOG_ODDS))
+    return 1 / (1 + F.exp(-bounded))
 
 
 def _standardised(df: DataFrame, axes: Sequence[Column]) -> list[Column]:

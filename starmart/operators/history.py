@@ -11,24 +11,17 @@ from starmart.operators.sequences import Walk, in_key_order
 
 
 def build_versions(
-    log: DataFrame,
-    key: str,
-    day: str,
-    order: Sequence[str],
-    tracked: Sequence[str],
-    floor: date | None = None,
+    log: DataFrame, key: str, day: str, order: Sequence[str], tracked: Sequence[str]
 ) -> DataFrame:
     """One row per version of each entity in a log of observations.
 
     Observations are ordered by ``day``, then ``order``. Of a day's equal states only the last
     counts; after that, each observation whose ``tracked`` columns differ from the one before
     opens a version. A version ends the day before the next begins, so one that is replaced on
-    its own day stays in the history but covers no day. First versions start at ``floor`` at the
-    latest, which gives events older than their entity a version to refer to.
+    its own day stays in the history but covers no day.
 
     Returns ``key``, ``version_no``, the tracked columns, ``valid_from``, ``valid_to`` (null
-    while open), ``is_current``, ``observed_on`` (the start before any backdating) and
-    ``previous`` (the tracked values that this version replaced).
+    while open), ``is_current`` and ``previous`` (the tracked values that this version replaced).
     """
     timeline = [day, *order]
 
@@ -42,23 +35,27 @@ def build_versions(
         return walk(changes, timeline, [day])
 
     dated = log.select(key, *timeline, *tracked).where(F.col(day).isNotNull())
-    backdated_to = F.when(F.col("position") == 1, F.lit(floor).cast("date"))
     return in_key_order(dated, key, versions).select(
         key,
         F.col("position").alias("version_no"),
         *tracked,
-        F.least(day, backdated_to).alias("valid_from"),
+        F.col(day).alias("valid_from"),
         F.date_sub(F.col("next")[day], 1).alias("valid_to"),
         F.col("next").isNull().alias("is_current"),
-        F.col(day).alias("observed_on"),
         F.col("_replaced").alias("previous"),
     )
 
 
+def backdate_first_versions(versions: DataFrame, floor: date | None) -> DataFrame:
+    """Start first versions at ``floor`` at the latest, so that older events find a version too."""
+    limit = F.when(F.col("version_no") == 1, F.lit(floor).cast("date"))
+    return versions.withColumn("valid_from", F.least("valid_from", limit))
+
+
 def build_timeline(
     log: DataFrame, key: str, day: str, order: Sequence[str], tracked: Sequence[str], floor: date
 ) -> DataFrame:
-    """Each entity's state on every day from ``floor`` on, as :func:`build_versions` defines it.
+    """Each entity's state on every day, as its versions backdated to ``floor`` would give it.
 
     Lookups by day don't need the versions that came and went within one. Without them a day is
     just its first and last state, which aggregation finds, and the only window runs over one

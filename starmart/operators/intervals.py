@@ -33,24 +33,26 @@ def join_as_of(
     spread their events. ``max_keys`` is a guaranteed limit on the number of entities, if there
     is one; it lets the list of long histories be broadcast without Spark first measuring it.
     """
-    of_key = Window.partitionBy(key)
-    is_long = F.count("*").over(of_key) > _PERIOD
-    versions = _covering(history, key).withColumns(
-        {
-            "_first": F.when(is_long, F.min("valid_to").over(of_key)),
-            "_last": F.when(is_long, F.max("valid_from").over(of_key)),
-        }
+    versions = _covering(history, key)
+    spans = (
+        versions.groupBy(key)
+        .agg(
+            F.min("valid_to").alias("_first"),
+            F.max("valid_from").alias("_last"),
+            F.count("*").alias("_versions"),
+        )
+        .where(F.col("_versions") > _PERIOD)
+        .drop("_versions")
     )
-    spans = versions.where(F.col("valid_from") == F.col("_last")).select(key, "_first", "_last")
     if max_keys is not None and max_keys <= _BROADCAST_KEYS:
         spans = F.broadcast(spans)
 
     periods = F.sequence(_period(F.col("valid_from")), _period(F.coalesce("valid_to", "_last")))
-    pieces = versions.withColumn("_period", F.explode(periods)).drop("_first", "_last")
+    pieces = versions.join(spans, key, "left").withColumn("_period", F.explode(periods))
     return (
         events.join(spans, key, "left")
         .withColumn("_period", _period(F.col(day)))
-        .join(pieces, [key, "_period"])
+        .join(pieces.drop("_first", "_last"), [key, "_period"])
         .where(F.col(day).between(F.col("valid_from"), F.coalesce("valid_to", day)))
         .drop("_first", "_last", "_period")
     )

@@ -38,7 +38,9 @@ def channel_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_policy_lapse(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each newer policy is to lapse or be cancelled, learned from the older ones."""
     tables = Derived.over(spark, data_dir)
-    return models.predict_policy_lapse(tables.policies, tables.reviews, LAPSE_TRAINING_CUTOFF)
+    return models.predict_policy_lapse(
+        tables.policies, tables.reviews, tables.timeline, LAPSE_TRAINING_CUTOFF
+    )
 
 
 def segment_companies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,8 +88,14 @@ def policy_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _backdated_companies(register: DataFrame, reviews: DataFrame, policies: DataFrame) -> DataFrame:
-    first_day, _ = gold.fact_day_range(reviews, policies)
-    return gold.dim_company(register, first_day)
+    built = concurrently(
+        register.sparkSession,
+        {
+            "floor": lambda: gold.fact_day_range(reviews, policies)[0],
+            "keyed_versions": lambda: gold.keyed_company_versions(register),
+        },
+    )
+    return gold.dim_company(**built)
 
 
 def _policy_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,8 +22,7 @@ def premium_sum_by_city_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_companies_by_rating_last_90_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty best-rated companies with at least five reviews in the trailing period."""
-    tables = Derived.over(spark, data_dir)
-    return marts.top_companies(materialize(marts.daily_ratings(tables.reviews)), tables.timeline)
+    return marts.top_companies(*Derived.over(spark, data_dir).stored_daily_ratings)
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:

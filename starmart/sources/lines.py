@@ -19,7 +19,11 @@ CSV_NULL_WORDS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 # Possessive quantifiers keep the match linear and off the stack, however long the line.
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
 
 
 def parse_json_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -27,17 +31,22 @@ def parse_json_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
 
     Absent keys are null, other keys are ignored, and values that aren't strings come back as
     JSON text. ``from_json`` stops at an object's closing brace and overlooks whatever follows,
-    so each line is parsed inside an array, ahead of an end marker. The marker holds the line's
-    hash, which the line can't imitate; it comes second only if the line is a single value.
+    so each line is parsed inside an array, ahead of an end marker that holds the line's hash.
+    The marker comes second only if the line is a single value.
     """
     record_type = ", ".join(f"`{field}` string" for field in fields)
+    envelope_type = f"_line_and_marker array<struct<{record_type}>>, broken string"
     marker = F.xxhash64("line_text").cast("string")
-    wrapped = F.concat(F.lit("["), "line_text", F.lit(f',{{"{fields[0]}":"'), marker, F.lit('"}]'))
-    parsed = _filled(lines).withColumn(
-        "values", F.from_json(wrapped, f"array<struct<{record_type}>>", _STRICT_JSON)
+    envelope = F.concat(
+        F.lit('{"_line_and_marker":['),
+        "line_text",
+        F.lit(f',{{"{fields[0]}":"'),
+        marker,
+        F.lit('"}]}'),
     )
-    record, end = F.get("values", 0), F.get("values", 1)
-    sound = record.isNotNull() & end[fields[0]].eqNullSafe(marker)
+    parsed = _filled(lines).withColumn("json", F.from_json(envelope, envelope_type, _STRICT_JSON))
+    record, end = (F.get("json._line_and_marker", place) for place in (0, 1))
+    sound = F.isnull("json.broken") & record.isNotNull() & (end[fields[0]] == marker)
     return _records(parsed, sound, {field: record[field] for field in fields})
 
 

@@ -23,7 +23,7 @@ def old_and_new_attributes() -> list[Column]:
 
 def company_change_log(companies: DataFrame) -> DataFrame:
     """Every rename, move and change of industry, under the key of the version it opened."""
-    versions = gold.with_company_keys(gold.company_versions(companies))
+    versions = gold.keyed_company_versions(companies, "previous")
     return attribute_changes(versions, COMPANY_ATTRIBUTES).select(
         "company_key",
         "attribute",
@@ -77,15 +77,15 @@ def company_key_map(earlier: DataFrame, companies: DataFrame) -> DataFrame:
 
     Backdating affects neither a version's identity nor its key, so no fact has to be read.
     """
-    identity = ["company_id", "observed_on", *COMPANY_ATTRIBUTES]
+    identity = ["company_id", "valid_from", *COMPANY_ATTRIBUTES]
 
     def keys(register: DataFrame, name: str) -> DataFrame:
-        versions = gold.company_versions(register).select("version_no", *identity)
-        return gold.with_company_keys(versions).select(F.col("company_key").alias(name), *identity)
+        versions = gold.keyed_company_versions(register)
+        return versions.select(F.col("company_key").alias(name), *identity)
 
     builds = concurrently(
         companies.sparkSession,
         {"old": lambda: keys(earlier, "old_key"), "new": lambda: keys(companies, "new_key")},
     )
     mapped = builds["old"].join(builds["new"], identity, "left")
-    return mapped.select("old_key", "new_key", "company_id", "observed_on")
+    return mapped.selectExpr("old_key", "new_key", "company_id", "valid_from AS observed_on")

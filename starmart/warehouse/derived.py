@@ -49,6 +49,12 @@ class Derived:
         """Each company's attributes on any day."""
         return gold.company_timeline(self.observations)
 
+    @cached_property
+    def stored_daily_ratings(self) -> tuple[DataFrame, DataFrame]:
+        """The ratings per company and day and the timeline to look them up in, both stored."""
+        tables = {"daily": marts.daily_ratings(self.reviews), "timeline": self.timeline}
+        return tuple(materialize_all(tables).values())
+
     @cached_property
     def star(self) -> Tables:
         """The six gold tables."""
@@ -58,8 +64,7 @@ class Derived:
     @cached_property
     def marts(self) -> Tables:
         """The three KPI marts by name, stored."""
-        shared = {"daily": marts.daily_ratings(self.reviews), "timeline": self.timeline}
-        daily, timeline = materialize_all(shared).values()
+        daily, timeline = self.stored_daily_ratings
         return materialize_all(
             {
                 marts.RATING_MART.name: marts.avg_rating_by_industry(daily, timeline),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import EARLIEST_DAY, calendar_attributes, date_key, day_of
 from starmart.operators.dimensions import calendar_dimension, day_range, lookup_dimension
-from starmart.operators.history import build_timeline, build_versions
+from starmart.operators.history import backdate_first_versions, build_timeline, build_versions
 from starmart.operators.intervals import join_as_of
 from starmart.operators.numbering import number_rows
 from starmart.session import concurrently
@@ -65,10 +65,10 @@ def fact_day_range(reviews: DataFrame, policies: DataFrame) -> tuple[date | None
     return day_range(reviews.select("review_date"), policies.select("start_date"))
 
 
-def company_versions(companies: DataFrame, floor: date | None = None) -> DataFrame:
+def company_versions(companies: DataFrame) -> DataFrame:
     """The register's type-2 history, without keys; see :func:`build_versions`."""
     log = companies.withColumn("day", day_of("created_at"))
-    return build_versions(log, "company_id", "day", _OBSERVED, COMPANY_ATTRIBUTES, floor)
+    return build_versions(log, "company_id", "day", _OBSERVED, COMPANY_ATTRIBUTES)
 
 
 def company_timeline(companies: DataFrame) -> DataFrame:
@@ -81,9 +81,10 @@ def company_timeline(companies: DataFrame) -> DataFrame:
     return build_timeline(log, "company_id", "day", _OBSERVED, COMPANY_ATTRIBUTES, EARLIEST_DAY)
 
 
-def with_company_keys(versions: DataFrame) -> DataFrame:
-    """Number company versions 1..N. Every rebuild renumbers, so facts must be rebuilt too."""
-    return number_rows(versions, ["company_id", "version_no"], "company_key")
+def keyed_company_versions(companies: DataFrame, *extra: str) -> DataFrame:
+    """The versions numbered 1..N. Every rebuild renumbers, so facts must be rebuilt with it."""
+    columns = ["company_id", "version_no", *COMPANY_ATTRIBUTES, *VALIDITY, *extra]
+    return number_rows(company_versions(companies).select(columns), columns[:2], "company_key")
 
 
 def company_as_of(events: DataFrame, history: DataFrame, day: str, *columns: str) -> DataFrame:
@@ -96,11 +97,9 @@ def company_as_of(events: DataFrame, history: DataFrame, day: str, *columns: str
     return joined.drop("valid_from", "valid_to")
 
 
-def dim_company(companies: DataFrame, floor: date | None) -> DataFrame:
-    """The type-2 company dimension, with first versions backdated to ``floor``."""
-    versions = company_versions(companies, floor)
-    keyed = with_company_keys(versions.drop("previous", "observed_on"))
-    return keyed.select("company_key", "company_id", *COMPANY_ATTRIBUTES, *VALIDITY)
+def dim_company(keyed_versions: DataFrame, floor: date | None) -> DataFrame:
+    """The type-2 company dimension, with first versions backdated to the facts' first day."""
+    return backdate_first_versions(keyed_versions, floor).drop("version_no")
 
 
 def dim_channel(reviews: DataFrame) -> DataFrame:
@@ -145,29 +144,40 @@ def fact_policy_premium(
     )
 
 
-def build_star(companies: DataFrame, reviews: DataFrame, policies: DataFrame) -> Tables:
-    """All six gold tables. The silver tables are read several times, so they should be stored."""
+def build_dimensions(companies: DataFrame, reviews: DataFrame, policies: DataFrame) -> Tables:
+    """The four dimensions. The silver tables are read repeatedly, so they should be stored."""
     spark = companies.sparkSession
-    first_day, last_day = fact_day_range(reviews, policies)
-    keyed = concurrently(
+    built = concurrently(
         spark,
         {
-            GOLD.company: lambda: dim_company(companies, first_day),
-            GOLD.channel: lambda: dim_channel(reviews),
-            GOLD.status: lambda: dim_policy_status(policies),
+            "versions": lambda: keyed_company_versions(companies),
+            "days": lambda: fact_day_range(reviews, policies),
+            "channels": lambda: dim_channel(reviews),
+            "statuses": lambda: dim_policy_status(policies),
         },
     )
+    first_day, last_day = built["days"]
     return {
         GOLD.date: calendar_dimension(spark, first_day, last_day),
-        **keyed,
-        GOLD.review: fact_review(reviews, keyed[GOLD.company], keyed[GOLD.channel]),
-        GOLD.premium: fact_policy_premium(policies, keyed[GOLD.company], keyed[GOLD.status]),
+        GOLD.company: dim_company(built["versions"], first_day),
+        GOLD.channel: built["channels"],
+        GOLD.status: built["statuses"],
+    }
+
+
+def build_star(companies: DataFrame, reviews: DataFrame, policies: DataFrame) -> Tables:
+    """All six gold tables, from stored silver tables."""
+    dims = build_dimensions(companies, reviews, policies)
+    return {
+        **dims,
+        GOLD.review: fact_review(reviews, dims[GOLD.company], dims[GOLD.channel]),
+        GOLD.premium: fact_policy_premium(policies, dims[GOLD.company], dims[GOLD.status]),
     }
 
 
 def wide_reviews(reviews: DataFrame, companies: DataFrame) -> DataFrame:
     """Each review with the attributes of all its dimensions, without numbering any keys."""
-    versions = company_versions(companies, EARLIEST_DAY)
+    versions = backdate_first_versions(company_versions(companies), EARLIEST_DAY)
     dated = reviews.withColumn("date", day_of("review_date"))
     return company_as_of(dated, versions, "date", *COMPANY_ATTRIBUTES, "is_current").select(
         "event_id",

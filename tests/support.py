@@ -142,11 +142,15 @@ def tuples(result):
 
 
 def by_sql(name, data_dir):
-    """The result of a SQL definition, computed by DuckDB."""
+    """The result of a named SQL definition."""
+    return run_sql(queries.expected_sql(name), data_dir)
+
+
+def run_sql(sql, data_dir):
     with duckdb.connect() as connection:
         for table in INPUT_SCHEMAS:
             connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        return connection.sql(queries.expected_sql(name)).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_rows(actual, expected):

@@ -132,12 +132,13 @@ def test_the_lapse_model_beats_its_baselines_on_held_out_policies(spark, medium_
 
 def test_the_lapse_model_ignores_everything_after_its_cutoff(spark, medium_data):
     tables, cutoff = Derived.over(spark, medium_data), date(2025, 3, 1)
-    honest = models.predict_policy_lapse(tables.policies, tables.reviews, cutoff)
+    honest = models.predict_policy_lapse(tables.policies, tables.reviews, tables.timeline, cutoff)
     flipped = F.expr("if(start_date >= '2025-03-01' AND status = 'active', 'lapsed', status)")
     with session_settings(spark, CLUSTER_LIKE):
         blinded = models.predict_policy_lapse(
             tables.policies.withColumn("status", flipped),
             tables.reviews.where("review_date < '2025-03-01'"),
+            tables.timeline,
             cutoff,
         )
     assert_same_rows(blinded.drop("lost"), honest.drop("lost"))
@@ -146,7 +147,7 @@ def test_the_lapse_model_ignores_everything_after_its_cutoff(spark, medium_data)
 def test_one_outcome_in_training_gives_even_odds(spark, awkward_data):
     tables = Derived.over(spark, awkward_data)
     active = tables.policies.where("status = 'active'")
-    scored = models.predict_policy_lapse(active, tables.reviews, date(2025, 3, 1))
+    scored = models.predict_policy_lapse(active, tables.reviews, tables.timeline, date(2025, 3, 1))
     assert {row.probability for row in scored.collect()} == {0.5}
 
 

@@ -1,6 +1,7 @@
 """Line parsing against Python's own parsers. The malformed lines are made up for the tests."""
 
 import json
+import random
 import re
 from collections import defaultdict
 
@@ -115,3 +116,20 @@ def test_very_long_lines_are_parsed_whole(spark):
     assert record.policy_id == text.replace('""', '"')
     line = (1, "f", json.dumps({"channel": text}))
     assert intake.review_records(feed(spark, "review_lines", [line])).first().channel == text
+
+
+def test_mutated_json_is_judged_as_a_strict_parser_would(spark):
+    rng = random.Random(1)
+    sound = '{"event_id": "a\\n", "channel": [1, {"k": null}], "rating": 4, "x": "y"}'
+
+    def mutated():
+        chars = list(sound)
+        for _ in range(rng.randint(1, 2)):
+            place = rng.randrange(len(chars) + 1)
+            inserted = rng.choices('"\\{}[],: \tq1', k=rng.randint(0, 2))
+            chars[place : place + rng.randint(0, 3)] = inserted
+        return "".join(chars)
+
+    lines = [(seq, "f", mutated()) for seq in range(20_000)]
+    expected = [(seq, "f", not (v := json_record(t)), *(v or [None] * 5)) for seq, _, t in lines]
+    assert_same_rows(intake.review_records(feed(spark, "review_lines", lines)), expected)

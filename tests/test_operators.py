@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from starmart.functions.draws import Draws
 from starmart.operators import effects, sampling
 from starmart.operators.components import connected_components, links_by_shared_value
-from starmart.operators.history import attribute_changes, build_timeline, build_versions
+from starmart.operators.history import (
+    attribute_changes,
+    backdate_first_versions,
+    build_timeline,
+    build_versions,
+)
 from starmart.operators.intervals import differing_ranges, join_as_of, resolve_overlaps
 from starmart.operators.numbering import first_rows, number_rows
 from starmart.operators.relational import dedup_exact, latest_per_key
@@ -89,8 +94,9 @@ def test_a_walk_is_the_same_whichever_keys_count_as_hot(spark, hot_from):
 @pytest.mark.parametrize(("seed", "floor"), [(1, None), (2, day(3)), (3, day(-9))])
 def test_versions(spark, seed, floor):
     log = random_log(seed)
-    built = build_versions(frame(spark, LOG_SCHEMA, log), "key", "day", ["seq"], ["state"], floor)
-    assert_same_rows(built.drop("observed_on", "previous"), list(versions_by_hand(log, floor)))
+    built = build_versions(frame(spark, LOG_SCHEMA, log), "key", "day", ["seq"], ["state"])
+    backdated = backdate_first_versions(built, floor).drop("previous")
+    assert_same_rows(backdated, list(versions_by_hand(log, floor)))
 
 
 def test_a_change_to_or_from_null_is_a_change(spark):
