@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.analytics.premiums import policies_with
 from starmart.functions.dates import month_of
+from starmart.operators.intervals import AsOfIndex
 from starmart.warehouse.silver import standard_company_id
 
 # 2^15 registers: a standard error of about 0.6%.
@@ -30,7 +31,7 @@ def active_companies(reviews: DataFrame) -> DataFrame:
     )
 
 
-def premium_quantiles(policies: DataFrame, timeline: DataFrame) -> DataFrame:
+def premium_quantiles(policies: DataFrame, timeline: AsOfIndex) -> DataFrame:
     """Per industry: the exact range of premiums and estimates of their p50, p90 and p99."""
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     estimates = F.percentile_approx("premium_amount", list(shares.values()), _QUANTILE_ACCURACY)

@@ -13,6 +13,7 @@ from starmart.analytics.companies import activity
 from starmart.analytics.premiums import policies_with
 from starmart.functions.dates import day_of
 from starmart.operators.effects import crossed_effects
+from starmart.operators.intervals import AsOfIndex
 from starmart.operators.relational import add_up
 from starmart.sources.scratch import materialize
 from starmart.warehouse.marts import RATING_MEASURES
@@ -64,7 +65,7 @@ def channel_adjusted_ratings(reviews: DataFrame, penalty: float = 5.0) -> DataFr
 
 
 def predict_policy_lapse(
-    policies: DataFrame, reviews: DataFrame, timeline: DataFrame, cutoff: date
+    policies: DataFrame, reviews: DataFrame, timeline: AsOfIndex, cutoff: date
 ) -> DataFrame:
     """The ``probability`` that each decided policy starting on or after ``cutoff`` is lost.
 

@@ -12,17 +12,17 @@ from starmart.functions.dates import (
     month_index,
     month_start,
 )
+from starmart.operators.intervals import AsOfIndex
 from starmart.sources.scratch import materialize
-from starmart.warehouse.gold import company_as_of
 
 
-def policies_with(attributes: Sequence[str], policies: DataFrame, timeline: DataFrame) -> DataFrame:
+def policies_with(attributes: Sequence[str], policies: DataFrame, timeline: AsOfIndex) -> DataFrame:
     """Each policy with its ``start_day`` and its company's attributes on that day."""
     dated = policies.withColumn("start_day", day_of("start_date"))
-    return company_as_of(dated, timeline, "start_day", *attributes)
+    return timeline.attach(dated, "start_day", *attributes)
 
 
-def premium_cube(policies: DataFrame, timeline: DataFrame) -> DataFrame:
+def premium_cube(policies: DataFrame, timeline: AsOfIndex) -> DataFrame:
     """Policies, companies and premiums by every subset of industry, status and start year.
 
     ``level`` has a bit for each attribute left out: 4, 2 and 1 in that order. Policies are

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import calendar_attributes, day_of, month_index
+from starmart.operators.intervals import AsOfIndex
 from starmart.operators.relational import add_up
 from starmart.sources.scratch import materialize
 from starmart.warehouse import marts
-from starmart.warehouse.gold import company_as_of
 from starmart.warehouse.marts import (
     LEADERBOARD_SIZE,
     MIN_REVIEWS,
@@ -70,23 +70,22 @@ def rolling_company_rating(
 
 
 def monthly_leaderboards(
-    reviews: DataFrame,
-    timeline: DataFrame,
+    daily: DataFrame,
+    timeline: AsOfIndex,
     days: int = TRAILING_DAYS,
     min_reviews: int = MIN_REVIEWS,
     size: int = LEADERBOARD_SIZE,
 ) -> DataFrame:
-    """The leaderboard as of each month's last review day, for all months in one pass.
+    """The leaderboard as of each month's last review day, from stored daily ratings.
 
     Each daily total is sent to the few months whose trailing period can reach it. The months'
     last review days are broadcast; the calendar bounds their number.
     """
     day = F.col("review_day")
-    daily = materialize(marts.daily_ratings(reviews))
     month_ends = daily.groupBy(month_index(day).alias("month")).agg(F.max(day).alias("as_of"))
     reachable = F.sequence(month_index(day), month_index(F.date_add(day, days)))
     in_period = (
-        company_as_of(daily, timeline, "review_day", "name")
+        timeline.attach(daily, "review_day", "name")
         .withColumn("month", F.explode(reachable))
         .join(F.broadcast(month_ends), "month")
         .where(F.datediff("as_of", day).between(0, days))
@@ -97,11 +96,11 @@ def monthly_leaderboards(
     return ranked.where(F.col("position") <= size)
 
 
-def rating_as_was_as_is(reviews: DataFrame, timeline: DataFrame) -> DataFrame:
+def rating_as_was_as_is(reviews: DataFrame, timeline: AsOfIndex) -> DataFrame:
     """Ratings per industry, by the industry at review time (was) and by today's (now)."""
-    today = F.max_by("industry", "valid_from").over(Window.partitionBy("company_id"))
-    history = timeline.withColumns({"was": F.col("industry"), "now": today})
-    daily = company_as_of(marts.daily_ratings(reviews), history, "review_day", "was", "now")
+    today = timeline.open_versions().select("company_id", F.col("industry").alias("now"))
+    located = timeline.attach(marts.daily_ratings(reviews), "review_day", "industry")
+    per_company = add_up(located, ["company_id", F.col("industry").alias("was")], RATING_MEASURES)
     was, now = (F.col(view) == F.col("industry") for view in ("was", "now"))
 
     def total(measure: str, counted: Column) -> Column:
@@ -113,7 +112,7 @@ def rating_as_was_as_is(reviews: DataFrame, timeline: DataFrame) -> DataFrame:
         return [count.alias(f"{view}_count"), mean.alias(f"{view}_avg_rating")]
 
     return (
-        add_up(daily, ["was", "now"], RATING_MEASURES)
+        per_company.join(today, "company_id")
         .withColumn("industry", F.explode(F.array_distinct(F.array("was", "now"))))
         .groupBy("industry")
         .agg(

@@ -8,10 +8,12 @@ matter how many rows a key had to begin with.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions import ColumnOrName
 from starmart.sources.scratch import materialize
 
 # The most versions an event is compared with, and so the length of a period in days.
@@ -21,41 +23,63 @@ _PERIOD = 32
 _BROADCAST_KEYS = 1_000_000
 
 
-def join_as_of(
-    events: DataFrame, history: DataFrame, key: str, day: str, max_keys: int | None = None
-) -> DataFrame:
-    """Give each event the columns of the version valid on its ``day``; drop those without one.
-
-    The history's ranges must not overlap; :func:`resolve_overlaps` sees to that if they might.
+@dataclass(frozen=True)
+class AsOfIndex:
+    """A history prepared for point-in-time joins. Build it with :meth:`of`.
 
     A join on the key alone compares each event with every version of its entity. Entities with
     a long history are therefore cut into periods, which become part of the join key and also
-    spread their events. ``max_keys`` is a guaranteed limit on the number of entities, if there
-    is one; it lets the list of long histories be broadcast without Spark first measuring it.
+    spread their events. Entities with a short history keep a single period.
     """
-    versions = _covering(history, key)
-    spans = (
-        versions.groupBy(key)
-        .agg(
-            F.min("valid_to").alias("_first"),
-            F.max("valid_from").alias("_last"),
-            F.count("*").alias("_versions"),
-        )
-        .where(F.col("_versions") > _PERIOD)
-        .drop("_versions")
-    )
-    if max_keys is not None and max_keys <= _BROADCAST_KEYS:
-        spans = F.broadcast(spans)
 
-    periods = F.sequence(_period(F.col("valid_from")), _period(F.coalesce("valid_to", "_last")))
-    pieces = versions.join(spans, key, "left").withColumn("_period", F.explode(periods))
-    return (
-        events.join(spans, key, "left")
-        .withColumn("_period", _period(F.col(day)))
-        .join(pieces.drop("_first", "_last"), [key, "_period"])
-        .where(F.col(day).between(F.col("valid_from"), F.coalesce("valid_to", day)))
-        .drop("_first", "_last", "_period")
-    )
+    pieces: DataFrame
+    key: str
+    max_keys: int | None
+
+    @classmethod
+    def of(cls, history: DataFrame, key: str, max_keys: int | None = None) -> "AsOfIndex":
+        """Index ranges that don't overlap; :func:`resolve_overlaps` sees to that if they might.
+
+        ``max_keys`` is a guaranteed limit on the number of entities, if there is one. It lets
+        the list of long histories be broadcast without Spark first measuring it.
+        """
+        of_key = Window.partitionBy(key)
+        is_long = F.count("*").over(of_key) > _PERIOD
+        versions = _covering(history, key).withColumns(
+            {
+                "_first": F.when(is_long, F.min("valid_to").over(of_key)),
+                "_last": F.when(is_long, F.max("valid_from").over(of_key)),
+            }
+        )
+        periods = F.sequence(_period("valid_from"), _period(F.coalesce("valid_to", "_last")))
+        return cls(versions.withColumn("_period", F.explode(periods)), key, max_keys)
+
+    def stored(self) -> "AsOfIndex":
+        """The same index, computed once for any number of joins."""
+        return replace(self, pieces=materialize(self.pieces))
+
+    def open_versions(self) -> DataFrame:
+        """The history's rows that have no end, one per entity at most."""
+        return self.pieces.where("valid_to IS NULL").drop("_first", "_last", "_period")
+
+    def attach(self, events: DataFrame, day: str, *columns: str) -> DataFrame:
+        """Add ``columns`` of the version valid on each event's ``day``; drop those without one.
+
+        Spark broadcasts the history if it finds it small. Otherwise both sides are shuffled on
+        key and period, in a plain equi-join whose oversized partitions adaptive execution splits.
+        """
+        key = self.key
+        spans = self.pieces.where("valid_from = _last").select(key, "_first", "_last")
+        if self.max_keys is not None and self.max_keys <= _BROADCAST_KEYS:
+            spans = F.broadcast(spans)
+        ends = (F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"))
+        return (
+            events.join(spans, key, "left")
+            .withColumn("_period", _period(day))
+            .join(self.pieces.select(key, "_period", *ends, *columns), [key, "_period"])
+            .where(F.col(day).between(F.col("_from"), F.coalesce("_to", day)))
+            .select(*events.columns, *columns)
+        )
 
 
 def resolve_overlaps(history: DataFrame, key: str, priority: Sequence[str]) -> DataFrame:
@@ -140,7 +164,7 @@ def _covering(history: DataFrame, key: str) -> DataFrame:
     return history.where(F.col(key).isNotNull() & covers_a_day)
 
 
-def _period(day: Column) -> Column:
+def _period(day: ColumnOrName) -> Column:
     """The period of a day. Time before the first and after the last change isn't divided."""
     clamped = F.least(F.greatest(day, "_first"), "_last")
     return F.when(F.col("_last").isNull(), 0).otherwise(F.floor(F.unix_date(clamped) / _PERIOD))

@@ -47,8 +47,7 @@ def rolling_company_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_companies_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaderboard as it would have stood at the end of every past month."""
-    tables = Derived.over(spark, data_dir)
-    return ratings.monthly_leaderboards(tables.reviews, tables.timeline)
+    return ratings.monthly_leaderboards(*Derived.over(spark, data_dir).stored_daily_ratings)
 
 
 def premium_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.dimensions import calendar_dimension
+from starmart.operators.intervals import AsOfIndex
 from starmart.plans.gold import export_by_month
 from starmart.session import concurrently
 from starmart.sources.scratch import materialize, scratch_folder
@@ -39,7 +40,7 @@ def fact_review(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Derived.over(spark, data_dir)
     reviews = materialize(tables.reviews)
     dimensions = {
-        "companies": lambda: _backdated_companies(tables.observations, reviews, tables.policies),
+        "companies": lambda: _company_keys(tables.observations, reviews, tables.policies),
         "channels": lambda: gold.dim_channel(reviews),
     }
     return gold.fact_review(reviews, **concurrently(spark, dimensions))
@@ -50,7 +51,7 @@ def fact_policy_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Derived.over(spark, data_dir)
     policies = materialize(tables.policies)
     dimensions = {
-        "companies": lambda: _backdated_companies(tables.observations, tables.reviews, policies),
+        "companies": lambda: _company_keys(tables.observations, tables.reviews, policies),
         "statuses": lambda: gold.dim_policy_status(policies),
     }
     return gold.fact_policy_premium(policies, **concurrently(spark, dimensions))
@@ -88,14 +89,15 @@ def policy_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _backdated_companies(register: DataFrame, reviews: DataFrame, policies: DataFrame) -> DataFrame:
-    built = concurrently(
-        register.sparkSession,
-        {
-            "floor": lambda: gold.fact_day_range(reviews, policies)[0],
-            "keyed_versions": lambda: gold.keyed_company_versions(register),
-        },
-    )
-    return gold.dim_company(**built)
+    jobs = {
+        "floor": lambda: gold.fact_day_range(reviews, policies)[0],
+        "keyed_versions": lambda: gold.keyed_company_versions(register),
+    }
+    return gold.dim_company(**concurrently(register.sparkSession, jobs))
+
+
+def _company_keys(register: DataFrame, reviews: DataFrame, policies: DataFrame) -> AsOfIndex:
+    return gold.company_index(_backdated_companies(register, reviews, policies))
 
 
 def _policy_versions(spark: SparkSession, data_dir: str) -> DataFrame:

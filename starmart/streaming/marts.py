@@ -10,25 +10,24 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.intervals import AsOfIndex
 from starmart.operators.numbering import first_rows
 from starmart.plans.premium_mart import premium_totals
 from starmart.plans.record_table import RecordTable
 from starmart.plans.running_totals import RunningTotals
 from starmart.sources.loads import LoadLog
-from starmart.sources.scratch import materialize
 from starmart.streaming.job import StreamJob
 from starmart.warehouse import marts
-from starmart.warehouse.gold import company_as_of
 from starmart.warehouse.marts import LEADERBOARD_SIZE, MIN_REVIEWS, RATING_MEASURES, TOP_MART
 from starmart.warehouse.silver import POLICIES, REVIEWS, RecordRules
 
 
 class _CorrectedTotals(StreamJob):
-    def __init__(self, folder: str, rules: RecordRules, timeline: DataFrame, totals: RunningTotals):
+    def __init__(self, folder: str, rules: RecordRules, timeline: AsOfIndex, totals: RunningTotals):
         super().__init__(folder)
-        self._records = RecordTable(timeline.sparkSession, f"{folder}/records", rules)
-        self._timeline = materialize(timeline)
-        self._known = self._timeline.where("valid_to IS NULL").select("company_id")
+        self._timeline = timeline.stored()
+        self._known = self._timeline.open_versions().select("company_id")
+        self._records = RecordTable(self._known.sparkSession, f"{folder}/records", rules)
         self._totals = totals
 
     @abstractmethod
@@ -44,12 +43,12 @@ class _CorrectedTotals(StreamJob):
 class DailyIndustryRatings(_CorrectedTotals):
     """Review count and mean rating per industry and day, from a stream of raw reviews."""
 
-    def __init__(self, spark: SparkSession, folder: str, timeline: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, timeline: AsOfIndex):
         super().__init__(folder, REVIEWS, timeline, _rating_totals(spark, folder, "industry"))
 
     def _subtotals(self, signed: DataFrame) -> DataFrame:
         daily = marts.daily_ratings(signed, F.col("weight"))
-        return company_as_of(daily, self._timeline, "review_day", "industry").drop("company_id")
+        return self._timeline.attach(daily, "review_day", "industry").drop("company_id")
 
     def table(self) -> DataFrame:
         mean = marts.mean_rating().alias("avg_rating")
@@ -59,7 +58,7 @@ class DailyIndustryRatings(_CorrectedTotals):
 class CityMonthPremiums(_CorrectedTotals):
     """The premium mart, from a stream of raw policies."""
 
-    def __init__(self, spark: SparkSession, folder: str, timeline: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, timeline: AsOfIndex):
         super().__init__(folder, POLICIES, timeline, premium_totals(spark, f"{folder}/totals"))
 
     def _subtotals(self, signed: DataFrame) -> DataFrame:
@@ -76,14 +75,14 @@ class Leaderboard(_CorrectedTotals):
     period back over them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, timeline: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, timeline: AsOfIndex):
         totals = _rating_totals(spark, folder, "company_id", "name")
         super().__init__(folder, REVIEWS, timeline, totals)
         self._boards = LoadLog(spark, f"{folder}/leaderboard", f"position int, {TOP_MART.schema}")
 
     def _subtotals(self, signed: DataFrame) -> DataFrame:
         daily = marts.daily_ratings(signed, F.col("weight"))
-        return company_as_of(daily, self._timeline, "review_day", "name")
+        return self._timeline.attach(daily, "review_day", "name")
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         super().absorb(batch, batch_no)

@@ -8,7 +8,7 @@ from starmart.operators.history import close_ranges
 from starmart.operators.intervals import resolve_overlaps
 from starmart.operators.relational import latest_per_key
 from starmart.warehouse.changes import old_and_new_attributes
-from starmart.warehouse.gold import COMPANY_ATTRIBUTES, StarLayout, company_as_of
+from starmart.warehouse.gold import COMPANY_ATTRIBUTES, StarLayout, company_index
 from starmart.warehouse.silver import current_companies, is_company_id
 
 ARCHIVE = StarLayout(
@@ -28,7 +28,8 @@ def reviews_with_archived_version(reviews: DataFrame, archive_company: DataFrame
     """Match clean reviews to the archived version of their day. Reviews in a gap are dropped."""
     history = resolve_overlaps(archive_company.where(is_company_id()), "company_id", _PRECEDENCE)
     dated = reviews.withColumn("review_day", day_of("review_date"))
-    return company_as_of(dated, history, "review_day", "winner").select(
+    matched = company_index(history).attach(dated, "review_day", "winner")
+    return matched.select(
         "event_id", "company_id", "review_day", "rating", "winner.company_key", "winner.valid_from"
     )
 

@@ -64,12 +64,11 @@ def restated_reviews(reviews: DataFrame, earlier: DataFrame, companies: DataFram
     The two histories are compared first, so the reviews are joined once, and only with the
     stretches of time that changed.
     """
-    timelines = (gold.company_timeline(register) for register in (earlier, companies))
-    restated = differing_ranges(*timelines, "company_id", COMPANY_ATTRIBUTES)
+    histories = (gold.company_states(register) for register in (earlier, companies))
+    restated = gold.company_index(differing_ranges(*histories, "company_id", COMPANY_ATTRIBUTES))
     dated = reviews.withColumn("review_day", day_of("review_date"))
-    return gold.company_as_of(dated, restated, "review_day", "old", "new").select(
-        "event_id", "company_id", "review_day", *old_and_new_attributes()
-    )
+    affected = restated.stored().attach(dated, "review_day", "old", "new")
+    return affected.select("event_id", "company_id", "review_day", *old_and_new_attributes())
 
 
 def company_key_map(earlier: DataFrame, companies: DataFrame) -> DataFrame:

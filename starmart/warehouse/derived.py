@@ -4,7 +4,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.sources.scratch import materialize_all
+from starmart.operators.intervals import AsOfIndex
+from starmart.session import concurrently
+from starmart.sources.scratch import materialize, materialize_all
 from starmart.sources.tables import Feeds, InputTables
 from starmart.warehouse import gold, marts, silver
 from starmart.warehouse.gold import Tables
@@ -45,15 +47,16 @@ class Derived:
         return silver.POLICIES.clean(self.feeds["policy_feed"], self.known)
 
     @cached_property
-    def timeline(self) -> DataFrame:
+    def timeline(self) -> AsOfIndex:
         """Each company's attributes on any day."""
         return gold.company_timeline(self.observations)
 
     @cached_property
-    def stored_daily_ratings(self) -> tuple[DataFrame, DataFrame]:
+    def stored_daily_ratings(self) -> tuple[DataFrame, AsOfIndex]:
         """The ratings per company and day and the timeline to look them up in, both stored."""
-        tables = {"daily": marts.daily_ratings(self.reviews), "timeline": self.timeline}
-        return tuple(materialize_all(tables).values())
+        daily = marts.daily_ratings(self.reviews)
+        jobs = {"daily": lambda: materialize(daily), "timeline": lambda: self.timeline.stored()}
+        return tuple(concurrently(daily.sparkSession, jobs).values())
 
     @cached_property
     def star(self) -> Tables:

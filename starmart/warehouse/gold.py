@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import EARLIEST_DAY, calendar_attributes, date_key, day_of
 from starmart.operators.dimensions import calendar_dimension, day_range, lookup_dimension
 from starmart.operators.history import backdate_first_versions, build_timeline, build_versions
-from starmart.operators.intervals import join_as_of
+from starmart.operators.intervals import AsOfIndex
 from starmart.operators.numbering import number_rows
 from starmart.session import concurrently
 from starmart.warehouse.silver import MAX_COMPANIES
@@ -71,32 +71,32 @@ def company_versions(companies: DataFrame) -> DataFrame:
     return build_versions(log, "company_id", "day", _OBSERVED, COMPANY_ATTRIBUTES)
 
 
-def company_timeline(companies: DataFrame) -> DataFrame:
-    """Each company's attributes on any day, the first version reaching back indefinitely.
+def company_index(history: DataFrame) -> AsOfIndex:
+    """Prepare a company history for lookups by day. It must hold well-formed ids only."""
+    return AsOfIndex.of(history, "company_id", max_keys=MAX_COMPANIES)
 
-    It assigns events the same attributes as the dimension does, but needs neither keys nor a
-    pass over the facts to find their first day.
-    """
+
+def company_states(companies: DataFrame) -> DataFrame:
+    """Each company's attributes as ranges of days, the first reaching back indefinitely."""
     log = companies.withColumn("day", day_of("created_at"))
     return build_timeline(log, "company_id", "day", _OBSERVED, COMPANY_ATTRIBUTES, EARLIEST_DAY)
 
 
+def company_timeline(companies: DataFrame) -> AsOfIndex:
+    """A lookup of each company's attributes on any day.
+
+    It gives events the same attributes as the dimension does, but needs neither keys nor a pass
+    over the facts to find their first day.
+    """
+    return company_index(company_states(companies))
+
+
 def keyed_company_versions(companies: DataFrame, *extra: str) -> DataFrame:
     """The versions numbered 1..N. Every rebuild renumbers, so facts must be rebuilt with it."""
     columns = ["company_id", "version_no", *COMPANY_ATTRIBUTES, *VALIDITY, *extra]
     return number_rows(company_versions(companies).select(columns), columns[:2], "company_key")
 
 
-def company_as_of(events: DataFrame, history: DataFrame, day: str, *columns: str) -> DataFrame:
-    """Add ``columns`` of the company version valid on each event's ``day``.
-
-    ``history`` must hold well-formed company ids only.
-    """
-    versions = history.select("company_id", "valid_from", "valid_to", *columns)
-    joined = join_as_of(events, versions, "company_id", day, max_keys=MAX_COMPANIES)
-    return joined.drop("valid_from", "valid_to")
-
-
 def dim_company(keyed_versions: DataFrame, floor: date | None) -> DataFrame:
     """The type-2 company dimension, with first versions backdated to the facts' first day."""
     return backdate_first_versions(keyed_versions, floor).drop("version_no")
@@ -113,14 +113,14 @@ def dim_policy_status(policies: DataFrame) -> DataFrame:
     return lookup_dimension(policies, "status", "status_key")
 
 
-def fact_review(reviews: DataFrame, companies: DataFrame, channels: DataFrame) -> DataFrame:
+def fact_review(reviews: DataFrame, companies: AsOfIndex, channels: DataFrame) -> DataFrame:
     """One row per review, tied to the two given dimensions and the calendar.
 
     Channels are free text, so their dimension is broadcast only if Spark finds it small.
     """
     dated = reviews.withColumn("day", day_of("review_date"))
     keyed = (
-        company_as_of(dated, companies, "day", "company_key")
+        companies.attach(dated, "day", "company_key")
         .join(channels, F.col("channel") == F.col("channel_name"), "left")
         .withColumn("date_key", date_key("day"))
         .select("event_id", "date_key", "company_key", "channel_key", "rating")
@@ -129,7 +129,7 @@ def fact_review(reviews: DataFrame, companies: DataFrame, channels: DataFrame) -
 
 
 def fact_policy_premium(
-    policies: DataFrame, companies: DataFrame, statuses: DataFrame
+    policies: DataFrame, companies: AsOfIndex, statuses: DataFrame
 ) -> DataFrame:
     """One row per policy, tied to the two given dimensions and the calendar.
 
@@ -137,7 +137,7 @@ def fact_policy_premium(
     """
     dated = policies.withColumn("day", day_of("start_date"))
     return (
-        company_as_of(dated, companies, "day", "company_key")
+        companies.attach(dated, "day", "company_key")
         .join(F.broadcast(statuses), "status", "left")
         .withColumn("date_key", date_key("day"))
         .select("policy_id", "date_key", "company_key", "status_key", "premium_amount")
@@ -168,18 +168,19 @@ def build_dimensions(companies: DataFrame, reviews: DataFrame, policies: DataFra
 def build_star(companies: DataFrame, reviews: DataFrame, policies: DataFrame) -> Tables:
     """All six gold tables, from stored silver tables."""
     dims = build_dimensions(companies, reviews, policies)
+    versions = company_index(dims[GOLD.company].drop(*COMPANY_ATTRIBUTES)).stored()
     return {
         **dims,
-        GOLD.review: fact_review(reviews, dims[GOLD.company], dims[GOLD.channel]),
-        GOLD.premium: fact_policy_premium(policies, dims[GOLD.company], dims[GOLD.status]),
+        GOLD.review: fact_review(reviews, versions, dims[GOLD.channel]),
+        GOLD.premium: fact_policy_premium(policies, versions, dims[GOLD.status]),
     }
 
 
 def wide_reviews(reviews: DataFrame, companies: DataFrame) -> DataFrame:
     """Each review with the attributes of all its dimensions, without numbering any keys."""
-    versions = backdate_first_versions(company_versions(companies), EARLIEST_DAY)
+    versions = company_index(backdate_first_versions(company_versions(companies), EARLIEST_DAY))
     dated = reviews.withColumn("date", day_of("review_date"))
-    return company_as_of(dated, versions, "date", *COMPANY_ATTRIBUTES, "is_current").select(
+    return versions.attach(dated, "date", *COMPANY_ATTRIBUTES, "is_current").select(
         "event_id",
         "rating",
         "date",

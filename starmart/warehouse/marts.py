@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import calendar_attributes, day_of
 from starmart.functions.numbers import round_money, round_scaled, split_money
+from starmart.operators.intervals import AsOfIndex
 from starmart.operators.relational import add_up
-from starmart.warehouse.gold import company_as_of
 
 MART_SQL_DIR = f"file:{Path(__file__).with_name('mart_sql')}"
 
@@ -89,15 +89,15 @@ def daily_ratings(reviews: DataFrame, weight: Column | None = None) -> DataFrame
     )
 
 
-def avg_rating_by_industry(daily: DataFrame, timeline: DataFrame) -> DataFrame:
+def avg_rating_by_industry(daily: DataFrame, timeline: AsOfIndex) -> DataFrame:
     """Rounded mean and count of :func:`daily_ratings` per industry as of the review's day."""
-    located = company_as_of(daily, timeline, "review_day", "industry")
+    located = timeline.attach(daily, "review_day", "industry")
     mean = round_scaled(mean_rating()).alias("avg_rating")
     return add_up(located, ["industry"], RATING_MEASURES).select("industry", mean, "review_count")
 
 
 def located_premiums(
-    policies: DataFrame, timeline: DataFrame, weight: Column | None = None
+    policies: DataFrame, timeline: AsOfIndex, weight: Column | None = None
 ) -> DataFrame:
     """Subtotals of ``PREMIUM_MEASURES`` under their start month and the city of their start day.
 
@@ -112,7 +112,7 @@ def located_premiums(
         F.sum(weight).alias("policy_count"),
         F.sum(F.when(weight < 0, -exact).otherwise(exact)).alias("exact_sum"),
     )
-    return company_as_of(daily, timeline, "start_day", "city").select(
+    return timeline.attach(daily, "start_day", "city").select(
         "city", *calendar_attributes("start_day", "year", "month"), "oversize", *PREMIUM_MEASURES
     )
 
@@ -125,7 +125,7 @@ def premium_figures(subtotals: DataFrame) -> DataFrame:
     )
 
 
-def premium_sum_by_city_month(policies: DataFrame, timeline: DataFrame) -> DataFrame:
+def premium_sum_by_city_month(policies: DataFrame, timeline: AsOfIndex) -> DataFrame:
     """Premium total and policy count per city and start month. Every status counts."""
     return premium_figures(located_premiums(policies, timeline))
 
@@ -150,11 +150,11 @@ def trailing_days(daily: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
 
 def top_companies(
     daily: DataFrame,
-    timeline: DataFrame,
+    timeline: AsOfIndex,
     days: int = TRAILING_DAYS,
     min_reviews: int = MIN_REVIEWS,
     size: int = LEADERBOARD_SIZE,
 ) -> DataFrame:
     """The best-rated companies over the last days of some stored :func:`daily_ratings`."""
-    recent = company_as_of(trailing_days(daily, days), timeline, "review_day", "name")
+    recent = timeline.attach(trailing_days(daily, days), "review_day", "name")
     return leaderboard_entries(recent, min_reviews).orderBy(*TOP_MART.order()).limit(size)

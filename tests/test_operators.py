@@ -18,7 +18,7 @@ from starmart.operators.history import (
     build_timeline,
     build_versions,
 )
-from starmart.operators.intervals import differing_ranges, join_as_of, resolve_overlaps
+from starmart.operators.intervals import AsOfIndex, differing_ranges, resolve_overlaps
 from starmart.operators.numbering import first_rows, number_rows
 from starmart.operators.relational import dedup_exact, latest_per_key
 from starmart.operators.sequences import HOT_KEY_SETTING, in_key_order
@@ -139,14 +139,11 @@ def test_as_of_join_with_short_and_long_histories(spark, max_keys):
         for owner, start, end, _ in history
         if key and key == owner and covers(start, end, on)
     ]
-    joined = join_as_of(
-        frame(spark, "key string, day date", [*events, ("long", None)]),
-        frame(spark, RANGES_SCHEMA, history),
-        "key",
-        "day",
-        max_keys,
-    )
-    assert_same_rows(joined.select("key", "day", "valid_from"), expected)
+    index = AsOfIndex.of(frame(spark, RANGES_SCHEMA, history), "key", max_keys)
+    table = frame(spark, "key string, day date", [*events, ("long", None)])
+    assert_same_rows(index.attach(table, "day", "valid_from"), expected)
+    still_open = [row for row in history if row[0] and row[2] is None]
+    assert_same_rows(index.stored().open_versions(), still_open)
 
 
 def test_overlaps_go_to_the_highest_priority(spark):

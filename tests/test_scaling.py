@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.history import build_versions
-from starmart.operators.intervals import join_as_of
+from starmart.operators.intervals import AsOfIndex
 from starmart.operators.numbering import number_rows
 from starmart.operators.sequences import HOT_KEY_SETTING
 from starmart.queries import cleaning, load_testing, reporting
@@ -73,7 +73,7 @@ def test_a_hot_key_is_split_when_its_history_cannot_be_broadcast(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "512k",
     }
     with session_settings(spark, settings):
-        joined = join_as_of(events, history, "key", "day", max_keys=1000)
+        joined = AsOfIndex.of(history, "key", max_keys=1000).attach(events, "day", "valid_from")
         rows = joined.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
     assert len(rows) == 300_000
     assert rows[rows.key == 0].task.value_counts(normalize=True).max() < 0.25
