@@ -13,6 +13,7 @@ from starmart.functions.dates import (
     month_start,
 )
 from starmart.operators.intervals import AsOfIndex
+from starmart.operators.relational import add_up
 from starmart.sources.scratch import materialize
 
 
@@ -28,11 +29,11 @@ def premium_cube(policies: DataFrame, timeline: AsOfIndex) -> DataFrame:
     ``level`` has a bit for each attribute left out: 4, 2 and 1 in that order. Policies are
     totalled per company first, so the cube multiplies those totals and not the policies.
     """
-    per_company = (
-        policies_with(["industry"], policies, timeline)
-        .groupBy("industry", "status", *calendar_attributes("start_day", "year"), "company_id")
-        .agg(F.count("*").alias("policies"), F.sum("premium_amount").alias("premiums"))
+    daily = policies.groupBy("company_id", "status", day_of("start_date").alias("day")).agg(
+        F.count("*").alias("policies"), F.sum("premium_amount").alias("premiums")
     )
+    grain = ["industry", "status", *calendar_attributes("day", "year"), "company_id"]
+    per_company = add_up(timeline.attach(daily, "day", "industry"), grain, ["policies", "premiums"])
     cube = per_company.cube("industry", "status", "year").agg(
         F.sum("policies").alias("policy_count"),
         F.count_distinct("company_id").alias("company_count"),

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import ColumnOrName
+from starmart.operators.skew import join_skewed
 from starmart.sources.scratch import materialize
 
 # The most versions an event is compared with, and so the length of a period in days.
@@ -62,24 +63,26 @@ class AsOfIndex:
         """The history's rows that have no end, one per entity at most."""
         return self.pieces.where("valid_to IS NULL").drop("_first", "_last", "_period")
 
-    def attach(self, events: DataFrame, day: str, *columns: str) -> DataFrame:
+    def attach(
+        self, events: DataFrame, day: str, *columns: str, salt_by: str | None = None
+    ) -> DataFrame:
         """Add ``columns`` of the version valid on each event's ``day``; drop those without one.
 
         Spark broadcasts the history if it finds it small. Otherwise both sides are shuffled on
-        key and period, in a plain equi-join whose oversized partitions adaptive execution splits.
+        key and period, and a hot key is left for adaptive execution to split. If the events are
+        stored, name their id as ``salt_by`` to have it split beforehand; see :func:`join_skewed`.
         """
         key = self.key
         spans = self.pieces.where("valid_from = _last").select(key, "_first", "_last")
         if self.max_keys is not None and self.max_keys <= _BROADCAST_KEYS:
             spans = F.broadcast(spans)
         ends = (F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"))
-        return (
-            events.join(spans, key, "left")
-            .withColumn("_period", _period(day))
-            .join(self.pieces.select(key, "_period", *ends, *columns), [key, "_period"])
-            .where(F.col(day).between(F.col("_from"), F.coalesce("_to", day)))
-            .select(*events.columns, *columns)
-        )
+        versions = self.pieces.select(key, "_period", *ends, *columns)
+        placed = events.join(spans, key, "left").withColumn("_period", _period(day))
+        on = [key, "_period"]
+        pairs = join_skewed(placed, versions, on, salt_by) if salt_by else placed.join(versions, on)
+        valid = F.col(day).between(F.col("_from"), F.coalesce("_to", day))
+        return pairs.where(valid).select(*events.columns, *columns)
 
 
 def resolve_overlaps(history: DataFrame, key: str, priority: Sequence[str]) -> DataFrame:

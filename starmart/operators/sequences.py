@@ -14,14 +14,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions import ColumnOrName
 from starmart.operators.numbering import number_rows
-from starmart.sources.scratch import materialize
+from starmart.operators.skew import parts_of_hot_keys
 
-HOT_KEY_SETTING = "spark.starmart.hotKeyRows"
-"""Session setting: from about this many rows on, a key is spread over several tasks."""
-
-_DEFAULT_HOT_KEY_ROWS = 100_000
-_SAMPLED_ROWS_PER_HOT_KEY = 100
-_BLOCK_ROWS = 1024
+_BLOCK_ROWS = 128
 
 
 class Walk(Protocol):
@@ -43,25 +38,16 @@ def in_key_order(
     Ordinary keys are shuffled once, however many walks and groupings ``logic`` does by key.
     Hot keys are found from a sample; a key that is misjudged costs time but changes no result.
     """
-    limit = int(df.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     rows = df.where(F.col(key).isNotNull())
 
     def ordinary(part: DataFrame) -> DataFrame:
         return logic(part.repartition(key), partial(_walk_by_window, key))
 
-    hot_keys = _hot_keys(rows, key, limit)
-    if hot_keys.isEmpty():
+    parts = parts_of_hot_keys(rows, [key])
+    if parts is None:
         return ordinary(rows)
-    by_blocks = partial(_walk_by_blocks, key, min(limit, _BLOCK_ROWS))
-    hot = logic(rows.join(hot_keys, key, "left_semi"), by_blocks)
-    return ordinary(rows.join(hot_keys, key, "left_anti")).unionByName(hot)
-
-
-def _hot_keys(rows: DataFrame, key: str, limit: int) -> DataFrame:
-    """Stored, because rows would be lost or doubled unless both parts split on one sample."""
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-    sampled = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-    return materialize(sampled.where(F.col("count") > limit * fraction).select(key))
+    hot = logic(rows.where(parts > 1), partial(_walk_by_blocks, key))
+    return ordinary(rows.where(parts == 1)).unionByName(hot)
 
 
 def _walk_by_window(
@@ -79,15 +65,16 @@ def _walk_by_window(
 
 
 def _walk_by_blocks(
-    key: str, block_rows: int, rows: DataFrame, order: Sequence[ColumnOrName], carry: Sequence[str]
+    key: str, rows: DataFrame, order: Sequence[ColumnOrName], carry: Sequence[str]
 ) -> DataFrame:
     """Number the rows by a distributed sort, then look at neighbours within fixed-size blocks.
 
     The rows at a block's edges are lent to the adjoining blocks and dropped there afterwards.
+    Only hot keys come here, and their limited number makes their starts safe to broadcast.
     """
     numbered = number_rows(rows, [key, *order], "_number")
-    starts = materialize(numbered.groupBy(key).agg(F.min("_number").alias("_start")))
-    before, home, after = (F.expr(f"(_number + {step}) div {block_rows}") for step in (-1, 0, 1))
+    starts = F.broadcast(numbered.groupBy(key).agg(F.min("_number").alias("_start")))
+    before, home, after = (F.expr(f"(_number + {step}) div {_BLOCK_ROWS}") for step in (-1, 0, 1))
     window = Window.partitionBy(key, "_block").orderBy("_number")
     carried = F.struct(*carry)
     return (

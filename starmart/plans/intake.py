@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import parse_number
 from starmart.operators.relational import union_labelled
+from starmart.operators.skew import join_skewed
 from starmart.session import concurrently
 from starmart.sources.files import read_parquet, write_parquet
 from starmart.sources.lines import judge_files, parse_csv_lines, parse_json_lines
@@ -33,10 +34,10 @@ def accept_files(
 
     Returns each file's verdict, with the ``stored_count`` of its records as read back.
     """
-    records = parse(lines)
+    records = materialize(parse(lines))
     verdicts = materialize(judge_files(lines, records))
     refused = verdicts.where(~F.col("accepted")).select("file_name")
-    admitted = records.join(refused, "file_name", "left_anti").drop("malformed")
+    admitted = join_skewed(records, refused, ["file_name"], "seq", "left_anti").drop("malformed")
     write_parquet(admitted, path)
     stored = read_parquet(lines.sparkSession, path, admitted.schema).groupBy("file_name").count()
     return verdicts.join(stored, "file_name", "left").select(

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import is_blank, matches_fully
+from starmart.operators.skew import join_skewed
 from starmart.sources.scratch import materialize
 
 # What CSV exporters write for a missing value.
@@ -58,9 +59,9 @@ def parse_csv_lines(
     A line is malformed if it or its header is badly quoted, if it has more fields than the
     header, or if the header lacks a declared field. Missing trailing fields are null.
     """
+    headers = materialize(_csv_headers(lines, fields))
     body = (
-        _filled(lines)
-        .join(materialize(_csv_headers(lines, fields)), "file_name")
+        join_skewed(_filled(lines), headers, ["file_name"], "seq")
         .where(F.col("seq") > F.col("header_seq"))
         .withColumn("cells", _csv_cells(F.col("line_text")))
     )
@@ -88,7 +89,7 @@ def judge_files(lines: DataFrame, records: DataFrame) -> DataFrame:
     )
     lines_to_first_bad = F.count_if(F.col("seq") <= F.col("first_bad_seq"))
     return (
-        lines.join(tallies, "file_name", "left")
+        join_skewed(lines, tallies, ["file_name"], "seq", "left")
         .groupBy("file_name")
         .agg(
             F.coalesce(F.max("records"), F.lit(0)).alias("record_count"),

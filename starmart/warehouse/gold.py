@@ -114,13 +114,13 @@ def dim_policy_status(policies: DataFrame) -> DataFrame:
 
 
 def fact_review(reviews: DataFrame, companies: AsOfIndex, channels: DataFrame) -> DataFrame:
-    """One row per review, tied to the two given dimensions and the calendar.
+    """One row per stored review, tied to the two given dimensions and the calendar.
 
     Channels are free text, so their dimension is broadcast only if Spark finds it small.
     """
     dated = reviews.withColumn("day", day_of("review_date"))
     keyed = (
-        companies.attach(dated, "day", "company_key")
+        companies.attach(dated, "day", "company_key", salt_by="event_id")
         .join(channels, F.col("channel") == F.col("channel_name"), "left")
         .withColumn("date_key", date_key("day"))
         .select("event_id", "date_key", "company_key", "channel_key", "rating")
@@ -131,13 +131,13 @@ def fact_review(reviews: DataFrame, companies: AsOfIndex, channels: DataFrame) -
 def fact_policy_premium(
     policies: DataFrame, companies: AsOfIndex, statuses: DataFrame
 ) -> DataFrame:
-    """One row per policy, tied to the two given dimensions and the calendar.
+    """One row per stored policy, tied to the two given dimensions and the calendar.
 
     Cleaning leaves five statuses at most, so their dimension is always broadcast.
     """
     dated = policies.withColumn("day", day_of("start_date"))
     return (
-        companies.attach(dated, "day", "company_key")
+        companies.attach(dated, "day", "company_key", salt_by="policy_id")
         .join(F.broadcast(statuses), "status", "left")
         .withColumn("date_key", date_key("day"))
         .select("policy_id", "date_key", "company_key", "status_key", "premium_amount")

@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starmart import queries
-from starmart.operators.sequences import HOT_KEY_SETTING
+from starmart.operators.skew import HOT_KEY_SETTING
 from starmart.sources import filesystem
 from starmart.sources.tables import INPUT_SCHEMAS
 

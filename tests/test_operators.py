@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.functions.draws import Draws
-from starmart.operators import effects, sampling
+from starmart.operators import effects, sampling, sequences
 from starmart.operators.components import connected_components, links_by_shared_value
 from starmart.operators.history import (
     attribute_changes,
@@ -21,8 +21,9 @@ from starmart.operators.history import (
 from starmart.operators.intervals import AsOfIndex, differing_ranges, resolve_overlaps
 from starmart.operators.numbering import first_rows, number_rows
 from starmart.operators.relational import dedup_exact, latest_per_key
-from starmart.operators.sequences import HOT_KEY_SETTING, in_key_order
-from tests.support import assert_same_rows, frame, session_settings, tuples
+from starmart.operators.sequences import in_key_order
+from starmart.operators.skew import HOT_KEY_SETTING, join_skewed
+from tests.support import assert_same_rows, frame, plan_of, session_settings, tuples
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
 
@@ -78,19 +79,31 @@ def test_the_last_row_of_each_key_survives(spark):
 
 
 @pytest.mark.parametrize("hot_from", [1, 2, 7, 150, 10**6])
-def test_a_walk_is_the_same_whichever_keys_count_as_hot(spark, hot_from):
+def test_a_walk_is_the_same_whichever_keys_count_as_hot(spark, monkeypatch, hot_from):
+    monkeypatch.setattr(sequences, "_BLOCK_ROWS", hot_from)
     rows = [(key, seq % 50) for key, _, seq, _ in random_log(seed=1)]
     expected = []
     for key, group in groupby(sorted(row for row in rows if row[0]), lambda row: row[0]):
         chain = [None, *({"value": value} for _, value in group), None]
         steps = range(1, len(chain) - 1)
         expected += [(key, chain[n]["value"], n, chain[n - 1], chain[n + 1]) for n in steps]
-    with session_settings(spark, {HOT_KEY_SETTING: str(hot_from)}):
+    many_hot_keys = {HOT_KEY_SETTING: str(hot_from), "spark.sql.shuffle.partitions": "40"}
+    with session_settings(spark, many_hot_keys):
         table = frame(spark, "key string, value bigint", rows).repartition(4)
         walked = in_key_order(table, "key", lambda part, walk: walk(part, ["value"], ["value"]))
     assert_same_rows(walked, expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(spark, how):
+    keys = [1] * 300 + [2] * 150 + [3] * 150 + [None] * 150 + list(range(50))
+    large = frame(spark, "id int, key int", enumerate(keys))
+    other = frame(spark, "value int, key bigint", enumerate([1, 1, 2, None, *range(30, 70)]))
+    salted = join_skewed(large, other, ["key"], "id", how)
+    assert "_salt" in plan_of(salted)
+    assert_same_rows(salted, large.join(other, ["key"], how))
+
+
 @pytest.mark.parametrize(("seed", "floor"), [(1, None), (2, day(3)), (3, day(-9))])
 def test_versions(spark, seed, floor):
     log = random_log(seed)

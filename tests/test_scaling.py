@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.operators.history import build_versions
 from starmart.operators.intervals import AsOfIndex
 from starmart.operators.numbering import number_rows
-from starmart.operators.sequences import HOT_KEY_SETTING
+from starmart.operators.skew import HOT_KEY_SETTING
 from starmart.queries import cleaning, load_testing, reporting
 from tests.support import plan_of, session_settings
 
@@ -59,8 +59,9 @@ def test_the_versions_of_a_hot_key_on_a_single_day_are_built_in_many_tasks(spark
         assert largest_share(in_order, F.spark_partition_id()) < 0.25
 
 
-def test_a_hot_key_is_split_when_its_history_cannot_be_broadcast(spark):
-    events = spark.range(0, 300_000, 1, 16).selectExpr(
+@pytest.mark.parametrize("salt_by", [None, "text"])
+def test_a_hot_key_is_split_when_its_history_cannot_be_broadcast(spark, salt_by):
+    events = spark.range(0, 600_000, 1, 16).selectExpr(
         "if(id % 3 = 0, 0, id % 1000) AS key", "date'2025-01-01' AS day", "sha1(string(id)) AS text"
     )
     history = spark.range(1000).selectExpr(
@@ -69,11 +70,13 @@ def test_a_hot_key_is_split_when_its_history_cannot_be_broadcast(spark):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.enabled": str(salt_by is None),
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1m",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "512k",
     }
     with session_settings(spark, settings):
-        joined = AsOfIndex.of(history, "key", max_keys=1000).attach(events, "day", "valid_from")
+        index = AsOfIndex.of(history, "key", max_keys=1000)
+        joined = index.attach(events, "day", "valid_from", salt_by=salt_by)
         rows = joined.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
-    assert len(rows) == 300_000
+    assert len(rows) == 600_000
     assert rows[rows.key == 0].task.value_counts(normalize=True).max() < 0.25
