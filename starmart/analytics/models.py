@@ -69,7 +69,7 @@ def predict_policy_lapse(
 ) -> DataFrame:
     """The ``probability`` that each decided policy starting on or after ``cutoff`` is lost.
 
-    A logistic regression on the premium, the company's standing with its reviewers and its
+    A logistic regression on the premium, the standing that reviews give the company and its
     industry's record is fitted to the policies that start earlier. No later policy or review
     informs it; ``lost``, the true outcome, is returned only so that predictions can be scored.
     """

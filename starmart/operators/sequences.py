@@ -36,7 +36,7 @@ def in_key_order(
     """Apply ``logic(rows, walk)``, which must treat keys independently, to all non-null keys.
 
     Ordinary keys are shuffled once, however many walks and groupings ``logic`` does by key.
-    Hot keys are found from a sample; a key that is misjudged costs time but changes no result.
+    Hot keys are found from a sample; a key put in the wrong part costs time but changes no result.
     """
     rows = df.where(F.col(key).isNotNull())
 

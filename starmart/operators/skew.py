@@ -20,7 +20,7 @@ _PARTS_PER_TASK = 4
 def parts_of_hot_keys(df: DataFrame, key: Sequence[str]) -> Column | None:
     """An expression for how many parts a row's key should be cut into; None if no key is hot.
 
-    Keys are judged by their share of a sample, so only a few per shuffle partition can be hot,
+    Keys are measured by their share of a sample, so only a few per shuffle partition can be hot,
     whatever the size of the table. They become constants of the expression, which thus gives
     the same answer on any table with these columns and however often it is evaluated.
     """

@@ -11,7 +11,7 @@ from starmart.operators.relational import union_labelled
 from starmart.operators.skew import join_skewed
 from starmart.session import concurrently
 from starmart.sources.files import read_parquet, write_parquet
-from starmart.sources.lines import judge_files, parse_csv_lines, parse_json_lines
+from starmart.sources.lines import file_verdicts, parse_csv_lines, parse_json_lines
 from starmart.sources.scratch import materialize
 from starmart.sources.tables import FEED_FIELDS
 
@@ -35,7 +35,7 @@ def accept_files(
     Returns each file's verdict, with the ``stored_count`` of its records as read back.
     """
     records = materialize(parse(lines))
-    verdicts = materialize(judge_files(lines, records))
+    verdicts = materialize(file_verdicts(lines, records))
     refused = verdicts.where(~F.col("accepted")).select("file_name")
     admitted = join_skewed(records, refused, ["file_name"], "seq", "left_anti").drop("malformed")
     write_parquet(admitted, path)

@@ -14,7 +14,6 @@ from starmart.session import concurrently
 from starmart.sources import filesystem
 from starmart.sources.files import read_csv, read_parquet, write_csv, write_parquet
 from starmart.sources.layers import Layer
-from starmart.sources.scratch import materialize
 from starmart.warehouse.gold import Tables
 from starmart.warehouse.marts import MART_SQL_DIR, MARTS
 from starmart.warehouse.report import (
@@ -95,8 +94,8 @@ def export_top_companies(
     top: DataFrame, path: str, min_reviews: int = DEFAULT_MIN_REVIEWS
 ) -> DataFrame:
     """Replace ``path`` with the leaderboard's well-reviewed rows as CSV; return them numbered."""
-    kept = materialize(top_companies_view(top, min_reviews))
-    write_csv(kept.coalesce(1).sortWithinPartitions("position").drop("position"), path)
+    kept = top_companies_view(top, min_reviews)
+    write_csv(kept.orderBy("position").drop("position"), path)
     return kept
 
 

@@ -8,15 +8,32 @@ files define the results in the most direct way, with no regard for scale, and t
 queries to them.
 """
 
+import importlib
+import inspect
+import pkgutil
 import re
+from collections.abc import Callable
 from datetime import date
 from functools import cache
 from pathlib import Path
 
+from pyspark.sql import DataFrame, SparkSession
+
 # The queries that replay history as successive loads cut the feeds at these landing days.
 LOAD_CUTOFFS = (date(2025, 5, 1), date(2025, 6, 1))
 
 
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions of this package's subpackages."""
+    topics = (found.name for found in pkgutil.iter_modules(__path__, f"{__name__}.") if found.ispkg)
+    return {
+        name: function
+        for topic in map(importlib.import_module, topics)
+        for name, function in inspect.getmembers(topic, inspect.isfunction)
+        if function.__module__ == topic.__name__ and not name.startswith("_")
+    }
+
+
 @cache
 def sql_definitions() -> dict[str, str]:
     """The text of every definition file, by name."""

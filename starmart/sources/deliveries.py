@@ -1,9 +1,12 @@
 """Files as source systems send them, without a ``seq``: their order is the order of their lines."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.numbering import number_rows
+from starmart.session import concurrently
 from starmart.sources.files import file_position, read_csv, read_jsonl
 from starmart.sources.lines import CSV_NULL_WORDS
 from starmart.sources.tables import FEED_FIELDS, Feeds, text_schema
@@ -17,18 +20,20 @@ def in_file_order(scan: DataFrame, name: str) -> DataFrame:
 def read_deliveries(spark: SparkSession, companies: str, reviews: str, policies: str) -> Feeds:
     """The three feeds from JSON lines, JSON lines and CSV; each path may be a folder or a glob.
 
-    A row has landed on the UTC day on which its file was last modified.
+    Columns are found by name and others are ignored. A row has landed on the UTC day on which
+    its file was last modified.
     """
-    policy_feed = _as_feed(read_csv(spark, policies, text_schema("policy_feed")))
+    scans = {
+        "company_feed": read_jsonl(spark, companies, text_schema("company_feed")),
+        "review_feed": read_jsonl(spark, reviews, text_schema("review_feed")),
+        "policy_feed": read_csv(spark, policies, schema=None),
+    }
+    feeds = concurrently(spark, {name: partial(_as_feed, name, scans[name]) for name in scans})
     without_null_words = {
         field: F.when(~F.col(field).isin(*CSV_NULL_WORDS), F.col(field))
         for field in FEED_FIELDS["policy_feed"]
     }
-    return {
-        "company_feed": _as_feed(read_jsonl(spark, companies, text_schema("company_feed"))),
-        "review_feed": _as_feed(read_jsonl(spark, reviews, text_schema("review_feed"))),
-        "policy_feed": policy_feed.withColumns(without_null_words),
-    }
+    return {**feeds, "policy_feed": feeds["policy_feed"].withColumns(without_null_words)}
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -37,7 +42,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return in_file_order(lines, "seq").select("seq", "file_name", F.col("value").alias("line_text"))
 
 
-def _as_feed(scan: DataFrame) -> DataFrame:
+def _as_feed(name: str, scan: DataFrame) -> DataFrame:
     days = F.floor(F.unix_seconds("_metadata.file_modification_time") / 86400).cast("int")
     dated = scan.withColumn("landed_on", F.date_from_unix_date(days))
-    return in_file_order(dated, "seq").select("seq", "landed_on", *scan.columns)
+    return in_file_order(dated, "seq").select("seq", "landed_on", *FEED_FIELDS[name])

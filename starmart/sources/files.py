@@ -53,14 +53,15 @@ def write_jsonl(df: DataFrame, path: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: Schema, keep_empty_text: bool = False
+    spark: SparkSession, path: str, schema: Schema | None, keep_empty_text: bool = False
 ) -> DataFrame:
     """Scan CSV; a header that differs from the schema or a malformed line fails the job.
 
+    Without a schema, the columns are text and named by the header that all files must share.
     Empty fields are null. With ``keep_empty_text``, quoted empty fields are empty strings.
     """
-    reader = spark.read.schema(schema).options(**CSV_READ_OPTIONS)
-    return reader.csv(path, nullValue=_UNUSED_TEXT if keep_empty_text else None)
+    reader = spark.read.options(**CSV_READ_OPTIONS)
+    return reader.csv(path, schema, nullValue=_UNUSED_TEXT if keep_empty_text else None)
 
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

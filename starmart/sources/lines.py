@@ -74,7 +74,7 @@ def parse_csv_lines(
     return _records(body, sound, {field: value(n) for n, field in enumerate(fields)})
 
 
-def judge_files(lines: DataFrame, records: DataFrame) -> DataFrame:
+def file_verdicts(lines: DataFrame, records: DataFrame) -> DataFrame:
     """One verdict per file: a single malformed record refuses it.
 
     ``first_bad_line`` is a count of the lines up to the first bad one, so no file, however

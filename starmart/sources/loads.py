@@ -22,6 +22,7 @@ class LoadLog:
         self.spark = spark
         self.folder = folder
         self.schema = schema
+        self._seen: dict[int, str] = {}
 
     def loads(self) -> list[int]:
         """The stored loads, in the order they were taken in."""
@@ -50,7 +51,15 @@ class LoadLog:
         return self.spark.range(0).limit(0).select(nothing).select("row.*")
 
     def _paths(self) -> dict[int, str]:
-        markers = filesystem.find(self.spark, self.folder, f"*_load_*/{_MARKER}")
+        """Stored loads never change, so after one full listing only newer ones are looked for."""
+        paths = self._seen or self._committed("*")
+        while newer := self._committed(f"{len(paths):09d}"):
+            paths = paths | newer
+        self._seen = paths
+        return paths
+
+    def _committed(self, turn: str) -> dict[int, str]:
+        markers = filesystem.find(self.spark, self.folder, f"{turn}_load_*/{_MARKER}")
         folders = (marker.removesuffix(f"/{_MARKER}") for marker in markers)
         return {int(folder.rpartition("_")[2]): folder for folder in folders}
 

@@ -49,12 +49,12 @@ def inject_duplicates(feed: DataFrame, count: int, seed: int, flag: str = "is_co
 
 
 def inject_orphans(
-    feed: DataFrame, key: str, reference: str, missing_id: str, count: int, seed: int
+    feed: DataFrame, key: str, foreign_key: str, missing_id: str, count: int, seed: int
 ) -> DataFrame:
-    """Append ``count`` copies with a prefixed ``key`` whose ``reference`` is ``missing_id``."""
+    """Append ``count`` copies with a prefixed ``key`` whose ``foreign_key`` is ``missing_id``."""
     orphan_values = {
         key: F.concat(F.lit(ORPHAN_PREFIX), F.coalesce(key, F.lit("None"))),
-        reference: F.lit(missing_id),
+        foreign_key: F.lit(missing_id),
     }
     return inject_duplicates(feed, count, seed, flag="is_orphan").withColumns(
         {

@@ -80,7 +80,9 @@ def discarded_rows(feeds: Feeds, known: DataFrame) -> DataFrame:
     so a record that was sent countless times doesn't pile up in one task.
     """
 
-    def judged(feed: str, typed: DataFrame, last: DataFrame, reasons: dict[str, Column]):
+    def explained(
+        feed: str, typed: DataFrame, last: DataFrame, reasons: dict[str, Column]
+    ) -> DataFrame:
         reason = F.coalesce(*(F.when(applies, name) for name, applies in reasons.items()))
         return flag_members(typed, last, "seq", "is_last").select(
             "seq",
@@ -96,7 +98,7 @@ def discarded_rows(feeds: Feeds, known: DataFrame) -> DataFrame:
         return feeds[name].withColumn("delivered", delivered)
 
     verdicts = {
-        "company_feed": judged(
+        "company_feed": explained(
             "company_feed",
             silver.typed_companies(keeping_raw("company_feed")),
             silver.clean_companies(feeds["company_feed"]),
@@ -108,7 +110,7 @@ def discarded_rows(feeds: Feeds, known: DataFrame) -> DataFrame:
         )
     }
     for rules in RECORD_FEEDS:
-        verdicts[rules.feed] = judged(
+        verdicts[rules.feed] = explained(
             rules.feed,
             rules.with_faults(rules.with_typed_values(keeping_raw(rules.feed)), known),
             feeds[rules.feed].groupBy(rules.standard_key()).agg(F.max("seq").alias("seq")),

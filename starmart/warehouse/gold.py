@@ -12,6 +12,7 @@ from starmart.operators.dimensions import calendar_dimension, day_range, lookup_
 from starmart.operators.history import backdate_first_versions, build_timeline, build_versions
 from starmart.operators.intervals import AsOfIndex
 from starmart.operators.numbering import number_rows
+from starmart.operators.skew import join_skewed
 from starmart.session import concurrently
 from starmart.warehouse.silver import MAX_COMPANIES
 
@@ -116,12 +117,12 @@ def dim_policy_status(policies: DataFrame) -> DataFrame:
 def fact_review(reviews: DataFrame, companies: AsOfIndex, channels: DataFrame) -> DataFrame:
     """One row per stored review, tied to the two given dimensions and the calendar.
 
-    Channels are free text, so their dimension is broadcast only if Spark finds it small.
+    Channels are free text, so their dimension is broadcast only if it proves small.
     """
-    dated = reviews.withColumn("day", day_of("review_date"))
+    dated = reviews.withColumns({"day": day_of("review_date"), "channel_name": F.col("channel")})
+    with_channel = join_skewed(dated, channels, ["channel_name"], "event_id", "left")
     keyed = (
-        companies.attach(dated, "day", "company_key", salt_by="event_id")
-        .join(channels, F.col("channel") == F.col("channel_name"), "left")
+        companies.attach(with_channel, "day", "company_key", salt_by="event_id")
         .withColumn("date_key", date_key("day"))
         .select("event_id", "date_key", "company_key", "channel_key", "rating")
     )

@@ -10,14 +10,7 @@ from starmart.functions.dates import month_start
 from starmart.operators.dimensions import lookup_dimension
 from starmart.operators.numbering import first_rows, number_rows
 from starmart.operators.relational import union_all, union_labelled
-from starmart.warehouse.marts import (
-    LEADERBOARD_SIZE,
-    MARTS,
-    PREMIUM_MART,
-    RATING_MART,
-    TOP_MART,
-    Mart,
-)
+from starmart.warehouse.marts import MARTS, PREMIUM_MART, RATING_MART, TOP_MART, Mart
 
 # What the report shows until a reader chooses otherwise.
 DEFAULT_CITY_COUNT = 5
@@ -95,11 +88,9 @@ def premium_pivot(premiums: DataFrame, cities: Sequence[str] | None = None) -> D
     return _of_cities(premiums, cities).groupBy(_month_start()).agg(*cells)
 
 
-def top_companies_view(
-    top: DataFrame, min_reviews: int = DEFAULT_MIN_REVIEWS, size: int = LEADERBOARD_SIZE
-) -> DataFrame:
-    """The well-reviewed rows of a leaderboard of ``size`` rows, renumbered. Nobody moves up."""
-    return first_rows(_well_reviewed(top, min_reviews), TOP_MART.order(), size)
+def top_companies_view(top: DataFrame, min_reviews: int = DEFAULT_MIN_REVIEWS) -> DataFrame:
+    """The well-reviewed rows of a leaderboard, renumbered. Nobody moves up to fill the gaps."""
+    return number_rows(_well_reviewed(top, min_reviews), TOP_MART.order(), "position")
 
 
 def kpi_tiles(marts: Marts, filters: Filters = Filters()) -> DataFrame:

@@ -1,9 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
-import importlib
-import inspect
 import io
-import pkgutil
 from contextlib import contextmanager, redirect_stdout
 from datetime import date
 from pathlib import Path
@@ -39,17 +36,6 @@ _ARROW_TYPES = {
 }
 
 
-def all_queries():
-    """Every public function of the query packages, by name."""
-    modules = pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
-    return {
-        name: function
-        for module in map(importlib.import_module, (found.name for found in modules))
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 @contextmanager
 def session_settings(spark, settings):
     before = {key: spark.conf.get(key, None) for key in settings}

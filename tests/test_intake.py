@@ -118,7 +118,7 @@ def test_very_long_lines_are_parsed_whole(spark):
     assert intake.review_records(feed(spark, "review_lines", [line])).first().channel == text
 
 
-def test_mutated_json_is_judged_as_a_strict_parser_would(spark):
+def test_mutated_json_is_read_as_a_strict_parser_would(spark):
     rng = random.Random(1)
     sound = '{"event_id": "a\\n", "channel": [1, {"k": null}], "rating": 4, "x": "y"}'
 

@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from starmart.queries import sql_definitions
-from tests.support import all_queries, assert_same_rows, by_sql, recorded_plans
+from starmart.queries import all_queries, sql_definitions
+from tests.support import assert_same_rows, by_sql, recorded_plans
 
 QUERIES = all_queries()
 WITH_SQL = sorted(QUERIES.keys() & sql_definitions().keys())

@@ -71,8 +71,9 @@ def test_deliveries_are_numbered_in_file_order(spark, tmp_path):
         lines = (json.dumps({"event_id": e, "rating": 4.0}) for e in ids[2000 * n :][:2000])
         (tmp_path / f"reviews_{n}.json").write_text("\n".join(lines))
     (tmp_path / "companies.json").write_text('{"company_id": "C000001", "city": null}\n')
-    header = "policy_id,company_id,premium_amount,start_date,status"
-    (tmp_path / "policies.csv").write_text(f'{header}\r\nP2,C1,NA,,"a\nb"\r\nP1,C1,1,null,na\r\n')
+    header = "\ufeffcompany_id,remark,policy_id,premium_amount,start_date,status"
+    policies = f'{header}\r\nC1,x,P2,NA,,"a\nb"\r\nC1,y,P1,1,null,na\r\n'
+    (tmp_path / "policies.csv").write_text(policies, encoding="utf-8")
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
         paths = (f"{tmp_path}/{name}" for name in ("companies.json", "reviews_*", "policies.csv"))
