@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.text import strip_text
 from starmart.operators.relational import union_all
 from starmart.operators.sequences import in_key_order
+from starmart.operators.skew import join_skewed
 from starmart.sources.scratch import materialize
 
 
@@ -33,6 +34,19 @@ def count_repeats(df: DataFrame, column: str) -> DataFrame:
     )
 
 
+def flag_superseded(df: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """Add ``superseded``: whether the row's non-null key also occurs with a higher ``order``.
+
+    Rather than gather each key's rows in a window, this lists the keys that repeat, which are
+    usually few, and looks every row up in that list. ``order`` must be unique.
+    """
+    copies = df.groupBy(*key).agg(F.max(order).alias("_last"), F.count("*").alias("_copies"))
+    repeated = materialize(copies.where("_copies > 1").drop("_copies"))
+    superseded = (F.col(order) < F.col("_last")).eqNullSafe(True)
+    looked_up = join_skewed(df, repeated, key, order, "left")
+    return looked_up.select(*df.columns, superseded.alias("superseded"))
+
+
 def count_broken_references(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Check integer foreign keys, each named as in its dimension, in one scan of the fact.
 

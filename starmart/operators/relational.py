@@ -1,4 +1,4 @@
-"""Small relational building blocks: unions, sums, deduplication and membership tests."""
+"""Small relational building blocks: unions, projections, sums and deduplication."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -53,9 +53,3 @@ def dedup_exact(df: DataFrame, order: str) -> DataFrame:
     """Collapse rows that differ only in ``order``, keeping its highest value."""
     content = [column for column in df.columns if column != order]
     return df.groupBy(*content).agg(F.max(order).alias(order)).select(*df.columns)
-
-
-def flag_members(df: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add a never-null boolean ``flag``: is the row's key among ``members``, which are distinct?"""
-    marked = df.join(members.select(key, F.lit(True).alias(flag)), key, "left")
-    return marked.withColumn(flag, F.col(flag).isNotNull())

@@ -1,5 +1,6 @@
 """The mart stage: every SQL file of a folder becomes a published table."""
 
+import threading
 from collections.abc import Mapping
 from functools import partial
 
@@ -25,6 +26,9 @@ from starmart.warehouse.report import (
 
 _SUMMARY = "summary"
 
+# Views belong to the whole session, so two refreshes must not bind their tables at the same time.
+_binding_views = threading.Lock()
+
 
 def mart_files(spark: SparkSession, sql_dir: str) -> dict[str, str]:
     """The path of each ``*.sql`` file in a folder by mart name, in name order."""
@@ -36,12 +40,12 @@ def mart_files(spark: SparkSession, sql_dir: str) -> dict[str, str]:
 
 def run_sql_marts(spark: SparkSession, tables: Mapping[str, DataFrame], sql_dir: str) -> Tables:
     """Make ``tables`` queryable by name and analyse each SQL file. Marts can't read each other."""
-    for name, table in tables.items():
-        table.createOrReplaceTempView(name)
-    return {
-        name: spark.sql(filesystem.read_text(spark, path))
-        for name, path in mart_files(spark, sql_dir).items()
-    }
+    files = mart_files(spark, sql_dir)
+    statements = {name: filesystem.read_text(spark, path) for name, path in files.items()}
+    with _binding_views:
+        for name, table in tables.items():
+            table.createOrReplaceTempView(name)
+        return {name: spark.sql(statement) for name, statement in statements.items()}
 
 
 def publish_marts(spark: SparkSession, root: str, marts: Mapping[str, DataFrame]) -> None:
@@ -74,6 +78,14 @@ def read_mart(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_parquet(spark, Layer(spark, root, "marts").readable_path(f"{name}.parquet"))
 
 
+def read_marts(spark: SparkSession, root: str, sql_dir: str = MART_SQL_DIR) -> Tables:
+    """The published mart of each SQL file. Raises if either copy of one is missing."""
+    names = mart_files(spark, sql_dir)
+    for companion in (_SUMMARY, *(f"{name}.csv" for name in names)):
+        Layer(spark, root, "marts").readable_path(companion)
+    return concurrently(spark, {name: partial(read_mart, spark, root, name) for name in names})
+
+
 def read_report_marts(spark: SparkSession, root: str) -> Tables:
     """The CSV copies of the three built-in marts, which are what report readers are given."""
     layer = Layer(spark, root, "marts")

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from starmart.operators.relational import union_labelled
 from starmart.plans.bronze import by_table_name, land_bronze, read_bronze
 from starmart.plans.gold import Progress, read_gold, refresh_gold
-from starmart.plans.marts import mart_files, read_mart, refresh_marts
+from starmart.plans.marts import read_mart, read_marts, refresh_marts
 from starmart.plans.silver import read_silver, refresh_silver
 from starmart.sources.tables import Feeds
 from starmart.warehouse.audit import row_counts
-from starmart.warehouse.diagnostics import discarded_rows
+from starmart.warehouse.diagnostics import discarded_records
 from starmart.warehouse.gold import GOLD
 from starmart.warehouse.marts import MART_SQL_DIR, PREMIUM_MART, RATING_MART, Mart
-from starmart.warehouse.silver import known_ids
+from starmart.warehouse.silver import POLICIES, REVIEWS, RecordRules, known_ids
 
 STAGES = ("bronze", "silver", "gold", "marts")
 
@@ -58,7 +58,7 @@ def count_outputs(spark: SparkSession, root: str, sql_dir: str = MART_SQL_DIR) -
         "bronze": by_table_name(read_bronze(spark, root)),
         "silver": read_silver(spark, root),
         "gold": read_gold(spark, root),
-        "marts": {name: read_mart(spark, root, name) for name in mart_files(spark, sql_dir)},
+        "marts": read_marts(spark, root, sql_dir),
     }
     return union_labelled("layer", {name: row_counts(tables) for name, tables in layers.items()})
 
@@ -70,12 +70,12 @@ def reconcile_layers(spark: SparkSession, root: str) -> DataFrame:
     fact and the mart each count exactly the kept rows. Layers left by different runs aren't.
     """
     landed, silver, gold = (read(spark, root) for read in (read_bronze, read_silver, read_gold))
-    discarded = discarded_rows(landed, known_ids(silver["companies"]))
+    known = known_ids(silver["companies"])
 
-    def trail(feed: str, table: str, fact: str, mart: Mart) -> DataFrame:
+    def trail(rules: RecordRules, table: str, fact: str, mart: Mart) -> DataFrame:
         counted = {
-            "bronze_rows": landed[feed],
-            "discarded_rows": discarded.where(F.col("feed") == feed),
+            "bronze_rows": landed[rules.feed],
+            "discarded_rows": discarded_records(rules, landed[rules.feed], known),
             "silver_rows": silver[table],
             "fact_rows": gold[fact],
         }
@@ -84,8 +84,8 @@ def reconcile_layers(spark: SparkSession, root: str) -> DataFrame:
         return figures.groupBy().pivot("table_name", [*counted, "mart_rows"]).sum().fillna(0)
 
     trails = {
-        "review_feed": trail("review_feed", "reviews", GOLD.review, RATING_MART),
-        "policy_feed": trail("policy_feed", "policies", GOLD.premium, PREMIUM_MART),
+        REVIEWS.feed: trail(REVIEWS, "reviews", GOLD.review, RATING_MART),
+        POLICIES.feed: trail(POLICIES, "policies", GOLD.premium, PREMIUM_MART),
     }
     balanced = F.expr(
         "bronze_rows = discarded_rows + silver_rows "

@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # From 2,000 partitions on, Spark otherwise averages block sizes and can't see the skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Spark checks broadcasts against file sizes, and zstd Parquet is far smaller than its rows.
+    "spark.sql.sources.fileCompressionFactor": "4",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,14 +1,16 @@
 """What is wrong with the feeds and what cleaning does about it, for talks with the sources."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, day_of, month_of, parse_utc_timestamp
 from starmart.functions.numbers import parse_number
-from starmart.operators.quality import profile_text
-from starmart.operators.relational import flag_members, union_labelled
+from starmart.operators.quality import flag_superseded, profile_text
+from starmart.operators.relational import union_labelled
+from starmart.session import concurrently
 from starmart.sources.tables import FEED_FIELDS, Feeds
 from starmart.warehouse import silver
 from starmart.warehouse.silver import RECORD_FAULTS, RECORD_FEEDS, RecordRules
@@ -72,51 +74,35 @@ def lateness(feeds: Feeds) -> DataFrame:
     )
 
 
+def discarded_companies(company_feed: DataFrame) -> DataFrame:
+    """The register rows that cleaning drops; see :func:`discarded_rows`."""
+    fields = FEED_FIELDS["company_feed"]
+    typed = silver.typed_companies(company_feed.withColumn("raw", F.array(*fields)))
+    reasons = {
+        "bad_id": ~silver.is_company_id().eqNullSafe(True),
+        "bad_date": F.col("created_at").isNull(),
+        "repeated": F.col("superseded"),
+    }
+    return _explained(flag_superseded(typed, fields, "seq"), fields, reasons)
+
+
+def discarded_records(rules: RecordRules, feed: DataFrame, known: DataFrame) -> DataFrame:
+    """The review or policy rows that cleaning drops; see :func:`discarded_rows`."""
+    keyed = feed.withColumns({"raw": F.array(*rules.fields), rules.key: rules.standard_key()})
+    typed = rules.with_typed_values(flag_superseded(keyed, [rules.key], "seq"))
+    reasons = {reason: F.col(reason) for reason in ("superseded", *RECORD_FAULTS)}
+    return _explained(rules.with_faults(typed, known), rules.fields, reasons)
+
+
 def discarded_rows(feeds: Feeds, known: DataFrame) -> DataFrame:
     """Every feed row that cleaning drops, with the first ``reason`` that applies.
 
     ``raw_id`` is the row's first field and ``delivered`` maps all its fields to their raw text.
-    The last copies are matched back on ``seq``, which is unique, rather than on the record's id,
-    so a record that was sent countless times doesn't pile up in one task.
     """
-
-    def explained(
-        feed: str, typed: DataFrame, last: DataFrame, reasons: dict[str, Column]
-    ) -> DataFrame:
-        reason = F.coalesce(*(F.when(applies, name) for name, applies in reasons.items()))
-        return flag_members(typed, last, "seq", "is_last").select(
-            "seq",
-            F.col("delivered")[FEED_FIELDS[feed][0]].alias("raw_id"),
-            reason.alias("reason"),
-            "landed_on",
-            "delivered",
-        )
-
-    def keeping_raw(name: str) -> DataFrame:
-        fields = FEED_FIELDS[name]
-        delivered = F.map_from_arrays(F.lit(list(fields)), F.array(*fields))
-        return feeds[name].withColumn("delivered", delivered)
-
-    verdicts = {
-        "company_feed": explained(
-            "company_feed",
-            silver.typed_companies(keeping_raw("company_feed")),
-            silver.clean_companies(feeds["company_feed"]),
-            {
-                "bad_id": ~silver.is_company_id().eqNullSafe(True),
-                "bad_date": F.col("created_at").isNull(),
-                "repeated": ~F.col("is_last"),
-            },
-        )
-    }
+    jobs = {"company_feed": partial(discarded_companies, feeds["company_feed"])}
     for rules in RECORD_FEEDS:
-        verdicts[rules.feed] = explained(
-            rules.feed,
-            rules.with_faults(rules.with_typed_values(keeping_raw(rules.feed)), known),
-            feeds[rules.feed].groupBy(rules.standard_key()).agg(F.max("seq").alias("seq")),
-            {"superseded": ~F.col("is_last"), **{fault: F.col(fault) for fault in RECORD_FAULTS}},
-        )
-    return union_labelled("feed", verdicts).where(F.col("reason").isNotNull())
+        jobs[rules.feed] = partial(discarded_records, rules, feeds[rules.feed], known)
+    return union_labelled("feed", concurrently(known.sparkSession, jobs))
 
 
 def orphan_ids(feeds: Feeds) -> DataFrame:
@@ -214,3 +200,15 @@ def daily_health(feeds: Feeds, known: DataFrame) -> DataFrame:
         *(F.count_if(fault).alias(fault) for fault in shown),
         F.count_if("is_valid").alias("valid_count"),
     )
+
+
+def _explained(rows: DataFrame, fields: Sequence[str], reasons: Mapping[str, Column]) -> DataFrame:
+    """The rows to which a reason applies. ``raw`` holds their ``fields`` as delivered."""
+    reason = F.coalesce(*(F.when(applies, name) for name, applies in reasons.items()))
+    return rows.where(reason.isNotNull()).select(
+        "seq",
+        F.get("raw", 0).alias("raw_id"),
+        reason.alias("reason"),
+        "landed_on",
+        F.map_from_arrays(F.lit(list(fields)), "raw").alias("delivered"),
+    )

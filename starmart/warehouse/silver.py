@@ -13,12 +13,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import parse_utc_timestamp
 from starmart.functions.numbers import parse_number
 from starmart.functions.text import fold_text, matches_fully, strip_text
-from starmart.operators.relational import (
-    dedup_exact,
-    flag_members,
-    latest_per_key,
-    with_computed_once,
-)
+from starmart.operators.relational import dedup_exact, latest_per_key, with_computed_once
 from starmart.sources.tables import FEED_FIELDS
 
 # The company id format, and the number of ids it allows at any size of data.
@@ -36,6 +31,9 @@ MISSING_CHANNEL = "none"
 # The statuses a policy can have.
 POLICY_STATUSES = ("active", "lapsed", "cancelled", "pending")
 
+# What can be wrong with a review or policy, in the order in which it is reported.
+RECORD_FAULTS = ("bad_number", "bad_date", "out_of_range", "unknown_company")
+
 
 def standard_company_id() -> Column:
     """A feed's ``company_id``, stripped and in upper case."""
@@ -139,19 +137,15 @@ class RecordRules:
 
     def with_faults(self, typed: DataFrame, known: DataFrame) -> DataFrame:
         """Add a never-null boolean for each of ``RECORD_FAULTS``, and ``is_valid`` for none."""
-        flagged = flag_members(typed, F.broadcast(known), "company_id", "is_known")
-        return flagged.withColumns(
-            {
-                "bad_number": F.col(self.measure).isNull(),
-                "bad_date": F.col(self.time).isNull(),
-                "out_of_range": self.in_range().eqNullSafe(False),
-                "unknown_company": ~F.col("is_known"),
-                "is_valid": (self.has_sound_values() & F.col("is_known")).eqNullSafe(True),
-            }
-        ).drop("is_known")
-
-
-RECORD_FAULTS = ("bad_number", "bad_date", "out_of_range", "unknown_company")
+        registered = F.broadcast(known.withColumn("is_known", F.lit(True)))
+        faults = {
+            "bad_number": F.col(self.measure).isNull(),
+            "bad_date": F.col(self.time).isNull(),
+            "out_of_range": self.in_range().eqNullSafe(False),
+            "unknown_company": F.col("is_known").isNull(),
+            "is_valid": (self.has_sound_values() & F.col("is_known")).eqNullSafe(True),
+        }
+        return typed.join(registered, "company_id", "left").withColumns(faults).drop("is_known")
 
 
 def _conformed_status() -> Column:

@@ -1,58 +1,61 @@
-"""Every query must return exactly what its SQL definition does, by plans that can scale."""
+"""Every query must return exactly what its SQL definition does, by plans that can scale.
+
+The queries of a data set run side by side in one session. That is faster, and it shows that they
+don't disturb each other.
+"""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 import pytest
 
 from starmart.queries import all_queries, sql_definitions
-from tests.support import assert_same_rows, by_sql, recorded_plans
+from tests.support import CLUSTER_LIKE, assert_same_rows, by_sql, recorded_plans, session_settings
 
 QUERIES = all_queries()
-WITH_SQL = sorted(QUERIES.keys() & sql_definitions().keys())
-WITHOUT_SQL = sorted(QUERIES.keys() - sql_definitions().keys())
-
-
-def assert_matches_definition(spark, name, data_dir):
-    actual, expected = QUERIES[name](spark, data_dir).toArrow(), by_sql(name, data_dir)
-    assert actual.column_names == expected.column_names
-    assert actual.schema.types == expected.schema.types
-    assert_same_rows(actual, expected)
-    return actual
+DATA_SETS = {"small_data": {}, "awkward_data": CLUSTER_LIKE, "empty_data": {}}
 
 
-@pytest.fixture
-def only_scalable_plans(spark):
-    """No step may pair all rows, call Python, or run a window over a whole table."""
-    with recorded_plans(spark) as plans:
-        yield
-    assert plans
-    for plan in plans:
-        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
-        assert not re.search(r"windowspecdefinition\(([^,]* (ASC|DESC) |specifiedwindow)", plan)
+class Runs(NamedTuple):
+    data_set: str
+    data_dir: str
+    outcomes: dict
+    plans: list
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_typical_tables(spark, small_data, name):
-    assert_matches_definition(spark, name, small_data)
+@pytest.fixture(scope="module", params=DATA_SETS)
+def runs(request, spark):
+    data_dir = request.getfixturevalue(request.param)
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = {item.callspec.params.get("name") for item in tests}
+    selected = [name for name in QUERIES if name in names or None in names]
 
+    def run(name):
+        return QUERIES[name](spark, data_dir).toArrow()
 
-@pytest.mark.usefixtures("cluster_like", "only_scalable_plans")
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables(spark, awkward_data, name):
-    assert assert_matches_definition(spark, name, awkward_data).num_rows > 0
+    with session_settings(spark, DATA_SETS[request.param]), recorded_plans(spark) as plans:
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            outcomes = {name: pool.submit(run, name) for name in selected}
+    return Runs(request.param, data_dir, outcomes, plans)
 
 
-@pytest.mark.usefixtures("cluster_like", "only_scalable_plans")
-@pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_plans_of_the_other_queries(spark, awkward_data, name):
-    assert QUERIES[name](spark, awkward_data).collect()
+@pytest.mark.parametrize("name", QUERIES)
+def test_result(runs, name):
+    actual = runs.outcomes[name].result()
+    if runs.data_set == "awkward_data":
+        assert actual.num_rows > 0
+    if name in sql_definitions():
+        expected = by_sql(name, runs.data_dir)
+        assert actual.column_names == expected.column_names
+        assert actual.schema.types == expected.schema.types
+        assert_same_rows(actual, expected)
+    elif runs.data_set == "empty_data":
+        assert actual.num_rows == 0
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_empty_tables(spark, empty_data, name):
-    assert_matches_definition(spark, name, empty_data)
-
-
-@pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_empty_tables_give_no_rows(spark, empty_data, name):
-    assert QUERIES[name](spark, empty_data).collect() == []
+def test_no_step_pairs_all_rows_calls_python_or_windows_a_whole_table(runs):
+    assert len(runs.plans) > len(QUERIES)
+    for plan in runs.plans:
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
+        assert not re.search(r"windowspecdefinition\(([^,]* (ASC|DESC) |specifiedwindow)", plan)

@@ -112,7 +112,11 @@ def test_a_malformed_bronze_file_fails_the_cleaning(spark, root, table, content,
 
 @pytest.mark.parametrize(
     ("missing", "reader"),
-    [("policies", bronze.read_bronze), (f"{TOP_MART.name}.csv", marts.read_report_marts)],
+    [
+        ("policies", bronze.read_bronze),
+        (f"{TOP_MART.name}.csv", marts.read_report_marts),
+        (f"{TOP_MART.name}.csv", count_outputs),
+    ],
 )
 def test_a_missing_table_is_named(spark, built, tmp_path, missing, reader):
     partial = shutil.copytree(built, tmp_path / "root", ignore=shutil.ignore_patterns(missing))
