@@ -59,6 +59,11 @@ class AsOfIndex:
         """The same index, computed once for any number of joins."""
         return replace(self, pieces=materialize(self.pieces))
 
+    def fingerprint(self) -> str:
+        """A short text that changes whenever the history does, but not with its row order."""
+        digest = self.pieces.agg(F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first()[0]
+        return f"{(digest or 0) % 2**64:016x}"
+
     def open_versions(self) -> DataFrame:
         """The history's rows that have no end, one per entity at most."""
         return self.pieces.where("valid_to IS NULL").drop("_first", "_last", "_period")

@@ -13,16 +13,10 @@ from starmart.warehouse import marts
 from starmart.warehouse.gold import company_timeline
 from starmart.warehouse.silver import POLICIES, clean_companies, known_ids
 
-_GRAIN = ["city", "year", "month"]
-
-
-def premium_totals(spark: SparkSession, folder: str) -> RunningTotals:
-    """The stored subtotals behind the premium mart."""
-    schema = (
-        "city string, year smallint, month tinyint, oversize double, "
-        "policy_count bigint, exact_sum decimal(38,12)"
-    )
-    return RunningTotals(spark, folder, schema, marts.PREMIUM_MEASURES)
+PREMIUM_TOTALS_SCHEMA = (
+    "city string, year smallint, month tinyint, oversize double, "
+    "policy_count bigint, exact_sum decimal(38,12)"
+)
 
 
 class PremiumMart:
@@ -37,7 +31,9 @@ class PremiumMart:
         self.spark = spark
         self._register = LoadLog(spark, f"{folder}/companies", SILVER_SCHEMAS["companies"])
         self._policies = RecordTable(spark, f"{folder}/policies", POLICIES)
-        self._totals = premium_totals(spark, f"{folder}/mart")
+        self._totals = RunningTotals(
+            spark, f"{folder}/mart", PREMIUM_TOTALS_SCHEMA, marts.PREMIUM_MEASURES
+        )
 
     def refresh(self, load_no: int, company_feed: DataFrame, policy_feed: DataFrame) -> None:
         """Take in a load. A finished load is ignored; a stopped one must be repeated first."""
@@ -96,4 +92,4 @@ def restatements(old: DataFrame, new: DataFrame) -> DataFrame:
         .when(F.expr("old_premium_sum = premium_sum AND old_policy_count = policy_count"), "same")
         .otherwise("restated")
     )
-    return earlier.join(new, _GRAIN, "full").withColumn("change", change)
+    return earlier.join(new, ["city", "year", "month"], "full").withColumn("change", change)

@@ -25,8 +25,12 @@ class RunningTotals:
 
     def add(self, load_no: int, corrections: DataFrame) -> None:
         """Add signed subtotals. A load that is counted already is ignored."""
-        groups = [column for column in corrections.columns if column not in self.measures]
-        totals = add_up(self.current().unionByName(corrections), groups, self.measures)
+        self.replace(load_no, self.current().unionByName(corrections))
+
+    def replace(self, load_no: int, subtotals: DataFrame) -> None:
+        """Start over from subtotals of everything up to and including this load."""
+        groups = [column for column in subtotals.columns if column not in self.measures]
+        totals = add_up(subtotals, groups, self.measures)
         self._log.append(load_no, totals.where(F.col(self.measures[0]) != 0))
 
     def current(self) -> DataFrame:

@@ -2,100 +2,127 @@
 
 A streaming aggregate can add a row but not withdraw one. So each batch is merged into a record
 table, which reports what it added and removed, and only that difference reaches the totals.
-The company ``timeline`` stands still while a job runs and must be the same when it resumes.
+
+The company ``timeline`` stands still while a job runs. A record must be taken back from the group
+it was added to, so totals are kept per timeline: a job that is restarted with a changed one first
+totals its stored records afresh.
 """
 
 from abc import abstractmethod
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.intervals import AsOfIndex
 from starmart.operators.numbering import first_rows
-from starmart.plans.premium_mart import premium_totals
+from starmart.plans.premium_mart import PREMIUM_TOTALS_SCHEMA
 from starmart.plans.record_table import RecordTable
 from starmart.plans.running_totals import RunningTotals
 from starmart.sources.loads import LoadLog
 from starmart.streaming.job import StreamJob
 from starmart.warehouse import marts
-from starmart.warehouse.marts import LEADERBOARD_SIZE, MIN_REVIEWS, RATING_MEASURES, TOP_MART
+from starmart.warehouse.marts import LEADERBOARD_SIZE, MIN_REVIEWS, TOP_MART
 from starmart.warehouse.silver import POLICIES, REVIEWS, RecordRules
 
+_DAILY_RATINGS = "review_day date, review_count bigint, rating_sum bigint"
+
+
+class MartStream(StreamJob):
+    """Keeps totals of ``measures``, shaped as ``totals_schema``, over the feed of ``rules``."""
 
-class _CorrectedTotals(StreamJob):
-    def __init__(self, folder: str, rules: RecordRules, timeline: AsOfIndex, totals: RunningTotals):
+    rules: RecordRules
+    totals_schema: str
+    measures: tuple[str, ...]
+
+    def __init__(self, spark: SparkSession, folder: str, timeline: AsOfIndex):
         super().__init__(folder)
         self._timeline = timeline.stored()
         self._known = self._timeline.open_versions().select("company_id")
-        self._records = RecordTable(self._known.sparkSession, f"{folder}/records", rules)
-        self._totals = totals
+        self._records = RecordTable(spark, f"{folder}/records", self.rules)
+        self._results = f"{folder}/timeline_{self._timeline.fingerprint()}"
+        self._totals = RunningTotals(
+            spark, f"{self._results}/totals", self.totals_schema, self.measures
+        )
+        if self._records.loads():
+            self._update_results()
+
+    def absorb(self, batch: DataFrame, batch_no: int) -> None:
+        self._records.merge(batch_no, batch)
+        self._update_results()
 
     @abstractmethod
     def _subtotals(self, signed: DataFrame) -> DataFrame:
         """The correction to the totals from clean records with a ``weight`` of 1 or -1."""
 
-    def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        self._records.merge(batch_no, batch)
-        signed = self._records.signed_changes(self._known, batch_no)
-        self._totals.add(batch_no, self._subtotals(signed))
+    def _update_results(self) -> None:
+        *earlier, newest = self._records.loads()
+        last_counted = self._totals.loads()[-1:]
+        if last_counted == earlier[-1:]:
+            changes = self._records.signed_changes(self._known, newest)
+            self._totals.add(newest, self._subtotals(changes))
+        elif last_counted != [newest]:
+            everything = self._records.rows(self._known).withColumn("weight", F.lit(1))
+            self._totals.replace(newest, self._subtotals(everything))
 
 
-class DailyIndustryRatings(_CorrectedTotals):
+class DailyIndustryRatings(MartStream):
     """Review count and mean rating per industry and day, from a stream of raw reviews."""
 
-    def __init__(self, spark: SparkSession, folder: str, timeline: AsOfIndex):
-        super().__init__(folder, REVIEWS, timeline, _rating_totals(spark, folder, "industry"))
-
-    def _subtotals(self, signed: DataFrame) -> DataFrame:
-        daily = marts.daily_ratings(signed, F.col("weight"))
-        return self._timeline.attach(daily, "review_day", "industry").drop("company_id")
+    rules = REVIEWS
+    totals_schema = f"industry string, {_DAILY_RATINGS}"
+    measures = marts.RATING_MEASURES
 
     def table(self) -> DataFrame:
         mean = marts.mean_rating().alias("avg_rating")
         return self._totals.current().select("industry", "review_day", "review_count", mean)
 
+    def _subtotals(self, signed: DataFrame) -> DataFrame:
+        daily = marts.daily_ratings(signed, F.col("weight"))
+        return self._timeline.attach(daily, "review_day", "industry").drop("company_id")
 
-class CityMonthPremiums(_CorrectedTotals):
-    """The premium mart, from a stream of raw policies."""
 
-    def __init__(self, spark: SparkSession, folder: str, timeline: AsOfIndex):
-        super().__init__(folder, POLICIES, timeline, premium_totals(spark, f"{folder}/totals"))
+class CityMonthPremiums(MartStream):
+    """The premium mart, from a stream of raw policies."""
 
-    def _subtotals(self, signed: DataFrame) -> DataFrame:
-        return marts.located_premiums(signed, self._timeline, F.col("weight"))
+    rules = POLICIES
+    totals_schema = PREMIUM_TOTALS_SCHEMA
+    measures = marts.PREMIUM_MEASURES
 
     def table(self) -> DataFrame:
         return marts.premium_figures(self._totals.current())
 
+    def _subtotals(self, signed: DataFrame) -> DataFrame:
+        return marts.located_premiums(signed, self._timeline, F.col("weight"))
+
 
-class Leaderboard(_CorrectedTotals):
+class Leaderboard(MartStream):
     """The trailing leaderboard, from a stream of raw reviews.
 
     Totals of days before the trailing period are kept: withdrawing the latest reviews moves the
     period back over them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, timeline: AsOfIndex):
-        totals = _rating_totals(spark, folder, "company_id", "name")
-        super().__init__(folder, REVIEWS, timeline, totals)
-        self._boards = LoadLog(spark, f"{folder}/leaderboard", f"position int, {TOP_MART.schema}")
+    rules = REVIEWS
+    totals_schema = f"company_id string, name string, {_DAILY_RATINGS}"
+    measures = marts.RATING_MEASURES
+
+    def table(self) -> DataFrame:
+        return self._boards.latest()
+
+    @cached_property
+    def _boards(self) -> LoadLog:
+        schema = f"position int, {TOP_MART.schema}"
+        return LoadLog(self._known.sparkSession, f"{self._results}/leaderboard", schema)
 
     def _subtotals(self, signed: DataFrame) -> DataFrame:
         daily = marts.daily_ratings(signed, F.col("weight"))
         return self._timeline.attach(daily, "review_day", "name")
 
-    def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        super().absorb(batch, batch_no)
+    def _update_results(self) -> None:
+        super()._update_results()
         recent = marts.trailing_days(self._totals.current())
         entries = marts.leaderboard_entries(recent, MIN_REVIEWS)
         board = first_rows(entries, TOP_MART.order(), LEADERBOARD_SIZE)
-        self._boards.append(batch_no, board.withColumn("position", F.col("position").cast("int")))
-
-    def table(self) -> DataFrame:
-        return self._boards.latest()
-
-
-def _rating_totals(spark: SparkSession, folder: str, *groups: str) -> RunningTotals:
-    texts = ", ".join(f"{group} string" for group in groups)
-    schema = f"{texts}, review_day date, review_count bigint, rating_sum bigint"
-    return RunningTotals(spark, f"{folder}/totals", schema, RATING_MEASURES)
+        board = board.withColumn("position", F.col("position").cast("int"))
+        self._boards.append(self._totals.loads()[-1], board)

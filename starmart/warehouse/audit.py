@@ -138,11 +138,7 @@ def check_row_counts(feeds: Feeds, gold: Tables) -> DataFrame:
 
 def totals_by_industry(gold: Tables) -> DataFrame:
     """Both facts' counts and sums per industry; wrong if facts and dimension are out of step."""
-    facts = (
-        gold[GOLD.review]
-        .select("company_key", "rating")
-        .unionByName(gold[GOLD.premium].select("company_key", "premium_amount"), True)
-    )
+    facts = gold[GOLD.review].unionByName(gold[GOLD.premium], allowMissingColumns=True)
     per_version = facts.groupBy("company_key").agg(
         F.count("rating").alias("review_count"),
         F.zeroifnull(F.sum("rating")).alias("rating_sum"),

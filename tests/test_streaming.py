@@ -11,6 +11,7 @@ from starmart.streaming.inbox import Inbox
 from starmart.streaming.marts import CityMonthPremiums, DailyIndustryRatings, Leaderboard
 from starmart.streaming.tables import CleanReviews, CurrentCompanies, FeedHealth
 from starmart.warehouse.derived import Derived
+from starmart.warehouse.gold import company_timeline
 from tests.support import assert_same_rows, by_sql, delivered, feed, stop_before_commit, tuples
 
 # The job, its static input, the feeds it reads and the folder whose commit is interrupted.
@@ -60,6 +61,26 @@ def test_a_job_resumes_after_crashes(spark, awkward_data, tmp_path, name):
     assert_same_rows(run(job_class), by_sql(name, awkward_data))
 
 
+@pytest.mark.parametrize("name", ["stream_premium_by_city_month", "stream_top_companies"])
+def test_a_restart_with_a_changed_register_restates_the_mart(spark, awkward_data, tmp_path, name):
+    job_class, _, (source,), _ = JOBS[name]
+    tables = Derived.over(spark, awkward_data)
+    early_register, _ = split_by_landing(tables.observations, date(2024, 11, 1))
+    timelines = {"early": company_timeline(early_register), "whole": tables.timeline}
+    drops = split_by_landing(tables.feeds[source], date(2025, 3, 1))
+
+    def run(register):
+        job = job_class(spark, f"{tmp_path}/job", timelines[register])
+        return sorted(tuples(job.catch_up(Inbox(spark, f"{tmp_path}/inbox", source).watch())))
+
+    write_parquet(drops[0], f"{tmp_path}/inbox/0")
+    run("early")
+    write_parquet(drops[1], f"{tmp_path}/inbox/1")
+    restated = run("whole")
+    assert_same_rows(restated, by_sql(name, awkward_data))
+    assert run("early") not in ([], restated)
+
+
 def test_the_trailing_period_moves_back_when_its_anchor_is_withdrawn(spark, inputs, tmp_path):
     register = delivered(("C000001", "Alder", "Farming", "Ashby", "2020-01-01"))
     timeline = Derived.over(spark, inputs(company_feed=register)).timeline
