@@ -71,8 +71,8 @@ def generate_test_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generate_test_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three generated feeds with the usual faults, as large as the real ones but safe to share."""
+    """Three dirty feeds about the registered companies, as large as the real ones."""
     tables = Derived.over(spark, data_dir)
-    companies = min(tables.known.count(), feeds.MAX_GENERATED_COMPANIES)
-    reviews, policies = (tables.feeds[feed].count() for feed in ("review_feed", "policy_feed"))
-    return stack_feeds(feeds.generate_feeds(spark, companies, reviews, policies), "seq")
+    sizes = (tables.feeds[feed].count() for feed in ("review_feed", "policy_feed"))
+    generated = feeds.generate_feeds_about(current_companies(tables.observations), *sizes)
+    return stack_feeds(generated, "seq")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.draws import Draws
+from starmart.operators.numbering import number_rows
 from starmart.operators.sampling import draw_parents
 from starmart.session import concurrently
 from starmart.sources.scratch import materialize
@@ -109,9 +110,19 @@ def generate_feeds(
     """Feeds about that many entities, with changes, duplicates, orphans and bad cells added."""
     if companies > MAX_GENERATED_COMPANIES:
         raise ValueError(f"Company ids must stay below {MISSING_COMPANY_ID}.")
-
     founded = _clean_rows(spark, COMPANY_RECIPE, companies, seed)
     founded = founded.withColumn("created_at", F.col("created_at").cast("timestamp_ntz"))
+    return generate_feeds_about(founded, reviews, policies, seed)
+
+
+def generate_feeds_about(
+    register: DataFrame, reviews: int, policies: int, seed: int = DEFAULT_SEED
+) -> Feeds:
+    """Like :func:`generate_feeds`, for given companies: typed register rows, one per company."""
+    spark = register.sparkSession
+    existing = register.where(F.col("company_id") != MISSING_COMPANY_ID)
+    founded = number_rows(existing.select(*FEED_FIELDS["company_feed"]), ["company_id"], "seq")
+    companies = founded.count()
     changes = faults.derive_changes(
         founded, percent_of(companies, CHANGED_COMPANIES_PERCENT), LAST_CHANGE_DAY, seed
     )

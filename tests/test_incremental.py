@@ -107,6 +107,17 @@ def test_a_late_observation_splits_a_version_and_leaves_other_companies_alone(sp
     assert {row.company_id for row in rewritten.collect()} == {"C000001"}
 
 
+def test_the_highest_key_is_not_issued_again_once_it_is_retired(spark, tmp_path):
+    loads = [["A 2020-01-01", "B 2020-01-01T10:00", "A 2020-01-09"], ["A 2020-01-01T12:00"]]
+    dimension, seq = CompanyDimension(spark, str(tmp_path)), count(1, 10)
+    for load_no, moves in enumerate([*loads, ["C 2020-02-01"]]):
+        observations = (("C000001", "Alder", "Farming", *move.split()) for move in moves)
+        rows = delivered(*observations, first_seq=next(seq))
+        dimension.merge(load_no, feed(spark, "company_feed", rows))
+    keys = sorted(tuples(dimension.rows().select("version_no", "city", "company_key")))
+    assert keys == [(1, "B", 2), (2, "A", 1), (3, "C", 4)]
+
+
 def test_the_premium_mart_follows_late_policies_and_late_companies(spark, awkward_data, tmp_path):
     loads = zip(*(loads_of(spark, awkward_data, name) for name in ("company_feed", "policy_feed")))
     mart = PremiumMart(spark, str(tmp_path))

@@ -146,6 +146,16 @@ def test_a_refused_star_leaves_the_layer_untouched(spark, built, root, table, da
     assert file_contents(root) == before
 
 
+def test_a_review_lost_between_silver_and_gold_stops_the_build(spark, built, root):
+    stray = silver.read_silver(spark, str(built))["reviews"].limit(1)
+    stray = stray.withColumn("company_id", F.lit("C777777"))
+    stray.write.parquet(f"{root}/silver/reviews", "append")
+    before = file_contents(root / "gold")
+    with pytest.raises(gold.StarRefusedError, match="fact_review has .* rows instead"):
+        refresh(spark, str(root), "gold")
+    assert file_contents(root / "gold") == before
+
+
 @pytest.mark.parametrize(
     ("sql", "error"),
     [

@@ -43,7 +43,7 @@ def test_sampling_does_not_shuffle_the_table(spark, small_data, query):
 
 def test_one_repeated_value_is_numbered_in_many_slices(spark):
     with session_settings(spark, SPREAD_OUT):
-        table = spark.range(0, 80_000, 1, 16).select((F.col("id") * 0).alias("value"))
+        table = spark.range(0, 80_000, 1, 16).selectExpr("id div 80000 AS value")
         numbered = number_rows(table, ["value"], "n")
         assert largest_share(numbered, F.input_file_name()) < 0.25
 
@@ -59,6 +59,19 @@ def test_the_versions_of_a_hot_key_on_a_single_day_are_built_in_many_tasks(spark
         assert largest_share(in_order, F.spark_partition_id()) < 0.25
 
 
+def test_an_event_meets_at_most_32_versions_however_long_the_history(spark):
+    daily_changes = spark.range(5000).selectExpr(
+        "'hot' AS key",
+        "date_add(date'2010-01-01', int(id)) AS valid_from",
+        "if(id < 4999, valid_from, null) AS valid_to",
+    )
+    events = daily_changes.selectExpr("key", "valid_from AS day")
+    index = AsOfIndex.of(daily_changes, "key")
+    assert index.attach(events, "day", "valid_from").where("day = valid_from").count() == 5000
+    assert index.pieces.count() == 5000
+    assert index.pieces.groupBy("key", "_period").count().agg(F.max("count")).first()[0] == 32
+
+
 @pytest.mark.parametrize("salt_by", [None, "text"])
 def test_a_hot_key_is_split_when_its_history_cannot_be_broadcast(spark, salt_by):
     events = spark.range(0, 600_000, 1, 16).selectExpr(

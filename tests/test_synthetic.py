@@ -169,6 +169,9 @@ def test_generated_feeds_are_repeatable_and_sized_like_the_real_ones(spark, awkw
     rows = tuples(queries.generate_test_feeds(spark, awkward_data))
     sizes = Counter(feed for feed, _ in {row[:2] for row in rows})
     assert (sizes["review_feed"], sizes["policy_feed"]) == (3000 + 24 + 15, 900 + 13 + 9)
+    registered = set(by_sql("clean_companies", awkward_data)["company_id"].to_pylist())
+    assert {row[2] for row in rows if row[0] == "company_feed"} == registered
+    assert {row[3] for row in rows if row[0] != "company_feed"} == registered | {"C999999"}
     with session_settings(spark, {**CLUSTER_LIKE, "spark.sql.leafNodeDefaultParallelism": "3"}):
         assert_same_rows(queries.generate_test_feeds(spark, awkward_data), rows)
 
