@@ -53,7 +53,7 @@ def join_skewed(
     Beyond it, a hot key's rows are dealt out by their ``row_id`` and its matches are copied to
     each part. Finding those keys takes a pass over ``large``, so that should be a stored table.
     """
-    parts = None if _fits_broadcast(other) else parts_of_hot_keys(large, on)
+    parts = None if fits_broadcast(other) else parts_of_hot_keys(large, on)
     if parts is None:
         return large.join(other, list(on), how)
     dealt = large.withColumn("_salt", F.pmod(F.hash(row_id), parts))
@@ -61,7 +61,7 @@ def join_skewed(
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def _fits_broadcast(df: DataFrame) -> bool:
-    """The test that Spark itself applies when it plans a join."""
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the table's estimated size is within the limit up to which Spark broadcasts."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.skew import fits_broadcast
 from starmart.sources.loads import KeyedTable
 from starmart.warehouse.silver import RecordRules
 
@@ -37,12 +38,11 @@ class RecordTable:
         rules, key = self.rules, self.rules.key
         after = F.when(rules.has_sound_values(), F.struct(*self._values))
         incoming = rules.last_copies(feed).select(key, "seq", after.alias("after"))
-        # Narrowing the table first lets a small load be broadcast and the table stay unshuffled.
-        stored = (
-            self._table.current()
-            .join(feed.select(rules.standard_key().alias(key)).distinct(), key, "left_semi")
-            .select(key, F.col("seq").alias("stored_seq"), F.col("after").alias("before"))
-        )
+        stored = self._table.current().selectExpr(key, "seq AS stored_seq", "after AS before")
+        sent_keys = feed.select(rules.standard_key().alias(key)).distinct()
+        if fits_broadcast(sent_keys):
+            # A small load picks its rows out of the scan, which spares the table a shuffle.
+            stored = stored.join(sent_keys, key, "left_semi")
         winners = (
             incoming.join(stored, key, "left")
             .where("stored_seq IS NULL OR seq > stored_seq")

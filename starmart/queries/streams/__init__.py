@@ -1,10 +1,15 @@
 """The streaming jobs, each fed a stored feed in several batches; they return their final table."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.session import concurrently
 from starmart.sources.scratch import scratch_folder
 from starmart.sources.tables import read_input
-from starmart.streaming.inbox import Inbox
+from starmart.streaming.inbox import FileFormat, Inbox
+from starmart.streaming.job import StreamJob
 from starmart.streaming.marts import CityMonthPremiums, DailyIndustryRatings, Leaderboard
 from starmart.streaming.tables import CleanReviews, CurrentCompanies, FeedHealth
 from starmart.warehouse.derived import Derived
@@ -14,46 +19,51 @@ REPLAY_BATCHES = 3
 
 def stream_clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver review table, cleaned as the reviews arrive."""
-    job = CleanReviews(spark, scratch_folder(spark, "stream"), Derived.over(spark, data_dir).known)
-    return job.catch_up(_replay(spark, data_dir, "review_feed"))
+    job = partial(CleanReviews, known=Derived.over(spark, data_dir).known)
+    return _replay_into(job, spark, data_dir, "review_feed")
 
 
 def stream_current_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's current state, from observations that arrive out of order."""
-    job = CurrentCompanies(spark, scratch_folder(spark, "stream"))
-    return job.catch_up(_replay(spark, data_dir, "company_feed"))
+    return _replay_into(CurrentCompanies, spark, data_dir, "company_feed")
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad values and unknown companies in the review and policy streams, per landing day."""
-    job = FeedHealth(spark, scratch_folder(spark, "stream"), Derived.over(spark, data_dir).known)
-    streams = (_replay(spark, data_dir, feed) for feed in ("review_feed", "policy_feed"))
-    return job.catch_up(*streams)
+    job = partial(FeedHealth, known=Derived.over(spark, data_dir).known)
+    return _replay_into(job, spark, data_dir, "review_feed", "policy_feed")
 
 
 def stream_rating_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily ratings per industry, with corrected reviews taken back."""
-    timeline = Derived.over(spark, data_dir).timeline
-    job = DailyIndustryRatings(spark, scratch_folder(spark, "stream"), timeline)
-    return job.catch_up(_replay(spark, data_dir, "review_feed"))
+    job = partial(DailyIndustryRatings, timeline=Derived.over(spark, data_dir).timeline)
+    return _replay_into(job, spark, data_dir, "review_feed")
 
 
 def stream_premium_by_city_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The premium mart, kept current from monthly CSV drops."""
-    timeline = Derived.over(spark, data_dir).timeline
-    job = CityMonthPremiums(spark, scratch_folder(spark, "stream"), timeline)
-    return job.catch_up(_replay(spark, data_dir, "policy_feed", "csv"))
+    job = partial(CityMonthPremiums, timeline=Derived.over(spark, data_dir).timeline)
+    return _replay_into(job, spark, data_dir, "policy_feed", file_format="csv")
 
 
 def stream_top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trailing 90-day leaderboard, replaced after every batch of reviews."""
-    timeline = Derived.over(spark, data_dir).timeline
-    job = Leaderboard(spark, scratch_folder(spark, "stream"), timeline)
-    return job.catch_up(_replay(spark, data_dir, "review_feed"))
+    job = partial(Leaderboard, timeline=Derived.over(spark, data_dir).timeline)
+    return _replay_into(job, spark, data_dir, "review_feed")
 
 
-def _replay(
-    spark: SparkSession, data_dir: str, feed: str, file_format: str = "parquet"
+def _replay_into(
+    make_job: Callable[[SparkSession, str], StreamJob],
+    spark: SparkSession,
+    data_dir: str,
+    *feeds: str,
+    file_format: FileFormat = "parquet",
 ) -> DataFrame:
-    inbox = Inbox(spark, scratch_folder(spark, "inbox"), feed, file_format)
-    return inbox.replay(read_input(spark, data_dir, feed), REPLAY_BATCHES)
+    def replay(feed: str) -> DataFrame:
+        inbox = Inbox(spark, scratch_folder(spark, "inbox"), feed, file_format)
+        return inbox.replay(read_input(spark, data_dir, feed), REPLAY_BATCHES)
+
+    setup = {"job": partial(make_job, spark, scratch_folder(spark, "stream"))}
+    setup |= {feed: partial(replay, feed) for feed in feeds}
+    job, *streams = concurrently(spark, setup).values()
+    return job.catch_up(*streams)

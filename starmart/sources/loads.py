@@ -52,16 +52,19 @@ class LoadLog:
 
     def _paths(self) -> dict[int, str]:
         """Stored loads never change, so after one full listing only newer ones are looked for."""
-        paths = self._seen or self._committed("*")
-        while newer := self._committed(f"{len(paths):09d}"):
-            paths = paths | newer
+        paths = dict(self._seen)
+        while folders := self._committed(f"{len(paths):09d}" if paths else "*"):
+            for folder in folders:
+                turn, load_no = map(int, folder.rpartition("/")[2].split("_load_"))
+                if turn != len(paths) or load_no in paths:
+                    raise RuntimeError(f"A load is missing or stored twice at or before {folder}.")
+                paths[load_no] = folder
         self._seen = paths
         return paths
 
-    def _committed(self, turn: str) -> dict[int, str]:
+    def _committed(self, turn: str) -> list[str]:
         markers = filesystem.find(self.spark, self.folder, f"{turn}_load_*/{_MARKER}")
-        folders = (marker.removesuffix(f"/{_MARKER}") for marker in markers)
-        return {int(folder.rpartition("_")[2]): folder for folder in folders}
+        return [marker.removesuffix(f"/{_MARKER}") for marker in markers]
 
 
 class KeyedTable:

@@ -10,16 +10,14 @@ from starmart.sources import filesystem
 from starmart.sources.files import CSV_READ_OPTIONS, write_csv, write_parquet
 from starmart.sources.tables import INPUT_SCHEMAS
 
+FileFormat = Literal["parquet", "csv"]
+
 
 class Inbox:
     """The files of one feed, with all its columns including ``seq`` and ``landed_on``."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        feed: str,
-        file_format: Literal["parquet", "csv"] = "parquet",
+        self, spark: SparkSession, folder: str, feed: str, file_format: FileFormat = "parquet"
     ):
         self.spark = spark
         self.folder = folder

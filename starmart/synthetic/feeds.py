@@ -49,6 +49,7 @@ class FeedRecipe(NamedTuple):
     cell_faults: tuple[CellFault, ...]
 
 
+# The usual mix of values and faults in each feed. The names and places are invented.
 COMPANY_RECIPE = FeedRecipe(
     feed="company_feed",
     columns={

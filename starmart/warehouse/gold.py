@@ -14,6 +14,7 @@ from starmart.operators.intervals import AsOfIndex
 from starmart.operators.numbering import number_rows
 from starmart.operators.skew import join_skewed
 from starmart.session import concurrently
+from starmart.sources.scratch import materialize
 from starmart.warehouse.silver import MAX_COMPANIES
 
 COMPANY_ATTRIBUTES = ("name", "city", "industry")
@@ -167,14 +168,15 @@ def build_dimensions(companies: DataFrame, reviews: DataFrame, policies: DataFra
 
 
 def build_star(companies: DataFrame, reviews: DataFrame, policies: DataFrame) -> Tables:
-    """All six gold tables, from stored silver tables."""
+    """All six gold tables from stored silver tables, cheap to read again for checks and writes."""
     dims = build_dimensions(companies, reviews, policies)
     versions = company_index(dims[GOLD.company].drop(*COMPANY_ATTRIBUTES)).stored()
-    return {
-        **dims,
-        GOLD.review: fact_review(reviews, versions, dims[GOLD.channel]),
-        GOLD.premium: fact_policy_premium(policies, versions, dims[GOLD.status]),
+    premiums = fact_policy_premium(policies, versions, dims[GOLD.status])
+    facts = {
+        GOLD.review: lambda: fact_review(reviews, versions, dims[GOLD.channel]),
+        GOLD.premium: lambda: materialize(premiums),
     }
+    return {**dims, **concurrently(companies.sparkSession, facts)}
 
 
 def wide_reviews(reviews: DataFrame, companies: DataFrame) -> DataFrame:

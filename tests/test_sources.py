@@ -128,6 +128,14 @@ def test_a_load_counts_only_once_it_is_written_in_full(spark, tmp_path):
     assert (log.loads(), tuples(log.latest())) == ([5, 3], [(7,)])
 
 
+@pytest.mark.parametrize("second", ["000000002_load_9", "000000000_load_9", "000000001_load_5"])
+def test_a_log_with_a_gap_or_a_double_is_refused(spark, tmp_path, second):
+    for folder in ("000000000_load_5", second):
+        filesystem.write_text(spark, f"{tmp_path}/{folder}/_COMMITTED", "")
+    with pytest.raises(RuntimeError, match="missing or stored twice"):
+        LoadLog(spark, str(tmp_path), "id bigint").loads()
+
+
 def test_a_keyed_table_equals_a_dictionary_across_snapshots(spark, tmp_path):
     rng, expected, schema = random.Random(1), {}, "key int, value int"
     for load_no in rng.sample(range(8), 8):
