@@ -2,11 +2,13 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions import ColumnOrName
+
 HOT_KEY_SETTING = "spark.starmart.hotKeyRows"
 """Session setting: a key with fewer rows than about this is never worth spreading."""
 
@@ -24,28 +26,17 @@ def parts_of_hot_keys(df: DataFrame, key: Sequence[str]) -> Column | None:
     whatever the size of the table. They become constants of the expression, which thus gives
     the same answer on any table with these columns and however often it is evaluated.
     """
-    settings = df.sparkSession.conf
-    least_rows = int(settings.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    all_parts = _PARTS_PER_TASK * int(settings.get("spark.sql.shuffle.partitions"))
+    least_rows, all_parts = _limits(df)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least_rows)
-    fingerprint = F.xxhash64(*(F.col(name).cast("string") for name in key))
-
-    sampled = df.sample(fraction, seed=0).select(fingerprint.alias("key"))
+    sampled = df.sample(fraction, seed=0).select(_fingerprint(key).alias("key"))
     counts = dict(sampled.rollup("key").count().orderBy(F.desc("count")).take(all_parts + 1))
-    total = counts.pop(None, 0)
-    # Rounding up to powers of two keeps the expression to a handful of set lookups.
-    keys_by_parts = defaultdict(list)
-    for value, rows in counts.items():
-        if rows > max(least_rows * fraction, total / all_parts):
-            keys_by_parts[2 ** math.ceil(math.log2(rows / total * all_parts))].append(value)
-    if not keys_by_parts:
-        return None
-    cases = (F.when(fingerprint.isin(keys), parts) for parts, keys in keys_by_parts.items())
-    return F.coalesce(*cases, F.lit(1))
+    part_rows = counts.pop(None, 0) / all_parts
+    hot = {value: rows for value, rows in counts.items() if rows > least_rows * fraction}
+    return _parts(key, hot, part_rows)
 
 
 def join_skewed(
-    large: DataFrame, other: DataFrame, on: Sequence[str], row_id: str, how: str = "inner"
+    large: DataFrame, other: DataFrame, on: Sequence[str], row_id: ColumnOrName, how: str = "inner"
 ) -> DataFrame:
     """An inner or left-sided equi-join in which a few keys may hold much of ``large``.
 
@@ -54,14 +45,69 @@ def join_skewed(
     each part. Finding those keys takes a pass over ``large``, so that should be a stored table.
     """
     parts = None if fits_broadcast(other) else parts_of_hot_keys(large, on)
-    if parts is None:
-        return large.join(other, list(on), how)
-    dealt = large.withColumn("_salt", F.pmod(F.hash(row_id), parts))
-    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+    return _join_in_parts(large, other, on, row_id, how, parts)
+
+
+def join_groups(
+    rows: DataFrame,
+    groups: DataFrame,
+    on: Sequence[str],
+    row_id: ColumnOrName,
+    size: str,
+    how: str = "inner",
+) -> DataFrame:
+    """Like :func:`join_skewed`, for a stored table of ``groups`` whose ``size`` counts the rows.
+
+    The hot keys are read off that table, so ``rows`` is evaluated only once.
+    """
+    parts = None
+    if not fits_broadcast(groups):
+        least_rows, all_parts = _limits(groups)
+        largest = groups.where(F.col(size) > least_rows).select(_fingerprint(on), size)
+        hot = dict(largest.orderBy(F.desc(size)).take(all_parts))
+        parts = _parts(on, hot, sum(hot.values()) / all_parts)
+    return _join_in_parts(rows, groups, on, row_id, how, parts)
 
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the table's estimated size is within the limit up to which Spark broadcasts."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def _limits(df: DataFrame) -> tuple[int, int]:
+    """The fewest rows of a hot key, and the number of parts that a whole table is worth."""
+    settings = df.sparkSession.conf
+    least_rows = int(settings.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    return least_rows, _PARTS_PER_TASK * int(settings.get("spark.sql.shuffle.partitions"))
+
+
+def _fingerprint(key: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(name).cast("string") for name in key))
+
+
+def _parts(key: Sequence[str], rows_by_key: Mapping[int, int], part_rows: float) -> Column | None:
+    # Rounding up to powers of two keeps the expression to a handful of set lookups.
+    keys_by_parts = defaultdict(list)
+    for value, rows in rows_by_key.items():
+        if rows > part_rows:
+            keys_by_parts[2 ** math.ceil(math.log2(rows / part_rows))].append(value)
+    if not keys_by_parts:
+        return None
+    cases = (F.when(_fingerprint(key).isin(keys), parts) for parts, keys in keys_by_parts.items())
+    return F.coalesce(*cases, F.lit(1))
+
+
+def _join_in_parts(
+    large: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    row_id: ColumnOrName,
+    how: str,
+    parts: Column | None,
+) -> DataFrame:
+    if parts is None:
+        return large.join(other, list(on), how)
+    dealt = large.withColumn("_salt", F.pmod(F.hash(row_id), parts))
+    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")

@@ -1,6 +1,7 @@
 """Small control files and listings, on any file system that Spark itself can reach."""
 
 import re
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -45,18 +46,35 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file over any that is there."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file over any that is there."""
     filesystem, location = _resolve(spark, path)
     stream = filesystem.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that goes away when the Spark application ends."""
-    filesystem, location = _resolve(spark, path)
-    if filesystem.exists(location):
-        raise FileExistsError(path)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
+class OwnFolder:
+    """A new folder with a unique name. Only a folder made this way can be removed again."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.name = f"{label}-{uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+        self._filesystem, self._location = _resolve(spark, self.path)
+        if self._filesystem.exists(self._location):
+            raise FileExistsError(self.path)
+        self._filesystem.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder with all that is in it."""
+        self._filesystem.delete(self._location, True)
+        self._filesystem.cancelDeleteOnExit(self._location)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the Spark application ends."""
+        self._filesystem.deleteOnExit(self._location)

@@ -2,17 +2,19 @@
 
 import tempfile
 import threading
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.session import concurrently
-from starmart.sources import filesystem
 from starmart.sources.files import read_parquet, write_parquet
+from starmart.sources.filesystem import OwnFolder
 
 _choosing_root = threading.Lock()
+_scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -27,11 +29,30 @@ def _shared_root(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty, shared folder that lasts as long as the Spark application."""
-    folder = f"{_shared_root(spark)}/{label}-{uuid4().hex}"
-    filesystem.make_temporary_folder(spark, folder)
-    return folder
+def scratch_folder(spark: SparkSession, label: str, scoped: bool = True) -> str:
+    """A new, empty, shared folder.
+
+    It lasts until the enclosing :func:`scratch_scope` ends. Outside of any, or if not ``scoped``,
+    it lasts as long as the Spark application.
+    """
+    folder = OwnFolder(spark, _shared_root(spark), label)
+    folder.remove_at_exit()
+    if scoped and (folders := _scoped_folders.get()) is not None:
+        folders.append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders and tables that a block makes as soon as the block ends."""
+    folders: list[OwnFolder] = []
+    outer = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@ import os
 
 import pytest
 
-from starmart.session import build_session
+from starmart.session import build_session, session_settings
 from tests.awkward_tables import awkward_tables
-from tests.support import CLUSTER_LIKE, session_settings, write_inputs
+from tests.support import CLUSTER_LIKE, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -28,13 +28,20 @@ def cluster_like(spark):
 
 
 @pytest.fixture(scope="session")
-def small_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def sample_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_data(sample_root):
+    return f"{sample_root}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_data(sample_root):
+    return f"{sample_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")
