@@ -36,21 +36,6 @@ _ARROW_TYPES = {
 }
 
 
-@contextmanager
-def session_settings(spark, settings):
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def plan_of(df):
     with redirect_stdout(io.StringIO()) as text:
         df.explain()

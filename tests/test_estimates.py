@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.analytics import estimates, models
 from starmart.queries import estimates as queries
+from starmart.session import session_settings
 from starmart.warehouse.derived import Derived
 from tests.support import (
     CLUSTER_LIKE,
@@ -19,7 +20,6 @@ from tests.support import (
     by_sql,
     delivered,
     feed,
-    session_settings,
     tuples,
 )
 

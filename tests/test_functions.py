@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions import dates, numbers, text
 from starmart.functions.draws import Draws
-from tests.support import frame, session_settings, tuples
+from starmart.session import session_settings
+from tests.support import frame, tuples
 
 
 def evaluate(spark, function, values, kind="string"):

@@ -23,7 +23,8 @@ from starmart.operators.numbering import first_rows, number_rows
 from starmart.operators.relational import dedup_exact, latest_per_key
 from starmart.operators.sequences import in_key_order
 from starmart.operators.skew import HOT_KEY_SETTING, join_skewed
-from tests.support import assert_same_rows, frame, plan_of, session_settings, tuples
+from starmart.session import session_settings
+from tests.support import assert_same_rows, frame, plan_of, tuples
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
 

@@ -11,7 +11,8 @@ from typing import NamedTuple
 import pytest
 
 from starmart.queries import all_queries, sql_definitions
-from tests.support import CLUSTER_LIKE, assert_same_rows, by_sql, recorded_plans, session_settings
+from starmart.session import session_settings
+from tests.support import CLUSTER_LIKE, assert_same_rows, by_sql, recorded_plans
 
 QUERIES = all_queries()
 DATA_SETS = {"small_data": {}, "awkward_data": CLUSTER_LIKE, "empty_data": {}}

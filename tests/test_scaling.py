@@ -10,7 +10,8 @@ from starmart.operators.intervals import AsOfIndex
 from starmart.operators.numbering import number_rows
 from starmart.operators.skew import HOT_KEY_SETTING
 from starmart.queries import cleaning, load_testing, reporting
-from tests.support import plan_of, session_settings
+from starmart.session import session_settings
+from tests.support import plan_of
 
 SPREAD_OUT = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 

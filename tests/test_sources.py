@@ -10,12 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.session import concurrently
+from starmart.session import concurrently, session_settings
 from starmart.sources import files, filesystem
 from starmart.sources.deliveries import read_deliveries, read_lines
 from starmart.sources.loads import KeyedTable, LoadLog
 from starmart.sources.scratch import materialize, scratch_folder
-from tests.support import assert_same_rows, file_contents, frame, session_settings, tuples
+from tests.support import assert_same_rows, file_contents, frame, tuples
 
 TEXT_SCHEMA = "head string, n int, tail string"
 

@@ -9,6 +9,7 @@ import pytest
 from starmart.functions.draws import Draws
 from starmart.operators.sampling import draw_parents, sample_exact
 from starmart.queries import load_testing as queries
+from starmart.session import session_settings
 from starmart.sources.tables import read_input
 from starmart.synthetic import faults
 from starmart.synthetic.feeds import POLICY_RECIPE, generate_feeds
@@ -17,7 +18,6 @@ from tests.support import (
     assert_same_rows,
     by_sql,
     delivered,
-    session_settings,
     tuples,
 )
 
