@@ -28,7 +28,8 @@ WITH RECURSIVE split AS (
     FROM documents
 ),
 placed AS (
-    SELECT doc_id, len(words) AS total, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    SELECT
+        doc_id, len(words) AS total, unnest(words) AS word, generate_subscripts(words, 1) AS place
     FROM split
 ),
 shingles AS (

@@ -35,9 +35,9 @@ _IMPLIED_ENDS = {
 # Words in a class, id or role by which sites name what surrounds an article.
 FURNITURE_NAMES = frozenset(
     """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr masthead menu
-    modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply
-    share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+    comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr masthead
+    menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies
+    reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
 
 LOOSE_TEXT = "#text"
@@ -106,7 +106,7 @@ class _TreeBuilder(HTMLParser):
             self.handle_data(" " if tag in ("br", "hr") else "")
             return
         values, is_block = dict(attrs), tag in _BLOCKS
-        naming = " ".join(values.get(name) or "" for name in ("class", "id", "role")) if attrs else ""
+        naming = " ".join(values.get(name) or "" for name in ("class", "id", "role"))
         names = {part.lower() for part in _NAME_PART.findall(naming)}
         if is_block and not self._unread:
             while self._path[-1].tag == "p" or self._path[-1].tag in _IMPLIED_ENDS.get(tag, ()):

@@ -13,7 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import ColumnOrName
-from starmart.llm.tables import columns_except, one_row_per_id, self_cleaning, without_documents
+from starmart.llm.tables import (
+    broadcast_if_few,
+    columns_except,
+    one_row_per_id,
+    self_cleaning,
+    without_documents,
+)
 from starmart.operators.relational import union_all, with_computed_once
 from starmart.operators.skew import join_groups
 from starmart.sources.scratch import materialize
@@ -90,6 +96,8 @@ def _split_buckets(pending: DataFrame, width: int) -> DataFrame:
         F.min("doc_id").alias("smallest"), F.count("*").alias("group_size")
     )
     shared = materialize(counted.where("group_size > 1"))
+    if width == _FIRST_DIGIT_BYTES:
+        shared = broadcast_if_few(shared)
     members = join_groups(digits, shared, key, "doc_id", "group_size")
     return materialize(
         members.select("doc_id", F.col("smallest").alias("bucket"), "group_size", "length", "rest")

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import Columns, annotate, map_batches, offsets_of, ragged, text_slices
-from starmart.llm.tables import PROMPT_SHUFFLE_CLEANUP, self_cleaning
+from starmart.llm.tables import PROMPT_SHUFFLE_CLEANUP, columns_except, self_cleaning
 from starmart.llm.vocabulary import SHAPES, Vocabulary
 from starmart.llm.words import Words, as_written, count_words
 from starmart.operators.relational import add_up, union_all
@@ -61,7 +61,7 @@ class GramCoder:
         return sum(_BEGIN << self.bits * place for place in range(order))
 
     def grams(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The full-order n-gram that ends at each word and each end of text, and the text bounds."""
+        """The full n-gram that ends at each word and each end of text, and the texts' bounds."""
         words = Words.of(texts, as_written())
         symbols = self.vocabulary.symbols(words.vocabulary)[words.codes] + _FIRST_WORD
         symbols = np.insert(symbols, words.bounds[1:], _END)
@@ -122,8 +122,8 @@ class KneserNeyModel:
         local = (self.coder, pd.Index(hot["gram"].to_numpy()), hot["weight"].to_numpy())
         shared = docs.sparkSession.sparkContext.broadcast(local)
 
-        wave_of = F.pmod(F.xxhash64("doc_id"), F.lit(waves))
-        packed = docs.select(F.struct(*docs.drop("text")).alias("own"), "text", wave_of.alias("wave"))
+        wave_of = F.pmod(F.xxhash64("doc_id"), F.lit(waves)).alias("wave")
+        packed = docs.select(F.struct(columns_except(docs, ["text"])).alias("own"), "text", wave_of)
         cold = self.weights.where(level < lowest).select("gram", "weight")
         summed = union_all(
             _sum_weights(packed.where(F.col("wave") == wave), cold, shared) for wave in range(waves)

@@ -29,7 +29,7 @@ _GRAM_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class GramProfile:
-    """The log frequencies of character n-grams of one length: a row per key, a column per language."""
+    """Log frequencies of the n-grams of one length: a row per key, a column per language."""
 
     keys: pd.Index
     log_frequencies: np.ndarray
@@ -55,7 +55,7 @@ class LanguageProfiles:
         """Learn from ``(doc_id, text, lang)``; rows with a null ``lang`` teach nothing.
 
         About ``docs_per_language`` whole documents of each language are used. A profile keeps the
-        ``profile_size`` most used words, and as many n-grams of each length, which bounds the model.
+        ``profile_size`` most used words and as many n-grams per length, which bounds the model.
         """
         labelled = docs.select("doc_id", "text", F.col("lang").cast("string").alias("label"))
         sample, documents = sample_per_label(labelled, docs_per_language)
@@ -123,7 +123,8 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     text if nothing was learned. Repeated rows and null ids are rows like any other.
     """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
-    return annotate(docs, lambda part: shared.value.identify(part), "lang_pred string, score double")
+    schema = "lang_pred string, score double"
+    return annotate(docs, lambda texts: shared.value.identify(texts), schema)
 
 
 def drop_unidentified(

@@ -54,8 +54,8 @@ def patience_alignment(text: Sequence[Hashable], template: Sequence[Hashable]) -
         unique = [(at, once_there[word]) for word, at in once_here.items() if word in once_there]
         # A gap without a unique common word can still have equal words at its ends.
         ends = [(here[0], there[0]), (here[-1], there[-1])]
-        anchors = longest_increasing(unique) or [(a, b) for a, b in ends if text[a] == template[b]][:1]
-        if anchors:
+        equal_ends = [(a, b) for a, b in ends if text[a] == template[b]]
+        if anchors := longest_increasing(unique) or equal_ends[:1]:
             aligned += anchors
             posts = [(here.start - 1, there.start - 1), *anchors, (here.stop, there.stop)]
             gaps += [(range(a + 1, c), range(b + 1, d)) for (a, b), (c, d) in zip(posts, posts[1:])]
@@ -104,9 +104,9 @@ class LicenseScanner:
             named = Words.of([template.required], letters_and_digits()).vocabulary
             words, required = codes.tolist(), frozenset(look_up(named, self._numbers).tolist())
             if not required or not required <= set(words) or template.terms not in TERMS:
-                raise ValueError(f"{template.license} needs known terms and required words of its text.")
+                raise ValueError(f"{template.license} has unknown terms or wrong required words.")
             # The key should be rare in prose: not a numeral, and in few templates.
-            key = min(required, key=lambda word: (texts.vocabulary[word].isdigit(), uses[word], word))
+            key = min(required, key=lambda n: (texts.vocabulary[n].isdigit(), uses[n], n))
             needed = math.ceil(min_coverage * len(words) - 1e-9)
             self._patterns_by_key[key].append(_Pattern(template, words, required, key, needed))
 
@@ -131,7 +131,7 @@ class LicenseScanner:
 def scan_licenses(
     docs: DataFrame, templates: Sequence[Template] = COMMON_LICENSES, min_coverage: float = 0.8
 ) -> DataFrame:
-    """Add all ``matches`` in each whole text, and the strictest as ``license``, ``terms``, ``coverage``.
+    """Add each whole text's ``matches``, and the strictest as ``license``, ``terms``, ``coverage``.
 
     Matches have their ``start`` and ``end`` in code points from 0. Among equally strict ones, the
     better covered and then the earlier is named. A text without a match, null and empty ones

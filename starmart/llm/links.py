@@ -25,7 +25,7 @@ EDGES_PER_TASK = 1_000_000
 
 
 def classes_of_copies(items: DataFrame, *shared: str) -> DataFrame:
-    """One row per non-null ``digest``: its smallest ``id``, its ``copies`` and ``shared`` values."""
+    """One row per non-null ``digest``: its smallest ``id``, ``copies`` and ``shared`` values."""
     return (
         items.where(F.col("digest").isNotNull())
         .groupBy("digest")

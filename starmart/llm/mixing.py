@@ -156,7 +156,8 @@ class Mixture:
                 gradient = excess / available.clip(1e-12)
                 descent = replace(descent, steps=(*descent.steps, (momentum, gradient)))
                 totals, before = totals_after(descent), totals
-        return cls(classifier, descent, *(_by_name(domains, n) for n in (available, wanted, totals)))
+        figures = (_by_name(domains, tokens) for tokens in (available, wanted, totals))
+        return cls(classifier, descent, *figures)
 
 
 def document_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:

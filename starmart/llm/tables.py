@@ -18,7 +18,7 @@ PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabl
 MAX_CLASSES = 1000
 """The most distinct labels that a classifier accepts; more suggests the wrong column."""
 
-_BROADCAST_LABELS = 1_000_000
+_BROADCAST_ROWS = 1_000_000
 
 
 def self_cleaning(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -60,15 +60,23 @@ def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     return latest_per_key(whole, [F.col("row")[key]], order).select("row.*")
 
 
+def broadcast_if_few(narrow: DataFrame) -> DataFrame:
+    """Mark a table of a few short columns for broadcast if it has a million rows at most.
+
+    Left to itself, Spark learns the size of a filtered table only after it has begun to shuffle
+    the texts on the other side. A larger table is joined by shuffling.
+    """
+    return F.broadcast(narrow) if narrow.count() <= _BROADCAST_ROWS else narrow
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, whose ``doc_id`` is not in ``unwanted``."""
-    return docs.join(unwanted.select("doc_id"), "doc_id", "left_anti").select(columns_except(docs))
+    return join_labels(docs, unwanted.select("doc_id"), "left_anti").select(columns_except(docs))
 
 
 def join_labels(docs: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:
-    """Join a narrow table by ``doc_id``. Up to a million rows are broadcast, so no text moves."""
-    few = labels.count() <= _BROADCAST_LABELS
-    return docs.join(F.broadcast(labels) if few else labels, "doc_id", how)
+    """Join a narrow table by ``doc_id``; see :func:`broadcast_if_few`."""
+    return docs.join(broadcast_if_few(labels), "doc_id", how)
 
 
 def sample_per_label(labelled: DataFrame, limit: int) -> tuple[DataFrame, dict[object, int]]:

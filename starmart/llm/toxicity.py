@@ -183,7 +183,8 @@ class ToxicityModel:
         from the ``max_words`` words that the most toxic documents hold. Null labels teach nothing,
         and of conflicting ones 1 counts. Without both classes, all texts get one score.
         """
-        marked = labels.groupBy("doc_id").agg(F.max((F.col("toxic") == 1).cast("int")).alias("label"))
+        is_toxic = F.bool_or(F.col("toxic") == 1).cast("int")
+        marked = labels.groupBy("doc_id").agg(is_toxic.alias("label"))
         with scratch_scope():
             drawn, labelled = sample_per_label(materialize(marked), docs_per_class)
             sample = _one_per_family(join_labels(docs.select("doc_id", "text"), drawn))
@@ -228,7 +229,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _one_per_family(labelled: DataFrame) -> DataFrame:
-    """``(doc_id, fold, label, text)`` of the texts that are the first with most of their min-hashes.
+    """``(doc_id, fold, label, text)`` of each text that is the first with most of its min-hashes.
 
     This leaves out copies and near copies, which would make every word of one text look telling.
     """

@@ -132,8 +132,8 @@ def extract_main_text(pages: DataFrame, group_size: int = 32) -> DataFrame:
     Character references are decoded, white space is collapsed, and blocks are joined by a space.
     About ``group_size`` pages of a host are aligned with each other. A page that is alone on its
     host, or has no URL, is judged by its own structure. Null or empty HTML gives an empty text.
-    Rows without a ``page_id`` are left out. Rows that share one are a single page, with the greatest
-    of their HTML. Other columns are ignored, and an empty table gives an empty result.
+    Rows without a ``page_id`` are left out. Rows that share one are a single page, with the
+    greatest of their HTML. Other columns are ignored, and an empty table gives an empty result.
     """
     unique = one_row_per_id(pages.select("page_id", "url", "html"), "page_id", "html")
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
@@ -229,7 +229,7 @@ def _content(placed: Placed, witnesses: int, in_article: bool) -> Content:
 
 
 def _article(content: Content) -> Content:
-    """Descend to the slot that holds most of the site's varying text, or is marked as the article."""
+    """Descend to the slot that is marked as the article or holds most of the varying text."""
 
     def weight(part: Content) -> float:
         return part.placed.slot.varying / part.placed.slot.pages

@@ -20,7 +20,8 @@ def test_texts_that_differ_at_any_depth_are_told_apart(spark, cluster_like):
     borders = [0, 15, 16, 17, 271, 272, 273, 4367, 4368, 5999]
     texts = [base[:place] + "è" + base[place + 1 :] for place in borders] * 2
     texts += [base[:place] for place in borders] * 2 + [base] * 40
-    texts += ["a b", "a \t\r\n b", "a\x0bb", " a b", "a b ", "a b\n\n", "a\xa0b", "A b", "a\x00", "a"]
+    texts += ["a b", "a \t\r\n b", "a\x0bb", " a b", "a b ", "a b\n\n"]
+    texts += ["a\xa0b", "A b", "a\x00", "a"]
     random.Random(1).shuffle(texts)
     groups = defaultdict(list)
     for doc_id, text in enumerate(texts):

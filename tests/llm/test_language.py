@@ -47,8 +47,8 @@ def test_odd_rows(odd_docs):
     rows = identify_languages(odd_docs, LanguageProfiles.fit(odd_docs)).collect()
     assert len(rows) == len(odd_rows())
     for row in rows:
-        without_letters = row.doc_id in (1, 2, 3, -9)
-        assert (row.lang_pred, row.score > 0) == (("und", False) if without_letters else ("aa", True))
+        has_letters = row.doc_id not in (1, 2, 3, -9)
+        assert (row.lang_pred, row.score > 0) == ("aa" if has_letters else "und", has_letters)
 
 
 def test_empty_tables(spark, no_docs, profiles):

@@ -96,5 +96,6 @@ def test_odd_rows_and_an_empty_table(odd_docs, no_docs):
 
 def test_the_query_finds_the_documents_that_mention_a_licence(spark, medium_data, duck):
     found = queries.license_matches(spark, medium_data).where("license IS NOT NULL")
-    expected = "SELECT doc_id FROM documents WHERE regexp_matches(text, '[Ll]icense|rights reserved')"
+    mention = "regexp_matches(text, '[Ll]icense|rights reserved')"
+    expected = f"SELECT doc_id FROM documents WHERE {mention}"
     assert sorted(found.select("doc_id").collect()) == sorted(duck(expected))

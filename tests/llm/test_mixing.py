@@ -6,7 +6,7 @@ import pytest
 
 from starmart.llm import queries
 from starmart.llm.mixing import DomainClassifier, Mixture, document_rates, resample, tempered
-from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.corpora import SYLLABLES, documents, odd_rows, prose
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +24,7 @@ def classifier(corpus):
 
 
 def token_matrix(rows):
-    return np.array([[row.n_tokens * row.posteriors[d] for row in rows] for d in ("aa", "bb", "cc")])
+    return np.array([[row.n_tokens * row.posteriors[d] for row in rows] for d in SYLLABLES])
 
 
 def test_reachable_targets_are_met(corpus, classifier):

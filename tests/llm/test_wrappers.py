@@ -17,12 +17,12 @@ from tests.support import assert_same_rows
 PAGES = "page_id long, url string, html string"
 
 LAYOUTS = {
-    "unmarked": """<div><div>Welcome to the site that has this same long greeting on every page</div>
+    "unmarked": """<div><div>Welcome to the site that has this same greeting on every page</div>
         <div><h2>{title}</h2><p>{first}</p><p>Print this page</p><p>{second}</p></div>
         <div><p>Imprint</p></div></div>""",
     "table": """<table><tr><td><a href=x>{noise}</a><td><h1>{title}</h1>{first}<br>{second}
         <tr><td>Copyright the site</table>""",
-    "marked": """<header><h1>Site</h1></header><nav>{noise}</nav><div class="cookie-bar">{noise}</div>
+    "marked": """<header><h1>Site</h1></header><nav>{noise}</nav><div class=cookie-bar>{noise}</div>
         <main><article><header><h1>{title}</h1></header><p>{first}<div class=adSlot>{noise}</div>
         <p>{second}<div class=c7>Tell your friends</div><form>{noise}<input></form>
         <section id=comments><article><p>{noise} {noise}</article></section></article>
