@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.batches import Columns, annotate
 from starmart.llm.links import assign_groups, classes_of_copies, components
-from starmart.llm.tables import one_row_per_id, self_cleaning, without_documents
+from starmart.llm.tables import broadcast_if_few, one_row_per_id, self_cleaning, without_documents
 from starmart.llm.voronoi import join_regions
 from starmart.llm.words import shingle_sets
 from starmart.operators.skew import join_groups
@@ -70,13 +70,13 @@ def _groups(docs: DataFrame, shingle_words: int, threshold: float, task_load: in
     outlines = _outlines(texts, shingle_words, threshold)
     classes = materialize(classes_of_copies(outlines, "size", "private"))
     sociable = classes.where(F.col("size") - F.col("private") >= _least_overlap(exact))
-    wanted = texts.join(sociable.select("id", "copies", "size"), "id")
+    wanted = texts.join(broadcast_if_few(sociable.select("id", "copies", "size")), "id")
     shingled = annotate(
         wanted, lambda part: [shingle_sets(part, shingle_words)], "elements array<long>"
     )
     sets = materialize(shingled.drop("text"))
 
-    members = materialize(sets.join(_neighbourhoods(sets, exact), "id"))
+    members = materialize(sets.join(broadcast_if_few(_neighbourhoods(sets, exact)), "id"))
     items = outlines.select("id", "digest", F.col("size").alias("n_shingles"))
     groups = assign_groups(items, classes, join_regions(members, exact, task_load))
     return groups.withColumnRenamed("id", "doc_id")

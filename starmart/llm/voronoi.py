@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.batches import Columns, Group, map_groups, offsets_of, ragged
 from starmart.llm.links import LINK_SUMMARY, summarise_links, tile
+from starmart.llm.tables import broadcast_if_few
 from starmart.llm.words import distinct_values, scramble
 from starmart.operators.relational import union_all
 from starmart.operators.skew import join_groups
@@ -96,7 +97,8 @@ def _leaves(members: DataFrame, radius: float, task_load: int) -> Iterator[DataF
 
 
 def _within(members: DataFrame, regions: DataFrame, *more: str) -> DataFrame:
-    return join_groups(members, regions, ["region"], "id", "rows").select(*_MEMBER, "total", *more)
+    inside = join_groups(members, broadcast_if_few(regions), ["region"], "id", "rows")
+    return inside.select(*_MEMBER, "total", *more)
 
 
 def _place_large(members: DataFrame, radius: float, task_load: int) -> DataFrame:
