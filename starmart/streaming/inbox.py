@@ -12,6 +12,9 @@ from starmart.sources.tables import INPUT_SCHEMAS
 
 FileFormat = Literal["parquet", "csv"]
 
+# By default Spark silently skips a file that is a week older than the newest one it has seen.
+_ANY_AGE = "365000d"
+
 
 class Inbox:
     """The files of one feed, with all its columns including ``seq`` and ``landed_on``."""
@@ -25,8 +28,8 @@ class Inbox:
         self.file_format = file_format
 
     def watch(self, files_per_batch: int | None = None) -> DataFrame:
-        """The rows of each file in or below the folder, once, as the files appear."""
-        options = {"recursiveFileLookup": "true"}
+        """The rows of each file in or below the folder, once, however old the file is."""
+        options = {"recursiveFileLookup": "true", "maxFileAge": _ANY_AGE}
         if self.file_format == "csv":
             options |= CSV_READ_OPTIONS
         if files_per_batch:

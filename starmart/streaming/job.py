@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators.relational import union_all
+from starmart.sources.scratch import scratch_scope
 
 
 class StreamJob(ABC):
@@ -41,7 +42,7 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self.absorb)
+            .foreachBatch(scratch_scope()(self.absorb))
             .start()
         )
 

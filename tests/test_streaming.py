@@ -1,5 +1,7 @@
 """Streams must end up equal to the batch results, across crashes and drops in the wrong order."""
 
+import os
+import time
 from datetime import date
 
 import pytest
@@ -26,7 +28,7 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_job_resumes_after_crashes(spark, awkward_data, tmp_path, name):
+def test_a_job_survives_crashes_and_backdated_drops(spark, awkward_data, tmp_path, name):
     job_class, static, feeds, interrupted_folder = JOBS[name]
     tables = Derived.over(spark, awkward_data)
 
@@ -35,12 +37,14 @@ def test_a_job_resumes_after_crashes(spark, awkward_data, tmp_path, name):
             super().absorb(batch, batch_no)
             raise InterruptedError("stopped after the commit")
 
-    def deliver(drop):
+    def deliver(drop, days_old=0):
         for source in feeds:
             rows = read_input(spark, awkward_data, source)
             rows = split_by_landing(rows, date(2025, 1, 1), date(2025, 5, 1))[drop]
             write = write_csv if source == "policy_feed" else write_parquet
             write(rows.coalesce(1), f"{tmp_path}/{source}/{drop}")
+            for path in (tmp_path / source / str(drop)).iterdir():
+                os.utime(path, (time.time() - days_old * 86400,) * 2)
 
     def run(kind):
         job = kind(spark, f"{tmp_path}/job", *(getattr(tables, table) for table in static))
@@ -56,7 +60,7 @@ def test_a_job_resumes_after_crashes(spark, awkward_data, tmp_path, name):
             run(job_class)
     with pytest.raises(StreamingQueryException, match="after the commit"):
         run(DiesAfterStoring)
-    deliver(1)
+    deliver(1, days_old=60)
     assert_same_rows(run(job_class), by_sql(name, awkward_data))
     assert_same_rows(run(job_class), by_sql(name, awkward_data))
 
