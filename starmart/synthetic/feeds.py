@@ -117,24 +117,32 @@ def generate_feeds(
 
 
 def generate_feeds_about(
-    register: DataFrame, reviews: int, policies: int, seed: int = DEFAULT_SEED
+    register: DataFrame,
+    reviews: int,
+    policies: int,
+    seed: int = DEFAULT_SEED,
+    orphan_id: str = MISSING_COMPANY_ID,
 ) -> Feeds:
-    """Like :func:`generate_feeds`, for given companies: typed register rows, one per company."""
+    """Like :func:`generate_feeds`, for given companies: typed register rows, one per company.
+
+    Orphaned records point at ``orphan_id``, which none of the companies may have.
+    """
     spark = register.sparkSession
-    existing = register.where(F.col("company_id") != MISSING_COMPANY_ID)
-    founded = number_rows(existing.select(*FEED_FIELDS["company_feed"]), ["company_id"], "seq")
+    founded = number_rows(register.select(*FEED_FIELDS["company_feed"]), ["company_id"], "seq")
+    if not founded.where(F.col("company_id") == orphan_id).isEmpty():
+        raise ValueError(f"{orphan_id} is a registered company; choose another orphan_id.")
     companies = founded.count()
     changes = faults.derive_changes(
         founded, percent_of(companies, CHANGED_COMPANIES_PERCENT), LAST_CHANGE_DAY, seed
     )
     observations = founded.unionByName(changes.withColumn("seq", F.col("seq") + companies))
-    company_feed = _spoiled(observations, COMPANY_RECIPE, companies, seed)
+    company_feed = _spoiled(observations, COMPANY_RECIPE, companies, seed, orphan_id)
     owners = company_feed.select(F.col("seq").alias("owner_seq"), "company_id")
 
     def record_feed(recipe: FeedRecipe, size: int, own_seed: int) -> DataFrame:
         records = _clean_rows(spark, recipe, size, own_seed)
         owned = draw_parents(records, owners, ["owner_seq"], Draws(own_seed, "seq").fork("owner"))
-        return _spoiled(owned, recipe, size, own_seed)
+        return _spoiled(owned, recipe, size, own_seed, orphan_id)
 
     record_feeds = {
         "review_feed": lambda: record_feed(REVIEW_RECIPE, reviews, seed + 1),
@@ -147,7 +155,7 @@ def _clean_rows(spark: SparkSession, recipe: FeedRecipe, size: int, seed: int) -
     return generate_table(spark, size, {"seq": row_number(), **recipe.columns}, seed)
 
 
-def _spoiled(rows: DataFrame, recipe: FeedRecipe, size: int, seed: int) -> DataFrame:
+def _spoiled(rows: DataFrame, recipe: FeedRecipe, size: int, seed: int, orphan_id: str) -> DataFrame:
     """Typed rows as a text feed with the recipe's faults."""
     fields = FEED_FIELDS[recipe.feed]
     texts = (F.col(field).cast("string") for field in fields)
@@ -156,7 +164,5 @@ def _spoiled(rows: DataFrame, recipe: FeedRecipe, size: int, seed: int) -> DataF
     duplicates = percent_of(size, recipe.duplicates_percent)
     feed = faults.inject_duplicates(feed, duplicates, seed).select(columns)
     if orphans := percent_of(size, recipe.orphans_percent):
-        feed = faults.inject_orphans(
-            feed, fields[0], "company_id", MISSING_COMPANY_ID, orphans, seed
-        )
+        feed = faults.inject_orphans(feed, fields[0], "company_id", orphan_id, orphans, seed)
     return faults.corrupt_cells(feed, recipe.cell_faults, seed, rows=size).select(columns)
