@@ -24,6 +24,7 @@ def _arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     source.add_argument("--tables", metavar="FOLDER", help="folder with the feeds as Parquet")
     source.add_argument("--files", nargs=3, metavar=feeds, help="JSON lines, JSON lines and CSV")
     source.add_argument("--generate", nargs=3, metavar=feeds, type=int, help="sizes of test feeds")
+    parser.add_argument("--multi-line", action="store_true", help="CSV values hold line breaks")
     arguments = parser.parse_args(argv)
     has_input = bool(arguments.tables or arguments.files or arguments.generate)
     if has_input != (arguments.stage in ("bronze", "all")):
@@ -35,7 +36,7 @@ def _feeds(spark: SparkSession, arguments: argparse.Namespace) -> Feeds | None:
     if arguments.tables:
         return InputTables(spark, arguments.tables)
     if arguments.files:
-        return read_deliveries(spark, *arguments.files)
+        return read_deliveries(spark, *arguments.files, multi_line=arguments.multi_line)
     if arguments.generate:
         return generate_feeds(spark, *arguments.generate)
     return None

@@ -15,6 +15,7 @@ from starmart.functions.dates import day_of
 from starmart.operators.effects import crossed_effects
 from starmart.operators.intervals import AsOfIndex
 from starmart.operators.relational import add_up
+from starmart.operators.skew import join_skewed
 from starmart.sources.scratch import materialize
 from starmart.warehouse.marts import RATING_MEASURES
 
@@ -136,7 +137,8 @@ def _with_industry_record(examples: DataFrame, base_rate: float) -> DataFrame:
     """Add by how much the training policies of the row's industry exceeded the base loss rate."""
     excess = (F.count_if("lost") - F.count("*") * base_rate) / (F.count("*") + _PRIOR_POLICIES)
     records = examples.where("is_training").groupBy("industry").agg(excess.alias("industry_record"))
-    return examples.join(materialize(records), "industry", "left").fillna({"industry_record": 0.0})
+    rated = join_skewed(examples, materialize(records), ["industry"], "policy_id", "left")
+    return rated.fillna({"industry_record": 0.0})
 
 
 def _fit_probability(training: DataFrame, outcome: str, features: Sequence[str]) -> Column:

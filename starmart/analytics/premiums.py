@@ -20,7 +20,7 @@ from starmart.sources.scratch import materialize
 def policies_with(attributes: Sequence[str], policies: DataFrame, timeline: AsOfIndex) -> DataFrame:
     """Each policy with its ``start_day`` and its company's attributes on that day."""
     dated = policies.withColumn("start_day", day_of("start_date"))
-    return timeline.attach(dated, "start_day", *attributes)
+    return timeline.attach_records(dated, "policy_id", "start_day", *attributes)
 
 
 def premium_cube(policies: DataFrame, timeline: AsOfIndex) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import ColumnOrName, as_column
@@ -10,9 +10,16 @@ from starmart.functions.text import extract_padded
 
 _DECIMAL_NUMBER = r"([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?)"
 
-# Amounts below the limit are added as decimals. From there on a double has no cents to lose.
-_MONEY_TYPE = "decimal(28,12)"
-_MONEY_LIMIT = 1e16
+# Money is added as exact decimal multiples of a unit. The unit is 1, except for amounts too large
+# to have cents, which are measured in a power of two near them. So no sum depends on row order,
+# every sum can be taken back, and a total has at most a thousand parts.
+_UNIT = """CASE WHEN abs({0}) < 1e13 THEN 1D
+  WHEN abs({0}) < double('Infinity') THEN pow(2, floor(log2(abs({0}))) - 1) ELSE {0} END"""
+_UNITS = f"CAST(nanvl({{0}} / {_UNIT}, 1) AS DECIMAL(31, 18))"
+_TOTAL = """aggregate(
+  array_sort(filter({0}, part -> part.unit IS NOT NULL)), double(NULL),
+  (total, part) -> coalesce(total, 0)
+    + if(part.unit = 1, double(round(part.units, 2)), double(part.units) * part.unit))"""
 
 
 def parse_number(text: ColumnOrName) -> Column:
@@ -31,18 +38,22 @@ def round_scaled(value: ColumnOrName, digits: int = 2) -> Column:
     return F.round(as_column(value) * scale) / scale
 
 
-def split_money(amount: ColumnOrName) -> tuple[Column, Column]:
-    """An amount as an exact decimal, or as a double if it is too large for one.
+def split_money(amount: str) -> tuple[Column, Column]:
+    """A column of amounts as a ``unit`` to group by and a decimal number of ``units`` to sum."""
+    return F.expr(_UNIT.format(amount)).alias("unit"), F.expr(_UNITS.format(amount))
 
-    The other of the two is 0. Both can be summed in any number of steps, and the sums are
-    turned back into one figure by :func:`round_money`.
-    """
-    amount = as_column(amount)
-    fits = F.abs(amount) < _MONEY_LIMIT
-    exact = F.when(fits, amount).otherwise(0.0).cast(_MONEY_TYPE)
-    return exact, F.when(fits, 0.0).otherwise(amount)
+
+def total_money() -> Column:
+    """Aggregates one row of summed ``units`` per ``unit`` to a total, rounded half up to cents."""
+    return F.expr(_TOTAL.format("collect_list(struct(unit, units))"))
 
 
-def round_money(exact: ColumnOrName, oversize: ColumnOrName) -> Column:
-    """The total of the summed parts from :func:`split_money`, rounded half up to cents."""
-    return F.round(exact, 2).cast("double") + as_column(oversize)
+def register_money_functions(spark: SparkSession) -> None:
+    """Offer the same rule to SQL as ``money_unit``, ``money_units`` and ``money_total``."""
+    functions = {
+        "money_unit(x DOUBLE) RETURNS DOUBLE": _UNIT,
+        "money_units(x DOUBLE) RETURNS DECIMAL(31, 18)": _UNITS,
+        "money_total(x ARRAY<STRUCT<unit: DOUBLE, units: DECIMAL(38, 18)>>) RETURNS DOUBLE": _TOTAL,
+    }
+    for signature, body in functions.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body.format('x')}")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import ColumnOrName
-from starmart.operators.skew import join_skewed
+from starmart.operators.skew import fits_broadcast, join_skewed
 from starmart.sources.scratch import materialize
 
 # The most versions an event is compared with, and so the length of a period in days.
@@ -89,6 +89,19 @@ class AsOfIndex:
         valid = F.col(day).between(F.col("_from"), F.coalesce("_to", day))
         return pairs.where(valid).select(*events.columns, *columns)
 
+    def attach_records(
+        self, records: DataFrame, record_id: str, day: str, *columns: str
+    ) -> DataFrame:
+        """:meth:`attach` for unstored single records, of which one entity may have any share.
+
+        The history is stored to learn its size. Only if it is too large to broadcast are the
+        records stored too, so that their hot keys can be found and split.
+        """
+        index = self.stored()
+        if not fits_broadcast(index.pieces):
+            records = materialize(records)
+        return index.attach(records, day, *columns, salt_by=record_id)
+
 
 def resolve_overlaps(history: DataFrame, key: str, priority: Sequence[str]) -> DataFrame:
     """Cut overlapping ranges into disjoint ones, each won by the row of highest ``priority``.

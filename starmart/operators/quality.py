@@ -74,7 +74,8 @@ def orphan_rows(fact: DataFrame, identifier: str, dimensions: Mapping[str, DataF
     unknown = _key_usage(fact, dimensions).where("key IS NOT NULL AND NOT defined")
     missing = materialize(unknown.select("column_name", "key"))
     references = _references(fact, dimensions, identifier)
-    return references.join(missing, missing.columns, "left_semi").select(references.columns)
+    orphans = join_skewed(references, missing, missing.columns, identifier, "left_semi")
+    return orphans.select(references.columns)
 
 
 def without_one_current(history: DataFrame, key: str) -> DataFrame:

@@ -33,9 +33,9 @@ def land_bronze(spark: SparkSession, root: str, feeds: Feeds) -> None:
 
     Each record carries its ``seq``, so the order of rows survives without sorting any file.
     """
-    with Layer(spark, root, "bronze").replacing() as layer:
+    with Layer(spark, root, "bronze").replacing() as folder:
         writes = {
-            feed: partial(table.write, feeds[feed], layer.path(table.name))
+            feed: partial(table.write, feeds[feed], f"{folder}/{table.name}")
             for feed, table in BRONZE_TABLES.items()
         }
         concurrently(spark, writes)

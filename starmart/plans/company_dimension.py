@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starmart.operators.numbering import number_rows
 from starmart.plans.silver import SILVER_SCHEMAS
 from starmart.sources.loads import KeyedTable, LoadLog
+from starmart.sources.scratch import scratch_scope
 from starmart.warehouse.gold import COMPANY_ATTRIBUTES, VALIDITY, company_versions
 from starmart.warehouse.silver import clean_companies, known_ids
 
@@ -32,12 +33,21 @@ class CompanyDimension:
         self._observations = LoadLog(spark, f"{folder}/observations", SILVER_SCHEMAS["companies"])
         self._versions = KeyedTable(spark, f"{folder}/versions", _SCHEMA, "company_key")
 
+    def loads(self) -> list[int]:
+        """The loads that were begun so far, in order."""
+        return self._observations.loads()
+
+    def mentioned_by(self, load_no: int) -> DataFrame:
+        """The ids of the companies that a load brought news of."""
+        return known_ids(self._observations.read(load_no))
+
+    @scratch_scope()
     def merge(self, load_no: int, company_feed: DataFrame) -> None:
         """Take in some raw register rows. A load number that was merged before is ignored."""
         if load_no in self._versions.loads():
             return
         self._observations.append(load_no, clean_companies(company_feed))
-        mentioned = F.broadcast(known_ids(self._observations.read(load_no)))
+        mentioned = F.broadcast(self.mentioned_by(load_no))
         history = self._observations.read(*self._observations.loads())
         rebuilt = company_versions(history.join(mentioned, "company_id", "left_semi"))
         table = self._versions.current()

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart.operators.relational import union_all
 from starmart.plans.silver import read_silver
@@ -13,7 +14,7 @@ from starmart.sources.files import read_parquet, write_parquet
 from starmart.sources.layers import Layer
 from starmart.sources.scratch import materialize
 from starmart.warehouse.audit import broken_references
-from starmart.warehouse.gold import GOLD, StarLayout, Tables, build_star
+from starmart.warehouse.gold import FACT_MONTH, FACT_SCHEMAS, GOLD, StarLayout, Tables, build_star
 
 Progress = Callable[[str], None]
 
@@ -60,18 +61,19 @@ def publish_star(
 ) -> DataFrame:
     """Pass a candidate through :func:`quality_gate`, then make it the gold layer.
 
-    Dimensions are written before facts; ``on_written`` is told the name of each finished table.
-    Returns the gate's findings.
+    Dimensions are written before facts, and facts by month; ``on_written`` is told the name of
+    each finished table. Returns the gate's findings.
     """
     findings = quality_gate(tables, layout, fact_rows)
     candidate = {name: tables[own] for name, own in zip(GOLD.tables, layout.tables)}
     facts = list(GOLD.foreign_keys)
     dimensions = [name for name in GOLD.tables if name not in facts]
 
-    with Layer(spark, root, "gold").replacing() as layer:
+    with Layer(spark, root, "gold").replacing() as folder:
 
         def write(name: str) -> None:
-            write_parquet(candidate[name], layer.path(name))
+            store = partial(_write_fact, FACT_SCHEMAS[name]) if name in facts else write_parquet
+            store(candidate[name], f"{folder}/{name}")
             if on_written:
                 on_written(name)
 
@@ -88,10 +90,17 @@ def refresh_gold(spark: SparkSession, root: str, on_written: Progress | None = N
     publish_star(spark, root, star, GOLD, concurrently(spark, fact_rows), on_written)
 
 
-def read_gold(spark: SparkSession, root: str) -> Tables:
-    """The six stored gold tables."""
+def read_gold(spark: SparkSession, root: str, with_months: bool = False) -> Tables:
+    """The six stored gold tables. ``with_months`` adds the facts' partition, ``month_key``."""
     layer = Layer(spark, root, "gold")
-    scans = {name: partial(read_parquet, spark, layer.readable_path(name)) for name in GOLD.tables}
+
+    def read(name: str, path: str) -> DataFrame:
+        if name not in FACT_SCHEMAS:
+            return read_parquet(spark, path)
+        fact = read_parquet(spark, path, f"{FACT_SCHEMAS[name]}, month_key int")
+        return fact if with_months else fact.drop("month_key")
+
+    scans = {name: partial(read, name, layer.readable_path(name)) for name in GOLD.tables}
     return concurrently(spark, scans)
 
 
@@ -118,3 +127,8 @@ def export_by_month(table: DataFrame, path: str) -> DataFrame:
     """
     write_parquet(table.hint("rebalance", "year", "month"), path, partition_by=["year", "month"])
     return read_parquet(table.sparkSession, path, table.schema).select(*table.columns)
+
+
+def _write_fact(schema: str, fact: DataFrame, path: str) -> None:
+    monthly = fact.to(StructType.fromDDL(schema)).withColumn("month_key", F.expr(FACT_MONTH))
+    write_parquet(monthly.hint("rebalance", "month_key"), path, partition_by=["month_key"])

@@ -8,17 +8,15 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import parse_number
 from starmart.operators.relational import union_labelled
-from starmart.operators.skew import join_skewed
 from starmart.session import concurrently
 from starmart.sources.files import read_parquet, write_parquet
-from starmart.sources.lines import file_verdicts, parse_csv_lines, parse_json_lines
-from starmart.sources.scratch import materialize
+from starmart.sources.lines import admit, parse_csv_lines, parse_json_lines
 from starmart.sources.tables import FEED_FIELDS
 
 
 def review_records(lines: DataFrame) -> DataFrame:
     """Reviews from JSON lines. Senders differ on quoting the rating, so it becomes a number."""
-    records = parse_json_lines(lines, FEED_FIELDS["review_feed"])
+    records = parse_json_lines(lines, FEED_FIELDS["review_feed"], numeric=["rating"])
     return records.withColumn("rating", parse_number("rating"))
 
 
@@ -34,10 +32,7 @@ def accept_files(
 
     Returns each file's verdict, with the ``stored_count`` of its records as read back.
     """
-    records = materialize(parse(lines))
-    verdicts = materialize(file_verdicts(lines, records))
-    refused = verdicts.where(~F.col("accepted")).select("file_name")
-    admitted = join_skewed(records, refused, ["file_name"], "seq", "left_anti").drop("malformed")
+    admitted, verdicts = admit(lines, parse)
     write_parquet(admitted, path)
     stored = read_parquet(lines.sparkSession, path, admitted.schema).groupBy("file_name").count()
     return verdicts.join(stored, "file_name", "left").select(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+from starmart.functions.numbers import register_money_functions
 from starmart.operators.numbering import number_as_ordered
 from starmart.operators.relational import union_all
 from starmart.plans.gold import read_gold
@@ -43,6 +44,7 @@ def run_sql_marts(spark: SparkSession, tables: Mapping[str, DataFrame], sql_dir:
     files = mart_files(spark, sql_dir)
     statements = {name: filesystem.read_text(spark, path) for name, path in files.items()}
     with _binding_views:
+        register_money_functions(spark)
         for name, table in tables.items():
             table.createOrReplaceTempView(name)
         return {name: spark.sql(statement) for name, statement in statements.items()}
@@ -57,20 +59,21 @@ def publish_marts(spark: SparkSession, root: str, marts: Mapping[str, DataFrame]
     staged = concurrently(
         spark, {name: partial(number_as_ordered, df, "_position") for name, df in marts.items()}
     )
-    with Layer(spark, root, "marts").replacing() as layer:
+    with Layer(spark, root, "marts").replacing() as folder:
         writes = {_SUMMARY: (write_parquet, _summary(staged))}
         for name, rows in staged.items():
             ordered = rows.orderBy("_position").drop("_position")
             writes[f"{name}.parquet"] = (write_parquet, ordered)
             writes[f"{name}.csv"] = (write_csv, _flattened(ordered))
         concurrently(
-            spark, {to: partial(write, df, layer.path(to)) for to, (write, df) in writes.items()}
+            spark, {to: partial(write, df, f"{folder}/{to}") for to, (write, df) in writes.items()}
         )
 
 
 def refresh_marts(spark: SparkSession, root: str, sql_dir: str = MART_SQL_DIR) -> None:
     """Run a folder of SQL files over the stored gold tables and publish the results."""
-    publish_marts(spark, root, run_sql_marts(spark, read_gold(spark, root), sql_dir))
+    star = read_gold(spark, root, with_months=True)
+    publish_marts(spark, root, run_sql_marts(spark, star, sql_dir))
 
 
 def read_mart(spark: SparkSession, root: str, name: str) -> DataFrame:

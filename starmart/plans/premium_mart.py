@@ -8,15 +8,16 @@ from starmart.plans.running_totals import RunningTotals
 from starmart.plans.silver import SILVER_SCHEMAS
 from starmart.session import concurrently
 from starmart.sources.loads import LoadLog
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize, scratch_scope
 from starmart.warehouse import marts
 from starmart.warehouse.gold import company_timeline
 from starmart.warehouse.silver import POLICIES, clean_companies, known_ids
 
 PREMIUM_TOTALS_SCHEMA = (
-    "city string, year smallint, month tinyint, oversize double, "
-    "policy_count bigint, exact_sum decimal(38,12)"
+    "city string, year smallint, month tinyint, unit double, "
+    "policy_count bigint, units decimal(38,18)"
 )
+PREMIUM_TOTALS_MONTH = "year * 100 + month"
 
 
 class PremiumMart:
@@ -32,9 +33,14 @@ class PremiumMart:
         self._register = LoadLog(spark, f"{folder}/companies", SILVER_SCHEMAS["companies"])
         self._policies = RecordTable(spark, f"{folder}/policies", POLICIES)
         self._totals = RunningTotals(
-            spark, f"{folder}/mart", PREMIUM_TOTALS_SCHEMA, marts.PREMIUM_MEASURES
+            spark,
+            f"{folder}/mart",
+            PREMIUM_TOTALS_SCHEMA,
+            marts.PREMIUM_MEASURES,
+            PREMIUM_TOTALS_MONTH,
         )
 
+    @scratch_scope()
     def refresh(self, load_no: int, company_feed: DataFrame, policy_feed: DataFrame) -> None:
         """Take in a load. A finished load is ignored; a stopped one must be repeated first."""
         finished = self._totals.loads()

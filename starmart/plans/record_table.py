@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.skew import fits_broadcast
 from starmart.sources.loads import KeyedTable
 from starmart.warehouse.silver import RecordRules
 
@@ -17,9 +16,11 @@ class RecordTable:
 
     The company test is applied on reading. A record that came before its company is thus
     released as soon as the company is among the ``known`` ids.
+
+    A load reads only the ``buckets`` that its ids fall in; see :class:`KeyedTable`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rules: RecordRules):
+    def __init__(self, spark: SparkSession, folder: str, rules: RecordRules, buckets: int = 16):
         self.rules = rules
         self._values = rules.fields[1:]
         values = (
@@ -27,7 +28,7 @@ class RecordTable:
             f"{rules.time} timestamp_ntz, {rules.category} string>"
         )
         schema = f"{rules.key} string, seq bigint, load_no int, after {values}, before {values}"
-        self._table = KeyedTable(spark, folder, schema, rules.key)
+        self._table = KeyedTable(spark, folder, schema, rules.key, buckets=buckets)
 
     def loads(self) -> list[int]:
         """The loads merged so far, in order."""
@@ -35,14 +36,13 @@ class RecordTable:
 
     def merge(self, load_no: int, feed: DataFrame) -> None:
         """Take in some raw feed rows. A load number that was merged before is ignored."""
+        if load_no in self.loads():
+            return
         rules, key = self.rules, self.rules.key
         after = F.when(rules.has_sound_values(), F.struct(*self._values))
         incoming = rules.last_copies(feed).select(key, "seq", after.alias("after"))
-        stored = self._table.current().selectExpr(key, "seq AS stored_seq", "after AS before")
-        sent_keys = feed.select(rules.standard_key().alias(key)).distinct()
-        if fits_broadcast(sent_keys):
-            # A small load picks its rows out of the scan, which spares the table a shuffle.
-            stored = stored.join(sent_keys, key, "left_semi")
+        found = self._table.look_up(feed.select(rules.standard_key().alias(key)))
+        stored = found.selectExpr(key, "seq AS stored_seq", "after AS before")
         winners = (
             incoming.join(stored, key, "left")
             .where("stored_seq IS NULL OR seq > stored_seq")

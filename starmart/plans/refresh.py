@@ -13,7 +13,7 @@ from starmart.plans.silver import read_silver, refresh_silver
 from starmart.sources.tables import Feeds
 from starmart.warehouse.audit import row_counts
 from starmart.warehouse.diagnostics import discarded_records
-from starmart.warehouse.gold import GOLD
+from starmart.warehouse.gold import GOLD, Tables
 from starmart.warehouse.marts import MART_SQL_DIR, PREMIUM_MART, RATING_MART, Mart
 from starmart.warehouse.silver import POLICIES, REVIEWS, RecordRules, known_ids
 
@@ -29,12 +29,14 @@ def refresh(
     feeds: Feeds | None = None,
     sql_dir: str = MART_SQL_DIR,
     on_gold_written: Progress | None = None,
-) -> None:
+) -> dict[str, dict[str, int]]:
     """Run one stage, or ``all`` in order, stopping at the first that fails.
 
     Each stage reads only what the one before stored and replaces its own layer entirely. So a
     stopped refresh is resumed by running the stage that stopped and those after it. Only the
-    bronze stage needs ``feeds``.
+    bronze stage needs ``feeds``. A stage that fails leaves its layer as it was.
+
+    Logs and returns, by stage, the row count of every table written.
     """
     if stage not in (*STAGES, "all"):
         raise ValueError(f"Unknown stage {stage!r}; choose all or one of {', '.join(STAGES)}.")
@@ -47,20 +49,29 @@ def refresh(
         "gold": lambda: refresh_gold(spark, root, on_gold_written),
         "marts": lambda: refresh_marts(spark, root, sql_dir),
     }
+    counts = {}
     for name in stages:
         jobs[name]()
-        _log.info("Refreshed %s/%s", root, name)
+        counts[name] = dict(row_counts(read_layer(spark, root, name, sql_dir)).collect())
+        _log.info("Refreshed %s/%s, rows: %s", root, name, counts[name])
+    return counts
+
+
+def read_layer(spark: SparkSession, root: str, layer: str, sql_dir: str = MART_SQL_DIR) -> Tables:
+    """The stored tables of one of ``STAGES``. Raises if any is missing."""
+    readers = {
+        "bronze": lambda: by_table_name(read_bronze(spark, root)),
+        "silver": lambda: read_silver(spark, root),
+        "gold": lambda: read_gold(spark, root),
+        "marts": lambda: read_marts(spark, root, sql_dir),
+    }
+    return readers[layer]()
 
 
 def count_outputs(spark: SparkSession, root: str, sql_dir: str = MART_SQL_DIR) -> DataFrame:
     """The row count of every stored table, by layer. Raises if any is missing."""
-    layers = {
-        "bronze": by_table_name(read_bronze(spark, root)),
-        "silver": read_silver(spark, root),
-        "gold": read_gold(spark, root),
-        "marts": read_marts(spark, root, sql_dir),
-    }
-    return union_labelled("layer", {name: row_counts(tables) for name, tables in layers.items()})
+    counts = {layer: row_counts(read_layer(spark, root, layer, sql_dir)) for layer in STAGES}
+    return union_labelled("layer", counts)
 
 
 def reconcile_layers(spark: SparkSession, root: str) -> DataFrame:

@@ -1,38 +1,57 @@
 """Stored aggregates that each load corrects instead of recomputing."""
 
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.relational import add_up
-from starmart.sources.loads import LoadLog
+from starmart.sources.loads import PartitionedTable
+from starmart.sources.scratch import materialize, scratch_scope
 
 
 class RunningTotals:
     """Additive ``measures`` per group; all other columns of ``schema`` make up the group.
 
     The first measure counts the group's records. A group whose count falls to 0 disappears.
+    Totals are stored by ``month``, which is SQL for a whole number, and a load reads and rewrites
+    only the months that it corrects.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, measures: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, measures: Sequence[str], month: str
+    ):
         self.measures = measures
-        self._log = LoadLog(spark, folder, schema)
+        self._table = PartitionedTable(spark, folder, schema, month)
 
     def loads(self) -> list[int]:
         """The loads counted so far, in order."""
-        return self._log.loads()
+        return self._table.loads()
 
+    @scratch_scope()
     def add(self, load_no: int, corrections: DataFrame) -> None:
         """Add signed subtotals. A load that is counted already is ignored."""
-        self.replace(load_no, self.current().unionByName(corrections))
+        corrections = materialize(self._summed(corrections))
+        months = self._table.partitions_of(corrections)
+        totals = self._summed(self._table.read(months).unionByName(corrections))
+        self._table.replace(load_no, totals.where(F.col(self.measures[0]) != 0), months)
 
+    @scratch_scope()
     def replace(self, load_no: int, subtotals: DataFrame) -> None:
         """Start over from subtotals of everything up to and including this load."""
+        totals = materialize(self._summed(subtotals).where(F.col(self.measures[0]) != 0))
+        months = self._table.partitions_of(totals) | set(self._table.holders())
+        self._table.replace(load_no, totals, months)
+
+    def current(self, last_months: int | None = None) -> DataFrame:
+        """All totals, or those of the last months that have any. Later loads don't affect them."""
+        if last_months is None:
+            return self._table.read()
+        newest_first = sorted(self._table.holders(), reverse=True)
+        filled = (month for month in newest_first if self._table.read([month]).inputFiles())
+        return self._table.read(list(islice(filled, last_months)))
+
+    def _summed(self, subtotals: DataFrame) -> DataFrame:
         groups = [column for column in subtotals.columns if column not in self.measures]
-        totals = add_up(subtotals, groups, self.measures)
-        self._log.append(load_no, totals.where(F.col(self.measures[0]) != 0))
-
-    def current(self) -> DataFrame:
-        """The totals as they stand. Later loads don't affect the returned DataFrame."""
-        return self._log.latest()
+        return add_up(subtotals, groups, self.measures)

@@ -46,11 +46,11 @@ def refresh_silver(spark: SparkSession, root: str) -> None:
 
 def write_silver(spark: SparkSession, root: str, feeds: Feeds) -> None:
     """Clean and store feeds. Companies go first, as the others are tested against their ids."""
-    with Layer(spark, root, "silver").replacing() as layer:
-        write_parquet(clean_companies(feeds["company_feed"]), layer.path("companies"))
-        known = known_ids(read_parquet(spark, layer.path("companies"), SILVER_SCHEMAS["companies"]))
+    with Layer(spark, root, "silver").replacing() as folder:
+        write_parquet(clean_companies(feeds["company_feed"]), f"{folder}/companies")
+        known = known_ids(read_parquet(spark, f"{folder}/companies", SILVER_SCHEMAS["companies"]))
         writes = {
-            name: partial(write_parquet, rules.clean(feeds[rules.feed], known), layer.path(name))
+            name: partial(write_parquet, rules.clean(feeds[rules.feed], known), f"{folder}/{name}")
             for name, rules in (("reviews", REVIEWS), ("policies", POLICIES))
         }
         concurrently(spark, writes)
@@ -65,6 +65,14 @@ def read_silver(spark: SparkSession, root: str) -> Tables:
     }
 
 
+def read_records(spark: SparkSession, root: str) -> DataFrame:
+    """The stored reviews and policies in one table, under column names that suit both."""
+    tables = read_silver(spark, root)
+    columns = ("record_id", "company_id", "measure", "event_time", "label")
+    records = {name: tables[name].toDF(*columns) for name in ("reviews", "policies")}
+    return union_labelled("table_name", records)
+
+
 def describe_silver(spark: SparkSession, root: str) -> DataFrame:
     """Control totals per stored table: rows in and out, companies, time range and measure."""
     tables = read_silver(spark, root)

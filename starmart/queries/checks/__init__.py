@@ -54,7 +54,7 @@ def check_contiguous(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_company_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived company history with overlaps decided and gaps closed, ready to migrate."""
+    """The archived company history with overlaps decided, gaps closed and new, unique keys."""
     return archive.repair_history(read_input(spark, data_dir, ARCHIVE.company))
 
 

@@ -3,7 +3,7 @@ WITH edges AS (
   UNION SELECT company_id, valid_to + 1 FROM archive_company
 ),
 winners AS (
-  SELECT company_id, edge, struct_pack(company_key, name, city, industry) AS state
+  SELECT company_id, edge, struct_pack(archive_key := company_key, name, city, industry) AS state
   FROM edges
   JOIN archive_company USING (company_id)
   WHERE edge BETWEEN valid_from AND coalesce(valid_to, edge)
@@ -15,7 +15,8 @@ changed AS (
   FROM winners
   QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY company_id ORDER BY edge)
 )
-SELECT company_id, state.*, edge AS valid_from,
+SELECT row_number() OVER (ORDER BY company_id, edge) AS company_key,
+  company_id, state.*, edge AS valid_from,
   lead(edge) OVER (PARTITION BY company_id ORDER BY edge) - 1 AS valid_to,
   valid_to IS NULL AS is_current
 FROM changed

@@ -2,15 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.operators.relational import union_labelled
 from starmart.plans.company_dimension import CompanyDimension
+from starmart.plans.merged_star import MergedStar
 from starmart.plans.premium_mart import PremiumMart, restatements
 from starmart.plans.record_table import RecordTable
 from starmart.queries import LOAD_CUTOFFS
 from starmart.sources.scratch import scratch_folder
-from starmart.sources.tables import read_input, split_by_landing
+from starmart.sources.tables import FEED_FIELDS, read_input, split_by_landing
 from starmart.warehouse import changes
 from starmart.warehouse.derived import Derived
 from starmart.warehouse.silver import POLICIES, REVIEWS, RecordRules, valid_observations
+from starmart.warehouse.star_facts import totals_by_version
 
 
 def upsert_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +37,16 @@ def merge_company_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimension.rows()
 
 
+def merge_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each load into a stored star schema; after each, the facts' totals per version."""
+    star, totals = MergedStar(spark, scratch_folder(spark, "star")), {}
+    feeds = (read_input(spark, data_dir, feed) for feed in FEED_FIELDS)
+    for load_no, rows in enumerate(zip(*(split_by_landing(feed, *LOAD_CUTOFFS) for feed in feeds))):
+        star.merge(load_no, dict(zip(FEED_FIELDS, rows)))
+        totals[load_no] = totals_by_version(star.tables())
+    return union_labelled("load_no", totals)
+
+
 def refresh_premium_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the premium mart of the first load, take in the rest, and show what that restated."""
     companies, policies = (

@@ -1,14 +1,14 @@
 """The layer jobs, each run in a scratch folder and described from what it stored."""
 
-from contextlib import suppress
 from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.numbering import number_rows
 from starmart.operators.relational import union_labelled
-from starmart.plans import bronze, gold, marts, refresh, silver
+from starmart.plans import bronze, gold, marts, migration, refresh, silver
 from starmart.queries import LOAD_CUTOFFS
 from starmart.session import concurrently
 from starmart.sources.deliveries import in_file_order
@@ -72,8 +72,13 @@ def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the feeds through all four layers; the row count of every stored output."""
     root = scratch_folder(spark, "warehouse")
-    refresh.refresh(spark, root, "all", InputTables(spark, data_dir))
-    return refresh.count_outputs(spark, root)
+    counts = refresh.refresh(spark, root, "all", InputTables(spark, data_dir))
+    outputs = [
+        {"layer": layer, "table_name": table, "row_count": rows}
+        for layer, tables in counts.items()
+        for table, rows in tables.items()
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(outputs))
 
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,11 +101,19 @@ def restart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
             raise InterruptedError(f"Drill: stopped after writing {table}.")
 
     refresh.refresh(spark, root, "all", earlier)
-    with suppress(InterruptedError):
+    try:
         refresh.refresh(spark, root, "all", feeds, on_gold_written=stop_after_companies)
-    refresh.refresh(spark, root, "gold")
-    refresh.refresh(spark, root, "marts")
-    return totals_by_industry(gold.read_gold(spark, root))
+    except InterruptedError:
+        refresh.refresh(spark, root, "gold")
+        refresh.refresh(spark, root, "marts")
+        return totals_by_industry(gold.read_gold(spark, root))
+    raise RuntimeError("The drill proves nothing: its refresh was never stopped.")
+
+
+def migrate_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate the archive into a sound star schema; what became of each review and policy."""
+    root = scratch_folder(spark, "warehouse")
+    return migration.migrate_archive(spark, root, InputTables(spark, data_dir))
 
 
 def run_added_sql_mart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,27 @@
 -- Archived premiums per status and calendar year. Facts are totalled per pair of keys first, so
 -- a repeated dimension key multiplies a few subtotals rather than the fact rows behind them.
-WITH per_keys AS (
+WITH amounts AS (
   SELECT
-    status_key,
-    date_key,
-    count(*) AS policies,
-    sum(CAST(if(abs(premium_amount) >= 1e16, 0, premium_amount) AS DECIMAL(28, 12))) AS exact_sum,
-    sum(if(abs(premium_amount) >= 1e16, premium_amount, 0)) AS oversize_sum
+    status_key, date_key, money_unit(premium_amount) AS unit, money_units(premium_amount) AS units
   FROM archive_premium
-  GROUP BY status_key, date_key
+),
+per_keys AS (
+  SELECT status_key, date_key, unit, sum(units) AS units, count(*) AS policies
+  FROM amounts
+  GROUP BY status_key, date_key, unit
+),
+per_unit AS (
+  SELECT status, year(calendar_date) AS year, unit, sum(units) AS units, sum(policies) AS policies
+  FROM per_keys
+  JOIN archive_status USING (status_key)
+  JOIN archive_date USING (date_key)
+  GROUP BY status, year(calendar_date), unit
+),
+per_year AS (
+  SELECT status, year, collect_list(struct(unit, units)) AS parts, sum(policies) AS policy_count
+  FROM per_unit
+  GROUP BY status, year
 )
-SELECT
-  status,
-  year(calendar_date) AS year,
-  CAST(round(sum(exact_sum), 2) AS DOUBLE) + sum(oversize_sum) AS premium_sum,
-  sum(policies) AS policy_count
-FROM per_keys
-JOIN archive_status USING (status_key)
-JOIN archive_date USING (date_key)
-GROUP BY status, year(calendar_date)
+SELECT status, year, money_total(parts) AS premium_sum, policy_count
+FROM per_year
 ORDER BY status, year;

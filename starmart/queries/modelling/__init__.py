@@ -22,7 +22,11 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """One keyed row per version of a company, with the days on which it was valid."""
     tables = Derived.over(spark, data_dir)
-    return _backdated_companies(tables.observations, tables.reviews, tables.policies)
+    jobs = {
+        "floor": lambda: gold.fact_day_range(tables.reviews, tables.policies)[0],
+        "keyed_versions": lambda: gold.keyed_company_versions(tables.observations),
+    }
+    return gold.dim_company(**concurrently(spark, jobs))
 
 
 def dim_channel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +44,7 @@ def fact_review(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Derived.over(spark, data_dir)
     reviews = materialize(tables.reviews)
     dimensions = {
-        "companies": lambda: _company_keys(tables.observations, reviews, tables.policies),
+        "companies": lambda: _company_keys(tables),
         "channels": lambda: gold.dim_channel(reviews),
     }
     return gold.fact_review(reviews, **concurrently(spark, dimensions))
@@ -51,7 +55,7 @@ def fact_policy_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Derived.over(spark, data_dir)
     policies = materialize(tables.policies)
     dimensions = {
-        "companies": lambda: _company_keys(tables.observations, tables.reviews, policies),
+        "companies": lambda: _company_keys(tables),
         "statuses": lambda: gold.dim_policy_status(policies),
     }
     return gold.fact_policy_premium(policies, **concurrently(spark, dimensions))
@@ -88,16 +92,8 @@ def policy_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.status_transitions(_policy_versions(spark, data_dir))
 
 
-def _backdated_companies(register: DataFrame, reviews: DataFrame, policies: DataFrame) -> DataFrame:
-    jobs = {
-        "floor": lambda: gold.fact_day_range(reviews, policies)[0],
-        "keyed_versions": lambda: gold.keyed_company_versions(register),
-    }
-    return gold.dim_company(**concurrently(register.sparkSession, jobs))
-
-
-def _company_keys(register: DataFrame, reviews: DataFrame, policies: DataFrame) -> AsOfIndex:
-    return gold.company_index(_backdated_companies(register, reviews, policies))
+def _company_keys(tables: Derived) -> AsOfIndex:
+    return gold.company_keys(gold.keyed_company_versions(tables.observations))
 
 
 def _policy_versions(spark: SparkSession, data_dir: str) -> DataFrame:

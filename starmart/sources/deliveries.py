@@ -1,15 +1,34 @@
 """Files as source systems send them, without a ``seq``: their order is the order of their lines."""
 
+import logging
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.numbering import number_rows
+from starmart.operators.skew import join_skewed
 from starmart.session import concurrently
-from starmart.sources.files import file_position, read_csv, read_jsonl
-from starmart.sources.lines import CSV_NULL_WORDS
-from starmart.sources.tables import FEED_FIELDS, Feeds, text_schema
+from starmart.sources.files import file_position, read_csv
+from starmart.sources.lines import CSV_NULL_WORDS, admit, parse_csv_lines, parse_json_lines
+from starmart.sources.scratch import materialize
+from starmart.sources.tables import FEED_FIELDS, Feeds
+
+_PARSERS = {
+    "company_feed": parse_json_lines,
+    "review_feed": partial(parse_json_lines, numeric=["rating"]),
+    "policy_feed": parse_csv_lines,
+}
+
+_log = logging.getLogger(__name__)
+
+
+class Delivery(NamedTuple):
+    """The records of the admitted files as a feed, and the verdict on every file."""
+
+    feed: DataFrame
+    verdicts: DataFrame
 
 
 def in_file_order(scan: DataFrame, name: str) -> DataFrame:
@@ -17,32 +36,58 @@ def in_file_order(scan: DataFrame, name: str) -> DataFrame:
     return number_rows(scan.withColumn("_place", file_position()), ["_place"], name).drop("_place")
 
 
-def read_deliveries(spark: SparkSession, companies: str, reviews: str, policies: str) -> Feeds:
-    """The three feeds from JSON lines, JSON lines and CSV; each path may be a folder or a glob.
+def read_deliveries(
+    spark: SparkSession, companies: str, reviews: str, policies: str, multi_line: bool = False
+) -> Feeds:
+    """The three feeds from JSON lines, JSON lines and CSV; see :func:`read_delivery`.
 
-    Columns are found by name and others are ignored. A row has landed on the UTC day on which
-    its file was last modified.
+    Set ``multi_line`` only if CSV values hold line breaks. Each such file is then read by a single
+    task, all must have the same header, and a row of another width fails the job.
     """
-    scans = {
-        "company_feed": read_jsonl(spark, companies, text_schema("company_feed")),
-        "review_feed": read_jsonl(spark, reviews, text_schema("review_feed")),
-        "policy_feed": read_csv(spark, policies, schema=None),
-    }
-    feeds = concurrently(spark, {name: partial(_as_feed, name, scans[name]) for name in scans})
-    without_null_words = {
-        field: F.when(~F.col(field).isin(*CSV_NULL_WORDS), F.col(field))
-        for field in FEED_FIELDS["policy_feed"]
-    }
-    return {**feeds, "policy_feed": feeds["policy_feed"].withColumns(without_null_words)}
+    paths = dict(zip(FEED_FIELDS, (companies, reviews, policies)))
+
+    def read(feed: str) -> DataFrame:
+        if multi_line and feed == "policy_feed":
+            return _read_multi_line_policies(spark, policies)
+        return read_delivery(spark, feed, paths[feed]).feed
+
+    return concurrently(spark, {feed: partial(read, feed) for feed in paths})
+
+
+def read_delivery(spark: SparkSession, feed: str, path: str) -> Delivery:
+    """One feed from a file, folder or glob with a record per line. Large files are split.
+
+    Columns are found by name, in CSV by each file's own header, and short rows are padded with
+    nulls. A file with a malformed line is refused as a whole and reported in the log. A row has
+    landed on the UTC day on which its file was last modified.
+    """
+    lines = read_lines(spark, path)
+    records, verdicts = admit(lines, partial(_PARSERS[feed], fields=FEED_FIELDS[feed]))
+    for refused in verdicts.where(~F.col("accepted")).toLocalIterator():
+        _log.warning("Refused %s: line %d is malformed.", refused.file_name, refused.first_bad_line)
+    days = materialize(lines.select("file_name", "landed_on").distinct())
+    dated = join_skewed(records, days, ["file_name"], "seq")
+    return Delivery(dated.select("seq", "landed_on", *FEED_FIELDS[feed]), verdicts)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as the table of lines that :mod:`starmart.sources.lines` parses."""
-    lines = spark.read.text(path).withColumn("file_name", F.col("_metadata.file_path"))
-    return in_file_order(lines, "seq").select("seq", "file_name", F.col("value").alias("line_text"))
+    """Text files as the lines that :mod:`starmart.sources.lines` parses, with ``landed_on``."""
+    lines = spark.read.text(path, recursiveFileLookup=True).withColumns(
+        {"file_name": F.col("_metadata.file_path"), "landed_on": _day_modified()}
+    )
+    numbered = in_file_order(lines, "seq")
+    return numbered.selectExpr("seq", "file_name", "value AS line_text", "landed_on")
+
+
+def _read_multi_line_policies(spark: SparkSession, path: str) -> DataFrame:
+    scan = read_csv(spark, path, schema=None).withColumn("landed_on", _day_modified())
+    values = (
+        F.when(~F.col(field).isin(*CSV_NULL_WORDS), F.col(field)).alias(field)
+        for field in FEED_FIELDS["policy_feed"]
+    )
+    return in_file_order(scan, "seq").select("seq", "landed_on", *values)
 
 
-def _as_feed(name: str, scan: DataFrame) -> DataFrame:
-    days = F.floor(F.unix_seconds("_metadata.file_modification_time") / 86400).cast("int")
-    dated = scan.withColumn("landed_on", F.date_from_unix_date(days))
-    return in_file_order(dated, "seq").select("seq", "landed_on", *FEED_FIELDS[name])
+def _day_modified() -> Column:
+    days = F.floor(F.unix_seconds("_metadata.file_modification_time") / 86400)
+    return F.date_from_unix_date(days.cast("int"))

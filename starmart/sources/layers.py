@@ -2,25 +2,27 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 from starmart.sources import filesystem
 
-_STATE_FILE = "_STATE"
-_WRITING, _COMPLETE = "writing", "complete"
-
 
 class IncompleteLayerError(RuntimeError):
-    """A layer was never written, or the job that wrote it stopped midway."""
+    """No build of a layer was ever finished."""
 
 
 class Layer:
     """The folder ``root/name``.
 
-    Spark can't replace several tables in one step. A state file therefore closes the layer
-    before the first write and opens it after the last, so that no later job starts from, say,
-    old facts beside renumbered dimensions.
+    Spark can't replace several tables in one step. A layer therefore has two sides, ``a`` and
+    ``b``, of which readers use one while the next build overwrites the other. Creating one empty
+    file, the next number in ``_published``, switches sides. So a build that fails leaves the last
+    good one readable, nobody sees old facts beside renumbered dimensions, and storage stays at two
+    builds. There must be one writer at a time.
+
+    An instance keeps to the build that was current when it was first used.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str):
@@ -28,24 +30,26 @@ class Layer:
         self.name = name
         self.folder = f"{root}/{name}"
 
-    def path(self, table: str) -> str:
-        """Where a table of this layer is written."""
-        return f"{self.folder}/{table}"
-
     def readable_path(self, table: str) -> str:
-        """Where a table can be read. Raises if the layer is closed or the table is missing."""
-        state, remedy = self.path(_STATE_FILE), f"rerun the {self.name} stage"
-        if not filesystem.exists(self.spark, state):
+        """Where a table of the current build is. Raises if there is none."""
+        if not self._build:
             raise IncompleteLayerError(f"No {self.name} layer at {self.folder}; run that stage.")
-        if filesystem.read_text(self.spark, state) != _COMPLETE:
-            raise IncompleteLayerError(f"{self.folder} is half written; {remedy}.")
-        if not filesystem.exists(self.spark, self.path(table)):
-            raise FileNotFoundError(f"{self.path(table)} is missing; {remedy}.")
-        return self.path(table)
+        path = f"{self._side(self._build)}/{table}"
+        if not filesystem.exists(self.spark, path):
+            raise FileNotFoundError(f"{path} is missing; rerun the {self.name} stage.")
+        return path
 
     @contextmanager
-    def replacing(self) -> Iterator["Layer"]:
-        """Keep the layer closed while the block runs, and afterwards too if the block fails."""
-        filesystem.write_text(self.spark, self.path(_STATE_FILE), _WRITING)
-        yield self
-        filesystem.write_text(self.spark, self.path(_STATE_FILE), _COMPLETE)
+    def replacing(self) -> Iterator[str]:
+        """Yields the folder for a new build's tables, and publishes it if the block succeeds."""
+        yield self._side(self._build + 1)
+        filesystem.write_text(self.spark, f"{self.folder}/_published/{self._build + 1:09d}", "")
+        self._build += 1
+
+    @cached_property
+    def _build(self) -> int:
+        published = filesystem.find(self.spark, self.folder, "_published/[0-9]*")
+        return int(published[-1].rpartition("/")[2]) if published else 0
+
+    def _side(self, build: int) -> str:
+        return f"{self.folder}/{'a' if build % 2 else 'b'}"

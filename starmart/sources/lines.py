@@ -5,14 +5,18 @@ Output is a table of records: ``seq``, ``file_name``, ``malformed`` and the decl
 text, all null if the line is malformed. Blank lines give no record.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import is_blank, matches_fully
 from starmart.operators.skew import join_skewed
 from starmart.sources.scratch import materialize
+from starmart.sources.strict_json import object_members
+from starmart.workers import ship_package
 
 # What CSV exporters write for a missing value.
 CSV_NULL_WORDS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
@@ -27,28 +31,44 @@ _STRICT_JSON = {
 }
 
 
-def parse_json_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+def parse_json_lines(
+    lines: DataFrame, fields: Sequence[str], numeric: Sequence[str] = ()
+) -> DataFrame:
     """Parse lines that must each be exactly one object in strict JSON.
 
-    Absent keys are null, other keys are ignored, and values that aren't strings come back as
-    JSON text. ``from_json`` stops at an object's closing brace and overlooks whatever follows,
-    so each line is parsed inside an array, ahead of an end marker that holds the line's hash.
-    The marker comes second only if the line is a single value.
+    Absent keys are null and other keys are ignored. Values that aren't strings come back as they
+    are written, less spacing, except that numbers in ``numeric`` fields may be respelled.
+
+    ``from_json`` overlooks whatever follows an object, so each line is parsed inside an array,
+    between two markers that hold its hash. That parser also respells numbers and has limits of
+    its own. So the lines it rejects, and those that may have other values than strings, are read
+    again exactly in Python. Ordinary lines never leave the JVM.
     """
     record_type = ", ".join(f"`{field}` string" for field in fields)
-    envelope_type = f"_line_and_marker array<struct<{record_type}>>, broken string"
+    envelope_type = f"values array<struct<{record_type}>>, broken string"
     marker = F.xxhash64("line_text").cast("string")
-    envelope = F.concat(
-        F.lit('{"_line_and_marker":['),
-        "line_text",
-        F.lit(f',{{"{fields[0]}":"'),
-        marker,
-        F.lit('"}]}'),
-    )
+    post = F.concat(F.lit(f'{{"{fields[0]}":"'), marker, F.lit('"}'))
+    values = F.concat_ws(",", post, "line_text", post)
+    envelope = F.concat(F.lit('{"values":['), values, F.lit("]}"))
+    before, record, after = (F.get("json.values", place) for place in range(3))
+    enclosed = (before[fields[0]] == marker) & (after[fields[0]] == marker)
+
+    openings = {field: r"[\[{]" if field in numeric else r"[\[{0-9-]" for field in fields}
+    unusual = [rf'"{re.escape(field)}"\s*:\s*{opening}' for field, opening in openings.items()]
+    # An escaped ASCII character could hide a key from these patterns.
+    doubtful = F.col("line_text").rlike("|".join([*unusual, r"\\u00[2-7]"]))
+    ordinary = F.isnull("json.broken") & record.isNotNull() & enclosed & ~doubtful
+
     parsed = _filled(lines).withColumn("json", F.from_json(envelope, envelope_type, _STRICT_JSON))
-    record, end = (F.get("json._line_and_marker", place) for place in (0, 1))
-    sound = F.isnull("json.broken") & record.isNotNull() & (end[fields[0]] == marker)
-    return _records(parsed, sound, {field: record[field] for field in fields})
+    first_reading = materialize(
+        parsed.withColumn("record", F.when(ordinary, record)).select(
+            "seq", "file_name", "record", F.expr("if(record IS NULL, line_text, NULL) AS line_text")
+        )
+    )
+    settled = first_reading.where("line_text IS NULL")
+    return settled.selectExpr("seq", "file_name", "false AS malformed", "record.*").unionByName(
+        _read_exactly(first_reading.where("line_text IS NOT NULL"), fields, record_type)
+    )
 
 
 def parse_csv_lines(
@@ -100,6 +120,33 @@ def file_verdicts(lines: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def admit(lines: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The records of the files that have no malformed line, and the verdicts on all files."""
+    records = materialize(parse(lines))
+    verdicts = materialize(file_verdicts(lines, records))
+    refused = verdicts.where(~F.col("accepted")).select("file_name")
+    admitted = join_skewed(records, refused, ["file_name"], "seq", "left_anti")
+    return admitted.drop("malformed"), verdicts
+
+
+def _read_exactly(lines: DataFrame, fields: Sequence[str], record_type: str) -> DataFrame:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = (text.decode(errors="replace") for text in batch["line_text"].to_pylist())
+            records = [object_members(text) for text in texts]
+            result = batch.select(["seq", "file_name"])
+            malformed = pa.array([record is None for record in records], pa.bool_())
+            result = result.append_column("malformed", malformed)
+            for field in fields:
+                values = [(record or {}).get(field) for record in records]
+                result = result.append_column(field, pa.array(values, pa.string()))
+            yield result
+
+    ship_package(lines.sparkSession)
+    raw = lines.select("seq", "file_name", F.col("line_text").cast("binary"))
+    return raw.mapInArrow(read, f"seq bigint, file_name string, malformed boolean, {record_type}")
+
+
 def _filled(lines: DataFrame) -> DataFrame:
     return lines.where(~is_blank("line_text"))
 

@@ -5,7 +5,10 @@ that counts is ever rewritten, so readers are never disturbed and an interrupted
 run again. There must be one writer at a time.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Collection, Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.relational import latest_per_key
@@ -13,6 +16,8 @@ from starmart.sources import filesystem
 from starmart.sources.files import write_parquet
 
 _MARKER = "_COMMITTED"
+_BROADCAST_KEY_BYTES = 32_000_000
+_BYTES_PER_ROW = 32
 
 
 class LoadLog:
@@ -28,25 +33,47 @@ class LoadLog:
         """The stored loads, in the order they were taken in."""
         return list(self._paths())
 
-    def append(self, load_no: int, rows: DataFrame) -> None:
-        """Store a load's rows, unless that load is stored already."""
+    def append(self, load_no: int, rows: DataFrame, note: dict | None = None) -> None:
+        """Store a load's rows and a small ``note``, unless that load is stored already.
+
+        Rows that have a whole-number column ``_part`` go to a subfolder per value.
+        """
         loads = self.loads()
         if load_no not in loads:
             path = f"{self.folder}/{len(loads):09d}_load_{load_no}"
-            write_parquet(rows, path)
+            write_parquet(rows, path, partition_by=["_part"] if "_part" in rows.columns else [])
+            if note is not None:
+                filesystem.write_text(self.spark, f"{path}/_NOTE", json.dumps(note))
             filesystem.write_text(self.spark, f"{path}/{_MARKER}", "")
 
+    def note(self, load_no: int) -> dict:
+        """The note that a load was stored with."""
+        return json.loads(filesystem.read_text(self.spark, f"{self._paths()[load_no]}/_NOTE"))
+
     def read(self, *loads: int) -> DataFrame:
         """The rows of the given loads."""
         paths = self._paths()
-        reader = self.spark.read.schema(self.schema)
-        return reader.parquet(*(paths[n] for n in loads)) if loads else self._empty()
+        return self._scan([paths[load_no] for load_no in loads])
+
+    def read_parts(self, wanted: Collection[tuple[int, int]]) -> DataFrame:
+        """The rows of some pairs of load and ``_part``. No other subfolder is opened."""
+        paths = self._paths()
+        return self._scan(
+            [
+                folder
+                for load_no in sorted({load_no for load_no, _ in wanted})
+                for folder in filesystem.find(self.spark, paths[load_no], "_part=*")
+                if (load_no, int(folder.rpartition("=")[2])) in wanted
+            ]
+        )
 
     def latest(self) -> DataFrame:
         """The rows of the load taken in last; no rows before the first."""
         return self.read(*self.loads()[-1:])
 
-    def _empty(self) -> DataFrame:
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if folders:
+            return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
         nothing = F.lit(None).cast(f"struct<{self.schema}>").alias("row")
         return self.spark.range(0).limit(0).select(nothing).select("row.*")
 
@@ -67,20 +94,70 @@ class LoadLog:
         return [marker.removesuffix(f"/{_MARKER}") for marker in markers]
 
 
+class PartitionedTable:
+    """A table of which each load rewrites only some partitions, such as months.
+
+    ``partition`` is SQL for a whole number that has few distinct values. Each load notes which
+    load holds the current rows of every partition.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, partition: str):
+        self._partition = F.expr(partition).alias("_part")
+        self._log = LoadLog(spark, folder, schema)
+
+    def loads(self) -> list[int]:
+        """The loads taken in so far, in order."""
+        return self._log.loads()
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions that these rows belong to."""
+        return {part for (part,) in rows.select(self._partition).distinct().collect()}
+
+    def replace(self, load_no: int, rows: DataFrame, partitions: Iterable[int]) -> None:
+        """Let ``rows`` be all that these partitions hold. A known load is ignored."""
+        holders = self.holders() | dict.fromkeys(partitions, load_no)
+        dealt = rows.select("*", self._partition).hint("rebalance", "_part")
+        self._log.append(load_no, dealt, holders)
+
+    def holders(self, as_of: int | None = None) -> dict[int, int]:
+        """The load that last wrote each partition, now or just after the load ``as_of``."""
+        loads = self.loads()[-1:] if as_of is None else [as_of]
+        return {int(part): by for one in loads for part, by in self._log.note(one).items()}
+
+    def read(
+        self, partitions: Collection[int] | None = None, as_of: int | None = None
+    ) -> DataFrame:
+        """Some partitions, or all. Later loads don't affect the returned DataFrame."""
+        held = self.holders(as_of).items()
+        wanted = {(by, part) for part, by in held if partitions is None or part in partitions}
+        return self._log.read_parts(wanted)
+
+
 class KeyedTable:
     """A table with one row per ``key``, to which each load writes only the rows it replaces.
 
+    Rows are stored in ``buckets`` by a hash of the key, so that a few keys are found without
+    reading the rest. The first load fixes that number; allow for about a gigabyte per bucket.
+
     After every ``snapshot_every`` loads the whole table is written out once, which keeps the
     number of folders that a reader has to combine small.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, key: str, snapshot_every: int = 10
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        key: str,
+        snapshot_every: int = 10,
+        buckets: int = 8,
     ):
         self.key = key
         self.snapshot_every = snapshot_every
         self._changes = LoadLog(spark, f"{folder}/changes", f"{schema}, _turn int")
         self._snapshots = LoadLog(spark, f"{folder}/snapshots", f"{schema}, _turn int")
+        loads = self.loads()
+        self.buckets = self._changes.note(loads[0])["buckets"] if loads else buckets
 
     def loads(self) -> list[int]:
         """The loads taken in so far, in order."""
@@ -88,10 +165,11 @@ class KeyedTable:
 
     def upsert(self, load_no: int, rows: DataFrame) -> None:
         """Let ``rows``, one per key, replace those stored. A known load is ignored."""
-        self._changes.append(load_no, rows.withColumn("_turn", F.lit(len(self.loads()))))
+        stamped = rows.withColumn("_turn", F.lit(len(self.loads())))
+        self._changes.append(load_no, self._in_buckets(stamped), {"buckets": self.buckets})
         loads = self.loads()
         if len(loads) % self.snapshot_every == 0:
-            self._snapshots.append(loads[-1], self._combined())
+            self._snapshots.append(loads[-1], self._in_buckets(self._combined()))
 
     def written_by(self, *loads: int) -> DataFrame:
         """The rows that these loads wrote, whether or not they were replaced later."""
@@ -101,13 +179,42 @@ class KeyedTable:
         """The table as it stands. Later loads don't affect the returned DataFrame."""
         return self._combined().drop("_turn")
 
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The current rows of these keys. Only their buckets are read.
+
+        Keys that measure up to 32 MB are broadcast, and then no other row is shuffled either.
+        """
+        if not self.loads():
+            return self.current()
+        size = F.sum(F.octet_length(F.col(self.key).cast("string")) + _BYTES_PER_ROW)
+        sizes = dict(keys.dropna().groupBy(self._bucket()).agg(size).collect())
+        if sum(sizes.values()) <= _BROADCAST_KEY_BYTES:
+            keys = F.broadcast(keys)
+        base, recent = (
+            log.read_parts({(load_no, bucket) for load_no in loads for bucket in sizes})
+            for log, loads in self._base_and_recent()
+        )
+        found = base.unionByName(recent).join(keys, self.key, "left_semi")
+        return latest_per_key(found, [self.key], ["_turn"]).drop("_turn")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self.key), F.lit(self.buckets))
+
+    def _in_buckets(self, rows: DataFrame) -> DataFrame:
+        # Spark partitions by the same hash, so each task writes one bucket.
+        return rows.repartition(self.buckets, self.key).withColumn("_part", self._bucket())
+
+    def _base_and_recent(self) -> list[tuple[LoadLog, list[int]]]:
+        """Where the latest full copy of the table is, and where the changes since then are."""
+        loads, snapshot = self.loads(), self._snapshots.loads()[-1:]
+        if not snapshot:
+            return [(self._changes, loads[:1]), (self._changes, loads[1:])]
+        return [(self._snapshots, snapshot), (self._changes, loads[loads.index(snapshot[0]) + 1 :])]
+
     def _combined(self) -> DataFrame:
         """The large base is only filtered; just the changes since then are shuffled."""
-        loads, snapshots = self.loads(), self._snapshots.loads()
-        if snapshots:
-            base, since = self._snapshots.latest(), loads[loads.index(snapshots[-1]) + 1 :]
-        else:
-            base, since = self._changes.read(*loads[:1]), loads[1:]
+        (log, full), (_, since) = self._base_and_recent()
+        base = log.read(*full)
         if not since:
             return base
         recent = self._changes.read(*since)

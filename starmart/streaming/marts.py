@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.intervals import AsOfIndex
 from starmart.operators.numbering import first_rows
-from starmart.plans.premium_mart import PREMIUM_TOTALS_SCHEMA
+from starmart.plans.premium_mart import PREMIUM_TOTALS_MONTH, PREMIUM_TOTALS_SCHEMA
 from starmart.plans.record_table import RecordTable
 from starmart.plans.running_totals import RunningTotals
 from starmart.sources.loads import LoadLog
@@ -26,6 +26,10 @@ from starmart.warehouse.marts import LEADERBOARD_SIZE, MIN_REVIEWS, TOP_MART
 from starmart.warehouse.silver import POLICIES, REVIEWS, RecordRules
 
 _DAILY_RATINGS = "review_day date, review_count bigint, rating_sum bigint"
+_REVIEW_MONTH = "year(review_day) * 100 + month(review_day)"
+
+# The trailing period touches no more calendar months than this.
+_TRAILING_MONTHS = marts.TRAILING_DAYS // 28 + 2
 
 
 class MartStream(StreamJob):
@@ -33,6 +37,7 @@ class MartStream(StreamJob):
 
     rules: RecordRules
     totals_schema: str
+    totals_month: str
     measures: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, folder: str, timeline: AsOfIndex):
@@ -42,7 +47,7 @@ class MartStream(StreamJob):
         self._records = RecordTable(spark, f"{folder}/records", self.rules)
         self._results = f"{folder}/timeline_{self._timeline.fingerprint()}"
         self._totals = RunningTotals(
-            spark, f"{self._results}/totals", self.totals_schema, self.measures
+            spark, f"{self._results}/totals", self.totals_schema, self.measures, self.totals_month
         )
         if self._records.loads():
             self._update_results()
@@ -71,6 +76,7 @@ class DailyIndustryRatings(MartStream):
 
     rules = REVIEWS
     totals_schema = f"industry string, {_DAILY_RATINGS}"
+    totals_month = _REVIEW_MONTH
     measures = marts.RATING_MEASURES
 
     def table(self) -> DataFrame:
@@ -87,6 +93,7 @@ class CityMonthPremiums(MartStream):
 
     rules = POLICIES
     totals_schema = PREMIUM_TOTALS_SCHEMA
+    totals_month = PREMIUM_TOTALS_MONTH
     measures = marts.PREMIUM_MEASURES
 
     def table(self) -> DataFrame:
@@ -105,6 +112,7 @@ class Leaderboard(MartStream):
 
     rules = REVIEWS
     totals_schema = f"company_id string, name string, {_DAILY_RATINGS}"
+    totals_month = _REVIEW_MONTH
     measures = marts.RATING_MEASURES
 
     def table(self) -> DataFrame:
@@ -121,7 +129,7 @@ class Leaderboard(MartStream):
 
     def _update_results(self) -> None:
         super()._update_results()
-        recent = marts.trailing_days(self._totals.current())
+        recent = marts.trailing_days(self._totals.current(_TRAILING_MONTHS))
         entries = marts.leaderboard_entries(recent, MIN_REVIEWS)
         board = first_rows(entries, TOP_MART.order(), LEADERBOARD_SIZE)
         board = board.withColumn("position", F.col("position").cast("int"))

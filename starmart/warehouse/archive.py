@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import day_of
 from starmart.operators.history import close_ranges
 from starmart.operators.intervals import resolve_overlaps
+from starmart.operators.numbering import number_rows
 from starmart.operators.relational import latest_per_key
 from starmart.warehouse.changes import old_and_new_attributes
 from starmart.warehouse.gold import COMPANY_ATTRIBUTES, StarLayout, company_index
@@ -28,7 +29,7 @@ def reviews_with_archived_version(reviews: DataFrame, archive_company: DataFrame
     """Match clean reviews to the archived version of their day. Reviews in a gap are dropped."""
     history = resolve_overlaps(archive_company.where(is_company_id()), "company_id", _PRECEDENCE)
     dated = reviews.withColumn("review_day", day_of("review_date"))
-    matched = company_index(history).attach(dated, "review_day", "winner")
+    matched = company_index(history).attach_records(dated, "event_id", "review_day", "winner")
     return matched.select(
         "event_id", "company_id", "review_day", "rating", "winner.company_key", "winner.valid_from"
     )
@@ -39,11 +40,16 @@ def repair_history(archive_company: DataFrame) -> DataFrame:
 
     Where versions overlap, the usual precedence decides; a version hidden for a while resumes
     afterwards. A gap is covered by the version before it, and the last version stays open.
+
+    Archived keys repeat, so versions are keyed afresh, 1..N, and keep theirs as ``archive_key``.
+    Facts must be moved to the new keys by company and day; :mod:`starmart.plans.migration` does.
     """
     tracked = ["company_key", *COMPANY_ATTRIBUTES]
     pieces = resolve_overlaps(archive_company, "company_id", [*_PRECEDENCE, *COMPANY_ATTRIBUTES])
     log = pieces.select("company_id", "valid_from", *(F.col("winner")[c].alias(c) for c in tracked))
-    return close_ranges(log, "company_id", tracked)
+    versions = close_ranges(log, "company_id", tracked)
+    unkeyed = versions.withColumnRenamed("company_key", "archive_key")
+    return number_rows(unkeyed, ["company_id", "valid_from"], "company_key")
 
 
 def compare_current(archive_company: DataFrame, companies: DataFrame) -> DataFrame:

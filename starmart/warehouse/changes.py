@@ -67,7 +67,7 @@ def restated_reviews(reviews: DataFrame, earlier: DataFrame, companies: DataFram
     histories = (gold.company_states(register) for register in (earlier, companies))
     restated = gold.company_index(differing_ranges(*histories, "company_id", COMPANY_ATTRIBUTES))
     dated = reviews.withColumn("review_day", day_of("review_date"))
-    affected = restated.stored().attach(dated, "review_day", "old", "new")
+    affected = restated.attach_records(dated, "event_id", "review_day", "old", "new")
     return affected.select("event_id", "company_id", "review_day", *old_and_new_attributes())
 
 

@@ -61,6 +61,20 @@ GOLD = StarLayout(
     premium="fact_policy_premium",
 )
 
+FACT_SCHEMAS = {
+    GOLD.review: (
+        "review_key bigint, event_id string, date_key int, company_key bigint, "
+        "channel_key bigint, rating tinyint"
+    ),
+    GOLD.premium: (
+        "policy_id string, date_key int, company_key bigint, status_key bigint, "
+        "premium_amount double"
+    ),
+}
+
+FACT_MONTH = "int(date_key div 100)"
+"""The month ``YYYYMM`` by which facts are stored."""
+
 
 def fact_day_range(reviews: DataFrame, policies: DataFrame) -> tuple[date | None, date | None]:
     """The first and last day on which a review was written or a policy starts."""
@@ -104,6 +118,12 @@ def dim_company(keyed_versions: DataFrame, floor: date | None) -> DataFrame:
     return backdate_first_versions(keyed_versions, floor).drop("version_no")
 
 
+def company_keys(keyed_versions: DataFrame) -> AsOfIndex:
+    """A lookup of the dimension's keys by day. How far first versions reach back changes none."""
+    reaching_back = backdate_first_versions(keyed_versions, EARLIEST_DAY)
+    return company_index(reaching_back.select("company_id", "company_key", *VALIDITY))
+
+
 def dim_channel(reviews: DataFrame) -> DataFrame:
     """The channels that clean reviews came through."""
     channels = reviews.withColumnRenamed("channel", "channel_name")
@@ -168,22 +188,29 @@ def build_dimensions(companies: DataFrame, reviews: DataFrame, policies: DataFra
 
 
 def build_star(companies: DataFrame, reviews: DataFrame, policies: DataFrame) -> Tables:
-    """All six gold tables from stored silver tables, cheap to read again for checks and writes."""
+    """All six gold tables from stored silver tables. All but the premium fact are stored."""
     dims = build_dimensions(companies, reviews, policies)
-    versions = company_index(dims[GOLD.company].drop(*COMPANY_ATTRIBUTES)).stored()
-    premiums = fact_policy_premium(policies, versions, dims[GOLD.status])
-    facts = {
-        GOLD.review: lambda: fact_review(reviews, versions, dims[GOLD.channel]),
-        GOLD.premium: lambda: materialize(premiums),
+    return {**dims, **build_facts(dims, reviews, policies)}
+
+
+def build_facts(
+    dims: Tables, reviews: DataFrame, policies: DataFrame, max_companies: int | None = MAX_COMPANIES
+) -> Tables:
+    """Both facts for stored records and given dimensions."""
+    history = dims[GOLD.company].drop(*COMPANY_ATTRIBUTES)
+    versions = AsOfIndex.of(history, "company_id", max_companies).stored()
+    return {
+        GOLD.review: fact_review(reviews, versions, dims[GOLD.channel]),
+        GOLD.premium: fact_policy_premium(policies, versions, dims[GOLD.status]),
     }
-    return {**dims, **concurrently(companies.sparkSession, facts)}
 
 
 def wide_reviews(reviews: DataFrame, companies: DataFrame) -> DataFrame:
     """Each review with the attributes of all its dimensions, without numbering any keys."""
     versions = company_index(backdate_first_versions(company_versions(companies), EARLIEST_DAY))
     dated = reviews.withColumn("date", day_of("review_date"))
-    return versions.attach(dated, "date", *COMPANY_ATTRIBUTES, "is_current").select(
+    wide = versions.attach_records(dated, "event_id", "date", *COMPANY_ATTRIBUTES, "is_current")
+    return wide.select(
         "event_id",
         "rating",
         "date",

@@ -1,13 +1,16 @@
 -- The twenty best-rated companies with five or more reviews since 90 days before the latest one.
 -- Date keys sort like dates, so the period is a filter on the fact and needs no calendar join.
+-- The fact is stored by month_key, so only the rows of the last four months are read.
 WITH period AS (
-  SELECT to_date(CAST(max(date_key) AS STRING), 'yyyyMMdd') - 90 AS first_day
+  SELECT int(date_format(to_date(string(max(date_key)), 'yyyyMMdd') - 90, 'yyyyMMdd')) AS first_key
   FROM fact_review
+  WHERE month_key = (SELECT max(month_key) FROM fact_review)
 ),
 per_version AS (
   SELECT company_key, count(*) AS reviews, sum(rating) AS stars
   FROM fact_review
-  WHERE date_key >= (SELECT CAST(date_format(first_day, 'yyyyMMdd') AS INT) FROM period)
+  WHERE month_key >= (SELECT first_key FROM period) div 100
+    AND date_key >= (SELECT first_key FROM period)
   GROUP BY company_key
 )
 SELECT

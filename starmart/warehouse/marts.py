@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import calendar_attributes, day_of
-from starmart.functions.numbers import round_money, round_scaled, split_money
+from starmart.functions.numbers import round_scaled, split_money, total_money
 from starmart.operators.intervals import AsOfIndex
 from starmart.operators.relational import add_up
 
@@ -73,7 +73,7 @@ MARTS = (RATING_MART, PREMIUM_MART, TOP_MART)
 
 # The additive measures behind the marts, each led by its count of records.
 RATING_MEASURES = ("review_count", "rating_sum")
-PREMIUM_MEASURES = ("policy_count", "exact_sum")
+PREMIUM_MEASURES = ("policy_count", "units")
 
 
 def mean_rating() -> Column:
@@ -101,27 +101,25 @@ def located_premiums(
 ) -> DataFrame:
     """Subtotals of ``PREMIUM_MEASURES`` under their start month and the city of their start day.
 
-    Amounts too large for a decimal are counted per value of ``oversize`` rather than summed,
-    because a sum of doubles can't be taken back exactly. For all others ``oversize`` is 0.
+    They are also kept apart by their ``unit``; see :func:`split_money`.
     """
     weight = F.lit(1) if weight is None else weight
-    exact, oversize = split_money("premium_amount")
-    daily = policies.groupBy(
-        "company_id", day_of("start_date").alias("start_day"), oversize.alias("oversize")
-    ).agg(
+    unit, units = split_money("premium_amount")
+    daily = policies.groupBy("company_id", day_of("start_date").alias("start_day"), unit).agg(
         F.sum(weight).alias("policy_count"),
-        F.sum(F.when(weight < 0, -exact).otherwise(exact)).alias("exact_sum"),
+        F.sum(F.when(weight < 0, -units).otherwise(units)).alias("units"),
     )
     return timeline.attach(daily, "start_day", "city").select(
-        "city", *calendar_attributes("start_day", "year", "month"), "oversize", *PREMIUM_MEASURES
+        "city", *calendar_attributes("start_day", "year", "month"), "unit", *PREMIUM_MEASURES
     )
 
 
 def premium_figures(subtotals: DataFrame) -> DataFrame:
     """The premium mart from :func:`located_premiums`, or from sums of them."""
-    total = round_money(F.sum("exact_sum"), F.sum(F.col("oversize") * F.col("policy_count")))
-    return subtotals.groupBy("city", "year", "month").agg(
-        total.alias("premium_sum"), F.sum("policy_count").alias("policy_count")
+    grain = ["city", "year", "month"]
+    per_unit = add_up(subtotals, [*grain, "unit"], PREMIUM_MEASURES)
+    return per_unit.groupBy(grain).agg(
+        total_money().alias("premium_sum"), F.sum("policy_count").alias("policy_count")
     )
 
 

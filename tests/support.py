@@ -119,8 +119,8 @@ def by_sql(name, data_dir):
 
 def run_sql(sql, data_dir):
     with duckdb.connect() as connection:
-        for table in INPUT_SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 

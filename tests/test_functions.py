@@ -107,9 +107,20 @@ def test_means_are_rounded_as_the_doubles_they_are(spark):
 
 
 def money_total(spark, amounts):
-    exact, oversize = numbers.split_money("amount")
+    unit, units = numbers.split_money("amount")
     table = frame(spark, "amount double", [(amount,) for amount in amounts]).repartition(5)
-    return table.agg(numbers.round_money(F.sum(exact), F.sum(oversize))).first()[0]
+    per_unit = table.groupBy(unit).agg(F.sum(units).alias("units"))
+    return per_unit.agg(numbers.total_money()).first()[0]
+
+
+def test_money_is_rounded_only_once(spark):
+    assert money_total(spark, [0.0049999999999999]) == 0
+    assert money_total(spark, [0.0049999999999999, 1e-16, None]) == 0.01
+
+
+def test_huge_amounts_add_up_alike_in_any_order(spark):
+    amounts = [1e33, *[3e16] * 40]
+    assert money_total(spark, amounts) == money_total(spark, amounts[::-1]) == math.fsum(amounts)
 
 
 def test_money_is_added_exactly(spark):

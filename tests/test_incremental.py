@@ -6,12 +6,14 @@ from itertools import count
 import pytest
 
 from starmart.plans.company_dimension import CompanyDimension
+from starmart.plans.merged_star import MergedStar
 from starmart.plans.premium_mart import PremiumMart
 from starmart.plans.record_table import RecordTable
 from starmart.queries import incremental
-from starmart.sources.tables import read_input, split_by_landing
+from starmart.sources.tables import FEED_FIELDS, read_input, split_by_landing
 from starmart.warehouse.derived import Derived
 from starmart.warehouse.silver import REVIEWS
+from starmart.warehouse.star_facts import totals_by_version
 from tests.support import (
     assert_same_rows,
     by_sql,
@@ -142,3 +144,53 @@ def test_a_corrected_absurd_premium_leaves_no_trace(spark, tmp_path):
     mart.refresh(1, register.limit(0), policies(10, "1.00"))
     mart.refresh(2, register.limit(0), policies(20, "1.00", "2.00"))
     assert tuples(mart.rows()) == [("Ashby", 2025, 1, 3.1, 3)]
+
+
+def months_written(folder, load_no):
+    return sorted(part.name[-6:] for part in folder.glob(f"*_load_{load_no}/_part=*"))
+
+
+def test_a_small_load_rewrites_only_the_totals_of_its_months(spark, tmp_path):
+    def policies(first_seq, *months):
+        rows = ((f"P{n}", "C000001", "1", f"2025-{m}-01", "active") for n, m in enumerate(months))
+        return feed(spark, "policy_feed", delivered(*rows, first_seq=first_seq))
+
+    register = feed(spark, "company_feed", delivered(("C000001", "A", "B", "Ashby", "2020-01-01")))
+    mart = PremiumMart(spark, str(tmp_path))
+    mart.refresh(0, register, policies(1, "01", "02", "03"))
+    mart.refresh(1, register.limit(0), policies(10, "02"))
+    assert months_written(tmp_path / "mart", 1) == ["202502"]
+    assert sorted(tuples(mart.rows().select("month", "policy_count"))) == [(2, 2), (3, 1)]
+
+
+def test_a_merged_star_equals_a_rebuild_and_keeps_its_keys(spark, awkward_data, tmp_path):
+    whole = {name: read_input(spark, awkward_data, name) for name in FEED_FIELDS}
+    parts = zip(*(split_by_landing(rows, CUTOFFS[1]) for rows in whole.values()))
+    early, late = (dict(zip(whole, load)) for load in parts)
+
+    def keys(tables):
+        return dict(tuples(tables["fact_review"].select("event_id", "review_key")))
+
+    star = MergedStar(spark, str(tmp_path))
+    star.merge(0, early)
+    before = keys(star.tables())
+    with stop_before_commit("fact_review"), pytest.raises(InterruptedError):
+        star.merge(1, late)
+    assert_same_rows(totals_by_version(star.tables()), totals_by_version(Derived(early).star))
+    with pytest.raises(RuntimeError, match="Load 1 was stopped"):
+        star.merge(2, late)
+
+    star = MergedStar(spark, str(tmp_path))
+    star.merge(1, late)
+    merged, rebuilt, after = star.tables(), Derived(whole).star, keys(star.tables())
+    assert_same_rows(totals_by_version(merged), totals_by_version(rebuilt))
+    for name in ("dim_date", "dim_company", "dim_channel", "dim_policy_status"):
+        key = merged[name].columns[0]
+        assert_same_rows(merged[name].drop(key), rebuilt[name].drop(key))
+    assert len(set(after.values())) == len(after)
+    assert all(after[event] == before[event] for event in after.keys() & before.keys())
+    assert all(after[event] > max(before.values()) for event in after.keys() - before.keys())
+
+    star.merge(2, late)
+    assert months_written(tmp_path / "fact_review", 1)
+    assert not months_written(tmp_path / "fact_review", 2)

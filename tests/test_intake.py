@@ -19,21 +19,29 @@ NULL_WORDS = {"", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None"}
 HEADER = ",".join(FEED_FIELDS["policy_feed"])
 
 
+def literal_members(line):
+    """The text of each member of a valid object, found with the standard library's decoder."""
+    compact = re.sub(r'("(?:[^"\\]|\\.)*")|\s+', r"\1", line)
+    members, place, decode = {}, 1, json.JSONDecoder().raw_decode
+    while place < len(compact) - 1:
+        key, colon = decode(compact, place)
+        value, end = decode(compact, colon + 1)
+        members[key] = value if isinstance(value, str | None) else compact[colon + 1 : end]
+        place = end + 1
+    return members
+
+
 def json_record(line):
     def refuse(constant):
         raise ValueError(constant)
 
-    def as_text(value):
-        plain = value is None or isinstance(value, str)
-        return value if plain else json.dumps(value, separators=(",", ":"))
-
     try:
         content = json.loads(line, parse_constant=refuse)
     except ValueError:
         return None
     if not isinstance(content, dict):
         return None
-    values = [as_text(content.get(field)) for field in FEED_FIELDS["review_feed"]]
+    values = list(map(literal_members(line).get, FEED_FIELDS["review_feed"]))
     number = re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", (values[2] or "").strip())
     values[2] = float(number[0]) if number and abs(float(number[0])) < float("inf") else None
     return values
@@ -118,6 +126,20 @@ def test_very_long_lines_are_parsed_whole(spark):
     assert intake.review_records(feed(spark, "review_lines", [line])).first().channel == text
 
 
+def test_json_values_keep_their_text_and_have_no_limits(spark):
+    literals = ["20250301.0", "1e999", "12345678901234567890.1", "-0", "1" * 1001, "true", "[1.50]"]
+    cases = {f'{{"event_id": {literal}}}': literal for literal in literals}
+    cases['{"event\\u005fid": 1.50}'] = "1.50"
+    cases['{"event_id": "a", "x": %s}' % ("[" * 50_000 + "]" * 50_000)] = "a"
+    cases['{"%s": 1, "event_id": "a"}' % ("k" * 60_000)] = "a"
+    cases['{"event_id":"a"}],"values":[{"event_id":"b"},{"event_id":"b"}'] = None
+    records = intake.review_records(
+        feed(spark, "review_lines", [(seq, "f", line) for seq, line in enumerate(cases)])
+    )
+    expected = [(seq, value is None, value) for seq, value in enumerate(cases.values())]
+    assert_same_rows(records.select("seq", "malformed", "event_id"), expected)
+
+
 def test_mutated_json_is_read_as_a_strict_parser_would(spark):
     rng = random.Random(1)
     sound = '{"event_id": "a\\n", "channel": [1, {"k": null}], "rating": 4, "x": "y"}'

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import re
 import shutil
 
 import pytest
@@ -10,12 +11,14 @@ from pyspark.sql import functions as F
 
 from starmart.__main__ import main
 from starmart.plans import bronze, gold, marts, silver
+from starmart.plans.migration import migrate_archive
 from starmart.plans.refresh import count_outputs, reconcile_layers, refresh
-from starmart.sources.layers import IncompleteLayerError
+from starmart.session import session_settings
+from starmart.sources.layers import IncompleteLayerError, Layer
 from starmart.sources.tables import FEED_FIELDS, InputTables
 from starmart.warehouse.audit import audit_star
-from starmart.warehouse.marts import MARTS, TOP_MART
-from tests.support import assert_same_rows, by_sql, file_contents, frame, tuples
+from starmart.warehouse.marts import MART_SQL_DIR, MARTS, TOP_MART
+from tests.support import assert_same_rows, by_sql, file_contents, frame, plan_of, tuples
 
 POLICY_HEADER = ",".join(["seq", "landed_on", *FEED_FIELDS["policy_feed"]])
 
@@ -33,6 +36,10 @@ def root(built, tmp_path):
     return shutil.copytree(built, tmp_path / "root")
 
 
+def published(spark, root, layer, table):
+    return root / Layer(spark, str(root), layer).readable_path(table)
+
+
 def csv_rows(folder):
     headers, rows = set(), []
     for part in sorted(folder.glob("part-*.csv")):
@@ -56,19 +63,17 @@ def assert_holds_full_build(spark, root, data_dir):
         assert_same_rows(from_csv, from_parquet)
 
 
-def test_a_stopped_refresh_blocks_readers_until_it_is_restarted(spark, root, small_data):
+def test_a_stopped_refresh_leaves_the_old_star_readable(spark, root, small_data, awkward_data):
     def stop(table):
         if table == "dim_company":
             raise InterruptedError
 
-    old_facts = file_contents(root / "gold/fact_review")
     with pytest.raises(InterruptedError):
         refresh(spark, str(root), "all", InputTables(spark, small_data), on_gold_written=stop)
-    assert file_contents(root / "gold/fact_review") == old_facts
-    renumbered = spark.read.parquet(f"{root}/gold/dim_company")
+    renumbered = spark.read.parquet(f"{root}/gold/b/dim_company")
     assert_same_rows(renumbered, by_sql("dim_company", small_data))
-    with pytest.raises(IncompleteLayerError, match="rerun the gold stage"):
-        refresh(spark, str(root), "marts")
+    for name, table in gold.read_gold(spark, str(root)).items():
+        assert_same_rows(table, by_sql(name, awkward_data))
 
     cleaned = file_contents(root / "silver")
     refresh(spark, str(root), "gold")
@@ -79,7 +84,9 @@ def test_a_stopped_refresh_blocks_readers_until_it_is_restarted(spark, root, sma
 
 
 def test_a_second_run_gives_the_same_tables(spark, root, awkward_data):
-    refresh(spark, str(root), "all", InputTables(spark, awkward_data))
+    counts = refresh(spark, str(root), "all", InputTables(spark, awkward_data))
+    reported = [(layer, *table) for layer in counts for table in counts[layer].items()]
+    assert_same_rows(reported, by_sql("refresh_all", awkward_data))
     assert_holds_full_build(spark, root, awkward_data)
     assert_same_rows(count_outputs(spark, str(root)), by_sql("refresh_all", awkward_data))
 
@@ -103,11 +110,30 @@ def test_a_stage_that_cannot_run_writes_nothing(spark, tmp_path, stage, error):
     ],
 )
 def test_a_malformed_bronze_file_fails_the_cleaning(spark, root, table, content, message):
-    (root / "bronze" / table / "extra").write_text(content)
+    (published(spark, root, "bronze", table) / "extra").write_text(content)
+    before = file_contents(published(spark, root, "silver", ""))
     with pytest.raises(Exception, match=message):
         refresh(spark, str(root), "silver")
-    with pytest.raises(IncompleteLayerError):
-        refresh(spark, str(root), "gold")
+    assert file_contents(published(spark, root, "silver", "")) == before
+
+
+def test_the_leaderboard_reads_only_the_last_months(spark, built):
+    star = gold.read_gold(spark, str(built), with_months=True)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(marts.run_sql_marts(spark, star, MART_SQL_DIR)[TOP_MART.name])
+    scans = re.findall(r"PartitionFilters: \[(.*?)\], Pushed.*ReadSchema: struct<date_key", plan)
+    assert len(scans) >= 2 and all("month_key" in filters for filters in scans)
+
+
+def test_a_migration_stores_a_sound_star_and_accounts_for_every_row(spark, awkward_data, tmp_path):
+    archive = InputTables(spark, awkward_data)
+    outcomes = migrate_archive(spark, str(tmp_path), archive).collect()
+    assert audit_star(gold.read_gold(spark, str(tmp_path))).where("violations > 0").isEmpty()
+    for fact in ("review", "premium"):
+        moved = sum(row.copies for row in outcomes if (row.fact, row.outcome) == (fact, "migrated"))
+        left = spark.read.parquet(str(published(spark, tmp_path, "quarantine", f"archive_{fact}")))
+        assert set(left.columns) == {*archive[f"archive_{fact}"].columns, "reason"}
+        assert moved + left.count() == archive[f"archive_{fact}"].count()
 
 
 @pytest.mark.parametrize(
@@ -149,7 +175,7 @@ def test_a_refused_star_leaves_the_layer_untouched(spark, built, root, table, da
 def test_a_review_lost_between_silver_and_gold_stops_the_build(spark, built, root):
     stray = silver.read_silver(spark, str(built))["reviews"].limit(1)
     stray = stray.withColumn("company_id", F.lit("C777777"))
-    stray.write.parquet(f"{root}/silver/reviews", "append")
+    stray.write.parquet(str(published(spark, root, "silver", "reviews")), "append")
     before = file_contents(root / "gold")
     with pytest.raises(gold.StarRefusedError, match="fact_review has .* rows instead"):
         refresh(spark, str(root), "gold")
@@ -179,10 +205,10 @@ def test_an_added_mart_is_published_in_its_own_order(spark, root, tmp_path):
     (tmp_path / "nothing.sql").write_text("SELECT rating FROM fact_review WHERE rating > 5")
     refresh(spark, str(root), "marts", sql_dir=str(tmp_path))
 
-    header, rows = csv_rows(root / "marts/newest_first.csv")
+    header, rows = csv_rows(published(spark, root, "marts", "newest_first.csv"))
     assert header == ["position", "a.b"]
     assert rows == [[str(key), "[1]"] for key in range(len(rows), 0, -1)]
-    assert csv_rows(root / "marts/nothing.csv") == (["rating"], [])
+    assert csv_rows(published(spark, root, "marts", "nothing.csv")) == (["rating"], [])
     *preview, empty = sorted(tuples(marts.read_summary(spark, str(root))))
     assert empty == ("nothing", 0, "Nothing", 0, None)
     assert [(*row[1:4], json.loads(row[4])) for row in preview] == [
@@ -193,7 +219,7 @@ def test_an_added_mart_is_published_in_its_own_order(spark, root, tmp_path):
 
 def test_built_in_csv_marts_open_in_other_tools(spark, built):
     for mart in MARTS:
-        header, rows = csv_rows(built / f"marts/{mart.name}.csv")
+        header, rows = csv_rows(published(spark, built, "marts", f"{mart.name}.csv"))
         ordered = marts.read_mart(spark, str(built), mart.name).orderBy(*mart.order())
         assert header == ordered.columns
         assert [(row[0],) for row in rows] == tuples(ordered.select(mart.label))

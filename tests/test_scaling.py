@@ -9,9 +9,9 @@ from starmart.operators.history import build_versions
 from starmart.operators.intervals import AsOfIndex
 from starmart.operators.numbering import number_rows
 from starmart.operators.skew import HOT_KEY_SETTING
-from starmart.queries import cleaning, load_testing, reporting
+from starmart.queries import all_queries, cleaning, load_testing, reporting
 from starmart.session import session_settings
-from tests.support import plan_of
+from tests.support import plan_of, recorded_plans
 
 SPREAD_OUT = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -37,6 +37,34 @@ def test_the_rating_mart_reads_reviews_once_and_without_their_channel(spark, sma
     assert "policy_feed" not in plan
 
 
+@pytest.mark.parametrize(
+    ("name", "foreign_column"), [("fact_review", "policy_id"), ("fact_policy_premium", "event_id")]
+)
+def test_a_fact_does_not_read_the_other_feed(spark, small_data, name, foreign_column):
+    with recorded_plans(spark) as plans:
+        all_queries()[name](spark, small_data).toArrow()
+    assert foreign_column not in "".join(plans)
+
+
+@pytest.mark.parametrize(
+    ("name", "hot_keys"),
+    [
+        ("point_in_time_join", ["company_id"]),
+        ("export_wide_reviews", ["company_id"]),
+        ("restate_review_facts", ["company_id"]),
+        ("approx_premium_quantiles", ["company_id"]),
+        ("predict_policy_lapse", ["company_id", "industry"]),
+        ("list_dangling_facts", ["column_name"]),
+    ],
+)
+def test_joins_of_single_records_salt_hot_keys(spark, cluster_like, small_data, name, hot_keys):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        with recorded_plans(spark) as plans:
+            all_queries()[name](spark, small_data).toArrow()
+    for key in hot_keys:
+        assert re.search(rf"SortMergeJoin \[{key}#[^\]]*_salt", "".join(plans))
+
+
 @pytest.mark.parametrize("query", [load_testing.sample_reviews, load_testing.corrupt_policy_cells])
 def test_sampling_does_not_shuffle_the_table(spark, small_data, query):
     assert "Exchange" not in plan_of(query(spark, small_data))

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from starmart.session import concurrently, session_settings
 from starmart.sources import files, filesystem
-from starmart.sources.deliveries import read_deliveries, read_lines
+from starmart.sources.deliveries import read_deliveries, read_delivery, read_lines
 from starmart.sources.loads import KeyedTable, LoadLog
-from starmart.sources.scratch import materialize, scratch_folder
-from tests.support import assert_same_rows, file_contents, frame, tuples
+from starmart.sources.scratch import materialize, scratch_folder, scratch_scope
+from tests.support import assert_same_rows, file_contents, frame, plan_of, tuples
 
 TEXT_SCHEMA = "head string, n int, tail string"
 
@@ -77,17 +77,44 @@ def test_deliveries_are_numbered_in_file_order(spark, tmp_path):
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
         paths = (f"{tmp_path}/{name}" for name in ("companies.json", "reviews_*", "policies.csv"))
-        feeds = read_deliveries(spark, *paths)
+        feeds = read_deliveries(spark, *paths, multi_line=True)
         lines = read_lines(spark, f"{tmp_path}/reviews_*")
     reviews = sorted(tuples(feeds["review_feed"].select("seq", "event_id", "rating")))
     assert reviews == [(seq, event_id, "4.0") for seq, event_id in enumerate(ids, 1)]
-    assert [json.loads(text)["event_id"] for _, _, text in sorted(tuples(lines))] == ids
+    assert [json.loads(text)["event_id"] for _, _, text, _ in sorted(tuples(lines))] == ids
     assert sorted(tuples(feeds["policy_feed"].drop("landed_on"))) == [
         (1, "P2", "C1", None, None, "a\nb"),
         (2, "P1", "C1", "1", None, "na"),
     ]
 
 
+def test_csv_drops_may_differ_and_a_broken_one_is_refused_alone(spark, tmp_path, caplog):
+    header = "policy_id,company_id,premium_amount,start_date,status"
+    (tmp_path / "1.csv").write_text(f"{header}\nP1,C1\n")
+    (tmp_path / "2.csv").write_text(f'{header}\nP2,C2\n\n"P3\n')
+    (tmp_path / "3.csv").write_text(",".join(header.split(",")[::-1]) + "\nx,,4,C4,P4" * 5000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        delivery = read_delivery(spark, "policy_feed", str(tmp_path))
+    rows = [row[2:] for row in sorted(tuples(delivery.feed))]
+    assert rows == [("P1", "C1", None, None, None), *[("P4", "C4", "4", None, "x")] * 5000]
+    assert "2.csv: line 4 is malformed" in caplog.text
+
+
+def test_a_scope_removes_its_own_scratch_tables_only(spark):
+    outer = Path(scratch_folder(spark, "table"))
+    with scratch_scope():
+        (inner,) = concurrently(spark, {"job": lambda: scratch_folder(spark, "table")}).values()
+        assert Path(inner).exists()
+    assert outer.exists() and not Path(inner).exists()
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, tmp_path, cluster_like):
+    KeyedTable(spark, str(tmp_path), "id bigint", "id", buckets=12).upsert(0, spark.range(500))
+    found = KeyedTable(spark, str(tmp_path), "id bigint", "id").look_up(spark.range(7, 9))
+    assert sorted(tuples(found)) == [(7,), (8,)]
+    assert len(found.inputFiles()) <= 2 and "SortMergeJoin" not in plan_of(found)
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
@@ -144,4 +171,4 @@ def test_a_keyed_table_equals_a_dictionary_across_snapshots(spark, tmp_path):
         table.upsert(load_no, frame(spark, schema, rows.items()))
         expected |= rows
         assert_same_rows(table.current(), list(expected.items()))
-    assert len({Path(path).parent for path in table.current().inputFiles()}) == 3
+    assert len({Path(path).parents[1] for path in table.current().inputFiles()}) == 3

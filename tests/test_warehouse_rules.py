@@ -168,6 +168,7 @@ def test_a_repaired_history_passes_the_history_checks(spark, awkward_data):
     repaired = checks.repair_company_history(spark, awkward_data)
     assert quality.broken_successions(repaired, "company_id", ["valid_from"]).isEmpty()
     assert quality.without_one_current(repaired, "company_id").isEmpty()
+    assert repaired.select("company_key").distinct().count() == repaired.count()
 
 
 @pytest.fixture
