@@ -102,10 +102,14 @@ def map_groups(
         if pending:
             yield [np.concatenate(column) for column in zip(*pending)]
 
+    return map_batches(sorted_by_group(df, keys), results, schema)
+
+
+def sorted_by_group(df: DataFrame, keys: Sequence[str], *within: str) -> DataFrame:
+    """Bring the rows of each key together in one task, ordered by the columns ``within``."""
     # A fixed count keeps Spark from merging partitions that are small but costly to compute.
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grouped = df.repartition(partitions, *keys).sortWithinPartitions(*keys)
-    return map_batches(grouped, results, schema)
+    return df.repartition(partitions, *keys).sortWithinPartitions(*keys, *within)
 
 
 def _sorted_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[Group]:

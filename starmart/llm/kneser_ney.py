@@ -1,15 +1,12 @@
-"""An interpolated, modified Kneser-Ney language model that lives in a table.
+"""An interpolated, modified Kneser-Ney language model whose counts live in a sharded table.
 
-Training and scoring are joins and aggregations, so neither the model nor the corpus need fit on
-one machine. (Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling".)
+Training counts every n-gram of the trusted text and prunes none. Scoring joins the n-grams of each
+block of documents with those counts and interpolates from the uniform distribution upwards, so
+neither the model nor the corpus need fit on one machine. (Chen and Goodman, "An Empirical Study of
+Smoothing Techniques for Language Modeling".)
 
-Each n-gram is stored with one *weight*: how much it raises its last word's log probability above
-what backing off gives, plus its own log backoff factor as a context. A text's log probability is
-then a constant per token plus the weights of all its known n-grams of all orders, which one inner
-join supplies (Heafield et al., "Language Model Rest Costs and Space-Efficient Storage").
-
-Words outside the vocabulary are modelled by their shape, and pay for being one of many such words.
-An n-gram is a single integer that holds its symbols, the last in the lowest bits.
+Words that the trusted text uses only once stand in for those it never uses: both are modelled by
+their shape, and pay for being one of many such words.
 """
 
 import math
@@ -17,126 +14,129 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import Columns, annotate, map_batches, offsets_of, ragged, text_slices
+from starmart.llm.batches import Columns, map_batches, offsets_of, ragged, text_slices
+from starmart.llm.gram_counts import PACKED, PARCELS, Counts, GramCounts, Sharding, Tally, pack
 from starmart.llm.tables import PROMPT_SHUFFLE_CLEANUP, columns_except, self_cleaning
-from starmart.llm.vocabulary import SHAPES, Vocabulary
+from starmart.llm.vocabulary import SHAPES, LargeVocabulary
 from starmart.llm.words import Words, as_written, count_words
-from starmart.operators.relational import add_up, union_all
-from starmart.operators.skew import join_skewed
+from starmart.operators.relational import union_all
 from starmart.session import session_settings
 from starmart.sources.scratch import materialize, scratch_scope
 
-# No symbol is 0, so n-grams of different orders are different integers.
-_BEGIN, _END, _FIRST_WORD = 1, 2, 3
-# Weights are whole multiples of this many nats, so their sums do not depend on row order.
-_WEIGHT_UNIT = 2.0**-20
+_BEGIN, _END, _FIRST_WORD = 0, 1, 2
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-_LEAST_HOT_USES = 4
 
 
 @dataclass(frozen=True)
-class GramCoder:
-    """Turns texts into n-grams."""
+class TextCoder:
+    """Turns texts into blocks of about ``block_size`` symbols."""
 
-    vocabulary: Vocabulary
+    vocabulary: LargeVocabulary
     order: int
+    block_size: int
 
-    @property
-    def bits(self) -> int:
-        """The width of one symbol."""
-        return (len(self.vocabulary) + _FIRST_WORD - 1).bit_length()
+    def symbols(self, texts: Sequence[str]) -> np.ndarray:
+        """The texts end to end, each between a full context of begin symbols and an end symbol."""
+        words = Words.of(texts, as_written())
+        bounds = offsets_of(words.counts + self.order)
+        symbols = np.full(bounds[-1], _BEGIN, np.int64)
+        places = np.arange(len(words.codes)) + (words.owners + 1) * self.order - 1
+        symbols[places] = self.vocabulary.symbols(words.vocabulary)[words.codes] + _FIRST_WORD
+        symbols[bounds[1:] - 1] = _END
+        return symbols
+
+    def blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        """From ``(own, text)``, the ``own`` values and the symbols of runs of whole rows."""
+        own, symbols, size = [], [], 0
+        for batch in batches:
+            for rows, texts in text_slices(batch["text"]):
+                own.append(batch["own"][rows])
+                symbols.append(self.symbols(texts))
+                if (size := size + len(symbols[-1])) >= self.block_size:
+                    yield pa.concat_arrays(own), np.concatenate(symbols)
+                    own, symbols, size = [], [], 0
+        if size:
+            yield pa.concat_arrays(own), np.concatenate(symbols)
 
-    def mask(self, order: int) -> int:
-        """What to AND an n-gram with to get its last ``order`` symbols."""
-        return (1 << self.bits * order) - 1
 
-    def opening(self, order: int) -> int:
-        """The context of this many begin symbols, in which every text starts."""
-        return sum(_BEGIN << self.bits * place for place in range(order))
+@dataclass(frozen=True)
+class Smoothing:
+    """What turns counts into probabilities."""
 
-    def grams(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The full n-gram that ends at each word and each end of text, and the texts' bounds."""
-        words = Words.of(texts, as_written())
-        symbols = self.vocabulary.symbols(words.vocabulary)[words.codes] + _FIRST_WORD
-        symbols = np.insert(symbols, words.bounds[1:], _END)
-        bounds = offsets_of(words.counts + 1)
-        position = np.arange(len(symbols)) - np.repeat(bounds[:-1], words.counts + 1)
-        grams = symbols.copy()
-        for back in range(1, self.order):
-            grams |= np.where(position >= back, np.roll(symbols, back), _BEGIN) << self.bits * back
-        return grams, bounds
+    tallies: list[Tally]
+    symbols: int
+    per_rare_word: float
+
+    def score(self, symbols: np.ndarray, orders: Iterator[Counts]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of words and the log probability of each text of a block."""
+        unigrams, total, (once, twice, *_) = self.tallies[0]
+        followers = once, twice, unigrams - once - twice
+        probability = np.full(len(symbols), 1 / self.symbols)
+        for counts, tally in zip(orders, self.tallies):
+            discounts = estimate_discounts(tally.counts_of_counts)
+            own = counts.count - np.take((0, *discounts), counts.count, mode="clip")
+            freed = sum(discount * number for discount, number in zip(discounts, followers))
+            # After an unseen context, the probability stays that of the order below.
+            np.divide(own + freed * probability, total, out=probability, where=total > 0)
+            total, *followers = (np.roll(column, 1) for column in counts[1:])
+
+        is_rare = (symbols >= _FIRST_WORD) & (symbols < _FIRST_WORD + SHAPES)
+        nats = np.log(probability) * (symbols != _BEGIN) + is_rare * self.per_rare_word
+        bounds = np.append(0, np.flatnonzero(symbols == _END) + 1)
+        return np.diff(bounds) - len(self.tallies), np.add.reduceat(nats, bounds[:-1])
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """A trained model: a stored table ``(gram, weight, uses)`` and a few constants, in nats."""
+    """A trained model."""
 
-    coder: GramCoder
-    weights: DataFrame
-    per_text: float
-    per_token: float
-    per_rare_word: float
+    coder: TextCoder
+    counts: GramCounts
+    smoothing: Smoothing
 
     @classmethod
-    def fit(cls, trusted: DataFrame, order: int = 3, words: int = 3_900) -> "KneserNeyModel":
-        """Train on every ``text``, with no n-gram pruned. Without any, the model is uniform.
-
-        The ``words`` most used words are symbols of their own. All symbols of an n-gram must fit
-        63 bits, which allows two million words for order 3 and 3,900 for order 5.
+    def fit(
+        cls, trusted: DataFrame, order: int = 3, words: int = 2_000_000, task_load: int = 1_000_000
+    ) -> "KneserNeyModel":
+        """Train on every ``text``; null is empty. Without any, the model is uniform.
+
+        Every word that is used twice is a symbol of its own. Should there be more than ``words``
+        of them, the least number of uses rises until they fit. The symbols of an n-gram must fit 63
+        bits, which allows two million words for order 3, 32,000 for order 4 and 3,900 for order 5.
+        ``task_load`` is about how many n-grams a shard or a block holds, and changes no result.
         """
-        texts = trusted.select(F.lit(0).alias("label"), "text")
-        with scratch_scope(), session_settings(trusted.sparkSession, PROMPT_SHUFFLE_CLEANUP):
-            counts = materialize(count_words(texts, as_written))
-            coder = GramCoder(Vocabulary.most_used(counts, words), order)
-            rare_words = counts.count() - (len(coder.vocabulary) - SHAPES)
-        if not 0 < coder.bits * order < 64:
+        spark, texts = trusted.sparkSession, trusted.select(F.lit(0).alias("label"), "text")
+        with scratch_scope(), session_settings(spark, PROMPT_SHUFFLE_CLEANUP):
+            used = materialize(count_words(texts, as_written))
+            vocabulary = LargeVocabulary.of_repeated_words(used, words)
+            distinct_words, all_words = used.agg(F.count("*"), F.sum("uses")).first()
+        bits = (len(vocabulary) + _FIRST_WORD - 1).bit_length()
+        if not 0 < bits * order < 64:
             raise ValueError(f"N-grams of order {order} over {words} words do not fit 63 bits.")
 
-        weights = _train(texts, coder)
-        openings = [coder.opening(length) for length in range(order)]
-        backoffs = dict(weights.where(F.col("gram").isin(openings)).drop("uses").collect())
-        per_token = backoffs.pop(0, 0) * _WEIGHT_UNIT - math.log(len(coder.vocabulary) + 1)
-        per_text = sum(backoffs.values()) * _WEIGHT_UNIT
-        return cls(coder, weights, per_text, per_token, -math.log1p(rare_words))
+        coder = TextCoder(vocabulary, order, task_load)
+        sharding = Sharding(order, bits, math.ceil((all_words or 1) / task_load))
+        counts = GramCounts.of(_count_longest(texts.toDF("own", "text"), coder, sharding), sharding)
+        per_rare_word = -math.log1p(distinct_words - (len(vocabulary) - SHAPES))
+        return cls(coder, counts, Smoothing(counts.tallies(), len(vocabulary) + 1, per_rare_word))
 
-    def score(self, docs: DataFrame, waves: int = 4, hot_grams: int = 1_000_000) -> DataFrame:
+    def score(self, docs: DataFrame, waves: int = 4) -> DataFrame:
         """Replace ``text`` with ``n_words`` and ``log_probability``, the end of text included.
 
-        Up to ``hot_grams`` of the most used n-grams are broadcast, since they would swamp their
-        partitions; all others are joined. The documents are dealt by ``doc_id`` into ``waves``
-        that are joined in turn, which divides the shuffle space needed. Neither changes a result.
+        The documents are dealt by ``doc_id`` into ``waves`` that are joined in turn, which divides
+        the shuffle space needed and changes no result. A null text is scored as an empty one.
         """
-        level = F.floor(4 * F.log2("uses"))
-        frequent = self.weights.where(F.col("uses") >= _LEAST_HOT_USES)
-        lowest, room = math.inf, hot_grams
-        for step, grams in sorted(frequent.groupBy(level).count().collect(), reverse=True):
-            if (room := room - grams) >= 0:
-                lowest = step
-        hot = frequent.where(level >= lowest).select("gram", "weight").toArrow()
-        local = (self.coder, pd.Index(hot["gram"].to_numpy()), hot["weight"].to_numpy())
-        shared = docs.sparkSession.sparkContext.broadcast(local)
-
-        wave_of = F.pmod(F.xxhash64("doc_id"), F.lit(waves)).alias("wave")
-        packed = docs.select(F.struct(columns_except(docs, ["text"])).alias("own"), "text", wave_of)
-        cold = self.weights.where(level < lowest).select("gram", "weight")
-        summed = union_all(
-            _sum_weights(packed.where(F.col("wave") == wave), cold, shared) for wave in range(waves)
-        )
-        log_probability = (
-            F.col("weight") * _WEIGHT_UNIT
-            + (F.col("n_words") + 1) * self.per_token
-            + F.col("rare_words") * self.per_rare_word
-            + self.per_text
-        )
-        own = F.col("own").dropFields("n_words", "log_probability")
-        return summed.withColumn("own", own).select(
-            "own.*", "n_words", log_probability.alias("log_probability")
+        coder = docs.sparkSession.sparkContext.broadcast(self.coder)
+        own = F.struct(columns_except(docs, ["text", "n_words", "log_probability"])).alias("own")
+        wave_of = F.pmod(F.xxhash64("doc_id"), F.lit(waves))
+        return union_all(
+            _score_wave(docs.where(wave_of == wave).select(own, "text"), coder, self)
+            for wave in range(waves)
         )
 
 
@@ -150,105 +150,31 @@ def estimate_discounts(counts_of_counts: Sequence[int]) -> tuple[float, ...]:
     return discounts if min(discounts) > 0 else _FALLBACK_DISCOUNTS
 
 
-@self_cleaning
-def _train(texts: DataFrame, coder: GramCoder) -> DataFrame:
-    """The weights of all orders. A context or suffix has at most a vocabulary of n-grams."""
-    counts = {coder.order: _count_grams(texts, coder)}
-    for order in range(coder.order - 1, 0, -1):
-        # Below the highest order, a count is the number of distinct symbols that precede.
-        suffix = F.col("gram").bitwiseAND(coder.mask(order)).alias("gram")
-        continued = counts[order + 1].groupBy(suffix)
-        counts[order] = materialize(
-            continued.agg(F.count("*").alias("count"), F.sum("uses").alias("uses"))
-        )
-
-    # The n-gram of no symbols stands for the uniform distribution.
-    lower = texts.sparkSession.range(1).select(
-        F.col("id").alias("gram"),
-        F.lit(1 / (len(coder.vocabulary) + 1)).alias("probability"),
-        F.lit(0).alias("weight"),
-        F.lit(0).cast("long").alias("uses"),
-    )
-    finished = []
-    for order in range(1, coder.order + 1):
-        discounted = _with_discounts(counts[order])
-        contexts = discounted.groupBy(F.shiftright("gram", coder.bits).alias("gram")).agg(
-            _in_units(F.log(F.sum("discount") / F.sum("count"))).alias("weight"),
-            F.lit(0).cast("long").alias("uses"),
-        )
-        both = lower.drop("probability").unionByName(contexts)
-        finished.append(add_up(both, ["gram"], ["weight", "uses"]))
-        lower = _interpolate(discounted, lower, coder, order)
-        if order < coder.order:
-            lower = materialize(lower)
-    weights = union_all([*finished, lower.drop("probability")])
-    return weights.withColumn("weight", F.col("weight").cast("int"))
-
-
-def _count_grams(texts: DataFrame, coder: GramCoder) -> DataFrame:
-    def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for _, part in text_slices(batch["text"]):
-                yield np.unique(coder.grams(part)[0], return_counts=True)
-
-    partial = map_batches(texts.select("text"), partial_counts, "gram long, uses long")
-    return materialize(add_up(partial, ["gram"], ["uses"])).withColumn("count", F.col("uses"))
+def _count_longest(texts: DataFrame, coder: TextCoder, sharding: Sharding) -> DataFrame:
+    """Parcels of each block's n-grams of the highest order, with their uses."""
+    shared = texts.sparkSession.sparkContext.broadcast(coder)
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for _, symbols in shared.value.blocks(batches):
+            *_, longest = sharding.grams(symbols)
+            grams, uses = np.unique(longest[symbols != _BEGIN], return_counts=True)
+            yield list(zip(*sharding.parcels(grams, uses)))
 
-def _with_discounts(counts: DataFrame) -> DataFrame:
-    counts_of_counts = counts.agg(*(F.count_if(F.col("count") == k) for k in (1, 2, 3, 4))).first()
-    once, twice, more = estimate_discounts(tuple(counts_of_counts))
-    discount = F.when(F.col("count") == 1, once).when(F.col("count") == 2, twice).otherwise(more)
-    return counts.withColumn("discount", discount)
-
-
-def _interpolate(counts: DataFrame, lower: DataFrame, coder: GramCoder, order: int) -> DataFrame:
-    """Each n-gram's ``probability``, and as ``weight`` its log ratio to the backed-off one."""
-    context = Window.partitionBy(F.shiftright("gram", coder.bits))
-    shares = counts.select(
-        "gram",
-        "uses",
-        ((F.col("count") - F.col("discount")) / F.sum("discount").over(context)).alias("own"),
-        (F.sum("discount").over(context) / F.sum("count").over(context)).alias("backoff"),
-    )
-    suffixes = lower.select(F.col("gram").alias("suffix"), F.col("probability").alias("lower"))
-    is_suffix = F.col("gram").bitwiseAND(coder.mask(order - 1)) == F.col("suffix")
-    return shares.join(suffixes, is_suffix).select(
-        "gram",
-        (F.col("backoff") * (F.col("own") + F.col("lower"))).alias("probability"),
-        _in_units(F.log1p(F.col("own") / F.col("lower"))).alias("weight"),
-        "uses",
-    )
-
-
-def _in_units(nats: Column) -> Column:
-    return F.rint(nats / _WEIGHT_UNIT).cast("int")
+    return map_batches(texts, count, PARCELS)
 
 
 @self_cleaning
-def _sum_weights(wave: DataFrame, cold: DataFrame, shared: Broadcast) -> DataFrame:
-    """Each row's ``own`` columns with its ``n_words``, ``rare_words`` and total ``weight``."""
-
-    def look_up_hot(texts: list[str]) -> Columns:
-        coder, hot_grams, hot_weights = shared.value
-        full, bounds = coder.grams(texts)
-        grams = full[:, None] & [coder.mask(order) for order in range(1, coder.order + 1)]
-        rare = (grams[:, 0] >= _FIRST_WORD) & (grams[:, 0] < _FIRST_WORD + SHAPES)
-        places, gram_bounds = hot_grams.get_indexer(grams.ravel()), bounds * coder.order
-        weights = np.append(hot_weights, 0)[places]
-        return (
-            np.diff(bounds) - 1,
-            np.diff(offsets_of(rare)[bounds]),
-            np.diff(offsets_of(weights)[gram_bounds]),
-            ragged(grams.ravel()[places < 0], offsets_of(places < 0)[gram_bounds]),
-        )
-
-    schema = "n_words long, rare_words long, hot_weight long, grams array<long>"
-    looked_up = annotate(wave.select("own", "text"), look_up_hot, schema).drop("text")
-    rows = materialize(looked_up.withColumn("row", F.monotonically_increasing_id()))
-    requests = rows.select("row", F.explode("grams").alias("gram"))
-    answers = add_up(join_skewed(requests, cold, ["gram"], "row"), ["row"], ["weight"])
-    weight = F.col("hot_weight") + F.coalesce("weight", F.lit(0))
-    return rows.join(answers, "row", "left").select(
-        "own", "n_words", "rare_words", weight.alias("weight")
-    )
+def _score_wave(wave: DataFrame, coder: Broadcast, model: KneserNeyModel) -> DataFrame:
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for own, symbols in coder.value.blocks(batches):
+            yield ragged(own, np.array([0, len(own)])), [pack([symbols])]
+
+    own_lists = wave.select(F.array("own").alias("own")).schema.toDDL()
+    gathered = map_batches(wave, gather, f"{own_lists}, packed {PACKED}")
+    # Blocks are stored with their numbers, so a repeated task cannot cut or number them anew.
+    blocks = materialize(gathered.withColumn("block", F.monotonically_increasing_id()))
+    schema = "n_words array<long>, log_probability array<double>"
+    scores = model.counts.join(blocks, model.smoothing.score, schema)
+    scored = blocks.select("block", "own").join(scores.hint("merge"), "block")
+    rows = scored.select(F.inline(F.arrays_zip("own", "n_words", "log_probability")))
+    return rows.select("own.*", "n_words", "log_probability")

@@ -3,8 +3,11 @@
 import sys
 from collections.abc import Sequence
 from functools import cache
+from itertools import repeat
 
 import numpy as np
+import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ _LETTER, _INITIAL_CAPITAL, _CAPITAL, _DIGIT, _PAUSE, _OUTCRY, _SIGN = (1 << n fo
 SHAPES = 2 * _SIGN
 """Symbols below this number are shapes, the others are words."""
 
+_SPARK_HASH_SEED = 42
+
 
 class Vocabulary:
     """Numbers words, keeping their case and punctuation."""
@@ -41,6 +46,38 @@ class Vocabulary:
         return np.where(known >= 0, known, _shapes(words))
 
 
+class LargeVocabulary:
+    """Numbers millions of words, which it knows by their 64-bit hashes, from the most used down."""
+
+    def __init__(self, hashes: np.ndarray):
+        self._hashes = pd.Index(hashes).unique()
+
+    @classmethod
+    def of_repeated_words(cls, counts: DataFrame, room: int) -> "LargeVocabulary":
+        """From a stored row per ``word``, all with two ``uses`` or as many more as leaves ``room``.
+
+        A histogram of the counts gives that cut-off, so no task has to rank the words.
+        """
+        histogram = counts.where("uses > 1").groupBy("uses").count().toArrow()
+        histogram = histogram.sort_by([("uses", "descending")])
+        overflowing = histogram["uses"].to_numpy()[histogram["count"].to_numpy().cumsum() > room]
+        kept = counts.where(F.col("uses") > int(overflowing.max(initial=1)))
+        words = kept.select("uses", F.xxhash64("word").alias("hash")).toArrow()
+        ranked = words.sort_by([("uses", "descending"), ("hash", "ascending")])
+        return cls(ranked["hash"].to_numpy())
+
+    def __len__(self) -> int:
+        return SHAPES + len(self._hashes)
+
+    def symbols(self, words: Sequence[str]) -> np.ndarray:
+        """The symbol of each of these non-empty words."""
+        hashes = map(xxhash.xxh64_intdigest, map(str.encode, words), repeat(_SPARK_HASH_SEED))
+        places = self._hashes.get_indexer(np.fromiter(hashes, np.uint64).view(np.int64))
+        symbols, unknown = places + SHAPES, np.flatnonzero(places < 0)
+        symbols[unknown] = _shapes([words[place] for place in unknown.tolist()])
+        return symbols
+
+
 def _shapes(words: Sequence[str]) -> np.ndarray:
     kinds = _character_kinds().take(code_points("".join(words)))
     starts = offsets_of(np.fromiter(map(len, words), np.int64, len(words)))[:-1]

@@ -2,13 +2,17 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from starmart.llm import queries
+from starmart.llm.gram_counts import Sharding
 from starmart.llm.kneser_ney import KneserNeyModel, estimate_discounts
 from starmart.llm.quality import classify_quality
-from starmart.llm.vocabulary import SHAPES
-from tests.llm.corpora import documents, odd_rows, prose
+from starmart.llm.vocabulary import SHAPES, LargeVocabulary
+from tests.llm.corpora import CLASHING, documents, odd_rows, prose
 
 RNG = random.Random(1)
 TRUSTED = [" ".join(prose(RNG, RNG.randint(0, 120), lang)) for lang in ["aa"] * 70 + ["bb"] * 5]
@@ -53,9 +57,9 @@ def test_discounts_by_hand():
     assert estimate_discounts([3, 0, 0, 0]) == (0.5, 1.0, 1.5)
 
 
-@pytest.mark.parametrize("order, hot_grams", [(2, 0), (4, 60)])
-def test_scores_match_the_textbook(spark, cluster_like, order, hot_grams):
-    model = KneserNeyModel.fit(documents(spark, TRUSTED), order, words=150)
+@pytest.mark.parametrize("order, words, task_load", [(2, 150, 9999), (3, 9999, 40), (4, 150, 500)])
+def test_scores_match_the_textbook(spark, cluster_like, order, words, task_load):
+    model = KneserNeyModel.fit(documents(spark, TRUSTED), order, words, task_load)
     vocabulary = model.coder.vocabulary
 
     def symbols(text):
@@ -67,13 +71,47 @@ def test_scores_match_the_textbook(spark, cluster_like, order, hot_grams):
     assert sum(textbook.probability((*context, one)) for one in everything) == pytest.approx(1)
 
     texts = [*TRUSTED[:3], " ".join(prose(random.Random(2), 300)), "ka", "", "NEW!! 12 %% " * 50]
-    scored = model.score(documents(spark, texts), waves=2, hot_grams=hot_grams).orderBy("doc_id")
+    scored = model.score(documents(spark, texts), waves=2).orderBy("doc_id")
     expected = [
         sum(math.log(textbook.probability(gram)) for gram in textbook.grams(symbols(text)))
-        + model.per_rare_word * sum(symbol < SHAPES for symbol in symbols(text))
+        + model.smoothing.per_rare_word * sum(symbol < SHAPES for symbol in symbols(text))
         for text in texts
     ]
-    assert [row.log_probability for row in scored.collect()] == pytest.approx(expected, rel=1e-5)
+    assert [row.log_probability for row in scored.collect()] == pytest.approx(expected, rel=1e-12)
+
+
+@pytest.mark.parametrize("room, known", [(10, "a ö 語 dd"), (3, "a ö"), (1, "a"), (0, "")])
+def test_repeated_words_are_symbols_and_ties_stay_together(spark, room, known):
+    uses = {"a": 9, "ö": 5, "語": 2, "dd": 2, "once": 1}
+    counts = spark.createDataFrame([*uses.items()], "word string, uses long").coalesce(1)
+    symbols = LargeVocabulary.of_repeated_words(counts, room).symbols([*uses, "unseen"])
+    assert [word for word, symbol in zip(uses, symbols) if symbol >= SHAPES] == known.split()
+    assert len(set(symbols)) >= len(known.split()) + 1 and symbols[-1] == symbols[-2]
+
+
+@given(st.lists(st.tuples(st.integers(0, 2**63 - 1), st.integers(0, 2**40)), min_size=1))
+@settings(deadline=None)
+def test_parcels_hold_every_gram_with_its_value(pairs):
+    sharding, found = Sharding(order=3, bits=21, shards=300), []
+    for _, packed in sharding.parcels(*np.array(sorted(dict(pairs).items())).T):
+        grams, (values,) = sharding.unwrap(packed)
+        found += zip(grams.tolist(), values.tolist())
+    assert sorted(found) == sorted(dict(pairs).items())
+
+
+def test_a_word_at_every_other_place_leaves_the_shards_even():
+    symbols = np.random.default_rng(1).integers(200, 50_000, 100_000)
+    symbols[::2] = 130
+    sharding = Sharding(order=3, bits=16, shards=20)
+    for grams in sharding.grams(symbols):
+        sizes = [len(part) for _, part in sharding.deal(np.unique(grams))]
+        assert len(sizes) == 20 and max(sizes) < 1.2 * min(sizes)
+
+
+def test_further_columns_pass_through_scoring(odd_docs, model):
+    rows = model.score(odd_docs, waves=1).collect()
+    assert {row[name] for row in rows for name in CLASHING} == {"mine"}
+    assert len({row.log_probability for row in rows if row.doc_id in (4, 5)}) == 1
 
 
 def test_each_language_loses_its_own_worst_tenth(spark, model):
