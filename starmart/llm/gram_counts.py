@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.batches import Columns, map_batches, sorted_by_group
 from starmart.llm.tables import self_cleaning
-from starmart.llm.words import distinct_values, scramble
+from starmart.llm.words import distinct_values
 from starmart.operators.relational import union_all
 
 PACKED = "struct<size: int, planes: array<array<binary>>>"
@@ -32,6 +32,8 @@ PARCELS = f"shard int, packed {PACKED}"
 _SHARDS = f"{PARCELS}, tally array<long>"
 _MESSAGES = f"block long, order int, {PARCELS}"
 _ROWS_AT_ONCE = 16
+# The multiplier of Fibonacci hashing.
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 def pack(columns: Sequence[np.ndarray]) -> dict:
@@ -59,14 +61,22 @@ class Counts(NamedTuple):
 
     count: np.ndarray
     """Its uses or, below the highest order, the number of distinct symbols that precede it."""
-    total: np.ndarray
-    """The sum of the counts of its followers: the longer n-grams whose context it is."""
     once: np.ndarray
-    """How many followers have a count of 1."""
+    """How many of its followers, the longer n-grams whose context it is, have a count of 1."""
     twice: np.ndarray
     """How many have a count of 2."""
     more: np.ndarray
     """How many have a higher count."""
+    surplus: np.ndarray
+    """By how much those counts exceed 3 in all. Unlike a plain total, this is mostly 0."""
+
+    def total(self) -> np.ndarray:
+        """The sum of the counts of its followers."""
+        return self.once + 2 * self.twice + 3 * self.more + self.surplus
+
+
+Found = Iterator[tuple[Counts, np.ndarray]]
+"""For each order from 1 up, a block's distinct n-grams, and which of them ends at each symbol."""
 
 
 class Tally(NamedTuple):
@@ -79,7 +89,11 @@ class Tally(NamedTuple):
 
 @dataclass(frozen=True)
 class Sharding:
-    """How n-grams of up to ``order`` symbols, each ``bits`` wide, are spread over ``shards``."""
+    """How n-grams of up to ``order`` symbols, each ``bits`` wide, are spread over ``shards``.
+
+    The shard is a hash of the context plus the last symbol, modulo ``shards``. It thus implies the
+    remainder of that symbol, and an n-gram's *key* within its shard keeps only the quotient.
+    """
 
     order: int
     bits: int
@@ -87,35 +101,44 @@ class Sharding:
 
     def grams(self, symbols: np.ndarray) -> Iterator[np.ndarray]:
         """For each order from 1 up, the n-gram that ends at every symbol."""
-        grams = np.zeros_like(symbols)
-        for _ in range(self.order):
-            grams = np.roll(grams, 1) << self.bits | symbols
-            yield grams
+        yield (grams := symbols)
+        for _ in range(1, self.order):
+            yield (grams := np.roll(grams, 1) << self.bits | symbols)
 
     def deal(self, grams: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each shard that gets any of these n-grams, and their places in ascending order."""
-        shards = scramble(grams.view(np.uint64)) % np.uint64(self.shards)
-        shards = shards.astype(np.min_scalar_type(self.shards))
+        sums = _short_hash(grams >> self.bits) + self._last(grams)
+        shards = (sums - sums // self.shards * self.shards).astype(np.min_scalar_type(self.shards))
         places = np.argsort(shards, kind="stable")
         for part in np.split(places, np.flatnonzero(np.diff(shards[places])) + 1):
             if len(part):
                 yield int(shards[part[0]]), part
 
     def parcels(self, grams: np.ndarray, *values: np.ndarray) -> Iterator[tuple[int, dict]]:
-        """Sorted, distinct n-grams and any columns of values, packed shard by shard."""
+        """The keys of sorted, distinct n-grams and any columns of values, shard by shard."""
         for shard, part in self.deal(grams):
-            yield shard, self.wrap(grams[part], [column[part] for column in values])
+            own = grams[part]
+            last = self._last(own)
+            yield shard, self.wrap(own - last + last // self.shards, [one[part] for one in values])
+
+    def restore(self, shard: int, keys: np.ndarray) -> np.ndarray:
+        """The n-grams that have these keys in this shard."""
+        quotients = self._last(keys)
+        remainders = (shard - _short_hash(keys >> self.bits)) % self.shards
+        return keys - quotients + (quotients * self.shards + remainders)
 
-    def wrap(self, grams: np.ndarray, values: Sequence[np.ndarray]) -> dict:
-        """Pack sorted n-grams with their values. Neighbouring contexts differ by little."""
-        steps = np.diff(grams >> self.bits, prepend=0)
-        return pack([steps, grams & (1 << self.bits) - 1, *values])
+    def wrap(self, keys: np.ndarray, values: Sequence[np.ndarray]) -> dict:
+        """Pack sorted keys with their values. Neighbouring contexts differ by little."""
+        return pack([np.diff(keys >> self.bits, prepend=0), self._last(keys), *values])
 
     def unwrap(self, packed: dict) -> tuple[np.ndarray, np.ndarray]:
-        """The n-grams and the values that were given to :meth:`wrap`."""
+        """The keys and the values that were given to :meth:`wrap`."""
         columns = unpack(packed)
         return columns[0].cumsum() << self.bits | columns[1], columns[2:]
 
+    def _last(self, grams: np.ndarray) -> np.ndarray:
+        return grams & (1 << self.bits) - 1
+
 
 @dataclass(frozen=True)
 class GramCounts:
@@ -141,15 +164,11 @@ class GramCounts:
         return [found.get(n + 1, Tally(0, 0, (0,) * 4)) for n in range(self.sharding.order)]
 
     def join(
-        self,
-        blocks: DataFrame,
-        finish: Callable[[np.ndarray, Iterator[Counts]], tuple],
-        schema: str,
+        self, blocks: DataFrame, finish: Callable[[np.ndarray, Found], tuple], schema: str
     ) -> DataFrame:
         """Look up every n-gram of stored ``(block, packed)`` rows, each a column of symbols.
 
-        ``finish`` gets a block's symbols and, for each order from 1 up, the counts of the n-grams
-        that end at them. The result has ``block`` and the row of ``schema`` that it returns.
+        The result has ``block`` and the row of ``schema`` that ``finish(symbols, found)`` returns.
         A task holds one shard or one block at a time, however many requests the shard gets.
         """
         sharding = self.sharding
@@ -174,12 +193,12 @@ class GramCounts:
 def _add_up(parcels: DataFrame, sharding: Sharding) -> DataFrame:
     def add(rows: Iterator[dict]) -> Iterator[tuple]:
         for shard, own in groupby(rows, itemgetter("shard")):
-            grams, values = map(np.hstack, zip(*(sharding.unwrap(row["packed"]) for row in own)))
-            grams, values = _summed(grams, values)
+            keys, values = map(np.hstack, zip(*(sharding.unwrap(row["packed"]) for row in own)))
+            keys, values = _summed(keys, values)
             counts = values[0]
             rare = np.bincount(counts.clip(max=5), minlength=5)[1:5]
             tally = np.array([np.count_nonzero(counts), counts.sum(), *rare])
-            yield shard, sharding.wrap(grams, values), tally
+            yield shard, sharding.wrap(keys, values), tally
 
     return _map_rows(sorted_by_group(parcels, ["shard"]), add, _SHARDS)
 
@@ -187,20 +206,37 @@ def _add_up(parcels: DataFrame, sharding: Sharding) -> DataFrame:
 def _shorten(sharding: Sharding, order: int, longer: Iterator[dict]) -> Iterator[tuple]:
     """What the n-grams of the next higher order add to their suffixes and to their contexts."""
     for row in longer:
-        grams, (counts, *_) = sharding.unwrap(row["packed"])
-        grams, counts = grams[counts > 0], counts[counts > 0]
+        keys, (counts, *_) = sharding.unwrap(row["packed"])
+        grams, counts = sharding.restore(row["shard"], keys[counts > 0]), counts[counts > 0]
         suffixes, contexts = grams & (1 << sharding.bits * order) - 1, grams >> sharding.bits
-        following = np.concatenate([np.zeros_like(counts), counts])
-        values = Counts(following == 0, following, following == 1, following == 2, following > 2)
+        after = np.concatenate([np.zeros_like(counts), counts])
+        values = Counts(after == 0, after == 1, after == 2, after > 2, (after - 3).clip(0))
         shorter, sums = _summed(np.concatenate([suffixes, contexts]), values)
         yield from sharding.parcels(shorter, *sums)
 
 
+def _short_hash(values: np.ndarray) -> np.ndarray:
+    return (values.view(np.uint64) * _GOLDEN_RATIO >> np.uint64(32)).view(np.int64)
+
+
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct values, the places that sort all, and the last of these for each one."""
+    place_bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + place_bits < 64:
+        # Sorting values that carry their place is several times faster than sorting places.
+        tagged = values << place_bits | np.arange(len(values))
+        tagged.sort()
+        places, ordered = tagged & (1 << place_bits) - 1, tagged >> place_bits
+    else:
+        places = np.argsort(values)
+        ordered = values[places]
+    ends = np.flatnonzero(ordered != np.append(ordered[1:], -1))
+    return ordered[ends], places, ends
+
+
 def _summed(grams: np.ndarray, values: Iterable[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
-    places = np.argsort(grams)
-    ends = np.flatnonzero(np.diff(grams[places], append=-1))
-    sums = [np.diff(column[places].cumsum()[ends], prepend=0) for column in values]
-    return grams[places[ends]], sums
+    distinct, places, ends = _runs(grams)
+    return distinct, [np.diff(column[places].cumsum()[ends], prepend=0) for column in values]
 
 
 def _ask(sharding: Sharding, blocks: Iterator[dict]) -> Iterator[tuple]:
@@ -224,16 +260,21 @@ def _answer(sharding: Sharding, rows: Iterator[dict]) -> Iterator[tuple]:
             yield request["block"], order, shard, pack(found)
 
 
-def _spread_answers(sharding: Sharding, symbols: np.ndarray, rows: list[dict]) -> Iterator[Counts]:
+def _spread_answers(sharding: Sharding, symbols: np.ndarray, rows: list[dict]) -> Found:
     answers = {(row["order"], row["shard"]): row["packed"] for row in rows}
     for order, grams in enumerate(sharding.grams(symbols), 1):
-        distinct, places = np.unique(grams, return_inverse=True)
+        distinct, places, ends = _runs(grams)
         values = np.zeros((len(Counts._fields), len(distinct)), np.int64)
+        answer_of_distinct, start = np.empty(len(distinct), np.int32), 0
         for shard, part in sharding.deal(distinct):
+            stop = start + len(part)
             if (order, shard) in answers:
-                for column, found in zip(values, unpack(answers[order, shard])):
-                    column[part] = found
-        yield Counts(*values.take(places, axis=1))
+                found = unpack(answers[order, shard])
+                values[: len(found), start:stop] = found
+            answer_of_distinct[part], start = np.arange(start, stop), stop
+        answer_of_symbol = np.empty(len(symbols), np.int32)
+        answer_of_symbol[places] = np.repeat(answer_of_distinct, np.diff(ends, prepend=-1))
+        yield Counts(*values), answer_of_symbol
 
 
 def _map_rows(

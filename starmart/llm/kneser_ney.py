@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import Columns, map_batches, offsets_of, ragged, text_slices
-from starmart.llm.gram_counts import PACKED, PARCELS, Counts, GramCounts, Sharding, Tally, pack
+from starmart.llm.gram_counts import PACKED, PARCELS, Found, GramCounts, Sharding, Tally, pack
 from starmart.llm.tables import PROMPT_SHUFFLE_CLEANUP, columns_except, self_cleaning
 from starmart.llm.vocabulary import SHAPES, LargeVocabulary
 from starmart.llm.words import Words, as_written, count_words
@@ -72,18 +72,20 @@ class Smoothing:
     symbols: int
     per_rare_word: float
 
-    def score(self, symbols: np.ndarray, orders: Iterator[Counts]) -> tuple[np.ndarray, np.ndarray]:
+    def score(self, symbols: np.ndarray, found: Found) -> tuple[np.ndarray, np.ndarray]:
         """The number of words and the log probability of each text of a block."""
         unigrams, total, (once, twice, *_) = self.tallies[0]
-        followers = once, twice, unigrams - once - twice
+        discounts = [estimate_discounts(tally.counts_of_counts) for tally in self.tallies]
+        freed = np.dot(discounts[0], (once, twice, unigrams - once - twice))
         probability = np.full(len(symbols), 1 / self.symbols)
-        for counts, tally in zip(orders, self.tallies):
-            discounts = estimate_discounts(tally.counts_of_counts)
-            own = counts.count - np.take((0, *discounts), counts.count, mode="clip")
-            freed = sum(discount * number for discount, number in zip(discounts, followers))
+        for order, (counts, ending_here) in enumerate(found, 1):
+            own = counts.count - np.take((0, *discounts[order - 1]), counts.count, mode="clip")
             # After an unseen context, the probability stays that of the order below.
-            np.divide(own + freed * probability, total, out=probability, where=total > 0)
-            total, *followers = (np.roll(column, 1) for column in counts[1:])
+            np.divide(own[ending_here] + freed * probability, total, probability, where=total > 0)
+            if order < len(discounts):
+                context, (first, second, third) = np.roll(ending_here, 1), discounts[order]
+                freed = (first * counts.once + second * counts.twice + third * counts.more)[context]
+                total = counts.total()[context]
 
         is_rare = (symbols >= _FIRST_WORD) & (symbols < _FIRST_WORD + SHAPES)
         nats = np.log(probability) * (symbols != _BEGIN) + is_rare * self.per_rare_word

@@ -93,9 +93,9 @@ def test_repeated_words_are_symbols_and_ties_stay_together(spark, room, known):
 @settings(deadline=None)
 def test_parcels_hold_every_gram_with_its_value(pairs):
     sharding, found = Sharding(order=3, bits=21, shards=300), []
-    for _, packed in sharding.parcels(*np.array(sorted(dict(pairs).items())).T):
-        grams, (values,) = sharding.unwrap(packed)
-        found += zip(grams.tolist(), values.tolist())
+    for shard, packed in sharding.parcels(*np.array(sorted(dict(pairs).items())).T):
+        keys, (values,) = sharding.unwrap(packed)
+        found += zip(sharding.restore(shard, keys).tolist(), values.tolist())
     assert sorted(found) == sorted(dict(pairs).items())
 
 
