@@ -5,6 +5,7 @@ on an agenda ordered by that piece's score, leftmost first among equals. The bes
 the pairs that it forms with its neighbours are added, and so on until the agenda is empty.
 
 No piece reaches across the start of a word, so each distinct word is merged once and remembered.
+Short words are merged many at a time (:mod:`starmart.llm.agendas`); others have a heap each.
 The new words of every Arrow batch are checked against the sentencepiece library, which also reads
 the model file and applies its text normalisation.
 """
@@ -14,7 +15,7 @@ import os
 from array import array
 from collections.abc import Callable, Iterator, Sequence
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from itertools import compress, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
+from starmart.llm.agendas import MergeTable
 from starmart.llm.batches import Columns, annotate, offsets_of, ragged, with_computed
 from starmart.llm.words import code_points, encode_spans
 
@@ -32,6 +34,7 @@ _WORD_MARK = "▁"
 _REMEMBERED_BYTES = 120_000_000
 _BYTES_PER_ENTRY = 160
 _DECODED_AT_ONCE = 500
+_SHORT_WORD = 40
 
 # SentencePiece replaces each byte of a broken UTF-8 sequence, where Python replaces the sequence.
 codecs.register_error(
@@ -52,6 +55,7 @@ class PieceTokenizer:
         scores = {piece: library.get_score(n) for piece, n in self._ids.items()}
         places = {score: place for place, score in enumerate(sorted({*scores.values()})[::-1], 1)}
         self._ranks = {piece: places[score] for piece, score in scores.items()}
+        self._merges = MergeTable(self._ids, self._ranks)
         self._words_are_separate = not any(_WORD_MARK in p.lstrip(_WORD_MARK) for p in self._ids)
         self._adds_word_mark = library.normalize("a").startswith(_WORD_MARK)
         self._is_marked = np.array([piece.startswith(_WORD_MARK) for piece in pieces])
@@ -141,7 +145,7 @@ class PieceTokenizer:
         packed = list(map(self._remembered.get, words))
         missing = [place for place, ids in enumerate(packed) if ids is None]
         spelled = [words[place].decode("utf-32-le") for place in missing]
-        encoded = [self._ids_of_symbols(self.merge(word)) for word in spelled]
+        encoded = self._merge_all(spelled)
         self._check(spelled, encoded)
         for place, ids in zip(missing, encoded):
             packed[place] = self._remembered[words[place]] = array("i", ids).tobytes()
@@ -149,6 +153,15 @@ class PieceTokenizer:
         lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
         return ragged(np.frombuffer(b"".join(packed), np.int32), offsets_of(lengths))
 
+    def _merge_all(self, words: list[str]) -> list[list[int]]:
+        is_spelled = self._merges.characters.issuperset
+        is_plain = [len(word) <= _SHORT_WORD and is_spelled(word) for word in words]
+        together = iter(self._merges.merge(list(compress(words, is_plain))))
+        return [
+            next(together) if plain else self._ids_of_symbols(self.merge(word))
+            for word, plain in zip(words, is_plain)
+        ]
+
     def _ids_of_symbols(self, symbols: list[str]) -> list[int]:
         ids = list(map(self._ids.get, symbols))
         if None not in ids:

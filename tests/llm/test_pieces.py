@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from starmart.llm import pieces, queries
+from starmart.llm.agendas import MergeTable
 from starmart.llm.pieces import DEFAULT_MODEL, PieceTokenizer, decode_ids, encode_texts
 from tests.llm.corpora import odd_rows
 from tests.support import assert_same_rows, plan_of
@@ -51,6 +52,9 @@ def test_a_very_long_word_and_a_full_memory(tokenizer, library, monkeypatch):
 
 def test_a_difference_from_the_library_is_noticed(tokenizer):
     with mock.patch.object(tokenizer, "merge", list), pytest.raises(ValueError, match="merge-type"):
+        tokenizer.encode(["unremembered" * 5])
+    wrong = mock.patch.object(MergeTable, "merge", return_value=[[5]])
+    with wrong, pytest.raises(ValueError, match="merge-type"):
         tokenizer.encode(["unremembered"])
 
 
