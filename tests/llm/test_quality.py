@@ -145,3 +145,11 @@ def test_the_query_agrees_with_the_quality_labels(spark, medium_data, duck):
     kept = dict(queries.perplexity_quality(spark, medium_data).select("doc_id", "kept").collect())
     outcomes = Counter((good, kept[n]) for n, good in duck("SELECT doc_id, quality FROM labels"))
     assert outcomes[1, False] <= 0.01 * outcomes[1, True] and outcomes[0, False] > outcomes[0, True]
+
+
+def test_good_documents_stay_without_having_been_trained_on(spark, medium_data):
+    docs, labels = (queries.read_table(spark, medium_data, one) for one in ("documents", "labels"))
+    trusted = docs.join(labels.where("quality = 1 AND doc_id % 3 > 0"), "doc_id", "left_semi")
+    judged = classify_quality(docs, KneserNeyModel.fit(trusted)).join(labels, "doc_id")
+    outcomes = Counter(judged.where("doc_id % 3 = 0").select("quality", "kept").collect())
+    assert outcomes[1, False] <= 0.02 * outcomes[1, True] and outcomes[0, False] > outcomes[0, True]
