@@ -8,6 +8,10 @@ p-Stable Distributions"). Vectors that share a bucket are then compared exactly.
 Only ids are shuffled to count the buckets, and only vectors with company are sent to theirs. Large
 buckets are compared in tiles, never cut short. A pair counts in the first table that brings it
 together, so links are counted without listing or deduplicating pairs.
+
+A *crowd* of near copies would fill a bucket of every table. Vectors within half the threshold's
+angle of a crowd's centre all link with each other, by the triangle inequality. Those links are
+counted, and in its buckets a crowd is compared only with the other vectors.
 """
 
 import math
@@ -21,7 +25,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import Columns, Group, map_groups, ragged, with_computed
-from starmart.llm.links import LINK_SUMMARY, assign_groups, classes_of_copies, summarise_links, tile
+from starmart.llm.links import (
+    LINK_SUMMARY,
+    assign_groups,
+    classes_of_copies,
+    summarise_cliques,
+    summarise_links,
+    tile,
+)
 from starmart.llm.tables import one_row_per_id, self_cleaning
 from starmart.operators.skew import join_groups
 from starmart.sources.scratch import materialize
@@ -32,6 +43,11 @@ _HASHED_AT_ONCE = 1_000_000
 # On this grid, projections are exact in double precision and so the same in every task.
 _GRID = 2.0**20
 
+# Crowds are looked for among this many vectors. One that is overlooked is compared in full.
+_SCOUTS = 500
+_NO_CROWD = -1
+_ROUNDING_MARGIN = 1e-9
+
 
 @dataclass(frozen=True)
 class StableHashes:
@@ -91,17 +107,22 @@ def near_duplicate_vectors(
         _digest().alias("digest"),
     )
     classes = materialize(classes_of_copies(items, "label", "embedding"))
-    most = classes.groupBy("label").count().agg(F.max("count")).first()[0]
+    most, total = classes.groupBy("label").count().agg(F.max("count"), F.sum("count")).first()
     hashes = StableHashes.tuned(threshold, recall, most or 0, seed)
+    crowded = (most or 0) > tile_size
+    centres = _crowd_centres(classes, threshold, tile_size / total) if crowded else []
+    classes = _with_crowds(classes, centres, threshold)
 
     gathered = _shared_buckets(classes, hashes).join(classes.drop("digest"), "id")
-    tiled = tile(gathered, F.ceil(F.col("count") / tile_size))
-    summaries = map_groups(
-        tiled.withColumn("length", F.size("embedding")).drop("count"),
+    tiled = tile(gathered, *(F.ceil(F.col(rows) / tile_size) for rows in ("others", "in_core")))
+    compared = map_groups(
+        tiled.withColumn("length", F.size("embedding")).drop("others", "in_core"),
         ["bucket", "table", "label", "length", "tile_pair"],
         partial(_link_bucket, hashes, threshold),
         LINK_SUMMARY,
     )
+    in_crowds = classes.where(F.col("crowd") != _NO_CROWD)
+    summaries = compared.unionByName(summarise_cliques(in_crowds, "label", "crowd"))
     groups = assign_groups(materialize(items.select("id", "digest")), classes, summaries)
     return groups.withColumnRenamed("id", "vec_id")
 
@@ -115,32 +136,69 @@ def _digest() -> Column:
     return F.when(usable, F.concat_ws(":", *halves))
 
 
+def _crowd_centres(classes: DataFrame, threshold: float, least_share: float) -> list[np.ndarray]:
+    """The mean directions of clusters that seem to hold more than this share of the vectors."""
+    scouts = classes.orderBy(F.xxhash64("id"), "id").limit(_SCOUTS).toArrow()["embedding"]
+    centres, least = [], max(2, least_share * len(scouts))
+    for _, units in _unit_vectors(scouts.combine_chunks(), _SCOUTS):
+        close = units @ units.T >= threshold
+        while (sizes := close.sum(axis=1)).max() > least:
+            crowd = np.flatnonzero(close[sizes.argmax()])
+            centres.extend(_normalised(units[crowd].sum(axis=0, keepdims=True)))
+            close[crowd] = close[:, crowd] = False
+    return centres
+
+
+def _with_crowds(classes: DataFrame, centres: list[np.ndarray], threshold: float) -> DataFrame:
+    """Add ``crowd``: the number of the first centre within half the threshold's angle, if any."""
+    if not centres:
+        return classes.withColumn("crowd", F.lit(_NO_CROWD))
+    least_cosine = math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN
+
+    def first_centres(column: pa.Array) -> Iterator[Columns]:
+        crowds = np.full(len(column), _NO_CROWD)
+        for rows, units in _unit_vectors(column, _SCOUTS):
+            for number, centre in reversed(list(enumerate(centres))):
+                if len(centre) == units.shape[1]:
+                    crowds[rows[units @ centre >= least_cosine]] = number
+        yield [crowds]
+
+    return materialize(with_computed(classes, "embedding", first_centres, "crowd int"))
+
+
 def _shared_buckets(classes: DataFrame, hashes: StableHashes) -> DataFrame:
-    """``(bucket, table, id, count)`` for the buckets that hold more than one vector."""
+    """``(bucket, table, id, core)`` for the buckets in which there is something to compare.
+
+    A bucket's core is its largest crowd. ``in_core`` and ``others`` count the bucket's vectors.
+    """
 
     def bucket_keys(column: pa.Array) -> Iterator[Columns]:
-        embeddings = column.to_numpy(zero_copy_only=False)
-        lengths = column.value_lengths().to_numpy()
-        keys = np.empty((len(embeddings), hashes.tables), np.int64)
+        keys = np.empty((len(column), hashes.tables), np.int64)
         step = max(1, _HASHED_AT_ONCE // (hashes.tables * hashes.hashes_per_table))
-        for length in np.unique(lengths):
-            alike = np.flatnonzero(lengths == length)
-            for rows in np.split(alike, range(step, len(alike), step)):
-                keys[rows] = hashes.keys(_normalised(embeddings[rows]))
+        for rows, units in _unit_vectors(column, step):
+            keys[rows] = hashes.keys(units)
         yield [ragged(keys.ravel(), np.arange(len(keys) + 1) * hashes.tables)]
 
     keyed = with_computed(classes, "embedding", bucket_keys, "keys array<long>")
-    entries = keyed.select("id", "label", F.posexplode("keys").alias("table", "key")).select(
-        "id", "table", F.xxhash64("label", "table", "key").alias("bucket")
+    entries = keyed.select("*", F.posexplode("keys").alias("table", "key")).select(
+        "id", "crowd", "table", F.xxhash64("label", "table", "key").alias("bucket")
+    )
+    crowds = entries.where(F.col("crowd") != _NO_CROWD).groupBy("bucket", "crowd").count()
+    cores = crowds.groupBy("bucket").agg(
+        F.max_by("crowd", "count").alias("largest"), F.max("count").alias("in_core")
+    )
+    buckets = entries.groupBy("bucket").count().where("count > 1").join(cores, "bucket", "left")
+    shared = materialize(buckets.fillna({"in_core": 0}).where("count > in_core"))
+    return join_groups(entries, shared, ["bucket"], "id", "count").selectExpr(
+        "bucket", "table", "id", "crowd <=> largest AS core", "in_core", "count - in_core AS others"
     )
-    shared = materialize(entries.groupBy("bucket").count().where("count > 1"))
-    return join_groups(entries, shared, ["bucket"], "id", "count")
 
 
 def _link_bucket(hashes: StableHashes, threshold: float, bucket: Group) -> Columns | None:
-    units, side = _normalised(bucket["embedding"]), bucket["side"]
+    units, side, crowd = _normalised(bucket["embedding"]), bucket["side"], bucket["crowd"]
     left, right = np.nonzero(units @ units.T >= threshold)
-    meet = (left < right) & ((side[left] & side[right]) == 0)
+    uncounted = (crowd[left] != crowd[right]) | (crowd[left] == _NO_CROWD)
+    meet = (left < right) & ((side[left] & side[right]) == 0) & uncounted
     left, right = left[meet], right[meet]
     if not len(left):
         return None
@@ -152,6 +210,15 @@ def _link_bucket(hashes: StableHashes, threshold: float, bucket: Group) -> Colum
     return summarise_links(bucket["id"], bucket["copies"], left, right)
 
 
+def _unit_vectors(column: pa.Array, at_once: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of some equally long vectors at a time, and those vectors as a unit matrix."""
+    embeddings, lengths = column.to_numpy(zero_copy_only=False), column.value_lengths().to_numpy()
+    for length in np.unique(lengths):
+        alike = np.flatnonzero(lengths == length)
+        for rows in np.split(alike, range(at_once, len(alike), at_once)):
+            yield rows, _normalised(embeddings[rows])
+
+
 def _normalised(embeddings: np.ndarray) -> np.ndarray:
     matrix = np.array(list(embeddings), np.float64)
     matrix /= np.abs(matrix).max(axis=1, keepdims=True)  # Squares neither overflow nor vanish.

@@ -2,8 +2,8 @@
 
 Every link between different sets is found by the pivot join of :mod:`starmart.llm.voronoi`.
 Pivots alone cannot divide a corpus, though, because nearly all documents are at distance 1 from
-nearly all others. So the join starts from *neighbourhoods*: regions between which, provably, no
-link exists. Two steps find them, and neither can lose a link.
+nearly all others. So the join starts from *neighbourhoods*: regions such that, provably, any two
+partners share one. Three steps find them, and none can lose a link.
 
 1. A document shares at least ``threshold`` of its shingles with any partner. If more than the
    rest occur in no other document, it is a neighbourhood of its own. Counting a fixed part of the
@@ -11,6 +11,8 @@ link exists. Two steps find them, and neither can lose a link.
 2. Among the others, order each set from its rarest shingle to its commonest. Partners have a
    common shingle within the first ``1 - threshold`` of both sets, so documents that are connected
    through such shingles form a neighbourhood. Boilerplate comes last and connects nothing.
+3. Revisions and quotations can string very many unrelated documents into one neighbourhood. Where
+   that is cheaper, it gives way to small, overlapping ones: the holders of each such shingle.
 """
 
 from fractions import Fraction
@@ -23,13 +25,16 @@ from pyspark.sql import functions as F
 from starmart.llm.batches import Columns, annotate
 from starmart.llm.links import assign_groups, classes_of_copies, components
 from starmart.llm.tables import broadcast_if_few, one_row_per_id, self_cleaning, without_documents
-from starmart.llm.voronoi import join_regions
+from starmart.llm.voronoi import join_regions, set_load, tiled_load
 from starmart.llm.words import shingle_sets
+from starmart.operators.relational import add_up
 from starmart.operators.skew import join_groups
 from starmart.sources.scratch import materialize
 
 # How many times the share of shingles that must be private is examined in the first step.
 _EXAMINED_PER_NEEDED = 1.6
+# Overlapping neighbourhoods must leave at most this share of the load of the one they replace.
+_USEFUL_OVERLAP = 0.5
 
 
 def near_duplicate_groups(
@@ -76,7 +81,8 @@ def _groups(docs: DataFrame, shingle_words: int, threshold: float, task_load: in
     )
     sets = materialize(shingled.drop("text"))
 
-    members = materialize(sets.join(broadcast_if_few(_neighbourhoods(sets, exact)), "id"))
+    regions = broadcast_if_few(_neighbourhoods(sets, exact, task_load), listed="regions")
+    members = materialize(sets.join(regions, "id"))
     items = outlines.select("id", "digest", F.col("size").alias("n_shingles"))
     groups = assign_groups(items, classes, join_regions(members, exact, task_load))
     return groups.withColumnRenamed("id", "doc_id")
@@ -110,8 +116,30 @@ def _outlines(texts: DataFrame, shingle_words: int, threshold: float) -> DataFra
 
 
 @self_cleaning
-def _neighbourhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """``(id, region)`` such that all partners of a set are in its region. Loners get no row.
+def _neighbourhoods(sets: DataFrame, threshold: Fraction, task_load: int) -> DataFrame:
+    """``(id, regions)`` such that any two partners share a region. Loners get no row."""
+    ties = materialize(_ties(sets, threshold))
+    edges = ties.select("id", F.explode("hubs").alias("hub")).where("id != hub")
+    members = materialize(ties.join(components(edges), "id"))
+    loose = materialize(_loose_components(members, task_load))
+    judged = join_groups(members, loose, ["component"], "id", "rows", "left")
+    regions = F.when(F.col("rows").isNull(), F.array("component")).otherwise(F.col("hubs"))
+    return judged.select("id", regions.alias("regions"))
+
+
+def _loose_components(members: DataFrame, task_load: int) -> DataFrame:
+    """``(component, rows)`` of those that are cheaper to join hub by hub than as a whole."""
+    load = tiled_load(F.sum(set_load(task_load)), task_load)
+    whole = members.groupBy("component").agg(load.alias("whole"), F.count("*").alias("rows"))
+    tied = members.select("component", "size", F.explode("hubs").alias("hub"))
+    hubs = tied.groupBy("component", "hub").agg(load.alias("by_hub"))
+    both = whole.join(add_up(hubs, ["component"], ["by_hub"]), "component")
+    cheaper = F.col("by_hub") <= _USEFUL_OVERLAP * F.col("whole")
+    return both.where(cheaper).select("component", "rows")
+
+
+def _ties(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """``(id, size, hubs)`` such that any two partners share a hub.
 
     A shingle's *hub* is the smallest set that has it. Rather than to each other, sets are connected
     to the hubs of their rare shingles, so a shingle in n sets makes n edges.
@@ -125,5 +153,5 @@ def _neighbourhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
     # A set's rarest common shingle with a partner has their whole overlap from itself onwards.
     commonest_first = Window.partitionBy("id").orderBy(F.desc("docs"), F.desc("hub"))
     placed = tallies.withColumn("onwards", F.sum("count").over(commonest_first))
-    edges = placed.where(F.col("onwards") >= _least_overlap(threshold)).where("id != hub")
-    return components(materialize(edges.select("id", "hub").distinct())).toDF("id", "region")
+    rare = placed.where(F.col("onwards") >= _least_overlap(threshold))
+    return rare.groupBy("id", "size").agg(F.sort_array(F.collect_set("hub")).alias("hubs"))

@@ -1,4 +1,4 @@
-"""What the similarity joins share: classes of copies, tiles, and turning links into groups.
+"""What the similarity joins share: copies, cliques, tiles, and turning links into groups.
 
 Links are never listed. The task that finds some reduces them to one row per linked item, which
 names the smallest item it reaches there and counts its links, so output stays linear.
@@ -37,21 +37,36 @@ def classes_of_copies(items: DataFrame, *shared: str) -> DataFrame:
     )
 
 
-def tile(rows: DataFrame, tiles: Column) -> DataFrame:
-    """Deal a group that is too large for one task into ``tiles`` parts, and pair up the parts.
+def tile(rows: DataFrame, tiles: Column, core_tiles: Column) -> DataFrame:
+    """Deal a group that is too large for one task into parts, and pair up the parts.
 
-    Adds ``tile_pair`` and the bit mask ``side``. Any two rows of the group meet in exactly one
-    tile pair with no common bit in their sides.
+    Rows marked as ``core`` are known to link with each other. They fill ``core_tiles`` parts, which
+    meet only the ``tiles`` parts of the other rows. Adds ``tile_pair`` and the bit mask ``side``.
+    Any two rows that are not both of the core meet in exactly one tile pair with no common bit in
+    their sides.
     """
-    tiles = tiles.cast("long")
-    own, other = F.pmod(F.xxhash64("id"), tiles), F.col("other_tile")
-    paired = rows.withColumn("other_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    tiles, core_tiles, core = tiles.cast("long"), core_tiles.cast("long"), F.col("core")
+    place = F.pmod(F.xxhash64("id"), F.when(core, core_tiles).otherwise(tiles))
+    own, other = F.when(core, tiles).otherwise(0) + place, F.col("other_tile")
+    partners = F.when(core, tiles).otherwise(tiles + core_tiles)
+    others = F.when(partners > 0, F.sequence(F.lit(0), partners - 1))
+    paired = rows.withColumn("other_tile", F.explode(others))
     return paired.withColumns(
         {
-            "tile_pair": F.least(own, other) * tiles + F.greatest(own, other),
+            "tile_pair": F.least(own, other) * (tiles + core_tiles) + F.greatest(own, other),
             "side": F.when(own < other, 1).when(own > other, 2).otherwise(0),
         }
-    ).drop("other_tile")
+    ).drop("other_tile", "core")
+
+
+def summarise_cliques(members: DataFrame, *clique: str) -> DataFrame:
+    """Rows of ``LINK_SUMMARY`` for stored items that link with all that have their ``clique``."""
+    members = members.select(*clique, "id", "copies")
+    cliques = members.groupBy(*clique).agg(
+        F.min("id").alias("hub"), F.sum("copies").alias("items"), F.count("*").alias("rows")
+    )
+    sized = join_groups(members, materialize(cliques), clique, "id", "rows")
+    return sized.select("id", "hub", (F.col("items") - F.col("copies")).alias("links"))
 
 
 def summarise_links(

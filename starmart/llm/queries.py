@@ -48,8 +48,9 @@ def fit_mixture(docs: DataFrame, labels: DataFrame) -> Mixture:
     """Fit ``MIXTURE_TARGETS``. The domains are good text of each language, and low-quality text."""
     rated = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).dropna()
     domain = F.when(F.col("quality") == 0, LOW_QUALITY).otherwise(F.col("lang"))
-    labelled = join_labels(docs.select("doc_id", "text", "lang"), rated).withColumn("domain", domain)
-    return Mixture.fit(docs, DomainClassifier.fit(labelled), MIXTURE_TARGETS)
+    labelled = join_labels(docs.select("doc_id", "text", "lang"), rated)
+    classifier = DomainClassifier.fit(labelled.withColumn("domain", domain))
+    return Mixture.fit(docs, classifier, MIXTURE_TARGETS)
 
 
 def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,13 +60,15 @@ def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     return latest_per_key(whole, [F.col("row")[key]], order).select("row.*")
 
 
-def broadcast_if_few(narrow: DataFrame) -> DataFrame:
+def broadcast_if_few(narrow: DataFrame, listed: str | None = None) -> DataFrame:
     """Mark a table of a few short columns for broadcast if it has a million rows at most.
 
     Left to itself, Spark learns the size of a filtered table only after it has begun to shuffle
-    the texts on the other side. A larger table is joined by shuffling.
+    the texts on the other side. A larger table is joined by shuffling. Each entry of the array
+    column ``listed`` counts as a row.
     """
-    return F.broadcast(narrow) if narrow.count() <= _BROADCAST_ROWS else narrow
+    rows = narrow.select(F.explode_outer(listed)) if listed else narrow
+    return F.broadcast(narrow) if rows.count() <= _BROADCAST_ROWS else narrow
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

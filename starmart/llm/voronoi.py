@@ -9,8 +9,11 @@ what is left is compared exactly. (After Jacox and Samet, "Metric Space Similari
 Wang, Metwally and Parthasarathy, "Scalable All-Pairs Similarity Search in Metric Spaces".)
 
 Unrelated sets are all equally far from every pivot and would visit every cell. So there is one
-more, last cell, whose imaginary pivot is at the same distance from everything. A region that
-pivots cannot divide, such as one tight cluster, is spread over tasks in tiles instead.
+more, last cell, whose imaginary pivot is at the same distance from everything.
+
+A region that pivots cannot divide, such as a crowd of near copies, is spread over tasks in tiles
+instead. Its *core* is the sets within r/2 of the crowd's centre. By the triangle inequality these
+all link with each other, so their links are counted, and they are compared only with the rest.
 """
 
 from collections.abc import Iterator, Sequence
@@ -23,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import Columns, Group, map_groups, offsets_of, ragged
-from starmart.llm.links import LINK_SUMMARY, summarise_links, tile
+from starmart.llm.links import LINK_SUMMARY, summarise_cliques, summarise_links, tile
 from starmart.llm.tables import broadcast_if_few
 from starmart.llm.words import distinct_values, scramble
 from starmart.operators.relational import union_all
@@ -46,63 +49,101 @@ _LOAD_PER_SET = 250
 _MATRIX_CELLS = 4_000_000
 _ROUNDING_MARGIN = 1e-9
 
-_MEMBER = ["region", "id", "copies", "elements", "load", "visits"]
+_MEMBER = ["region", "id", "copies", "elements", "earlier", "load", "visits"]
 
 
 def join_regions(members: DataFrame, threshold: Fraction, task_load: int) -> DataFrame:
-    """Link summaries for all sets of one ``region`` whose similarity reaches ``threshold``.
+    """Link summaries for all sets that share a region and whose similarity reaches ``threshold``.
 
-    ``members`` is a stored table of ``region``, ``id``, ``copies``, ``size`` and the non-empty
-    ``elements``. No task holds sets of much more than ``task_load`` elements in all at a time, or
-    a few sets if they are larger than that.
+    ``members`` is a stored table of ``id``, ``copies``, ``size``, the non-empty ``elements`` and
+    the sorted numbers of the set's ``regions``. A pair counts in the first region that holds both.
+    No task holds sets of much more than ``task_load`` elements in all at a time, or a few sets if
+    they are larger than that.
     """
     ship_package(members.sparkSession)
-    load = F.least(F.col("size") + _LOAD_PER_SET, F.lit(max(1, task_load // _FEW_SETS)))
-    members = members.withColumns(
-        {"region": F.col("region").cast("string"), "load": load, "visits": F.lit(0).cast("long")}
+    members = members.select("*", F.posexplode("regions").alias("place", "region")).withColumns(
+        {
+            "region": F.col("region").cast("string"),
+            "earlier": F.slice("regions", 1, F.col("place")),
+            "load": set_load(task_load),
+            "visits": F.lit(0).cast("long"),
+        }
     )
-    tiles = F.when(F.col("total") <= task_load, 1).otherwise(F.ceil(2 * F.col("total") / task_load))
-    leaves = tile(union_all(_leaves(members, float(1 - threshold), task_load)), tiles)
-    marked = leaves.withColumn("visits", F.col("visits").bitwiseOR(F.col("side")))
-    return map_groups(
-        marked.drop("side", "load", "total"),
+    leaves = union_all(_leaves(members, float(1 - threshold), task_load))
+    total, core_load = F.col("total"), F.col("core_load")
+    tiles = F.when(total <= task_load, 1).otherwise(F.ceil(2 * (total - core_load) / task_load))
+    tiled = tile(leaves, tiles, F.ceil(2 * core_load / task_load))
+    marked = tiled.withColumn("visits", F.col("visits").bitwiseOR(F.col("side")))
+    compared = map_groups(
+        marked.drop("side", "load", "total", "core_load"),
         ["region", "tile_pair"],
         partial(_join_leaf, threshold),
         LINK_SUMMARY,
     )
+    return compared.unionByName(summarise_cliques(leaves.where("core"), "region"))
+
+
+def set_load(task_load: int) -> Column:
+    """How much of a task a set of ``size`` takes up."""
+    return F.least(F.col("size") + _LOAD_PER_SET, F.lit(max(1, task_load // _FEW_SETS)))
+
+
+def tiled_load(total: Column, task_load: int) -> Column:
+    """About what a region with this total load sends to tasks if pivots cannot divide it."""
+    return total * F.when(total <= task_load, 1.0).otherwise(2 * total / task_load)
 
 
 def _leaves(members: DataFrame, radius: float, task_load: int) -> Iterator[DataFrame]:
-    """Members with their region's ``total`` load, once it fits a task or cannot be divided."""
+    """The members of regions that fit a task or cannot be divided.
+
+    Each has its region's ``total`` load and ``core_load``, and says whether it is of the ``core``.
+    """
+    coreless = {"core": F.lit(False), "core_load": F.lit(0)}
+    total, core_load = F.col("total"), F.col("core_load")
     for level in _SPARK_LEVELS:
         regions = materialize(
             members.groupBy("region").agg(F.sum("load").alias("total"), F.count("*").alias("rows"))
         )
-        large = regions.where(F.col("total") > task_load)
+        large = regions.where(total > task_load)
         if level == _SPARK_LEVELS[-1] or large.isEmpty():
-            yield _within(members, regions)
+            yield _within(members, regions).withColumns(coreless)
             return
-        yield _within(members, regions.where(F.col("total") <= task_load))
+        yield _within(members, regions.where(total <= task_load)).withColumns(coreless)
 
         placed = _place_large(materialize(_within(members, large)), radius, task_load)
-        cells = placed.select("region", "load", F.explode("cells").alias("cell"))
-        loads = cells.groupBy("region", "cell").agg(F.sum("load").alias("load"))
-        work = loads.groupBy("region").agg(F.sum(F.pow("load", 2)).alias("work"))
-        judged = materialize(large.join(work, "region"))
-        useful = F.col("work") <= _USEFUL_SPLIT * F.pow("total", 2)
-        yield _within(placed, judged.where(~useful))
+        judged = materialize(large.join(_outlook(placed), "region"))
+        # Pairs within the core cost nothing, and one tile beside a core needs no further split.
+        free = F.pow(core_load, 2)
+        saves = F.col("work") - free <= _USEFUL_SPLIT * (F.pow(total, 2) - free)
+        useful = saves & (total - core_load > task_load / 2)
+        yield _within(placed, judged.where(~useful), *coreless)
         if judged.where(useful).isEmpty():
             return
         members = _enter_cells(_within(placed, judged.where(useful), "cells"), level)
 
 
+def _outlook(placed: DataFrame) -> DataFrame:
+    """Each region's ``core_load``, and the ``work`` that would be left in its cells."""
+    cells = placed.select("region", "load", "core", F.posexplode("cells").alias("place", "cell"))
+    at_home_in_core = F.when(F.col("core") & (F.col("place") == 0), F.col("load")).otherwise(0)
+    loads = cells.groupBy("region", "cell").agg(
+        F.sum("load").alias("load"), F.sum(at_home_in_core).alias("core_load")
+    )
+    return loads.groupBy("region").agg(
+        F.sum(F.pow("load", 2)).alias("work"), F.sum("core_load").alias("core_load")
+    )
+
+
 def _within(members: DataFrame, regions: DataFrame, *more: str) -> DataFrame:
     inside = join_groups(members, broadcast_if_few(regions), ["region"], "id", "rows")
     return inside.select(*_MEMBER, "total", *more)
 
 
 def _place_large(members: DataFrame, radius: float, task_load: int) -> DataFrame:
-    """Add ``cells``, home first. A region is dealt into chunks, each with a copy of its pivots."""
+    """Add ``cells``, home first, and ``core``.
+
+    A region is dealt into chunks, each with a copy of its pivots.
+    """
     chunks: Column = F.ceil(F.col("total") / task_load)
     draw = Window.partitionBy("region").orderBy(F.xxhash64("region", "id"), "id")
     drawn = members.withColumn("turn", F.row_number().over(draw)).where(F.col("turn") <= _PIVOTS)
@@ -113,13 +154,18 @@ def _place_large(members: DataFrame, radius: float, task_load: int) -> DataFrame
 
     def place(chunk: pa.Table, pivots: pa.Table) -> pa.Table:
         ordered = pivots.sort_by("turn")["elements"].to_numpy()
-        present = _presence(chunk["elements"].to_numpy(), ordered, radius)
+        sets = chunk["elements"].to_numpy()
+        present = _presence(sets, ordered, radius)
         cells = ragged(np.nonzero(present)[1], offsets_of(present.sum(axis=1)))
-        return chunk.append_column("cells", cells)
+        # A visitor, or a set of an earlier region, has some of its links counted elsewhere.
+        only_here = (chunk["visits"].to_numpy() == 0) & (_sizes(chunk["earlier"].to_numpy()) == 0)
+        core = only_here & _near_centre(sets, ordered, radius / 2)
+        return chunk.append_column("cells", cells).append_column("core", pa.array(core))
 
     keys = ["region", "chunk"]
     together = dealt.groupBy(keys).cogroup(materialize(candidates).groupBy(keys))
-    return materialize(together.applyInArrow(place, f"{dealt.schema.toDDL()}, cells array<long>"))
+    schema = f"{dealt.schema.toNullable().toDDL()}, cells array<long>, core boolean"
+    return materialize(together.applyInArrow(place, schema))
 
 
 def _enter_cells(placed: DataFrame, level: int) -> DataFrame:
@@ -132,7 +178,7 @@ def _enter_cells(placed: DataFrame, level: int) -> DataFrame:
 
 def _join_leaf(threshold: Fraction, leaf: Group) -> Columns | None:
     """Carry the recursion on in memory."""
-    sets, radius = leaf["elements"], float(1 - threshold)
+    sets, earlier, radius = leaf["elements"], leaf["earlier"], float(1 - threshold)
 
     def links(members: np.ndarray, visits: np.ndarray, level: int) -> Iterator[np.ndarray]:
         if len(members) > _FEW_SETS and level in _TASK_LEVELS:
@@ -146,6 +192,8 @@ def _join_leaf(threshold: Fraction, leaf: Group) -> Columns | None:
                     yield from links(members[inside], marked[inside], level + 1)
                 return
         meet = np.triu((visits[:, None] & visits) == 0, 1)
+        if any(map(len, earlier[members])):
+            meet &= _overlaps(earlier[members], earlier[members])[0] == 0
         if meet.any():
             common, union = _overlaps(sets[members], sets[members])
             similar = common * threshold.denominator >= union * threshold.numerator
@@ -170,6 +218,19 @@ def _presence(sets: Sets, candidates: Sets, radius: float) -> np.ndarray:
     return near & (np.arange(len(windows)) >= distances.argmin(axis=1, keepdims=True))
 
 
+def _near_centre(sets: Sets, candidates: Sets, reach: float) -> np.ndarray:
+    """Which sets are surely within ``reach`` of the set of what most candidates have."""
+    elements, holders = np.unique(np.concatenate(candidates), return_counts=True)
+    centre = elements[2 * holders > len(candidates)]
+    if not len(centre):
+        return np.zeros(len(sets), bool)
+    return _distances(sets, [centre])[:, 0] <= reach - _ROUNDING_MARGIN
+
+
+def _sizes(sets: Sets) -> np.ndarray:
+    return np.fromiter(map(len, sets), np.int64, len(sets))
+
+
 def _distances(sets: Sets, others: Sets) -> np.ndarray:
     common, union = _overlaps(sets, others)
     return 1 - common / union
@@ -191,7 +252,7 @@ def _overlaps(sets: Sets, others: Sets) -> tuple[np.ndarray, np.ndarray]:
             incidence[rows[inside], columns[inside]] = 1
             yield incidence
 
-    sizes, other_sizes = (np.array([len(one) for one in family]) for family in (sets, others))
+    sizes, other_sizes = _sizes(sets), _sizes(others)
     common = np.zeros((len(sets), len(others)), np.int64)
     for left, right in zip(bands(sets, sizes), bands(others, other_sizes)):
         common += (left @ right.T).astype(np.int64)

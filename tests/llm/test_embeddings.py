@@ -1,8 +1,9 @@
 import math
+from unittest import mock
 
 import numpy as np
 
-from starmart.llm import queries
+from starmart.llm import embeddings, queries
 from starmart.llm.embeddings import StableHashes, near_duplicate_vectors
 from tests.llm.corpora import reachable_minimum
 from tests.support import assert_same_rows
@@ -20,6 +21,16 @@ def pairs_at(cosine, count, rng):
     return first, cosine * first + math.sqrt(1 - cosine**2) * aside
 
 
+def labelled_with_brute_force(spark, vectors, rng):
+    """The vectors as a table with two labels, and the rows that it should give."""
+    labels = rng.integers(0, 2, len(vectors))
+    linked = (unit(vectors) @ unit(vectors).T >= 0.93) & (labels[:, None] == labels)
+    roots = reachable_minimum(range(len(vectors)), np.argwhere(linked).tolist())
+    expected = [(n, int(linked[n].sum()) - 1, roots[n], roots[n] == n) for n in roots]
+    rows = [(n, vector.tolist(), int(labels[n])) for n, vector in enumerate(vectors)]
+    return spark.createDataFrame(rows, VECTORS).coalesce(2), expected
+
+
 def test_recall_at_the_threshold_holds_for_any_number_of_vectors():
     first, second = pairs_at(0.93, 500, np.random.default_rng(1))
     for vectors in (10, 10**5, 10**9):
@@ -41,13 +52,31 @@ def test_large_buckets_and_copies_match_brute_force(spark, cluster_like):
     centres = rng.normal(size=(4, 32))
     close = centres[rng.integers(0, 3, 200)] + rng.normal(scale=0.05, size=(200, 32))
     vectors = np.concatenate([close, centres[[0] * 60], centres * 3, rng.normal(size=(50, 32))])
-    labels = rng.integers(0, 2, len(vectors))
-    linked = (unit(vectors) @ unit(vectors).T >= 0.93) & (labels[:, None] == labels)
-    roots = reachable_minimum(range(len(vectors)), np.argwhere(linked).tolist())
-    expected = [(n, int(linked[n].sum()) - 1, roots[n], roots[n] == n) for n in roots]
-    rows = [(n, vector.tolist(), int(labels[n])) for n, vector in enumerate(vectors)]
-    found = near_duplicate_vectors(spark.createDataFrame(rows, VECTORS), tile_size=10)
+    table, expected = labelled_with_brute_force(spark, vectors, rng)
+    assert_same_rows(near_duplicate_vectors(table, tile_size=10), expected)
+
+
+def test_large_buckets_match_brute_force_if_no_crowd_is_noticed(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "_SCOUTS", 1)
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=32) + rng.normal(scale=0.05, size=(80, 32))
+    table, expected = labelled_with_brute_force(spark, vectors, rng)
+    assert_same_rows(near_duplicate_vectors(table, tile_size=10), expected)
+
+
+def test_a_crowd_is_compared_only_with_the_vectors_around_it(spark):
+    rng = np.random.default_rng(5)
+    centre, asides = unit(rng.normal(size=(1, 64))), rng.normal(size=(610, 64))
+    asides = unit(asides - asides @ centre.T * centre)
+    cosines = np.repeat([0.99, 0.94], [600, 10])[:, None]
+    vectors = cosines * centre + np.sqrt(1 - cosines**2) * asides
+    table, expected = labelled_with_brute_force(spark, vectors, rng)
+    with mock.patch.object(embeddings, "map_groups", wraps=embeddings.map_groups) as comparison:
+        # Without its cleaning, the job leaves its intermediate tables to be looked at.
+        found = near_duplicate_vectors.__wrapped__(table, recall=1 - 1e-7, tile_size=20)
     assert_same_rows(found, expected)
+    sent = comparison.call_args.args[0].where("id < 600").groupBy("id", "table").count()
+    assert sent.agg({"count": "max"}).first()[0] == 1
 
 
 def test_odd_rows(spark):

@@ -7,7 +7,7 @@ from unittest import mock
 import numpy as np
 import pytest
 
-from starmart.llm import links, queries, voronoi
+from starmart.llm import jaccard, links, queries, voronoi
 from starmart.llm.definitions import JACCARD_GROUPS_SQL
 from starmart.llm.jaccard import near_duplicate_groups
 from starmart.operators.relational import add_up
@@ -34,6 +34,13 @@ def sliding_sets(rng, count):
     return [set(range(start, start + rng.randint(45, 55))) for start in starts]
 
 
+def groups_by_brute_force(texts):
+    sets = [{tuple(t[n : n + 5]) for n in range(max(1, len(t) - 4))} - {()} for t in texts]
+    pairs = similar_pairs(sets, Fraction(4, 5))
+    roots, counts = reachable_minimum(range(len(sets)), pairs), degrees(pairs)
+    return [(n, len(one), counts[n], roots[n], roots[n] == n) for n, one in enumerate(sets)]
+
+
 def test_the_query_matches_its_sql(spark, medium_data, duck):
     assert_same_rows(queries.jaccard_groups(spark, medium_data), duck(JACCARD_GROUPS_SQL))
 
@@ -45,6 +52,7 @@ def test_recursion_in_a_task_finds_every_link_once(threshold):
         "id": np.arange(400),
         "copies": np.ones(400),
         "visits": np.zeros(400, np.int64),
+        "earlier": np.zeros((400, 0), np.int64),
         "elements": np.array([np.array(sorted(one)) for one in sets], object),
     }
     with mock.patch.object(voronoi, "_presence", wraps=voronoi._presence) as splits:
@@ -55,8 +63,8 @@ def test_recursion_in_a_task_finds_every_link_once(threshold):
 
 def test_recursion_across_tasks_finds_every_link_once(spark, cluster_like):
     sets = sliding_sets(random.Random(3), 300)
-    rows = [(0, n, 1, len(one), sorted(one)) for n, one in enumerate(sets)]
-    schema = "region long, id long, copies long, size long, elements array<long>"
+    rows = [([0], n, 1, len(one), sorted(one)) for n, one in enumerate(sets)]
+    schema = "regions array<long>, id long, copies long, size long, elements array<long>"
     members, threshold = materialize(spark.createDataFrame(rows, schema)), Fraction(9, 10)
     with mock.patch.object(voronoi, "_enter_cells", wraps=voronoi._enter_cells) as splits:
         summaries = voronoi.join_regions(members, threshold, task_load=20_000)
@@ -79,12 +87,31 @@ def test_copies_chains_and_boilerplate_match_brute_force(spark, cluster_like, mo
         *(tie, tie[:12], tie[:10], ["a"], ["a"], ["a", "b"], [], []),
     ]
     rng.shuffle(texts)
-    sets = [{tuple(t[n : n + 5]) for n in range(max(1, len(t) - 4))} - {()} for t in texts]
-    pairs = similar_pairs(sets, Fraction(4, 5))
-    roots, counts = reachable_minimum(range(len(sets)), pairs), degrees(pairs)
-    expected = [(n, len(one), counts[n], roots[n], roots[n] == n) for n, one in enumerate(sets)]
     docs = documents(spark, [" ".join(words) for words in texts])
-    assert_same_rows(near_duplicate_groups(docs, task_load=12_000), expected)
+    assert_same_rows(near_duplicate_groups(docs, task_load=12_000), groups_by_brute_force(texts))
+
+
+def test_a_crowd_and_a_long_chain_of_revisions_are_joined_without_all_pairs(spark):
+    rng = random.Random(6)
+    page, scroll = prose(rng, 150), [f"w{n}" for n in range(4000)]
+    texts = [
+        *(edited(rng, page, 1) for _ in range(400)),
+        *(edited(rng, page, rng.randint(2, 4)) for _ in range(8)),
+        *(scroll[start : start + 54] for start in rng.sample(range(0, 2000, 2), 700)),
+    ]
+    texts += texts[::100]
+    rng.shuffle(texts)
+    docs = documents(spark, [" ".join(words) for words in texts])
+    with (
+        mock.patch.object(jaccard, "join_regions", wraps=voronoi.join_regions) as join,
+        mock.patch.object(voronoi, "map_groups", wraps=voronoi.map_groups) as comparison,
+    ):
+        # Without its cleaning, the job leaves its intermediate tables to be looked at.
+        groups = jaccard._groups.__wrapped__(docs, 5, 0.8, task_load=8_000)
+    assert_same_rows(groups, groups_by_brute_force(texts))
+    assert not join.call_args.args[0].where("size(regions) > 1").isEmpty()
+    # Tiling the crowd alone would send each of its sets to 40 tasks.
+    assert comparison.call_args.args[0].count() < 6 * len(texts)
 
 
 def test_odd_rows(odd_docs):
