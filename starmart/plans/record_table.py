@@ -17,10 +17,18 @@ class RecordTable:
     The company test is applied on reading. A record that came before its company is thus
     released as soon as the company is among the ``known`` ids.
 
-    A load reads only the ``buckets`` that its ids fall in; see :class:`KeyedTable`.
+    A load reads only the ``buckets`` that its ids fall in; see :class:`KeyedTable`. With
+    ``retained_loads``, states and changes from further back than that expire.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rules: RecordRules, buckets: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rules: RecordRules,
+        buckets: int = 16,
+        retained_loads: int | None = None,
+    ):
         self.rules = rules
         self._values = rules.fields[1:]
         values = (
@@ -28,7 +36,9 @@ class RecordTable:
             f"{rules.time} timestamp_ntz, {rules.category} string>"
         )
         schema = f"{rules.key} string, seq bigint, load_no int, after {values}, before {values}"
-        self._table = KeyedTable(spark, folder, schema, rules.key, buckets=buckets)
+        self._table = KeyedTable(
+            spark, folder, schema, rules.key, buckets=buckets, retained_loads=retained_loads
+        )
 
     def loads(self) -> list[int]:
         """The loads merged so far, in order."""

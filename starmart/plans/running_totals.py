@@ -16,14 +16,20 @@ class RunningTotals:
 
     The first measure counts the group's records. A group whose count falls to 0 disappears.
     Totals are stored by ``month``, which is SQL for a whole number, and a load reads and rewrites
-    only the months that it corrects.
+    only the months that it corrects. Their old copies expire after ``retained_loads`` more loads.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, measures: Sequence[str], month: str
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        measures: Sequence[str],
+        month: str,
+        retained_loads: int | None = None,
     ):
         self.measures = measures
-        self._table = PartitionedTable(spark, folder, schema, month)
+        self._table = PartitionedTable(spark, folder, schema, month, retained_loads)
 
     def loads(self) -> list[int]:
         """The loads counted so far, in order."""
@@ -45,7 +51,7 @@ class RunningTotals:
         self._table.replace(load_no, totals, months)
 
     def current(self, last_months: int | None = None) -> DataFrame:
-        """All totals, or those of the last months that have any. Later loads don't affect them."""
+        """All totals, or those of the last months that have any, as they stand now."""
         if last_months is None:
             return self._table.read()
         newest_first = sorted(self._table.holders(), reverse=True)

@@ -1,7 +1,6 @@
 """Small control files and listings, on any file system that Spark itself can reach."""
 
 import re
-from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -60,11 +59,11 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 class OwnFolder:
-    """A new folder with a unique name. Only a folder made this way can be removed again."""
+    """A folder that did not exist before. Only a folder made this way can be removed again."""
 
-    def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.name = f"{label}-{uuid4().hex}"
-        self.path = f"{parent}/{self.name}"
+    def __init__(self, spark: SparkSession, parent: str, name: str):
+        self._spark = spark
+        self.path = f"{parent}/{name}"
         self._filesystem, self._location = _resolve(spark, self.path)
         if self._filesystem.exists(self._location):
             raise FileExistsError(self.path)
@@ -75,6 +74,11 @@ class OwnFolder:
         self._filesystem.delete(self._location, True)
         self._filesystem.cancelDeleteOnExit(self._location)
 
+    def remove_matching(self, pattern: str) -> None:
+        """Remove those of its files and subfolders that match a glob pattern."""
+        for status in _matches(self._spark, self.path, pattern):
+            self._filesystem.delete(status.getPath(), True)
+
     def remove_at_exit(self) -> None:
         """Have the folder removed when the Spark application ends."""
         self._filesystem.deleteOnExit(self._location)

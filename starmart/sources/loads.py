@@ -3,10 +3,15 @@
 Each load gets a folder of its own, which counts only once a marker is written into it. Nothing
 that counts is ever rewritten, so readers are never disturbed and an interrupted load is simply
 run again. There must be one writer at a time.
+
+A table that is given ``retained_loads`` keeps each of its states readable for that many further
+loads, and then frees the rows that no later state needs. A writer frees only folders that it made
+itself, so what an earlier process had not yet freed stays.
 """
 
 import json
 from collections.abc import Collection, Iterable
+from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +21,16 @@ from starmart.sources import filesystem
 from starmart.sources.files import write_parquet
 
 _MARKER = "_COMMITTED"
+_EXPIRY_MARKER = "_EXPIRED"
+_ALL_PARTS = "all"
 _BROADCAST_KEY_BYTES = 32_000_000
 _BYTES_PER_ROW = 32
 
 
+class ExpiredLoadError(LookupError):
+    """Rows were asked for that have been superseded and freed."""
+
+
 class LoadLog:
     """One stored DataFrame per load number."""
 
@@ -28,6 +39,7 @@ class LoadLog:
         self.folder = folder
         self.schema = schema
         self._seen: dict[int, str] = {}
+        self._made: dict[int, filesystem.OwnFolder] = {}
 
     def loads(self) -> list[int]:
         """The stored loads, in the order they were taken in."""
@@ -40,12 +52,26 @@ class LoadLog:
         """
         loads = self.loads()
         if load_no not in loads:
-            path = f"{self.folder}/{len(loads):09d}_load_{load_no}"
+            name = f"{len(loads):09d}_load_{load_no}"
+            with suppress(FileExistsError):  # An interrupted attempt has left the folder.
+                self._made[load_no] = filesystem.OwnFolder(self.spark, self.folder, name)
+            path = f"{self.folder}/{name}"
             write_parquet(rows, path, partition_by=["_part"] if "_part" in rows.columns else [])
             if note is not None:
                 filesystem.write_text(self.spark, f"{path}/_NOTE", json.dumps(note))
             filesystem.write_text(self.spark, f"{path}/{_MARKER}", "")
 
+    def expire(self, load_no: int, part: int | None = None) -> None:
+        """Free a load's rows, or one ``_part`` of them, if this object made its folder.
+
+        The load still counts and keeps its note. Reading those rows raises an error from then on.
+        """
+        folder = self._made.pop(load_no, None) if part is None else self._made.get(load_no)
+        if folder:
+            name = _ALL_PARTS if part is None else part
+            filesystem.write_text(self.spark, f"{folder.path}/{_EXPIRY_MARKER}_{name}", "")
+            folder.remove_matching("{_part=,part-}*" if part is None else f"_part={part}")
+
     def note(self, load_no: int) -> dict:
         """The note that a load was stored with."""
         return json.loads(filesystem.read_text(self.spark, f"{self._paths()[load_no]}/_NOTE"))
@@ -53,24 +79,29 @@ class LoadLog:
     def read(self, *loads: int) -> DataFrame:
         """The rows of the given loads."""
         paths = self._paths()
-        return self._scan([paths[load_no] for load_no in loads])
+        return self._scan([self._unexpired(paths[load_no]) for load_no in loads])
 
     def read_parts(self, wanted: Collection[tuple[int, int]]) -> DataFrame:
         """The rows of some pairs of load and ``_part``. No other subfolder is opened."""
-        paths = self._paths()
-        return self._scan(
-            [
-                folder
-                for load_no in sorted({load_no for load_no, _ in wanted})
-                for folder in filesystem.find(self.spark, paths[load_no], "_part=*")
-                if (load_no, int(folder.rpartition("=")[2])) in wanted
-            ]
-        )
+        paths, folders = self._paths(), []
+        for load_no in sorted({load_no for load_no, _ in wanted}):
+            parts = {str(part) for by, part in wanted if by == load_no}
+            stored = filesystem.find(self.spark, self._unexpired(paths[load_no], parts), "_part=*")
+            folders += [folder for folder in stored if folder.rpartition("=")[2] in parts]
+        return self._scan(folders)
 
     def latest(self) -> DataFrame:
         """The rows of the load taken in last; no rows before the first."""
         return self.read(*self.loads()[-1:])
 
+    def _unexpired(self, path: str, parts: set[str] | None = None) -> str:
+        """A load's path, provided that it still has all its rows, or those of these parts."""
+        markers = filesystem.find(self.spark, path, f"{_EXPIRY_MARKER}_*")
+        freed = {marker.rpartition("_")[2] for marker in markers}
+        if freed and (parts is None or freed & {_ALL_PARTS, *parts}):
+            raise ExpiredLoadError(f"Rows of {path} have expired; retain more loads.")
+        return path
+
     def _scan(self, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
@@ -98,7 +129,15 @@ class PartitionedTable:
     load holds the current rows of every partition.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, partition: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        partition: str,
+        retained_loads: int | None = None,
+    ):
+        self.retained_loads = _checked_retention(retained_loads)
         self._partition = F.expr(partition).alias("_part")
         self._log = LoadLog(spark, folder, schema)
 
@@ -115,6 +154,8 @@ class PartitionedTable:
         holders = self.holders() | dict.fromkeys(partitions, load_no)
         dealt = rows.select("*", self._partition).hint("rebalance", "_part")
         self._log.append(load_no, dealt, holders)
+        if self.retained_loads is not None:
+            self._expire()
 
     def holders(self, as_of: int | None = None) -> dict[int, int]:
         """The load that last wrote each partition, now or just after the load ``as_of``."""
@@ -124,11 +165,20 @@ class PartitionedTable:
     def read(
         self, partitions: Collection[int] | None = None, as_of: int | None = None
     ) -> DataFrame:
-        """Some partitions, or all. Later loads don't affect the returned DataFrame."""
+        """Some partitions, or all. Until it expires, later loads don't affect the result."""
         held = self.holders(as_of).items()
         wanted = {(by, part) for part, by in held if partitions is None or part in partitions}
         return self._log.read_parts(wanted)
 
+    def _expire(self) -> None:
+        """Free the partitions that the oldest state still retained has replaced."""
+        loads = self.loads()
+        oldest = len(loads) - 1 - self.retained_loads
+        if oldest > 0:
+            before, after = self.holders(loads[oldest - 1]), self.holders(loads[oldest])
+            for part, load_no in before.items() - after.items():
+                self._log.expire(load_no, part)
+
 
 class KeyedTable:
     """A table with one row per ``key``, to which each load writes only the rows it replaces.
@@ -148,7 +198,9 @@ class KeyedTable:
         key: str,
         snapshot_every: int = 10,
         buckets: int = 8,
+        retained_loads: int | None = None,
     ):
+        self.retained_loads = _checked_retention(retained_loads)
         self.key = key
         self.snapshot_every = snapshot_every
         self._changes = LoadLog(spark, f"{folder}/changes", f"{schema}, _turn int")
@@ -167,13 +219,15 @@ class KeyedTable:
         loads = self.loads()
         if len(loads) % self.snapshot_every == 0:
             self._snapshots.append(loads[-1], self._in_buckets(self._combined()))
+        if self.retained_loads is not None:
+            self._expire(loads[: -self.retained_loads - 1])
 
     def written_by(self, *loads: int) -> DataFrame:
         """The rows that these loads wrote, whether or not they were replaced later."""
         return self._changes.read(*loads).drop("_turn")
 
     def current(self) -> DataFrame:
-        """The table as it stands. Later loads don't affect the returned DataFrame."""
+        """The table as it stands. Until it expires, later loads don't affect the result."""
         return self._combined().drop("_turn")
 
     def look_up(self, keys: DataFrame) -> DataFrame:
@@ -194,6 +248,15 @@ class KeyedTable:
         found = base.unionByName(recent).join(keys, self.key, "left_semi")
         return latest_per_key(found, [self.key], ["_turn"]).drop("_turn")
 
+    def _expire(self, lapsed: list[int]) -> None:
+        """Once a snapshot is older than all states still retained, free what it has replaced."""
+        snapshots = self._snapshots.loads() if lapsed else []
+        if snapshots and lapsed[-1] in snapshots:
+            for load_no in lapsed:
+                self._changes.expire(load_no)
+            for load_no in snapshots[: snapshots.index(lapsed[-1])]:
+                self._snapshots.expire(load_no)
+
     def _bucket(self) -> Column:
         return F.pmod(F.hash(self.key), F.lit(self.buckets))
 
@@ -217,3 +280,9 @@ class KeyedTable:
         recent = self._changes.read(*since)
         untouched = base.join(recent.select(self.key), self.key, "left_anti")
         return latest_per_key(recent, [self.key], ["_turn"]).unionByName(untouched)
+
+
+def _checked_retention(retained_loads: int | None) -> int | None:
+    if retained_loads is not None and retained_loads < 0:
+        raise ValueError("The number of retained loads must not be negative.")
+    return retained_loads

@@ -6,6 +6,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,7 +36,7 @@ def scratch_folder(spark: SparkSession, label: str, scoped: bool = True) -> str:
     It lasts until the enclosing :func:`scratch_scope` ends. Outside of any, or if not ``scoped``,
     it lasts as long as the Spark application.
     """
-    folder = OwnFolder(spark, _shared_root(spark), label)
+    folder = OwnFolder(spark, _shared_root(spark), f"{label}-{uuid4().hex}")
     folder.remove_at_exit()
     if scoped and (folders := _scoped_folders.get()) is not None:
         folders.append(folder)

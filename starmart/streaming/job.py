@@ -15,9 +15,13 @@ class StreamJob(ABC):
     After a stop Spark repeats the unfinished batch under the same number. Every job stores its
     results under that number and skips what is stored already, so no row is lost or doubled.
     There are no watermarks: a correction may concern a record of any age.
+
+    What :meth:`table` returns stays readable for ``retained_batches`` further batches. After that,
+    the job frees the superseded records and totals that it has written; None keeps them all.
     """
 
     output_mode = "append"
+    retained_batches: int | None = 24
 
     def __init__(self, folder: str):
         self.folder = folder

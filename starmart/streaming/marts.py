@@ -44,10 +44,17 @@ class MartStream(StreamJob):
         super().__init__(folder)
         self._timeline = timeline.stored()
         self._known = self._timeline.open_versions().select("company_id")
-        self._records = RecordTable(spark, f"{folder}/records", self.rules)
+        self._records = RecordTable(
+            spark, f"{folder}/records", self.rules, retained_loads=self.retained_batches
+        )
         self._results = f"{folder}/timeline_{self._timeline.fingerprint()}"
         self._totals = RunningTotals(
-            spark, f"{self._results}/totals", self.totals_schema, self.measures, self.totals_month
+            spark,
+            f"{self._results}/totals",
+            self.totals_schema,
+            self.measures,
+            self.totals_month,
+            self.retained_batches,
         )
         if self._records.loads():
             self._update_results()

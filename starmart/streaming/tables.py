@@ -17,7 +17,9 @@ class CleanReviews(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, known: DataFrame):
         super().__init__(folder)
         self._known = known
-        self._reviews = RecordTable(spark, f"{folder}/reviews", REVIEWS)
+        self._reviews = RecordTable(
+            spark, f"{folder}/reviews", REVIEWS, retained_loads=self.retained_batches
+        )
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         self._reviews.merge(batch_no, batch)
@@ -40,7 +42,9 @@ class CurrentCompanies(StreamJob):
             "company_id string, name string, industry string, city string, "
             "first_seen timestamp_ntz, last_seen timestamp_ntz, seq bigint"
         )
-        self._companies = KeyedTable(spark, f"{folder}/companies", schema, "company_id")
+        self._companies = KeyedTable(
+            spark, f"{folder}/companies", schema, "company_id", retained_loads=self.retained_batches
+        )
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         state = F.struct(F.col("created_at").alias("last_seen"), "seq", "name", "industry", "city")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starmart.session import concurrently, session_settings
 from starmart.sources import files, filesystem
 from starmart.sources.deliveries import read_deliveries, read_delivery, read_lines
-from starmart.sources.loads import KeyedTable, LoadLog
+from starmart.sources.loads import ExpiredLoadError, KeyedTable, LoadLog, PartitionedTable
 from starmart.sources.scratch import materialize, scratch_folder, scratch_scope
 from tests.support import assert_same_rows, file_contents, frame, plan_of, tuples
 
@@ -172,3 +172,51 @@ def test_a_keyed_table_equals_a_dictionary_across_snapshots(spark, tmp_path):
         expected |= rows
         assert_same_rows(table.current(), list(expected.items()))
     assert len({Path(path).parents[1] for path in table.current().inputFiles()}) == 3
+
+
+def folders_with_rows(root):
+    return sorted({str(file.parent.relative_to(root)) for file in root.rglob("*.parquet")})
+
+
+def test_a_keyed_table_frees_what_an_old_snapshot_has_replaced(spark, tmp_path):
+    layout = (spark, str(tmp_path), "id bigint", "id")
+    table = KeyedTable(*layout, snapshot_every=2, buckets=1, retained_loads=1)
+    for load_no in range(6):
+        before = table.current()
+        table.upsert(load_no, spark.range(load_no, load_no + 1, 1, 1))
+        assert before.count() == load_no
+    assert folders_with_rows(tmp_path) == [
+        "changes/000000004_load_4/_part=0",
+        "changes/000000005_load_5/_part=0",
+        "snapshots/000000001_load_3/_part=0",
+        "snapshots/000000002_load_5/_part=0",
+    ]
+
+    reopened = KeyedTable(*layout)
+    reopened.upsert(0, spark.range(100))
+    assert reopened.buckets == 1
+    assert_same_rows(reopened.current(), [(n,) for n in range(6)])
+    with pytest.raises(ExpiredLoadError):
+        reopened.written_by(3)
+
+
+def test_a_writer_frees_only_superseded_partitions_that_it_wrote_itself(spark, tmp_path):
+    layout = (spark, str(tmp_path), "id bigint", "id % 2")
+    PartitionedTable(*layout).replace(0, spark.range(0, 2, 1, 1), [0, 1])
+    table = PartitionedTable(*layout, retained_loads=1)
+    table.replace(1, spark.range(10, 12, 1, 1), [0, 1])
+    for load_no in (2, 3):
+        table.replace(load_no, spark.range(10 * load_no, 10 * load_no + 1, 1, 1), [0])
+    assert folders_with_rows(tmp_path) == [
+        "000000000_load_0/_part=0",
+        "000000000_load_0/_part=1",
+        "000000001_load_1/_part=1",
+        "000000002_load_2/_part=0",
+        "000000003_load_3/_part=0",
+    ]
+
+    reader = PartitionedTable(*layout)
+    assert_same_rows(reader.read(), [(11,), (30,)])
+    assert_same_rows(reader.read(as_of=2), [(11,), (20,)])
+    with pytest.raises(ExpiredLoadError):
+        reader.read(as_of=1)
