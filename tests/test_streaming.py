@@ -85,6 +85,21 @@ def test_a_restart_with_a_changed_register_restates_the_mart(spark, awkward_data
     assert run("early") not in ([], restated)
 
 
+def test_a_running_mart_frees_the_totals_that_it_has_superseded(spark, awkward_data, tmp_path):
+    class Forgetful(DailyIndustryRatings):
+        retained_batches = 0
+
+    tables = Derived.over(spark, awkward_data)
+    for drop in range(3):
+        rows = tables.feeds["review_feed"].where(f"pmod(hash(seq), 3) = {drop}")
+        write_parquet(rows.coalesce(1), f"{tmp_path}/inbox/{drop}")
+    drops = Inbox(spark, f"{tmp_path}/inbox", "review_feed").watch(files_per_batch=1)
+    table = Forgetful(spark, f"{tmp_path}/job", tables.timeline).catch_up(drops)
+    assert_same_rows(table, by_sql("stream_rating_by_industry", awkward_data))
+    months = [folder.name for folder in tmp_path.glob("job/*/totals/*/_part=*")]
+    assert len(months) == len(set(months)) and any(tmp_path.glob("job/*/totals/*/_EXPIRED_*"))
+
+
 def test_the_trailing_period_moves_back_when_its_anchor_is_withdrawn(spark, inputs, tmp_path):
     register = delivered(("C000001", "Alder", "Farming", "Ashby", "2020-01-01"))
     timeline = Derived.over(spark, inputs(company_feed=register)).timeline
