@@ -4,11 +4,13 @@ An n-gram is one integer that holds its symbols, the last in the lowest bits, an
 its shard. A corpus has several n-grams per word, too many to give each a row, so they travel in
 *parcels*: the distinct n-grams that one block of text has for one shard, as compressed arrays.
 However common an n-gram is, a block sends it once, which keeps the shards even.
+
+N-grams that are too wide for an integer are byte strings instead, and take the same route.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
@@ -99,15 +101,24 @@ class Sharding:
     bits: int
     shards: int
 
+    @staticmethod
+    def of(order: int, bits: int, shards: int) -> "Sharding":
+        """The fastest kind of sharding that holds such n-grams whole."""
+        return (Sharding if order * bits < 64 else WideSharding)(order, bits, shards)
+
     def grams(self, symbols: np.ndarray) -> Iterator[np.ndarray]:
         """For each order from 1 up, the n-gram that ends at every symbol."""
         yield (grams := symbols)
         for _ in range(1, self.order):
             yield (grams := np.roll(grams, 1) << self.bits | symbols)
 
+    def shortened(self, grams: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The suffixes and the contexts of n-grams that have ``order + 1`` symbols."""
+        return grams & (1 << self.bits * order) - 1, grams >> self.bits
+
     def deal(self, grams: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each shard that gets any of these n-grams, and their places in ascending order."""
-        sums = _short_hash(grams >> self.bits) + self._last(grams)
+        sums = self._hashes(grams)
         shards = (sums - sums // self.shards * self.shards).astype(np.min_scalar_type(self.shards))
         places = np.argsort(shards, kind="stable")
         for part in np.split(places, np.flatnonzero(np.diff(shards[places])) + 1):
@@ -136,10 +147,57 @@ class Sharding:
         columns = unpack(packed)
         return columns[0].cumsum() << self.bits | columns[1], columns[2:]
 
+    def _hashes(self, grams: np.ndarray) -> np.ndarray:
+        return _short_hash(grams >> self.bits) + self._last(grams)
+
     def _last(self, grams: np.ndarray) -> np.ndarray:
         return grams & (1 << self.bits) - 1
 
 
+class WideSharding(Sharding):
+    """For n-grams beyond 63 bits: each is a string of big-endian symbols, and its own key.
+
+    Shorter n-grams have leading zeros, so the strings sort as the integers would.
+    """
+
+    def grams(self, symbols: np.ndarray) -> Iterator[np.ndarray]:
+        for order in range(1, self.order + 1):
+            yield self._joined([np.roll(symbols, back) for back in reversed(range(order))])
+
+    def shortened(self, grams: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+        columns = self._columns(grams)
+        return self._joined(columns[-order:]), self._joined(columns[:-1])
+
+    def parcels(self, grams: np.ndarray, *values: np.ndarray) -> Iterator[tuple[int, dict]]:
+        for shard, part in self.deal(grams):
+            yield shard, self.wrap(grams[part], [one[part] for one in values])
+
+    def restore(self, shard: int, keys: np.ndarray) -> np.ndarray:
+        return keys
+
+    def wrap(self, keys: np.ndarray, values: Sequence[np.ndarray]) -> dict:
+        first, *others = self._columns(keys)
+        return pack([np.diff(first, prepend=0), *others, *values])
+
+    def unwrap(self, packed: dict) -> tuple[np.ndarray, np.ndarray]:
+        columns = unpack(packed)
+        return self._joined([columns[0].cumsum(), *columns[1 : self.order]]), columns[self.order :]
+
+    def _hashes(self, grams: np.ndarray) -> np.ndarray:
+        return reduce(lambda context, last: _short_hash(context) + last, self._columns(grams))
+
+    def _symbol_type(self) -> np.dtype:
+        return np.min_scalar_type((1 << self.bits) - 1).newbyteorder(">")
+
+    def _joined(self, columns: Sequence[np.ndarray]) -> np.ndarray:
+        rows = np.zeros((len(columns[0]), self.order), self._symbol_type())
+        rows.T[-len(columns) :] = columns
+        return rows.view(f"S{self.order * rows.itemsize}").ravel()
+
+    def _columns(self, grams: np.ndarray) -> np.ndarray:
+        return grams.view(self._symbol_type()).reshape(-1, self.order).T.astype(np.int64, "C")
+
+
 @dataclass(frozen=True)
 class GramCounts:
     """The :class:`Counts` of all n-grams, in a stored ``table`` with a row per order and shard."""
@@ -152,7 +210,7 @@ class GramCounts:
         """Add up parcels of the longest n-grams and their uses, and derive the shorter ones."""
         orders = {sharding.order: _add_up(uses, sharding)}
         for order in range(sharding.order - 1, 0, -1):
-            shortened = _map_rows(orders[order + 1], partial(_shorten, sharding, order), PARCELS)
+            shortened = map_rows(orders[order + 1], partial(_shorten, sharding, order), PARCELS)
             orders[order] = _add_up(shortened, sharding)
         named = (shards.withColumn("order", F.lit(order)) for order, shards in orders.items())
         return cls(sharding, union_all(named))
@@ -180,13 +238,13 @@ class GramCounts:
 
         # Nulls sort first, so a shard comes before its requests and a block before its answers.
         blocks = blocks.select("block", "packed")
-        requests = _map_rows(blocks, partial(_ask, sharding), _MESSAGES)
+        requests = map_rows(blocks, partial(_ask, sharding), _MESSAGES)
         asked = requests.unionByName(self.table.drop("tally"), allowMissingColumns=True)
         by_shard = sorted_by_group(asked, ["order", "shard"], "block")
-        answers = _map_rows(by_shard, partial(_answer, sharding), _MESSAGES)
+        answers = map_rows(by_shard, partial(_answer, sharding), _MESSAGES)
         answered = answers.unionByName(blocks, allowMissingColumns=True)
         by_block = sorted_by_group(answered, ["block"], "order")
-        return _map_rows(by_block, finish_blocks, f"block long, {schema}")
+        return map_rows(by_block, finish_blocks, f"block long, {schema}")
 
 
 @self_cleaning
@@ -200,7 +258,7 @@ def _add_up(parcels: DataFrame, sharding: Sharding) -> DataFrame:
             tally = np.array([np.count_nonzero(counts), counts.sum(), *rare])
             yield shard, sharding.wrap(keys, values), tally
 
-    return _map_rows(sorted_by_group(parcels, ["shard"]), add, _SHARDS)
+    return map_rows(sorted_by_group(parcels, ["shard"]), add, _SHARDS)
 
 
 def _shorten(sharding: Sharding, order: int, longer: Iterator[dict]) -> Iterator[tuple]:
@@ -208,7 +266,7 @@ def _shorten(sharding: Sharding, order: int, longer: Iterator[dict]) -> Iterator
     for row in longer:
         keys, (counts, *_) = sharding.unwrap(row["packed"])
         grams, counts = sharding.restore(row["shard"], keys[counts > 0]), counts[counts > 0]
-        suffixes, contexts = grams & (1 << sharding.bits * order) - 1, grams >> sharding.bits
+        suffixes, contexts = sharding.shortened(grams, order)
         after = np.concatenate([np.zeros_like(counts), counts])
         values = Counts(after == 0, after == 1, after == 2, after > 2, (after - 3).clip(0))
         shorter, sums = _summed(np.concatenate([suffixes, contexts]), values)
@@ -222,7 +280,7 @@ def _short_hash(values: np.ndarray) -> np.ndarray:
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted distinct values, the places that sort all, and the last of these for each one."""
     place_bits = len(values).bit_length()
-    if int(values.max(initial=0)).bit_length() + place_bits < 64:
+    if values.dtype.kind == "i" and int(values.max(initial=0)).bit_length() + place_bits < 64:
         # Sorting values that carry their place is several times faster than sorting places.
         tagged = values << place_bits | np.arange(len(values))
         tagged.sort()
@@ -230,7 +288,7 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     else:
         places = np.argsort(values)
         ordered = values[places]
-    ends = np.flatnonzero(ordered != np.append(ordered[1:], -1))
+    ends = np.flatnonzero(np.append(ordered[:-1] != ordered[1:], len(ordered) > 0))
     return ordered[ends], places, ends
 
 
@@ -277,7 +335,7 @@ def _spread_answers(sharding: Sharding, symbols: np.ndarray, rows: list[dict]) -
         yield Counts(*values), answer_of_symbol
 
 
-def _map_rows(
+def map_rows(
     df: DataFrame, compute: Callable[[Iterator[dict]], Iterator[tuple]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for rows so large that only a few may be converted at a time."""

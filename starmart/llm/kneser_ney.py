@@ -6,12 +6,14 @@ neither the model nor the corpus need fit on one machine. (Chen and Goodman, "An
 Smoothing Techniques for Language Modeling".)
 
 Words that the trusted text uses only once stand in for those it never uses: both are modelled by
-their shape, and pay for being one of many such words.
+their shape, and pay for being one of many such words. Every other word has a symbol of its own. The
+most used are broadcast, and any that overflow the broadcast get theirs from a join.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,18 +22,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import Columns, map_batches, offsets_of, ragged, text_slices
-from starmart.llm.gram_counts import PACKED, PARCELS, Found, GramCounts, Sharding, Tally, pack
+from starmart.llm.gram_counts import (
+    PACKED,
+    PARCELS,
+    Found,
+    GramCounts,
+    Sharding,
+    Tally,
+    map_rows,
+    pack,
+    unpack,
+)
 from starmart.llm.tables import PROMPT_SHUFFLE_CLEANUP, columns_except, self_cleaning
 from starmart.llm.vocabulary import SHAPES, LargeVocabulary
 from starmart.llm.words import Words, as_written, count_words
 from starmart.operators.relational import union_all
 from starmart.session import session_settings
-from starmart.sources.scratch import materialize, scratch_scope
+from starmart.sources.files import read_parquet, write_parquet
+from starmart.sources.scratch import materialize, scratch_folder, scratch_scope
 
 _BEGIN, _END, _FIRST_WORD = 0, 1, 2
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
+class Block(NamedTuple):
+    """A run of whole rows."""
+
+    own: pa.Array
+    symbols: np.ndarray
+    """The texts end to end, each between a full context of begin symbols and an end symbol."""
+    undecided: pa.Array
+    """If the vocabulary overflows, the word behind each of the symbols that are shapes."""
+
+    @classmethod
+    def joined(cls, blocks: Iterable["Block"]) -> "Block":
+        """These blocks as one."""
+        own, symbols, undecided = zip(*blocks)
+        return cls(pa.concat_arrays(own), np.concatenate(symbols), pa.concat_arrays(undecided))
+
+
 @dataclass(frozen=True)
 class TextCoder:
     """Turns texts into blocks of about ``block_size`` symbols."""
@@ -40,28 +69,30 @@ class TextCoder:
     order: int
     block_size: int
 
-    def symbols(self, texts: Sequence[str]) -> np.ndarray:
-        """The texts end to end, each between a full context of begin symbols and an end symbol."""
+    def blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+        """The rows of ``(own, text)`` in their order."""
+        parts, size = [], 0
+        for batch in batches:
+            for rows, texts in text_slices(batch["text"]):
+                parts.append(self._block(batch["own"][rows], texts))
+                if (size := size + len(parts[-1].symbols)) >= self.block_size:
+                    yield Block.joined(parts)
+                    parts, size = [], 0
+        if size:
+            yield Block.joined(parts)
+
+    def _block(self, own: pa.Array, texts: Sequence[str]) -> Block:
         words = Words.of(texts, as_written())
+        coded = self.vocabulary.symbols(words.vocabulary)[words.codes]
         bounds = offsets_of(words.counts + self.order)
         symbols = np.full(bounds[-1], _BEGIN, np.int64)
         places = np.arange(len(words.codes)) + (words.owners + 1) * self.order - 1
-        symbols[places] = self.vocabulary.symbols(words.vocabulary)[words.codes] + _FIRST_WORD
+        symbols[places] = coded + _FIRST_WORD
         symbols[bounds[1:] - 1] = _END
-        return symbols
-
-    def blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
-        """From ``(own, text)``, the ``own`` values and the symbols of runs of whole rows."""
-        own, symbols, size = [], [], 0
-        for batch in batches:
-            for rows, texts in text_slices(batch["text"]):
-                own.append(batch["own"][rows])
-                symbols.append(self.symbols(texts))
-                if (size := size + len(symbols[-1])) >= self.block_size:
-                    yield pa.concat_arrays(own), np.concatenate(symbols)
-                    own, symbols, size = [], [], 0
-        if size:
-            yield pa.concat_arrays(own), np.concatenate(symbols)
+        if not self.vocabulary.overflows:
+            return Block(own, symbols, pa.array([], pa.string()))
+        spelled = pa.array(words.vocabulary, pa.string())
+        return Block(own, symbols, spelled.take(words.codes[coded < SHAPES]))
 
 
 @dataclass(frozen=True)
@@ -87,8 +118,7 @@ class Smoothing:
                 freed = (first * counts.once + second * counts.twice + third * counts.more)[context]
                 total = counts.total()[context]
 
-        is_rare = (symbols >= _FIRST_WORD) & (symbols < _FIRST_WORD + SHAPES)
-        nats = np.log(probability) * (symbols != _BEGIN) + is_rare * self.per_rare_word
+        nats = np.log(probability) * (symbols != _BEGIN) + _is_shape(symbols) * self.per_rare_word
         bounds = np.append(0, np.flatnonzero(symbols == _END) + 1)
         return np.diff(bounds) - len(self.tallies), np.add.reduceat(nats, bounds[:-1])
 
@@ -100,32 +130,44 @@ class KneserNeyModel:
     coder: TextCoder
     counts: GramCounts
     smoothing: Smoothing
+    overflow: DataFrame | None
+    """The ``word`` and ``symbol`` of the repeated words that the coder does not hold, if any."""
 
     @classmethod
     def fit(
-        cls, trusted: DataFrame, order: int = 3, words: int = 2_000_000, task_load: int = 1_000_000
+        cls,
+        trusted: DataFrame,
+        order: int = 3,
+        broadcast_words: int = 2_000_000,
+        task_load: int = 1_000_000,
     ) -> "KneserNeyModel":
         """Train on every ``text``; null is empty. Without any, the model is uniform.
 
-        Every word that is used twice is a symbol of its own. Should there be more than ``words``
-        of them, the least number of uses rises until they fit. The symbols of an n-gram must fit 63
-        bits, which allows two million words for order 3, 32,000 for order 4 and 3,900 for order 5.
-        ``task_load`` is about how many n-grams a shard or a block holds, and changes no result.
+        Every word that is used twice is a symbol of its own, however many there are. Up to
+        ``broadcast_words`` of them are held in memory and the others in a table. ``task_load`` is
+        about how many n-grams a shard or a block holds. Neither number changes any result.
         """
-        spark, texts = trusted.sparkSession, trusted.select(F.lit(0).alias("label"), "text")
+        if order < 1:
+            raise ValueError("The order must be at least 1.")
+        spark = trusted.sparkSession
+        texts = trusted.select(F.lit(0).alias("own"), "text")
+        folder, overflow = scratch_folder(spark, "words"), None
         with scratch_scope(), session_settings(spark, PROMPT_SHUFFLE_CLEANUP):
-            used = materialize(count_words(texts, as_written))
-            vocabulary = LargeVocabulary.of_repeated_words(used, words)
-            distinct_words, all_words = used.agg(F.count("*"), F.sum("uses")).first()
-        bits = (len(vocabulary) + _FIRST_WORD - 1).bit_length()
-        if not 0 < bits * order < 64:
-            raise ValueError(f"N-grams of order {order} over {words} words do not fit 63 bits.")
+            used = materialize(count_words(texts.toDF("label", "text"), as_written))
+            vocabulary = LargeVocabulary.of_repeated_words(used, broadcast_words)
+            size = len(vocabulary)
+            if vocabulary.overflows:
+                write_parquet(vocabulary.overflow(used), folder)
+                overflow = read_parquet(spark, folder)
+                size += overflow.count()
+            rare_words, all_words = used.agg(F.count_if(F.col("uses") == 1), F.sum("uses")).first()
 
         coder = TextCoder(vocabulary, order, task_load)
-        sharding = Sharding(order, bits, math.ceil((all_words or 1) / task_load))
-        counts = GramCounts.of(_count_longest(texts.toDF("own", "text"), coder, sharding), sharding)
-        per_rare_word = -math.log1p(distinct_words - (len(vocabulary) - SHAPES))
-        return cls(coder, counts, Smoothing(counts.tallies(), len(vocabulary) + 1, per_rare_word))
+        bits = (size + _FIRST_WORD - 1).bit_length()
+        sharding = Sharding.of(order, bits, math.ceil((all_words or 1) / task_load))
+        counts = GramCounts.of(_count_longest(texts, coder, overflow, sharding), sharding)
+        smoothing = Smoothing(counts.tallies(), size + 1, -math.log1p(rare_words))
+        return cls(coder, counts, smoothing, overflow)
 
     def score(self, docs: DataFrame, waves: int = 4) -> DataFrame:
         """Replace ``text`` with ``n_words`` and ``log_probability``, the end of text included.
@@ -152,29 +194,80 @@ def estimate_discounts(counts_of_counts: Sequence[int]) -> tuple[float, ...]:
     return discounts if min(discounts) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _count_longest(texts: DataFrame, coder: TextCoder, sharding: Sharding) -> DataFrame:
+def _is_shape(symbols: np.ndarray) -> np.ndarray:
+    return (symbols >= _FIRST_WORD) & (symbols < _FIRST_WORD + SHAPES)
+
+
+def _count_longest(
+    texts: DataFrame, coder: TextCoder, overflow: DataFrame | None, sharding: Sharding
+) -> DataFrame:
     """Parcels of each block's n-grams of the highest order, with their uses."""
     shared = texts.sparkSession.sparkContext.broadcast(coder)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for _, symbols in shared.value.blocks(batches):
-            *_, longest = sharding.grams(symbols)
-            grams, uses = np.unique(longest[symbols != _BEGIN], return_counts=True)
-            yield list(zip(*sharding.parcels(grams, uses)))
+    def parcels(symbols: np.ndarray) -> Iterator[tuple]:
+        *_, longest = sharding.grams(symbols)
+        return sharding.parcels(*np.unique(longest[symbols != _BEGIN], return_counts=True))
+
+    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for block in shared.value.blocks(batches):
+            yield list(zip(*parcels(block.symbols)))
 
-    return map_batches(texts, count, PARCELS)
+    def count_stored(rows: Iterator[dict]) -> Iterator[tuple]:
+        for row in rows:
+            yield from parcels(*unpack(row["packed"]))
+
+    if overflow is None:
+        return map_batches(texts, count_texts, PARCELS)
+    return map_rows(_stored_blocks(texts, shared, overflow).select("packed"), count_stored, PARCELS)
 
 
 @self_cleaning
-def _score_wave(wave: DataFrame, coder: Broadcast, model: KneserNeyModel) -> DataFrame:
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for own, symbols in coder.value.blocks(batches):
-            yield ragged(own, np.array([0, len(own)])), [pack([symbols])]
+def _stored_blocks(texts: DataFrame, coder: Broadcast, overflow: DataFrame | None) -> DataFrame:
+    """From ``(own, text)``, each ``block`` with its ``own`` values and its ``packed`` symbols."""
+    overflows = overflow is not None
 
-    own_lists = wave.select(F.array("own").alias("own")).schema.toDDL()
-    gathered = map_batches(wave, gather, f"{own_lists}, packed {PACKED}")
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for own, symbols, undecided in coder.value.blocks(batches):
+            columns, asked = [symbols], undecided.dictionary_encode()
+            if overflows:
+                # A ticket is a word's place among those asked for, from 1.
+                tickets = np.zeros_like(symbols)
+                tickets[_is_shape(symbols)] = asked.indices.to_numpy() + 1
+                columns.append(tickets)
+            lists = (ragged(one, np.array([0, len(one)])) for one in (own, asked.dictionary))
+            yield *lists, [pack(columns)]
+
+    own_lists = texts.select(F.array("own").alias("own")).schema.toDDL()
+    gathered = map_batches(texts, gather, f"{own_lists}, asked array<string>, packed {PACKED}")
     # Blocks are stored with their numbers, so a repeated task cannot cut or number them anew.
-    blocks = materialize(gathered.withColumn("block", F.monotonically_increasing_id()))
+    blocks = gathered.withColumn("block", F.monotonically_increasing_id())
+    return _with_overflow(materialize(blocks), overflow) if overflows else blocks.drop("asked")
+
+
+def _with_overflow(blocks: DataFrame, overflow: DataFrame) -> DataFrame:
+    """Replace the shapes of the words that ``overflow`` knows. A block asks once for each word."""
+
+    def fill_in(rows: Iterator[dict]) -> Iterator[tuple]:
+        for row in rows:
+            symbols, tickets = unpack(row["packed"])
+            known = np.zeros(tickets.max() + 1, np.int64)
+            if row["tickets"]:
+                known[row["tickets"]] = np.add(row["symbols"], _FIRST_WORD)
+            yield row["block"], pack([np.where(known[tickets] > 0, known[tickets], symbols)])
+
+    asked = blocks.select("block", F.posexplode("asked").alias("place", "word"))
+    answer = F.struct((F.col("place") + 1).alias("tickets"), F.col("symbol").alias("symbols"))
+    matched = asked.join(overflow.hint("merge"), "word")
+    found = matched.groupBy("block").agg(F.collect_list(answer).alias("found"))
+    answered = blocks.select("block", "packed").join(found.hint("merge"), "block", "left")
+    answers = answered.select("block", "packed", "found.tickets", "found.symbols")
+    filled = map_rows(answers, fill_in, f"block long, packed {PACKED}")
+    return blocks.select("block", "own").join(filled.hint("merge"), "block")
+
+
+@self_cleaning
+def _score_wave(wave: DataFrame, coder: Broadcast, model: KneserNeyModel) -> DataFrame:
+    blocks = _stored_blocks(wave, coder, model.overflow)
     schema = "n_words array<long>, log_probability array<double>"
     scores = model.counts.join(blocks, model.smoothing.score, schema)
     scored = blocks.select("block", "own").join(scores.hint("merge"), "block")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.batches import offsets_of
 from starmart.llm.words import SCRIPT_CODE_POINTS, code_points, look_up
+from starmart.operators.numbering import number_rows
 from starmart.operators.relational import add_up
 
 # A word's shape is the set of these kinds of character that it holds.
@@ -49,22 +50,36 @@ class Vocabulary:
 class LargeVocabulary:
     """Numbers millions of words, which it knows by their 64-bit hashes, from the most used down."""
 
-    def __init__(self, hashes: np.ndarray):
+    def __init__(self, hashes: np.ndarray, least_uses: int):
         self._hashes = pd.Index(hashes).unique()
+        self.least_uses = least_uses
 
     @classmethod
     def of_repeated_words(cls, counts: DataFrame, room: int) -> "LargeVocabulary":
         """From a stored row per ``word``, all with two ``uses`` or as many more as leaves ``room``.
 
         A histogram of the counts gives that cut-off, so no task has to rank the words.
+        :meth:`overflow` numbers the repeated words below it.
         """
         histogram = counts.where("uses > 1").groupBy("uses").count().toArrow()
         histogram = histogram.sort_by([("uses", "descending")])
         overflowing = histogram["uses"].to_numpy()[histogram["count"].to_numpy().cumsum() > room]
-        kept = counts.where(F.col("uses") > int(overflowing.max(initial=1)))
+        least_uses = int(overflowing.max(initial=1)) + 1
+        kept = counts.where(F.col("uses") >= least_uses)
         words = kept.select("uses", F.xxhash64("word").alias("hash")).toArrow()
         ranked = words.sort_by([("uses", "descending"), ("hash", "ascending")])
-        return cls(ranked["hash"].to_numpy())
+        return cls(ranked["hash"].to_numpy(), least_uses)
+
+    @property
+    def overflows(self) -> bool:
+        """Whether some repeated words found no room."""
+        return self.least_uses > 2
+
+    def overflow(self, counts: DataFrame) -> DataFrame:
+        """Each repeated ``word`` that found no room, with a ``symbol`` after those held here."""
+        left = counts.where(F.col("uses").between(2, self.least_uses - 1)).select("word", "uses")
+        ranked = number_rows(left, [F.desc("uses"), "word"], "rank")
+        return ranked.select("word", (F.col("rank") + (len(self) - 1)).alias("symbol"))
 
     def __len__(self) -> int:
         return SHAPES + len(self._hashes)

@@ -11,7 +11,7 @@ from starmart.llm import queries
 from starmart.llm.gram_counts import Sharding
 from starmart.llm.kneser_ney import KneserNeyModel, estimate_discounts
 from starmart.llm.quality import classify_quality
-from starmart.llm.vocabulary import SHAPES, LargeVocabulary
+from starmart.llm.vocabulary import SHAPES, LargeVocabulary, Vocabulary
 from tests.llm.corpora import CLASHING, documents, odd_rows, prose
 
 RNG = random.Random(1)
@@ -49,7 +49,7 @@ class TextbookModel:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return KneserNeyModel.fit(documents(spark, TRUSTED), words=150)
+    return KneserNeyModel.fit(documents(spark, TRUSTED), broadcast_words=150)
 
 
 def test_discounts_by_hand():
@@ -57,10 +57,14 @@ def test_discounts_by_hand():
     assert estimate_discounts([3, 0, 0, 0]) == (0.5, 1.0, 1.5)
 
 
-@pytest.mark.parametrize("order, words, task_load", [(2, 150, 9999), (3, 9999, 40), (4, 150, 500)])
+@pytest.mark.parametrize(
+    "order, words, task_load", [(2, 150, 9999), (3, 9999, 40), (4, 150, 500), (8, 0, 500)]
+)
 def test_scores_match_the_textbook(spark, cluster_like, order, words, task_load):
     model = KneserNeyModel.fit(documents(spark, TRUSTED), order, words, task_load)
-    vocabulary = model.coder.vocabulary
+    uses = Counter(" ".join(TRUSTED).split())
+    vocabulary = Vocabulary([word for word in uses if uses[word] > 1])
+    assert model.smoothing.per_rare_word == -math.log1p([*uses.values()].count(1))
 
     def symbols(text):
         return vocabulary.symbols(text.split()).tolist()
@@ -80,6 +84,25 @@ def test_scores_match_the_textbook(spark, cluster_like, order, words, task_load)
     assert [row.log_probability for row in scored.collect()] == pytest.approx(expected, rel=1e-12)
 
 
+def test_a_repeated_word_beyond_the_broadcast_beats_gibberish_of_its_shape(spark):
+    model = KneserNeyModel.fit(documents(spark, ["the cat the dog the cat the"]), 3, 1)
+    scored = model.score(documents(spark, ["the cat", "the xqz"]), waves=1).orderBy("doc_id")
+    known, unseen = (row.log_probability for row in scored.collect())
+    assert known > unseen
+
+
+@pytest.mark.parametrize("bits", [22, 40])
+def test_grams_beyond_63_bits_stay_whole(bits):
+    symbols = np.random.default_rng(1).choice([0, 1, 32, 256, 2 ** (bits - 1), 2**bits - 1], 500)
+    sharding, found = Sharding.of(order=3, bits=bits, shards=7), {}
+    *_, grams = sharding.grams(symbols)
+    for shard, packed in sharding.parcels(*np.unique(grams, return_counts=True)):
+        keys, (uses,) = sharding.unwrap(packed)
+        found.update(zip(sharding.restore(shard, keys).tolist(), uses.tolist()))
+    triples = list(zip(np.roll(symbols, 2), np.roll(symbols, 1), symbols))
+    assert [found[gram] for gram in grams.tolist()] == list(map(triples.count, triples))
+
+
 @pytest.mark.parametrize("room, known", [(10, "a ö 語 dd"), (3, "a ö"), (1, "a"), (0, "")])
 def test_repeated_words_are_symbols_and_ties_stay_together(spark, room, known):
     uses = {"a": 9, "ö": 5, "語": 2, "dd": 2, "once": 1}
