@@ -11,10 +11,13 @@ its pages. A host of any size thus spreads evenly, and pages are shuffled once,
 """
 
 import json
+import math
 import zlib
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Container, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import lru_cache
+from itertools import accumulate, islice, takewhile
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -34,8 +37,8 @@ _CONSTANT_SHARE = 0.8
 # Different articles do quote the same lines, so their plain text needs more witnesses.
 _WITNESSES, _WITNESSES_IN_ARTICLE = 2, 5
 _MOSTLY = 0.6
-# Longer lists of children are aligned in stretches, which keeps the matching linear in them.
-_ALIGNED_AT_ONCE = 64
+# With more pairs of children than this, the best alignment is found faster with arrays.
+_FEW_PAIRS = 4096
 
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 
@@ -54,6 +57,11 @@ class Slot:
     varying: int = 0
     """The characters of content in and below the slot, over all pages."""
 
+    def as_node(self) -> Node:
+        """The tree of this slot, with every text that was witnessed."""
+        blocks = [(text, 0) for text in self.pages_with]
+        return Node(self.tag, self.names, blocks, [child.as_node() for child in self.children])
+
 
 @dataclass
 class Placed:
@@ -84,31 +92,21 @@ class Content:
 Matching = dict[int, tuple[int, "Matching"]]
 """For each matched child of a node, the slot's child and the matching below the two."""
 
+Alignment = Iterator[tuple[int, int, int, Matching]]
+"""The places of matched slots and nodes, each with the size and the matching of their trees."""
+
 
 def match_trees(slot: Slot, node: Node) -> tuple[int, Matching]:
     """The largest top-down, order-preserving matching of two trees whose roots match.
 
     Nodes match if tag and names are equal, and count double if they also share a text.
     """
-    size = 1 + any(text in slot.pages_with for text, _ in node.blocks)
+    size = 1 + _share_a_text(slot, node)
     matching: Matching = {}
-    for first in range(0, min(len(slot.children), len(node.children)), _ALIGNED_AT_ONCE):
-        nodes = node.children[first : first + _ALIGNED_AT_ONCE]
-        # best[j] is the size and the chain of pairs of the best matching with the first j nodes.
-        best: list[tuple[int, tuple | None]] = [(0, None)] * (len(nodes) + 1)
-        for i, candidate in enumerate(slot.children[first : first + _ALIGNED_AT_ONCE], first):
-            above, best = best, best[:1]
-            for j, child in enumerate(nodes):
-                cell = above[j + 1] if above[j + 1][0] >= best[j][0] else best[j]
-                if (candidate.tag, candidate.names) == child[:2]:
-                    gain, below = match_trees(candidate, child)
-                    if above[j][0] + gain > cell[0]:
-                        cell = above[j][0] + gain, (first + j, i, below, above[j][1])
-                best.append(cell)
-        gain, chain = best[-1]
-        size += gain
-        while chain:
-            j, i, below, chain = chain
+    if pairs := len(slot.children) * len(node.children):
+        align = _align_few if pairs <= _FEW_PAIRS else _align_many
+        for i, j, gain, below in align(slot.children, node.children):
+            size += gain
             matching[j] = i, below
     return size, matching
 
@@ -117,7 +115,7 @@ def main_texts(pages: Sequence[Node]) -> list[str]:
     """Induce a wrapper from pages of one site, and extract the article of each."""
     wrapper, witnesses, placed = Slot("body", ""), [], []
     for page in pages:
-        blocks = {text for node in page.walk() for text, _ in node.blocks}
+        blocks = _texts(page)
         # What copies of one article have in common says nothing about the template.
         is_new = bool(blocks) and not any(_same_article(blocks, other) for other in witnesses)
         witnesses += [blocks] * is_new
@@ -159,6 +157,121 @@ def _extract(group: Group) -> Columns:
     return group["page_id"][order], group["url"][order], np.array(main_texts(pages), object)
 
 
+def _share_a_text(slot: Slot, node: Node) -> bool:
+    return any(text in slot.pages_with for text, _ in node.blocks)
+
+
+def _texts(tree: Node) -> set[str]:
+    return {text for node in tree.walk() for text, _ in node.blocks}
+
+
+def _align_few(slots: list[Slot], nodes: list[Node]) -> Alignment:
+    # best[j] is the size and the chain of pairs of the best matching with the first j nodes.
+    best: list[tuple[int, tuple | None]] = [(0, None)] * (len(nodes) + 1)
+    for i, candidate in enumerate(slots):
+        above, best = best, best[:1]
+        for j, child in enumerate(nodes):
+            cell = above[j + 1] if above[j + 1][0] >= best[j][0] else best[j]
+            if (candidate.tag, candidate.names) == child[:2]:
+                gain, below = match_trees(candidate, child)
+                if above[j][0] + gain > cell[0]:
+                    cell = above[j][0] + gain, ((i, j, gain, below), above[j][1])
+            best.append(cell)
+    _, chain = best[-1]
+    while chain:
+        pair, chain = chain
+        yield pair
+
+
+def _align_many(slots: list[Slot], nodes: list[Node]) -> Alignment:
+    head = _equal_leaves(slots, nodes)
+    tail = _equal_leaves(reversed(slots[head:]), reversed(nodes[head:]))
+    pairs = [(n, n) for n in range(head)]
+    pairs += [(len(slots) - n, len(nodes) - n) for n in range(1, tail + 1)]
+    between = slots[head : len(slots) - tail], nodes[head : len(nodes) - tail]
+    if all(between):
+        inner = _best_pairs(_gains(*between), *map(len, between))
+        pairs += [(head + i, head + j) for i, j in inner]
+    return ((i, j, *match_trees(slots[i], nodes[j])) for i, j in pairs)
+
+
+def _equal_leaves(slots: Iterable[Slot], nodes: Iterable[Node]) -> int:
+    """How many leading pairs are leaves that share a text. No other partner could gain more."""
+    equal = (
+        (slot.tag, slot.names) == node[:2]
+        and not (slot.children or node.children)
+        and _share_a_text(slot, node)
+        for slot, node in zip(slots, nodes)
+    )
+    return sum(takewhile(bool, equal))
+
+
+def _outline(node: Node, texts: Container[str]) -> Node:
+    """A hashable copy of a tree that has only these texts."""
+    blocks = frozenset((text, 0) for text, _ in node.blocks if text in texts)
+    return Node(*node[:2], blocks, tuple(_outline(child, texts) for child in node.children))
+
+
+def _distinct(trees: Iterable[Node], texts: Container[str]) -> tuple[list[Node], np.ndarray]:
+    """The distinct outlines of these trees, and which of them each tree has."""
+    numbers: dict[Node, int] = {}
+    which = [numbers.setdefault(_outline(tree, texts), len(numbers)) for tree in trees]
+    return list(numbers), np.array(which)
+
+
+def _gains(slots: list[Slot], nodes: list[Node]) -> Callable[[int], np.ndarray]:
+    """A function from a slot's place to the size of its matching with each node.
+
+    Only texts that both sides have tell trees of one shape apart, so like trees are matched once.
+    """
+    trees = [slot.as_node() for slot in slots]
+    shared = set().union(*map(_texts, trees)) & set().union(*map(_texts, nodes))
+    slot_kinds, kind_of_slot = _distinct(trees, shared)
+    kinds, kind_of_node = _distinct(nodes, shared)
+    shapes, shape_of_kind = _distinct(kinds, ())
+    examples, holders = dict(zip(kind_of_slot, slots)), defaultdict(list)
+    for number, kind in enumerate(kinds):
+        for text in _texts(kind):
+            holders[text].append(number)
+
+    def size(slot: Slot, node: Node) -> int:
+        return match_trees(slot, node)[0] if (slot.tag, slot.names) == node[:2] else 0
+
+    @lru_cache
+    def of_kind(slot_kind: int) -> np.ndarray:
+        slot = examples[slot_kind]
+        sizes = np.array([size(slot, shape) for shape in shapes], np.int32)[shape_of_kind]
+        for number in {one for text in _texts(slot_kinds[slot_kind]) for one in holders[text]}:
+            sizes[number] = size(slot, kinds[number])
+        return sizes[kind_of_node]
+
+    return lambda place: of_kind(kind_of_slot[place])
+
+
+def _best_pairs(
+    gains: Callable[[int], np.ndarray], height: int, width: int
+) -> Iterator[tuple[int, int]]:
+    """The order-preserving pairs of rows and columns that gain the most, from the last back.
+
+    Only some rows of best totals are kept, and those between are computed again on the way back.
+    """
+
+    def advance(above: np.ndarray, i: int) -> np.ndarray:
+        row = np.zeros_like(above)
+        np.maximum.accumulate(np.maximum(above[1:], above[:-1] + gains(i)), out=row[1:])
+        return row
+
+    step, j = math.isqrt(height), width
+    totals = accumulate(range(height), advance, initial=np.zeros(width + 1, np.int32))
+    for first, kept in reversed(list(islice(enumerate(totals), 0, height, step))):
+        stretch = range(first, min(first + step, height))
+        rows = dict(enumerate(accumulate(stretch, advance, initial=kept), first))
+        for i in reversed(stretch):
+            if rows[i + 1][j] > rows[i][j]:
+                j = int(rows[i + 1].searchsorted(rows[i + 1][j])) - 1
+                yield i, j
+
+
 def _same_article(blocks: set[str], others: set[str]) -> bool:
     """Whether two pages have much in common, and their other blocks are edits of each other."""
     if sum(map(len, blocks & others)) < (1 - _MOSTLY) * sum(map(len, blocks)):

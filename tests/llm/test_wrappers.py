@@ -3,14 +3,15 @@
 import html
 import random
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starmart.llm import queries
-from starmart.llm.dom import parse_page
-from starmart.llm.wrappers import extract_main_text, main_texts
+from starmart.llm.dom import Node, parse_page
+from starmart.llm.wrappers import Slot, extract_main_text, main_texts, match_trees
 from tests.llm.corpora import prose, with_clashing_columns
 from tests.support import assert_same_rows
 
@@ -64,6 +65,44 @@ def test_optional_parts_do_not_shift_the_alignment():
     assert extract(*pages) == articles
 
 
+@pytest.mark.parametrize("sections", [(1, 2, 30, 1, 90, 3), (90, 30, 1, 60, 2, 120)])
+def test_template_is_found_after_long_and_short_articles(sections):
+    rng, pages, articles = random.Random(1), [], []
+    for count in sections:
+        texts = [" ".join(prose(rng, 12)) for _ in range(3 * count)]
+        body = ("<h2>{}</h2><p>{}</p><ul><li>{}</ul>" * count).format(*texts)
+        pages.append(f"<article>{body}<p>Tell your friends</p></article>")
+        articles.append(" ".join(texts))
+    assert extract(*pages) == articles
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_long_lists_of_children_get_the_largest_matching(seed):
+    rng = random.Random(seed)
+
+    def tree():
+        if rng.random() < 0.3:
+            return Node(rng.choice("ab"), "", [], [tree(), tree()])
+        return Node(rng.choice("abc"), "", [(str(rng.randrange(20)), 0)], [])
+
+    def slot_of(node):
+        texts = Counter(text for text, _ in node.blocks)
+        return Slot(node.tag, "", list(map(slot_of, node.children)), pages_with=texts)
+
+    def largest(one, other):
+        best = Counter()
+        for i, a in enumerate(one.children):
+            for j, b in enumerate(other.children):
+                gain = largest(a, b) if a.tag == b.tag else 0
+                best[i, j] = max(best[i - 1, j], best[i, j - 1], best[i - 1, j - 1] + gain)
+        return 1 + bool({*one.blocks} & {*other.blocks}) + max(best.values(), default=0)
+
+    ends = [tree(), tree()]
+    one, other = (Node("a", "", [], [*ends, *(tree() for _ in range(n)), *ends]) for n in (70, 130))
+    assert match_trees(slot_of(one), other)[0] == largest(one, other)
+    assert match_trees(slot_of(other), one)[0] == largest(one, other)
+
+
 def test_copies_of_one_article_are_not_template():
     (page,), (article,) = site("marked", 1)
     word = article.split()[20]
