@@ -11,8 +11,8 @@ class Template(NamedTuple):
     terms: str
     """One of ``TERMS``."""
     text: str
-    required: str
-    """The words that tell this licence from others that are worded alike."""
+    required: str = ""
+    """The name and version, where only they tell this licence from others worded alike."""
 
 
 TERMS = ("public_domain", "permissive", "copyleft", "non_commercial", "proprietary")
@@ -110,10 +110,10 @@ def _notices() -> list[Template]:
 
 
 COMMON_LICENSES = (
-    Template("MIT", "permissive", _MIT_GRANT, "sublicense"),
-    Template("ISC", "permissive", _ISC_GRANT, "fee"),
-    Template("BSD-2-Clause", "permissive", _BSD_TWO_CLAUSES, "binary"),
-    Template("BSD-3-Clause", "permissive", f"{_BSD_TWO_CLAUSES} {_BSD_THIRD_CLAUSE}", "endorse"),
+    Template("MIT", "permissive", _MIT_GRANT),
+    Template("ISC", "permissive", _ISC_GRANT),
+    Template("BSD-2-Clause", "permissive", _BSD_TWO_CLAUSES),
+    Template("BSD-3-Clause", "permissive", f"{_BSD_TWO_CLAUSES} {_BSD_THIRD_CLAUSE}"),
     Template("Apache-2.0", "permissive", _APACHE_HEADER, "Apache 2"),
     Template("GPL-2.0", "copyleft", _GPL_HEADER.format("General", 2), "GNU 2"),
     Template("GPL-3.0", "copyleft", _GPL_HEADER.format("General", 3), "GNU 3"),
@@ -121,7 +121,7 @@ COMMON_LICENSES = (
     Template("LGPL-3.0", "copyleft", _GPL_HEADER.format("Lesser General", 3), "Lesser 3"),
     Template("AGPL-3.0", "copyleft", _GPL_HEADER.format("Affero General", 3), "Affero 3"),
     Template("MPL-2.0", "copyleft", _MPL_HEADER, "Mozilla 2"),
-    Template("Unlicense", "public_domain", _UNLICENSE, "unencumbered"),
+    Template("Unlicense", "public_domain", _UNLICENSE),
     Template("All-Rights-Reserved", "proprietary", "All rights reserved.", "all rights reserved"),
     *_notices(),
 )

@@ -5,13 +5,14 @@ once in both, keeping the longest run of anchors that is in order in both, and a
 between them in the same way; a word that repeats overall is often unique in a gap. *Coverage* is
 the share of the template's words that were aligned, so reflowed and lightly edited copies match.
 
-Each template names words that a match must include, and only the surroundings of one of those can
-match. Whole texts are searched for these words with array operations, and alignment runs there.
+Every match includes one of its template's *seeds*: a word that the template requires or, if there
+is none, one of more rare words than a match may lack. Whole texts are searched for seeds with array
+operations, and alignment runs around those that have enough of the template's words nearby.
 """
 
 import math
 from bisect import bisect_left
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Hashable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -88,7 +89,7 @@ class _Pattern(NamedTuple):
     template: Template
     words: list[int]
     required: frozenset[int]
-    key: int
+    seeds: frozenset[int]
     needed: int
 
 
@@ -98,30 +99,34 @@ class LicenseScanner:
     def __init__(self, templates: Sequence[Template], min_coverage: float):
         texts = Words.of([template.text for template in templates], letters_and_digits())
         self._numbers = {word: number for number, word in enumerate(texts.vocabulary)}
-        self._patterns_by_key: dict[int, list[_Pattern]] = defaultdict(list)
+        self._patterns: list[_Pattern] = []
         uses = np.bincount(texts.codes)
+
+        def commonness(number: int) -> tuple:
+            # A seed should be rare in prose: not a numeral, and in few templates.
+            return texts.vocabulary[number].isdigit(), uses[number], number
+
         for template, codes in zip(templates, np.split(texts.codes, texts.bounds[1:-1])):
             named = Words.of([template.required], letters_and_digits()).vocabulary
             words, required = codes.tolist(), frozenset(look_up(named, self._numbers).tolist())
-            if not required or not required <= set(words) or template.terms not in TERMS:
+            if not words or not required <= set(words) or template.terms not in TERMS:
                 raise ValueError(f"{template.license} has unknown terms or wrong required words.")
-            # The key should be rare in prose: not a numeral, and in few templates.
-            key = min(required, key=lambda n: (texts.vocabulary[n].isdigit(), uses[n], n))
-            needed = math.ceil(min_coverage * len(words) - 1e-9)
-            self._patterns_by_key[key].append(_Pattern(template, words, required, key, needed))
+            needed = max(1, math.ceil(min_coverage * len(words) - 1e-9))
+            seeds = sorted(required or words, key=commonness)
+            seeds = frozenset(seeds[: 1 if required else len(words) - needed + 1])
+            self._patterns.append(_Pattern(template, words, required, seeds, needed))
 
     def scan(self, texts: Sequence[str]) -> list[list[Match]]:
         """Each text's matches in order. Of overlapping ones, that with more aligned words stays."""
         words = Words.of(texts, letters_and_digits())
-        numbered = look_up(words.vocabulary, self._numbers)
-        numbers = numbered[words.codes]
-        is_key = np.isin(numbered, list(self._patterns_by_key))[words.codes]
+        numbers = look_up(words.vocabulary, self._numbers)[words.codes]
+        known = np.flatnonzero(numbers >= 0)
+        present = set(np.flatnonzero(np.bincount(numbers[known])).tolist())
         found: list[set[tuple[int, Match]]] = [set() for _ in texts]
-        for place in np.flatnonzero(is_key).tolist():
-            text = np.searchsorted(words.bounds, place, "right") - 1
-            within = range(words.bounds[text], words.bounds[text + 1])
-            for pattern in self._patterns_by_key[numbers[place]]:
-                for aligned in _alignments(pattern, numbers, place, within):
+        for pattern in (one for one in self._patterns if one.seeds & present):
+            for text, origin in _origins(pattern, numbers, known, words.bounds):
+                within = range(words.bounds[text], words.bounds[text + 1])
+                for aligned in _alignments(pattern, numbers, origin, within):
                     span = int(words.starts[aligned[0]]), int(words.ends[aligned[-1]])
                     match = Match(*pattern.template[:2], len(aligned) / len(pattern.words), *span)
                     found[text].add((len(aligned), match))
@@ -151,26 +156,44 @@ def scan_licenses(
     return annotate(docs, describe, _SCHEMA)
 
 
+def _origins(
+    pattern: _Pattern, numbers: np.ndarray, known: np.ndarray, bounds: np.ndarray
+) -> set[tuple[int, int]]:
+    """Each text and position at which the template would start, going by one of its seeds."""
+    own, needed = known[np.isin(numbers[known], pattern.words)], pattern.needed
+    # Each word of a match is in a run of ``needed`` of the template's words that is short enough.
+    lasts = own[needed - 1 :]
+    runs = np.flatnonzero(lasts - own[: len(lasts)] < _STRETCH * len(pattern.words))
+    seeds = np.flatnonzero(np.isin(numbers[own], list(pattern.seeds)))
+    places = own[seeds[runs.searchsorted(seeds + 1) > runs.searchsorted(seeds + 1 - needed)]]
+    texts = np.searchsorted(bounds, places, "right") - 1
+    return {
+        (text, place - at)
+        for text, place, seed in zip(texts.tolist(), places.tolist(), numbers[places].tolist())
+        for at, word in enumerate(pattern.words)
+        if word == seed
+    }
+
+
 def _alignments(
-    pattern: _Pattern, numbers: np.ndarray, place: int, within: range
+    pattern: _Pattern, numbers: np.ndarray, origin: int, within: range
 ) -> Iterator[list[int]]:
-    """The text positions of each good alignment around the key word at ``place``."""
+    """The text positions of each good alignment with the template laid down at ``origin``."""
     size = len(pattern.words)
     slack = int((_STRETCH - 1) * size)
-    for origin in (place - at for at, word in enumerate(pattern.words) if word == pattern.key):
-        # In the narrow window, words of a neighbouring notice cannot spoil the anchors.
-        for margin in (slack, 0):
-            start = max(within.start, origin - margin)
-            window = numbers[start : min(within.stop, origin + size + margin)].tolist()
-            if not pattern.required.issubset(window):
-                break
-            aligned = [at for at, _ in patience_alignment(window, pattern.words)]
-            if (
-                len(aligned) >= pattern.needed
-                and pattern.required <= {window[at] for at in aligned}
-                and aligned[-1] - aligned[0] < size + slack
-            ):
-                yield [start + at for at in aligned]
+    # In the narrow window, words of a neighbouring notice cannot spoil the anchors.
+    for margin in (slack, 0):
+        start = max(within.start, origin - margin)
+        window = numbers[start : min(within.stop, origin + size + margin)].tolist()
+        if not pattern.required.issubset(window):
+            break
+        aligned = [at for at, _ in patience_alignment(window, pattern.words)]
+        if (
+            len(aligned) >= pattern.needed
+            and pattern.required <= {window[at] for at in aligned}
+            and aligned[-1] - aligned[0] < size + slack
+        ):
+            yield [start + at for at in aligned]
 
 
 def _without_overlaps(candidates: set[tuple[int, Match]]) -> list[Match]:

@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations, pairwise
 
 import pytest
@@ -58,6 +59,32 @@ def test_an_edited_and_reflowed_licence_is_partly_covered(scan):
     assert match.license == "MIT" and 0.9 < match.coverage < 1
 
 
+@pytest.mark.parametrize("spelling", ["sub-license", "sublicence"])
+def test_another_spelling_still_matches(scan, spelling):
+    (match,) = scan(COMMON_LICENSES[0].text.replace("sublicense", spelling))
+    assert match.license == "MIT" and 0.98 < match.coverage < 1
+
+
+@pytest.mark.parametrize("name", ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Unlicense"])
+def test_a_grant_is_found_whichever_fifth_of_it_is_changed(scan, name):
+    words = re.findall(r"\w+", next(one.text for one in COMMON_LICENSES if one.license == name))
+    fifth = len(words) // 5
+    for at in range(len(words) - fifth + 1):
+        edited = [*words[:at], *["xx"] * fifth, *words[at + fifth :]]  # Made up for the test.
+        assert [match.license for match in scan(" ".join([FILLER, *edited, FILLER]))] == [name]
+
+
+def test_a_disclaimer_is_not_taken_for_a_third_clause(scan):
+    disclaimer = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+    ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+    MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE
+    COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+    EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE
+    GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED"""
+    found = scan(f"{COMMON_LICENSES[2].text} {disclaimer} " * 2)
+    assert [match.license for match in found] == ["BSD-2-Clause"] * 2
+
+
 @pytest.mark.parametrize(
     "text",
     [
