@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.functions.dates import date_key, day_of
+from starmart.functions.dates import EARLIEST_DAY, date_key, day_of
 from starmart.operators.dimensions import calendar_dimension, day_range
-from starmart.operators.intervals import AsOfIndex
+from starmart.operators.intervals import AsOfIndex, differing_ranges
+from starmart.operators.membership import rows_with_keys, rows_without_keys
 from starmart.operators.numbering import number_rows
 from starmart.operators.skew import join_skewed
 from starmart.plans.company_dimension import CompanyDimension
@@ -20,6 +21,7 @@ from starmart.sources.scratch import materialize, scratch_scope
 from starmart.sources.tables import Feeds
 from starmart.warehouse import gold
 from starmart.warehouse.gold import FACT_MONTH, FACT_SCHEMAS, GOLD, Tables
+from starmart.warehouse.silver import known_ids
 from starmart.warehouse.star_facts import FACT_KINDS, FactKind
 
 _DIMENSION_SCHEMAS = {
@@ -41,10 +43,10 @@ _DAY_OF_KEY = "make_date(date_key div 10000, date_key div 100 % 100, date_key %
 class MergedStar:
     """The six gold tables, equal after every load to a rebuild but for the numbering of keys.
 
-    A load concerns the records that it changes and those of the companies it brings news of. Their
-    facts are made anew and compared with the stored ones, and only months with a difference are
-    rewritten. Whatever survives a load keeps its key, and no key is issued twice. Readers see a
-    load only after it has passed the quality gate.
+    A load concerns the records that it changes and those whose day it gives to another version of
+    their company. Their facts are made anew and compared with the stored ones, and only months with
+    a difference are rewritten. Whatever survives a load keeps its key, and no key is issued twice.
+    Readers see a load only after it has passed the quality gate.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -77,10 +79,13 @@ class MergedStar:
 
         self._companies.merge(load_no, feeds["company_feed"])
         versions = materialize(self._companies.rows())
-        merge_fact = partial(
-            self._merge_fact, load_no, feeds, gold.company_keys(versions).stored(), issued
-        )
-        concurrently(self.spark, {n: partial(merge_fact, kind) for n, kind in FACT_KINDS.items()})
+        companies = gold.company_keys(versions).stored()
+        rekeyed = self._rekeyed_days(load_no, versions, published[-1]) if published else None
+        merges = {
+            name: partial(self._merge_fact, load_no, feeds, companies, rekeyed, issued, kind)
+            for name, kind in FACT_KINDS.items()
+        }
+        concurrently(self.spark, merges)
 
         facts = (table.read().selectExpr(_DAY_OF_KEY) for table in self._facts.values())
         first_day, last_day = day_range(*facts)
@@ -106,15 +111,31 @@ class MergedStar:
         dimensions = {name: log.read(load_no) for name, log in self._dimensions.items()}
         return dimensions | {name: fact.read(as_of=load_no) for name, fact in self._facts.items()}
 
+    def _rekeyed_days(self, load_no: int, versions: DataFrame, last_published: int) -> AsOfIndex:
+        """The days on which a company has another key than was published, or its first."""
+        mentioned = F.broadcast(self._companies.mentioned_by(load_no))
+        published = self._dimensions[GOLD.company].read(last_published)
+        old = published.join(mentioned, "company_id", "left_semi")
+        new = gold.dim_company(versions, EARLIEST_DAY).join(mentioned, "company_id", "left_semi")
+        moved = differing_ranges(old, new, "company_id", ["company_key"]).drop("old", "new")
+        registered = new.join(F.broadcast(known_ids(old)), "company_id", "left_anti")
+        return gold.company_index(moved.unionByName(registered.select(moved.columns))).stored()
+
     def _merge_fact(
-        self, load_no: int, feeds: Feeds, companies: AsOfIndex, issued: dict, kind: FactKind
+        self,
+        load_no: int,
+        feeds: Feeds,
+        companies: AsOfIndex,
+        rekeyed: AsOfIndex | None,
+        issued: dict,
+        kind: FactKind,
     ) -> None:
         """Store one fact's lookup dimension and changed months."""
         rules, fact = kind.rules, self._facts[kind.table]
         if load_no in fact.loads():
             return
         self._records[kind.table].merge(load_no, feeds[rules.feed])
-        concerned = self._concerned(load_no, companies, kind)
+        concerned = self._concerned(load_no, companies, rekeyed, kind)
         present = concerned.where("weight > 0")
 
         earlier_labels = self._dimensions[kind.lookup].read(*self._published.loads()[-1:])
@@ -123,36 +144,52 @@ class MergedStar:
         labelled = join_skewed(present, labels, [kind.label], rules.key)
         wanted = companies.attach(labelled, "day", "company_key", salt_by=rules.key)
 
-        stored = fact.read(fact.partitions_of(concerned)).join(concerned, rules.key, "left_semi")
-        content = [rules.key, "date_key", "company_key", kind.label_key, rules.measure]
-        removed = materialize(stored.join(wanted, content, "left_anti"))
-        added = materialize(wanted.select(content).join(stored, content, "left_anti"))
+        held = fact.partitions_of(concerned) & set(fact.holders())
+        stored = rows_with_keys(fact.read(held), concerned, rules.key)
+        # Only if the plan shows that nothing is stored does Spark leave out the join's shuffle.
+        revised = materialize(_revisions(stored if held else stored.limit(0), wanted, kind))
+        removed = revised.where("old IS NOT NULL").select(rules.key, "old.date_key")
+        added = revised.where("new IS NOT NULL").select("*", "new.*").drop("old", "new")
+        months = fact.partitions_of(removed.unionByName(added.select(removed.columns)))
         if kind.own_key:
-            keys = removed.select(rules.key, kind.own_key)
-            new = added.join(keys, rules.key, "left_anti")
-            added = added.join(keys, rules.key)
-            added = added.unionByName(_with_keys(new, rules.key, kind.own_key, issued))
-
-        months = fact.partitions_of(removed.unionByName(added))
-        staying = fact.read(months).join(removed, rules.key, "left_anti")
-        rewritten = staying.unionByName(added).to(StructType.fromDDL(FACT_SCHEMAS[kind.table]))
-        in_use = fact.read(set(fact.holders()) - months).unionByName(rewritten)
+            is_new = F.col(kind.own_key).isNull()
+            new = added.where(is_new).drop(kind.own_key)
+            numbered = _with_keys(new, rules.key, kind.own_key, issued)
+            added = added.where(~is_new).unionByName(numbered)
+
+        added = added.to(StructType.fromDDL(FACT_SCHEMAS[kind.table]))
+        staying = rows_without_keys(fact.read(months), removed, rules.key)
+        in_use = fact.read(set(fact.holders()) - months).unionByName(staying).unionByName(added)
         used = labels.join(in_use.select(kind.label_key).distinct(), kind.label_key, "left_semi")
         self._dimensions[kind.lookup].append(load_no, used)
-        fact.replace(load_no, rewritten, months)
+        fact.replace(load_no, added, months, staying)
 
-    def _concerned(self, load_no: int, companies: AsOfIndex, kind: FactKind) -> DataFrame:
+    def _concerned(
+        self, load_no: int, companies: AsOfIndex, rekeyed: AsOfIndex | None, kind: FactKind
+    ) -> DataFrame:
         """The records whose facts may change, as they are (``weight`` 1) and as they were (-1)."""
         records, rules = self._records[kind.table], kind.rules
         known = companies.open_versions().select("company_id")
-        mentioned = self._companies.mentioned_by(load_no)
-        reassigned = records.rows(mentioned).where(F.col("load_no") != load_no)
-        both = records.signed_changes(known, load_no).unionByName(
-            reassigned.drop("seq").withColumn("weight", F.lit(1))
-        )
-        day = day_of(rules.time)
-        described = {"day": day, "date_key": date_key(day), kind.label: F.col(rules.category)}
-        return materialize(both.withColumns(described))
+        concerned = records.signed_changes(known, load_no).withColumn("day", day_of(rules.time))
+        if rekeyed is not None:
+            earlier = (
+                records.rows(known_ids(rekeyed.pieces))
+                .where(F.col("load_no") != load_no)
+                .withColumns({"day": day_of(rules.time), "weight": F.lit(1)})
+                .drop("seq")
+            )
+            concerned = concerned.unionByName(rekeyed.attach_records(earlier, rules.key, "day"))
+        described = {"date_key": date_key("day"), kind.label: F.col(rules.category)}
+        needed = [rules.key, "weight", "company_id", "day", rules.measure, *described]
+        return materialize(concerned.withColumns(described).select(needed))
+
+
+def _revisions(stored: DataFrame, wanted: DataFrame, kind: FactKind) -> DataFrame:
+    """The records whose ``old`` and ``new`` fact differ, with the fact's own key if it had one."""
+    content = ["date_key", "company_key", kind.label_key, kind.rules.measure]
+    old = stored.withColumn("old", F.struct(*content)).drop(*content)
+    new = wanted.select(kind.rules.key, F.struct(*content).alias("new"))
+    return old.join(new, kind.rules.key, "full").where(~F.col("old").eqNullSafe(F.col("new")))
 
 
 def _with_keys(rows: DataFrame, order: str, key: str, issued: dict[str, int]) -> DataFrame:

@@ -26,6 +26,9 @@ CSV_READ_OPTIONS = {
 # CSV whose values may hold line breaks is read one file per task, so files must stay modest.
 _CSV_ROWS_PER_FILE = 1_000_000
 
+UNSORTED_PARTITION_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "48"}
+"""Session settings under which a task keeps a file open per partition instead of sorting by it."""
+
 # A Unicode noncharacter. Naming it as the null word stops Spark reading "" as null.
 _UNUSED_TEXT = "\ufdd0"
 

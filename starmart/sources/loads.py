@@ -16,9 +16,11 @@ from contextlib import suppress
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.membership import rows_with_keys, rows_without_keys
 from starmart.operators.relational import latest_per_key
+from starmart.session import with_settings
 from starmart.sources import filesystem
-from starmart.sources.files import write_parquet
+from starmart.sources.files import UNSORTED_PARTITION_WRITES, write_parquet
 
 _MARKER = "_COMMITTED"
 _EXPIRY_MARKER = "_EXPIRED"
@@ -149,10 +151,22 @@ class PartitionedTable:
         """The partitions that these rows belong to."""
         return {part for (part,) in rows.select(self._partition).distinct().collect()}
 
-    def replace(self, load_no: int, rows: DataFrame, partitions: Iterable[int]) -> None:
-        """Let ``rows`` be all that these partitions hold. A known load is ignored."""
+    def replace(
+        self,
+        load_no: int,
+        rows: DataFrame,
+        partitions: Iterable[int],
+        staying: DataFrame | None = None,
+    ) -> None:
+        """Let ``rows`` and ``staying`` be all that these partitions hold. A known load is ignored.
+
+        ``staying`` is for rows read from this table, which need no shuffle to be in partitions.
+        """
         holders = self.holders() | dict.fromkeys(partitions, load_no)
         dealt = rows.select("*", self._partition).hint("rebalance", "_part")
+        if staying is not None:
+            dealt = dealt.unionByName(staying.select("*", self._partition))
+            dealt = with_settings(dealt, UNSORTED_PARTITION_WRITES)
         self._log.append(load_no, dealt, holders)
         if self.retained_loads is not None:
             self._expire()
@@ -234,18 +248,21 @@ class KeyedTable:
         """The current rows of these keys. Only their buckets are read.
 
         Keys that measure up to 32 MB are broadcast, and then no other row is shuffled either.
+        For more keys, see :func:`rows_with_keys`.
         """
         if not self.loads():
             return self.current()
         size = F.sum(F.octet_length(F.col(self.key).cast("string")) + _BYTES_PER_ROW)
         sizes = dict(keys.dropna().groupBy(self._bucket()).agg(size).collect())
-        if sum(sizes.values()) <= _BROADCAST_KEY_BYTES:
-            keys = F.broadcast(keys)
         base, recent = (
             log.read_parts({(load_no, bucket) for load_no in loads for bucket in sizes})
             for log, loads in self._base_and_recent()
         )
-        found = base.unionByName(recent).join(keys, self.key, "left_semi")
+        stored = base.unionByName(recent)
+        if sum(sizes.values()) <= _BROADCAST_KEY_BYTES:
+            found = stored.join(F.broadcast(keys), self.key, "left_semi")
+        else:
+            found = rows_with_keys(stored, keys, self.key)
         return latest_per_key(found, [self.key], ["_turn"]).drop("_turn")
 
     def _expire(self, lapsed: list[int]) -> None:
@@ -278,7 +295,7 @@ class KeyedTable:
         if not since:
             return base
         recent = self._changes.read(*since)
-        untouched = base.join(recent.select(self.key), self.key, "left_anti")
+        untouched = rows_without_keys(base, recent, self.key)
         return latest_per_key(recent, [self.key], ["_turn"]).unionByName(untouched)
 
 

@@ -45,13 +45,23 @@ def spelled_out(kind: FactKind, star: Tables, company_columns: Sequence[str]) ->
 
 
 def totals_by_version(star: Tables) -> DataFrame:
-    """Both facts' counts, sums and first and last days per company version and label."""
-    version, attributes = ["company_id", "valid_from"], ["name", "city", "industry"]
-    facts = {n: spelled_out(kind, star, version + attributes) for n, kind in FACT_KINDS.items()}
-    groups = union_labelled("fact", facts).groupBy("fact", *version, "label", *attributes)
-    return groups.agg(
-        F.count("*").alias("fact_count"),
-        F.sum("measure").alias("measure_sum"),
-        F.min("day").alias("first_day"),
-        F.max("day").alias("last_day"),
-    )
+    """Both facts' counts, sums and first and last days per company version and label.
+
+    Facts are totalled by their keys first, so only the totals are joined to the companies.
+    """
+
+    def totals(kind: FactKind) -> DataFrame:
+        dated = join_skewed(star[kind.table], star[GOLD.date], ["date_key"], kind.rules.key)
+        by_keys = dated.groupBy("company_key", kind.label_key).agg(
+            F.count("*").alias("fact_count"),
+            F.sum(F.col(kind.rules.measure).cast("double")).alias("measure_sum"),
+            F.min("date").alias("first_day"),
+            F.max("date").alias("last_day"),
+        )
+        named = by_keys.join(star[kind.lookup], kind.label_key)
+        version, attributes = ["company_id", "valid_from"], ["name", "city", "industry"]
+        return named.join(star[GOLD.company], "company_key").select(
+            *version, F.col(kind.label).alias("label"), *attributes, *by_keys.columns[2:]
+        )
+
+    return union_labelled("fact", {name: totals(kind) for name, kind in FACT_KINDS.items()})

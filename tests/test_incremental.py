@@ -5,11 +5,13 @@ from itertools import count
 
 import pytest
 
+from starmart.plans import merged_star
 from starmart.plans.company_dimension import CompanyDimension
 from starmart.plans.merged_star import MergedStar
 from starmart.plans.premium_mart import PremiumMart
 from starmart.plans.record_table import RecordTable
 from starmart.queries import incremental
+from starmart.sources.scratch import materialize
 from starmart.sources.tables import FEED_FIELDS, read_input, split_by_landing
 from starmart.warehouse.derived import Derived
 from starmart.warehouse.silver import REVIEWS
@@ -194,3 +196,24 @@ def test_a_merged_star_equals_a_rebuild_and_keeps_its_keys(spark, awkward_data,
     star.merge(2, late)
     assert months_written(tmp_path / "fact_review", 1)
     assert not months_written(tmp_path / "fact_review", 2)
+
+
+def test_a_late_move_reworks_only_the_facts_of_its_days(spark, tmp_path, monkeypatch):
+    def load(first_seq, companies, reviews=()):
+        rows = zip(FEED_FIELDS, (companies, reviews, ()))
+        return {n: feed(spark, n, delivered(*records, first_seq=first_seq)) for n, records in rows}
+
+    def measured(df):
+        stored = materialize(df)
+        sizes.append(stored.count())
+        return stored
+
+    reviews = [(f"R{day}", "C000001", "4", f"2025-01-{day}", "web") for day in range(10, 30)]
+    reviews.append(("R30", "C000002", "4", "2025-01-01", "web"))
+    star, sizes = MergedStar(spark, str(tmp_path)), []
+    star.merge(0, load(1, [("C000001", "Alder", "Farming", "A", "2020-01-01")], reviews))
+    monkeypatch.setattr(merged_star, "materialize", measured)
+    star.merge(1, load(50, [(f"C00000{n}", "Alder", "Farming", "B", "2025-01-28") for n in (1, 2)]))
+    keys = sorted(tuples(star.tables()["fact_review"].select("review_key", "company_key")))
+    assert keys == list(enumerate([1] * 18 + [2, 2, 3], 1))
+    assert max(sizes) == 3
