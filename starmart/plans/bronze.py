@@ -1,4 +1,4 @@
-"""The bronze stage: keep the feeds as text files, exactly as they were delivered."""
+"""The bronze stage: keep the feeds as gzipped text files, exactly as they were delivered."""
 
 from collections.abc import Callable
 from functools import partial
@@ -22,9 +22,9 @@ class BronzeTable(NamedTuple):
 
 
 BRONZE_TABLES = {
-    "company_feed": BronzeTable("companies", write_jsonl, read_jsonl),
-    "review_feed": BronzeTable("reviews", write_jsonl, read_jsonl),
-    "policy_feed": BronzeTable("policies", write_csv, read_csv),
+    "company_feed": BronzeTable("companies", partial(write_jsonl, compressed=True), read_jsonl),
+    "review_feed": BronzeTable("reviews", partial(write_jsonl, compressed=True), read_jsonl),
+    "policy_feed": BronzeTable("policies", partial(write_csv, compressed=True), read_csv),
 }
 
 

@@ -26,6 +26,9 @@ CSV_READ_OPTIONS = {
 # CSV whose values may hold line breaks is read one file per task, so files must stay modest.
 _CSV_ROWS_PER_FILE = 1_000_000
 
+# A gzip file can't be split either, and holds about ten times its size in text.
+_COMPRESSED = {"compression": "gzip", "maxRecordsPerFile": 200_000}
+
 UNSORTED_PARTITION_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "48"}
 """Session settings under which a task keeps a file open per partition instead of sorting by it."""
 
@@ -50,9 +53,10 @@ def read_jsonl(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(schema).json(path, mode="FAILFAST", allowSingleQuotes=False)
 
 
-def write_jsonl(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with JSON lines that spell out their nulls."""
-    df.write.json(path, mode="overwrite", ignoreNullFields=False)
+def write_jsonl(df: DataFrame, path: str, compressed: bool = False) -> None:
+    """Replace ``path`` with JSON lines that spell out their nulls, gzipped if ``compressed``."""
+    writer = df.write.options(**(_COMPRESSED if compressed else {}))
+    writer.json(path, mode="overwrite", ignoreNullFields=False)
 
 
 def read_csv(
@@ -67,11 +71,13 @@ def read_csv(
     return reader.csv(path, schema, nullValue=_UNUSED_TEXT if keep_empty_text else None)
 
 
-def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_csv(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), compressed: bool = False
+) -> None:
     """Replace ``path`` with CSV files that each have a header. Sorted input stays sorted."""
     writer = df.write.options(
         **_CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE, partitionOverwriteMode="static"
-    )
+    ).options(**(_COMPRESSED if compressed else {}))
     writer.partitionBy(*partition_by).csv(path, mode="overwrite")
 
 

@@ -1,6 +1,7 @@
 """What the layer jobs leave in storage, above all when they fail. Damaged files are made up."""
 
 import csv
+import gzip
 import json
 import re
 import shutil
@@ -269,3 +270,12 @@ def test_generated_feeds_pass_through_the_command_line(spark, tmp_path, capsys):
 def test_the_command_line_refuses_nonsense(tmp_path, arguments):
     with pytest.raises(SystemExit):
         main([*arguments, "--root", str(tmp_path)])
+
+
+@pytest.mark.parametrize(("feed", "header_lines"), [("review_feed", 0), ("policy_feed", 1)])
+def test_bronze_files_are_compressed_and_of_bounded_length(spark, tmp_path, feed, header_lines):
+    table = bronze.BRONZE_TABLES[feed]
+    table.write(spark.range(0, 250_000, 1, 1), str(tmp_path))
+    texts = (gzip.decompress(part.read_bytes()) for part in sorted(tmp_path.glob("part-*")))
+    assert [text.count(b"\n") - header_lines for text in texts] == [200_000, 50_000]
+    assert table.read(spark, str(tmp_path), "id bigint").distinct().count() == 250_000
