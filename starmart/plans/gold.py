@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 
 from starmart.operators.relational import union_all
 from starmart.plans.silver import read_silver
-from starmart.session import concurrently
-from starmart.sources.files import read_parquet, write_parquet
+from starmart.session import concurrently, with_settings
+from starmart.sources.files import UNSORTED_PARTITION_WRITES, read_parquet, write_parquet
 from starmart.sources.layers import Layer
 from starmart.sources.scratch import materialize
 from starmart.warehouse.audit import broken_references
@@ -130,5 +130,6 @@ def export_by_month(table: DataFrame, path: str) -> DataFrame:
 
 
 def _write_fact(schema: str, fact: DataFrame, path: str) -> None:
+    """Each task adds a file to each month that it has rows of, so the fact isn't shuffled."""
     monthly = fact.to(StructType.fromDDL(schema)).withColumn("month_key", F.expr(FACT_MONTH))
-    write_parquet(monthly.hint("rebalance", "month_key"), path, partition_by=["month_key"])
+    write_parquet(with_settings(monthly, UNSORTED_PARTITION_WRITES), path, ["month_key"])

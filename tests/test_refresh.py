@@ -19,7 +19,15 @@ from starmart.sources.layers import IncompleteLayerError, Layer
 from starmart.sources.tables import FEED_FIELDS, InputTables
 from starmart.warehouse.audit import audit_star
 from starmart.warehouse.marts import MART_SQL_DIR, MARTS, TOP_MART
-from tests.support import assert_same_rows, by_sql, file_contents, frame, plan_of, tuples
+from tests.support import (
+    assert_same_rows,
+    by_sql,
+    file_contents,
+    frame,
+    plan_of,
+    recorded_plans,
+    tuples,
+)
 
 POLICY_HEADER = ",".join(["seq", "landed_on", *FEED_FIELDS["policy_feed"]])
 
@@ -279,3 +287,14 @@ def test_bronze_files_are_compressed_and_of_bounded_length(spark, tmp_path, feed
     texts = (gzip.decompress(part.read_bytes()) for part in sorted(tmp_path.glob("part-*")))
     assert [text.count(b"\n") - header_lines for text in texts] == [200_000, 50_000]
     assert table.read(spark, str(tmp_path), "id bigint").distinct().count() == 250_000
+
+
+def test_facts_are_stored_by_month_without_a_shuffle(spark, built, tmp_path):
+    star = gold.read_gold(spark, str(built))
+    with recorded_plans(spark) as plans:
+        gold.publish_star(spark, str(tmp_path), star)
+    writes = [plan for plan in plans if "AS month_key" in plan]
+    assert len(writes) == 2 and not any("Exchange" in plan for plan in writes)
+    stored = gold.read_gold(spark, str(tmp_path), with_months=True)["fact_review"]
+    in_place = stored.where("month_key = date_key div 100").drop("month_key")
+    assert_same_rows(in_place, star["fact_review"])
