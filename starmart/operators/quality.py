@@ -1,5 +1,6 @@
 """Table checks. Each returns its findings as rows; what to do about them is up to the caller."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,12 @@ from starmart.functions.text import strip_text
 from starmart.operators.relational import union_all
 from starmart.operators.sequences import in_key_order
 from starmart.operators.skew import join_skewed
-from starmart.sources.scratch import materialize
+from starmart.session import with_settings
+from starmart.sources.files import read_parquet, write_parquet
+from starmart.sources.scratch import materialize, scratch_folder
+
+# A task that counts this many short values, all different, holds a few hundred megabytes.
+_VALUES_PER_TASK = 2_000_000
 
 
 def count_nulls(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -108,8 +114,28 @@ def broken_successions(history: DataFrame, key: str, order: Sequence[str]) -> Da
 def profile_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per text column: nulls, blanks, padding, exact cardinality, length and commonest value.
 
-    One scan counts every value of every column; all else is worked out per distinct value.
+    One scan counts every value of every column; all else is worked out per distinct value. Tasks
+    hold the values that they count in memory, which takes far more than their compressed size. So a
+    large table is dealt to tasks by its number of values, on both sides of the counting shuffle.
     """
+    spark = df.sparkSession
+    tasks = math.ceil(df.count() * len(columns) / _VALUES_PER_TASK)
+    if tasks <= 1:
+        return _profile(df, columns)
+    tasks = max(tasks, spark.sparkContext.defaultParallelism)
+    # Its origin is part of a row's hash, so that copies of one row are spread too.
+    rows = df.select(*columns, F.spark_partition_id().alias("_origin"))
+    fixed_tasks = {
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    profile = _profile(rows.repartition(tasks, *columns, "_origin"), columns)
+    folder = scratch_folder(spark, "table")
+    write_parquet(with_settings(profile, fixed_tasks), folder)
+    return read_parquet(spark, folder, profile.schema)
+
+
+def _profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     value, stripped = F.col("value"), F.col("stripped")
     frequencies = (
         df.unpivot([], list(columns), "column_name", "value")

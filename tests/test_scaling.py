@@ -5,13 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.operators import quality
 from starmart.operators.history import build_versions
 from starmart.operators.intervals import AsOfIndex
 from starmart.operators.numbering import number_rows
 from starmart.operators.skew import HOT_KEY_SETTING
 from starmart.queries import all_queries, cleaning, load_testing, reporting
 from starmart.session import session_settings
-from tests.support import plan_of, recorded_plans
+from tests.support import assert_same_rows, by_sql, plan_of, recorded_plans
 
 SPREAD_OUT = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -122,3 +123,19 @@ def test_a_hot_key_is_split_when_its_history_cannot_be_broadcast(spark, salt_by)
         rows = joined.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
     assert len(rows) == 600_000
     assert rows[rows.key == 0].task.value_counts(normalize=True).max() < 0.25
+
+
+def test_a_profile_takes_more_tasks_for_more_values(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_VALUES_PER_TASK", 100)
+    tasks = spark.sparkContext.defaultParallelism + 5
+    with recorded_plans(spark) as plans:
+        table = spark.range(100 * tasks).selectExpr("string(id) AS text")
+        (profile,) = quality.profile_text(table, ["text"]).collect()
+    assert profile.distinct_count == 100 * tasks
+    assert re.search(rf"Exchange hashpartitioning\(text.*, {tasks}\)", "".join(plans))
+
+
+def test_a_profile_is_the_same_in_many_tasks(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(quality, "_VALUES_PER_TASK", 500)
+    expected = by_sql("profile_feeds", awkward_data)
+    assert_same_rows(cleaning.profile_feeds(spark, awkward_data), expected)
