@@ -4,10 +4,10 @@ import logging
 from functools import partial
 from typing import NamedTuple
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.numbering import number_rows
 from starmart.operators.skew import join_skewed
 from starmart.session import concurrently
 from starmart.sources.files import file_position, read_csv
@@ -32,8 +32,20 @@ class Delivery(NamedTuple):
 
 
 def in_file_order(scan: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a file scan 1..N by file name, then by place in the file."""
-    return number_rows(scan.withColumn("_place", file_position()), ["_place"], name).drop("_place")
+    """Number the rows of a file scan 1..N by file name, then by place in the file.
+
+    A scan reads each split of a file in order, so only the splits are sorted and no row is
+    shuffled. The result is stored and cheap to read repeatedly.
+    """
+    split = ["_file", "_start"]
+    placed = scan.withColumn("_place", file_position()).select("_place.*", "*").drop("_place")
+    rows = materialize(placed.toDF(*split, "_row", *scan.columns))
+    extents = rows.groupBy(split).agg(F.max("_row").alias("last"), F.count("*").alias("size"))
+    splits = extents.toArrow().sort_by([(part, "ascending") for part in split])
+    shift = pc.subtract(pc.cumulative_sum(splits["size"]), splits["last"])
+    shifts = scan.sparkSession.createDataFrame(splits.select(split).append_column("_shift", shift))
+    number = (F.col("_row") + F.col("_shift")).alias(name)
+    return rows.join(F.broadcast(shifts), split).select(number, "*").drop(*split, "_row", "_shift")
 
 
 def read_deliveries(

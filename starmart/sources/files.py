@@ -84,7 +84,8 @@ def write_csv(
 def file_position() -> Column:
     """A value that sorts the rows of a scan by file name, then by place in the file.
 
-    Select it directly on the scan. Only its order is meaningful, not its parts.
+    Select it directly on the scan. Its parts are the file, the start of the split and a number
+    that rises by one from row to row of a split.
     """
     return F.struct(
         F.col("_metadata.file_path"),

@@ -15,7 +15,7 @@ from starmart.sources import files, filesystem
 from starmart.sources.deliveries import read_deliveries, read_delivery, read_lines
 from starmart.sources.loads import ExpiredLoadError, KeyedTable, LoadLog, PartitionedTable
 from starmart.sources.scratch import materialize, scratch_folder, scratch_scope
-from tests.support import assert_same_rows, file_contents, frame, plan_of, tuples
+from tests.support import assert_same_rows, file_contents, frame, plan_of, recorded_plans, tuples
 
 TEXT_SCHEMA = "head string, n int, tail string"
 
@@ -220,3 +220,14 @@ def test_a_writer_frees_only_superseded_partitions_that_it_wrote_itself(spark, t
     assert_same_rows(reader.read(as_of=2), [(11,), (20,)])
     with pytest.raises(ExpiredLoadError):
         reader.read(as_of=1)
+
+
+def test_lines_are_numbered_without_being_shuffled(spark, tmp_path, cluster_like):
+    texts = [f"line {n}" for n in range(3000)]
+    for name, part in {"a": texts[:5], "b": [], "c": texts[5:2900], "d": texts[2900:]}.items():
+        (tmp_path / name).write_text("\n".join(part))
+    splits = {"spark.sql.files.maxPartitionBytes": "8000", "spark.sql.files.openCostInBytes": "1"}
+    with session_settings(spark, splits), recorded_plans(spark) as plans:
+        lines = tuples(read_lines(spark, str(tmp_path)).select("seq", "line_text"))
+    assert sorted(lines) == list(enumerate(texts, 1))
+    assert not any("Sort" in plan for plan in plans if "value#" in plan)
