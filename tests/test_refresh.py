@@ -298,3 +298,9 @@ def test_facts_are_stored_by_month_without_a_shuffle(spark, built, tmp_path):
     stored = gold.read_gold(spark, str(tmp_path), with_months=True)["fact_review"]
     in_place = stored.where("month_key = date_key div 100").drop("month_key")
     assert_same_rows(in_place, star["fact_review"])
+
+
+def test_layers_reconcile_from_a_bronze_far_smaller_than_its_text(spark, built):
+    parts = [part.read_bytes() for part in (built / "bronze").rglob("part-*")]
+    assert 2 * sum(map(len, parts)) < sum(len(gzip.decompress(part)) for part in parts)
+    assert [row.balanced for row in reconcile_layers(spark, str(built)).collect()] == [True, True]
