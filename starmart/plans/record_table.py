@@ -58,7 +58,7 @@ class RecordTable:
             .where("stored_seq IS NULL OR seq > stored_seq")
             .select(key, "seq", F.lit(load_no).alias("load_no"), "after", "before")
         )
-        self._table.upsert(load_no, winners)
+        self._table.upsert(load_no, winners, shuffled=True)
 
     def rows(self, known: DataFrame) -> DataFrame:
         """The clean table, with the ``seq`` and ``load_no`` of each row's deciding delivery."""

@@ -226,10 +226,16 @@ class KeyedTable:
         """The loads taken in so far, in order."""
         return self._changes.loads()
 
-    def upsert(self, load_no: int, rows: DataFrame) -> None:
-        """Let ``rows``, one per key, replace those stored. A known load is ignored."""
+    def upsert(self, load_no: int, rows: DataFrame, shuffled: bool = False) -> None:
+        """Let ``rows``, one per key, replace those stored. A known load is ignored.
+
+        Rows that were just ``shuffled`` by key are written by the tasks that hold them, to a file
+        per task and bucket. Others are first gathered by bucket.
+        """
         stamped = rows.withColumn("_turn", F.lit(len(self.loads())))
-        self._changes.append(load_no, self._in_buckets(stamped), {"buckets": self.buckets})
+        self._changes.append(
+            load_no, self._in_buckets(stamped, shuffled), {"buckets": self.buckets}
+        )
         loads = self.loads()
         if len(loads) % self.snapshot_every == 0:
             self._snapshots.append(loads[-1], self._in_buckets(self._combined()))
@@ -277,9 +283,11 @@ class KeyedTable:
     def _bucket(self) -> Column:
         return F.pmod(F.hash(self.key), F.lit(self.buckets))
 
-    def _in_buckets(self, rows: DataFrame) -> DataFrame:
-        # Spark partitions by the same hash, so each task writes one bucket.
-        return rows.repartition(self.buckets, self.key).withColumn("_part", self._bucket())
+    def _in_buckets(self, rows: DataFrame, shuffled: bool = False) -> DataFrame:
+        if not shuffled:
+            # Spark partitions by the same hash, so each task writes one bucket.
+            rows = rows.repartition(self.buckets, self.key)
+        return rows.withColumn("_part", self._bucket())
 
     def _base_and_recent(self) -> list[tuple[LoadLog, list[int]]]:
         """Where the latest full copy of the table is, and where the changes since then are."""

@@ -22,6 +22,7 @@ from tests.support import (
     delivered,
     feed,
     file_contents,
+    recorded_plans,
     stop_before_commit,
     tuples,
 )
@@ -217,3 +218,12 @@ def test_a_late_move_reworks_only_the_facts_of_its_days(spark, tmp_path, monkeyp
     keys = sorted(tuples(star.tables()["fact_review"].select("review_key", "company_key")))
     assert keys == list(enumerate([1] * 18 + [2, 2, 3], 1))
     assert max(sizes) == 3
+
+
+@pytest.mark.usefixtures("cluster_like")
+def test_large_loads_are_merged_without_a_second_shuffle(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr("starmart.sources.loads._BROADCAST_KEY_BYTES", 0)
+    with recorded_plans(spark) as plans:
+        merged = incremental.upsert_reviews(spark, awkward_data)
+    assert "REPARTITION" not in "".join(plans)
+    assert_same_rows(merged, by_sql("upsert_reviews", awkward_data))
