@@ -7,6 +7,7 @@ An empty table passes through all of them.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.llm.batches import in_small_batches
 from starmart.llm.exact_dedup import drop_exact_duplicates
 from starmart.llm.jaccard import drop_near_duplicates
 from starmart.llm.language import LanguageProfiles, drop_unidentified
@@ -15,12 +16,16 @@ from starmart.llm.pieces import PieceTokenizer, encode_texts
 from starmart.llm.queries import fit_mixture, read_table
 from starmart.llm.tables import self_cleaning
 
+# By the last stage an executor's heap has grown to its full size, which leaves Python little room.
+_WORD_CACHE_BYTES = 24_000_000
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are in none of the corpus's labelled languages.
 
     A document's own ``lang`` may be null, and repeated rows stay.
     """
+    docs = in_small_batches(docs)
     return drop_unidentified(docs, LanguageProfiles.fit(docs))
 
 
@@ -37,7 +42,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts without words all stay. Rows without an id go, and of rows that share one, one stays.
     """
-    return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
+    return drop_near_duplicates(in_small_batches(docs), shingle_words=5, threshold=0.8)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,12 +51,14 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     The number of words stays about the same, and texts without any go. Domains are learned from
     the documents that the ``labels`` table rates; if it rates none, every other text stays once.
     """
-    return resample(docs, fit_mixture(docs, read_table(spark, sf_dir, "labels")))
+    docs = in_small_batches(docs)
+    return resample(docs, fit_mixture(docs, read_table(docs.sparkSession, sf_dir, "labels")))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its token ids, and say whether they decode to its text. Null is empty."""
-    encoded = encode_texts(docs, PieceTokenizer.load())
+    tokenizer = PieceTokenizer.load(cache_bytes=_WORD_CACHE_BYTES)
+    encoded = encode_texts(in_small_batches(docs), tokenizer)
     return encoded.select("doc_id", "lang", "source", "n_tokens", "ids", "lossless")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starmart.llm.tables import columns_except
+from starmart.session import with_settings
 from starmart.workers import ship_package
 
 Columns = Sequence[Sequence]
@@ -23,6 +24,16 @@ Group = dict[str, np.ndarray]
 # Working arrays are some tens of times as large as the text they describe.
 _SLICE_BYTES = 1_500_000
 _RESULTS_PER_BATCH = 200
+_BATCH_BYTES = 1_000_000
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """The table, such that jobs built on it send Python about a megabyte at a time.
+
+    By default a batch of texts has tens of megabytes, of which both the executor and its worker
+    hold several copies. They are worked off in far smaller slices anyway.
+    """
+    return with_settings(docs, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES)})
 
 
 def offsets_of(lengths: Sequence[int]) -> np.ndarray:
@@ -58,6 +69,7 @@ def with_computed(
     @F.arrow_udf(fields)
     def computed(values: pa.Array) -> pa.Array:
         parts = [_record_batch(columns, layout).to_struct_array() for columns in compute(values)]
+        _release_memory()
         return pa.concat_arrays(parts)
 
     # Behind a generator, the function is not run a second time for a filter on its results.
@@ -79,9 +91,12 @@ def map_batches(
     """``mapInArrow`` for a function that yields plain columns."""
     ship_package(df.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
-    return df.mapInArrow(
-        lambda batches: (_record_batch(columns, layout) for columns in compute(batches)), schema
-    )
+
+    def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_record_batch(columns, layout) for columns in compute(batches))
+        _release_memory()
+
+    return df.mapInArrow(computed, schema)
 
 
 def map_groups(
@@ -127,6 +142,13 @@ def _sorted_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> It
         yield unfinished
 
 
+def _release_memory() -> None:
+    """Give freed memory back, or a worker would stay at its peak size for all later jobs."""
+    pa.default_memory_pool().release_unused()
+    # This pool is the C library's heap, which NumPy and Python use too.
+    pa.system_memory_pool().release_unused()
+
+
 def _record_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     arrays = [
         values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)

@@ -43,10 +43,14 @@ codecs.register_error(
 
 
 class PieceTokenizer:
-    """A SentencePiece model. It raises rather than encode a word differently from the library."""
+    """A SentencePiece model. It raises rather than encode a word differently from the library.
 
-    def __init__(self, model: bytes):
+    Each worker remembers the ids of recent words in about ``cache_bytes``, which only saves time.
+    """
+
+    def __init__(self, model: bytes, cache_bytes: int | None = None):
         self._model = model
+        self._cache_bytes = cache_bytes
         library = self._library = SentencePieceProcessor(model_proto=model)
         pieces = library.id_to_piece(list(range(len(library))))
         special = (library.is_control, library.is_unknown, library.is_byte, library.is_unused)
@@ -65,15 +69,16 @@ class PieceTokenizer:
         self._remembered_bytes = 0
 
     @classmethod
-    def load(cls, path: str | None = None) -> "PieceTokenizer":
+    def load(cls, path: str | None = None, cache_bytes: int | None = None) -> "PieceTokenizer":
         """Read a model file, by default ``DEFAULT_MODEL`` in the folder ``$TOKENIZER_DIR``.
 
         Executors get the model's content, so the file need only exist where this is called.
         """
-        return cls(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes())
+        model = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
+        return cls(model, cache_bytes)
 
     def __reduce__(self) -> tuple[Callable, tuple]:
-        return type(self), (self._model,)
+        return type(self), (self._model, self._cache_bytes)
 
     def encode(self, texts: Sequence[str], add_ends: bool = True) -> pa.ListArray:
         """The ids of each text, between the model's begin and end ids if ``add_ends``."""
@@ -140,7 +145,7 @@ class PieceTokenizer:
 
     def _ids_of_words(self, words: list[bytes]) -> pa.ListArray:
         """The ids of distinct words given in UTF-32, merging and checking those not seen lately."""
-        if self._remembered_bytes > _REMEMBERED_BYTES:
+        if self._remembered_bytes > (self._cache_bytes or _REMEMBERED_BYTES):
             self._remembered, self._remembered_bytes = {}, 0
         packed = list(map(self._remembered.get, words))
         missing = [place for place, ids in enumerate(packed) if ids is None]

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 import corpus_pipeline
+from starmart.llm.batches import map_batches
 from tests.llm.corpora import CLASHING, documents, edited, prose
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -57,3 +58,15 @@ def test_odd_rows_are_all_tokenized(spark, odd_docs, data_dir):
 def test_an_empty_corpus(spark, no_docs, data_dir):
     no_docs.write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).collect() == []
+
+
+def test_texts_reach_python_about_a_megabyte_at_a_time(spark, data_dir):
+    settings = spark.conf.getAll
+    docs = spark.range(0, 200, 1, 1).selectExpr(
+        "id AS doc_id", "repeat(concat('word ', id), 12000) AS text", "string(null) AS lang"
+    )
+    kept = STAGES["language_id"](spark, docs, data_dir)
+    sizes = map_batches(kept, lambda batches: ([[one.nbytes]] for one in batches), "size long")
+    sizes = [row.size for row in sizes.collect()]
+    assert sum(sizes) > 15_000_000 and max(sizes) < 1_500_000
+    assert spark.conf.getAll == settings
