@@ -5,6 +5,8 @@ instead. A row whose bit is clear can't have one of the keys, so only the others
 join. The fuller the bitmap, the more rows that is; the result never depends on it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     keys = keys.select(key)
     if fits_broadcast(keys):
         return rows.join(keys, key, "left_semi").select(rows.columns)
-    possible, _ = _screen(rows, keys, key)
+    possible, _ = screen(rows, keys, [key])
     # Spark would move a semi or anti join ahead of the screen, but leaves other joins in place.
     return possible.join(keys.distinct(), key).select(rows.columns)
 
@@ -29,14 +31,14 @@ def rows_without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     keys = keys.select(key)
     if fits_broadcast(keys):
         return rows.join(keys, key, "left_anti").select(rows.columns)
-    possible, excluded = _screen(rows, keys, key)
+    possible, excluded = screen(rows, keys, [key])
     checked = possible.join(keys.distinct().withColumn("_listed", F.lit(True)), key, "left")
     return excluded.unionByName(checked.where("_listed IS NULL").drop("_listed"))
 
 
-def _screen(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows that may have one of the keys, and those that certainly don't."""
-    hashed = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
+def screen(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the keys, and those that certainly don't. Null is a value."""
+    hashed = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
     word = F.pmod(F.shiftright(hashed, 6), F.lit(_WORDS)).alias("_word")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
     bitmap = keys.groupBy(word).agg(F.bit_or(bit).alias("_bits"))

@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import strip_text
+from starmart.operators.membership import screen
 from starmart.operators.relational import union_all
+from starmart.operators.repeats import repeated_keys
 from starmart.operators.sequences import in_key_order
-from starmart.operators.skew import join_skewed
+from starmart.operators.skew import fits_broadcast, join_groups, join_skewed
 from starmart.session import with_settings
 from starmart.sources.files import read_parquet, write_parquet
 from starmart.sources.scratch import materialize, scratch_folder
@@ -44,12 +46,17 @@ def flag_superseded(df: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """Add ``superseded``: whether the row's non-null key also occurs with a higher ``order``.
 
     Rather than gather each key's rows in a window, this lists the keys that repeat, which are
-    usually few, and looks every row up in that list. ``order`` must be unique.
+    usually few, and looks rows up in that list. If it is too large to broadcast, only the rows
+    that may be on it are shuffled. ``order`` must be unique.
     """
-    copies = df.groupBy(*key).agg(F.max(order).alias("_last"), F.count("*").alias("_copies"))
-    repeated = materialize(copies.where("_copies > 1").drop("_copies"))
+    repeated = repeated_keys(df, key, order)
+    if fits_broadcast(repeated):
+        looked_up = df.join(repeated, list(key), "left")
+    else:
+        contested, single = screen(df, repeated, key)
+        checked = join_groups(contested, repeated, key, order, "_copies", "left")
+        looked_up = checked.unionByName(single, allowMissingColumns=True)
     superseded = (F.col(order) < F.col("_last")).eqNullSafe(True)
-    looked_up = join_skewed(df, repeated, key, order, "left")
     return looked_up.select(*df.columns, superseded.alias("superseded"))
 
 

@@ -18,6 +18,7 @@ from starmart.warehouse.gold import Tables
 from starmart.warehouse.silver import (
     POLICIES,
     REVIEWS,
+    RecordRules,
     clean_companies,
     known_ids,
     valid_observations,
@@ -45,12 +46,19 @@ def refresh_silver(spark: SparkSession, root: str) -> None:
 
 
 def write_silver(spark: SparkSession, root: str, feeds: Feeds) -> None:
-    """Clean and store feeds. Companies go first, as the others are tested against their ids."""
+    """Clean and store feeds. Companies go first, as the others are tested against their ids.
+
+    Reviews and policies are read repeatedly, so they should be stored.
+    """
     with Layer(spark, root, "silver").replacing() as folder:
         write_parquet(clean_companies(feeds["company_feed"]), f"{folder}/companies")
         known = known_ids(read_parquet(spark, f"{folder}/companies", SILVER_SCHEMAS["companies"]))
+
+        def write(name: str, rules: RecordRules) -> None:
+            write_parquet(rules.clean(feeds[rules.feed], known, stored=True), f"{folder}/{name}")
+
         writes = {
-            name: partial(write_parquet, rules.clean(feeds[rules.feed], known), f"{folder}/{name}")
+            name: partial(write, name, rules)
             for name, rules in (("reviews", REVIEWS), ("policies", POLICIES))
         }
         concurrently(spark, writes)

@@ -14,6 +14,7 @@ from starmart.functions.dates import parse_utc_timestamp
 from starmart.functions.numbers import parse_number
 from starmart.functions.text import fold_text, matches_fully, strip_text
 from starmart.operators.relational import dedup_exact, latest_per_key, with_computed_once
+from starmart.operators.repeats import drop_superseded
 from starmart.sources.tables import FEED_FIELDS
 
 # The company id format, and the number of ids it allows at any size of data.
@@ -114,9 +115,14 @@ class RecordRules:
         }
         return with_computed_once(rows, tested).withColumn(self.category, self.standard_category())
 
-    def last_copies(self, feed: DataFrame) -> DataFrame:
-        """The typed row with the highest ``seq`` of each record, valid or not."""
+    def last_copies(self, feed: DataFrame, stored: bool = False) -> DataFrame:
+        """The typed row with the highest ``seq`` of each record, valid or not.
+
+        A ``stored`` feed is searched for repeated ids at once, so that most rows need no shuffle.
+        """
         keyed = feed.withColumn(self.key, self.standard_key())
+        if stored:
+            return self.with_typed_values(drop_superseded(keyed, [self.key], "seq"))
         return self.with_typed_values(latest_per_key(keyed, [self.key], ["seq"]))
 
     def has_sound_values(self) -> Column:
@@ -131,9 +137,9 @@ class RecordRules:
             .withColumn(self.measure, F.col(self.measure).cast(self.measure_type))
         )
 
-    def clean(self, feed: DataFrame, known: DataFrame) -> DataFrame:
+    def clean(self, feed: DataFrame, known: DataFrame, stored: bool = False) -> DataFrame:
         """The silver table: each record's last copy, if that copy is valid."""
-        return self.valid(self.last_copies(feed), known).select(*self.fields)
+        return self.valid(self.last_copies(feed, stored), known).select(*self.fields)
 
     def with_faults(self, typed: DataFrame, known: DataFrame) -> DataFrame:
         """Add a never-null boolean for each of ``RECORD_FAULTS``, and ``is_valid`` for none."""
