merge_star_schema: stop rescanning loads and facts

Symptom: Each load was read from its source three times, and all stored facts were scanned again for every small question about them.
Evidence: Labels in use, day range and highest key each took a full pass, and the first load searched for replaced facts when none were stored. 46,000 feed rows (sf0.01) cost 1,668,828 rows read.
Fix: Reuse what was read. A later load is stored once, one aggregation per fact gives labels, days and keys, and passes that cannot find anything are left out.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2769 -> 1776 s, shuffle 5.18 -> 4.99 GB, spill 0.00 -> 0.00 GB, read 10.41 -> 8.96 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 13008 -> 7828 s, shuffle 43.60 -> 43.32 GB, spill 0.00 -> 0.00 GB, read 70.53 -> 60.99 GB, longest task 55 -> 24 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2562 -> 1920 s, shuffle 5.93 -> 5.73 GB, spill 0.00 -> 0.00 GB, read 10.58 -> 9.12 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -85,21 +85,20 @@ class MergedStar:
             name: partial(self._merge_fact, load_no, feeds, companies, rekeyed, issued, kind)
             for name, kind in FACT_KINDS.items()
         }
-        concurrently(self.spark, merges)
+        extents = concurrently(self.spark, merges)
 
-        facts = (table.read().selectExpr(_DAY_OF_KEY) for table in self._facts.values())
-        first_day, last_day = day_range(*facts)
+        ends = F.explode(F.array("first_date_key", "last_date_key")).alias("date_key")
+        days = (extent.select(ends).selectExpr(_DAY_OF_KEY) for extent in extents.values())
+        first_day, last_day = day_range(*days)
         calendar = calendar_dimension(self.spark, first_day, last_day)
         self._dimensions[GOLD.date].append(load_no, calendar)
         self._dimensions[GOLD.company].append(load_no, gold.dim_company(versions, first_day))
 
-        star = self._tables(load_no)
-        for kind in FACT_KINDS.values():
-            for table, key in ((kind.lookup, kind.label_key), (kind.table, kind.own_key)):
-                if key:
-                    highest = star[table].agg(F.max(key)).first()[0]
-                    issued[key] = max(issued.get(key, 0), highest or 0)
-        self._published.append(load_no, quality_gate(star), issued)
+        for name, kind in FACT_KINDS.items():
+            keys = [key for key in (kind.label_key, kind.own_key) if key]
+            for key, highest in zip(keys, extents[name].groupBy().max(*keys).first()):
+                issued[key] = max(issued.get(key, 0), highest or 0)
+        self._published.append(load_no, quality_gate(self._tables(load_no)), issued)
 
     def tables(self) -> Tables:
         """The tables of the last published load. Later loads don't affect them."""
@@ -129,39 +128,53 @@ class MergedStar:
         rekeyed: AsOfIndex | None,
         issued: dict,
         kind: FactKind,
-    ) -> None:
-        """Store one fact's lookup dimension and changed months."""
-        rules, fact = kind.rules, self._facts[kind.table]
-        if load_no in fact.loads():
-            return
-        self._records[kind.table].merge(load_no, feeds[rules.feed])
+    ) -> DataFrame:
+        """Store one fact's changed months and lookup dimension; returns its :func:`_extent`.
+
+        Labels follow from stored records alone, so a repeated load gives them the same keys.
+        """
+        fact, records = self._facts[kind.table], self._records[kind.table]
+        if load_no not in (merged := records.loads()):
+            # After the first load, merging takes several passes, and the source may be costly.
+            feed = feeds[kind.rules.feed].select("seq", *kind.rules.fields)
+            records.merge(load_no, materialize(feed) if merged else feed)
         concerned = self._concerned(load_no, companies, rekeyed, kind)
         present = concerned.where("weight > 0")
 
         earlier_labels = self._dimensions[kind.lookup].read(*self._published.loads()[-1:])
         unseen = present.select(kind.label).distinct().join(earlier_labels, kind.label, "left_anti")
         labels = earlier_labels.unionByName(_with_keys(unseen, kind.label, kind.label_key, issued))
-        labelled = join_skewed(present, labels, [kind.label], rules.key)
-        wanted = companies.attach(labelled, "day", "company_key", salt_by=rules.key)
+        if load_no not in fact.loads():
+            labelled = join_skewed(present, labels, [kind.label], kind.rules.key)
+            wanted = companies.attach(labelled, "day", "company_key", salt_by=kind.rules.key)
+            self._rewrite_months(load_no, concerned, wanted, issued, kind)
 
-        held = fact.partitions_of(concerned) & set(fact.holders())
+        extent = materialize(_extent(fact.read(), kind))
+        used = labels.join(extent, kind.label_key, "left_semi")
+        self._dimensions[kind.lookup].append(load_no, used)
+        return extent
+
+    def _rewrite_months(
+        self, load_no: int, concerned: DataFrame, wanted: DataFrame, issued: dict, kind: FactKind
+    ) -> None:
+        """Let ``wanted`` be all the facts of the ``concerned`` records."""
+        rules, fact = kind.rules, self._facts[kind.table]
+        if held := set(fact.holders()):
+            held &= fact.partitions_of(concerned)
         stored = rows_with_keys(fact.read(held), concerned, rules.key)
         # Only if the plan shows that nothing is stored does Spark leave out the join's shuffle.
         revised = materialize(_revisions(stored if held else stored.limit(0), wanted, kind))
-        removed = revised.where("old IS NOT NULL").select(rules.key, "old.date_key")
-        added = revised.where("new IS NOT NULL").select("*", "new.*").drop("old", "new")
-        months = fact.partitions_of(removed.unionByName(added.select(removed.columns)))
+        removed = revised.where("old IS NOT NULL") if held else revised.limit(0)
+        added = _new_facts(revised)
+        days = revised.select(F.explode(F.array("old.date_key", "new.date_key")).alias("date_key"))
+        months = fact.partitions_of(days.dropna())
         if kind.own_key:
-            is_new = F.col(kind.own_key).isNull()
-            new = added.where(is_new).drop(kind.own_key)
+            new = added.where(F.isnull(kind.own_key)).drop(kind.own_key)
             numbered = _with_keys(new, rules.key, kind.own_key, issued)
-            added = added.where(~is_new).unionByName(numbered)
+            added = _new_facts(removed).unionByName(numbered)
 
         added = added.to(StructType.fromDDL(FACT_SCHEMAS[kind.table]))
         staying = rows_without_keys(fact.read(months), removed, rules.key)
-        in_use = fact.read(set(fact.holders()) - months).unionByName(staying).unionByName(added)
-        used = labels.join(in_use.select(kind.label_key).distinct(), kind.label_key, "left_semi")
-        self._dimensions[kind.lookup].append(load_no, used)
         fact.replace(load_no, added, months, staying)
 
     def _concerned(
@@ -192,6 +205,18 @@ def _revisions(stored: DataFrame, wanted: DataFrame, kind: FactKind) -> DataFram
     return old.join(new, kind.rules.key, "full").where(~F.col("old").eqNullSafe(F.col("new")))
 
 
+def _new_facts(revisions: DataFrame) -> DataFrame:
+    """The facts that these :func:`_revisions` bring in."""
+    return revisions.where("new IS NOT NULL").select("*", "new.*").drop("old", "new")
+
+
+def _extent(fact: DataFrame, kind: FactKind) -> DataFrame:
+    """Per label key in use: the first and last date key, and the highest of the fact's own key."""
+    ends = [F.min("date_key").alias("first_date_key"), F.max("date_key").alias("last_date_key")]
+    highest = [F.max(kind.own_key).alias(kind.own_key)] if kind.own_key else []
+    return fact.groupBy(kind.label_key).agg(*ends, *highest)
+
+
 def _with_keys(rows: DataFrame, order: str, key: str, issued: dict[str, int]) -> DataFrame:
     """Give the rows the next values of a key."""
     return number_rows(rows, [order], key).withColumn(key, F.col(key) + issued.get(key, 0))

@@ -5,6 +5,7 @@ from contextlib import contextmanager, redirect_stdout
 from datetime import date
 from pathlib import Path
 from unittest import mock
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -63,6 +64,22 @@ def recorded_plans(spark):
         yield plans
 
 
+def rows_read(spark, job):
+    """Run ``job`` and return how many rows its tasks read from files."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    runs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {n for run in runs for n in run.stageIds}
+    # Stages that were skipped are the first to be forgotten.
+    return sum(store.lastStageAttempt(n).inputRecords() for n in stages if tracker.getStageInfo(n))
+
+
 def stop_before_commit(folder_name):
     """Die after a load's files are written below a folder of that name, but before they count."""
     write_text = filesystem.write_text

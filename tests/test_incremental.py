@@ -12,7 +12,7 @@ from starmart.plans.premium_mart import PremiumMart
 from starmart.plans.record_table import RecordTable
 from starmart.queries import incremental
 from starmart.sources.scratch import materialize
-from starmart.sources.tables import FEED_FIELDS, read_input, split_by_landing
+from starmart.sources.tables import FEED_FIELDS, InputTables, read_input, split_by_landing
 from starmart.warehouse.derived import Derived
 from starmart.warehouse.silver import REVIEWS
 from starmart.warehouse.star_facts import totals_by_version
@@ -23,6 +23,7 @@ from tests.support import (
     feed,
     file_contents,
     recorded_plans,
+    rows_read,
     stop_before_commit,
     tuples,
 )
@@ -220,6 +221,43 @@ def test_a_late_move_reworks_only_the_facts_of_its_days(spark, tmp_path, monkeyp
     assert max(sizes) == 3
 
 
+def test_a_load_takes_few_passes_over_its_source_and_the_stored_facts(spark, inputs, tmp_path):
+    # The records are made up. The second load is the last row of the same landing table.
+    reviews = [(f"R{n}", "C000001", "4", "2025-01-10", "web") for n in range(3000)]
+    late = delivered(reviews[-1], landed_on=CUTOFFS[2], first_seq=len(reviews))
+    register = delivered(("C000001", "Alder", "Farming", "A", "2020-01-01"))
+    data = inputs(company_feed=register, review_feed=delivered(*reviews[:-1]) + late)
+    parts = zip(*(split_by_landing(InputTables(spark, data)[n], CUTOFFS[1]) for n in FEED_FIELDS))
+    first, second = (dict(zip(FEED_FIELDS, load)) for load in parts)
+
+    star = MergedStar(spark, str(tmp_path))
+    assert 1 < rows_read(spark, lambda: star.merge(0, first)) / len(reviews) < 12
+    assert 1 < rows_read(spark, lambda: star.merge(1, second)) / len(reviews) < 8
+    assert star.tables()["fact_review"].count() == len(reviews)
+
+
+def test_odd_records_keep_their_keys_after_a_stop_between_fact_and_labels(spark, tmp_path):
+    def load(companies, reviews):
+        return {n: feed(spark, n, rows) for n, rows in zip(FEED_FIELDS, (companies, reviews, []))}
+
+    # Made-up records: null id and channel, rows sent twice, and the latest review withdrawn.
+    register = delivered(("C000001", "Alder", "Farming", "A", "2020-01-01"))
+    first = [(None, "C000001", "4", "2025-01-30", None), ("R1", "C000001", "5", "2025-03-01", "tv")]
+    second = [("R1", "C000001", None, None, "tv"), ("R2", "C000001", "3", "2025-02-01", "app")]
+    star, late = MergedStar(spark, str(tmp_path)), load([], delivered(*second, first_seq=9) * 2)
+    star.merge(0, load(register, delivered(*first) * 2))
+    with stop_before_commit("dim_channel"), pytest.raises(InterruptedError):
+        star.merge(1, late)
+    MergedStar(spark, str(tmp_path)).merge(1, late)
+
+    tables = star.tables()
+    facts = tables["fact_review"].select("review_key", "event_id", "channel_key")
+    assert_same_rows(facts, [(1, "None", 1), (3, "R2", 3)])
+    assert_same_rows(tables["dim_channel"], [(1, "none"), (3, "app")])
+    assert_same_rows(tables["dim_date"].select("date_key"), [(20250130,), (20250131,), (20250201,)])
+    assert tables["fact_policy_premium"].isEmpty() and tables["dim_policy_status"].isEmpty()
+
+
 @pytest.mark.usefixtures("cluster_like")
 def test_large_loads_are_merged_without_a_second_shuffle(spark, awkward_data, monkeypatch):
     monkeypatch.setattr("starmart.sources.loads._BROADCAST_KEY_BYTES", 0)
