@@ -8,6 +8,7 @@ from typing import TypeVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
@@ -59,7 +60,12 @@ def with_settings(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     """The table in a copy of its session that has these settings, so other jobs never see them."""
     spark, copy = df.sparkSession, df.sparkSession.newSession()
     for key, value in {**spark.conf.getAll, **settings}.items() - copy.conf.getAll.items():
-        copy.conf.set(key, value)
+        try:
+            copy.conf.set(key, value)
+        except AnalysisException:
+            # Joining a running session can leave application settings in it that no copy accepts.
+            if key in settings:
+                raise
     view = f"handover_{uuid4().hex}"
     df.createGlobalTempView(view)
     try:

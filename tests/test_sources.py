@@ -8,9 +8,10 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from starmart.session import concurrently, session_settings
+from starmart.session import concurrently, session_settings, with_settings
 from starmart.sources import files, filesystem
 from starmart.sources.deliveries import read_deliveries, read_delivery, read_lines
 from starmart.sources.loads import ExpiredLoadError, KeyedTable, LoadLog, PartitionedTable
@@ -231,3 +232,14 @@ def test_lines_are_numbered_without_being_shuffled(spark, tmp_path, cluster_like
         lines = tuples(read_lines(spark, str(tmp_path)).select("seq", "line_text"))
     assert sorted(lines) == list(enumerate(texts, 1))
     assert not any("Sort" in plan for plan in plans if "value#" in plan)
+
+
+def test_a_session_joined_with_another_checkpoint_folder_can_be_copied(spark, tmp_path):
+    joined = spark.newSession()
+    # This is how ``getOrCreate`` hands its options to a session that is already running.
+    joined._jsparkSession.sessionState().conf().setConfString("spark.checkpoint.dir", str(tmp_path))
+    copied = with_settings(joined.range(3), {"spark.sql.shuffle.partitions": "5"})
+    assert copied.count() == 3
+    assert copied.sparkSession.conf.get("spark.sql.shuffle.partitions") == "5"
+    with pytest.raises(AnalysisException, match="CANNOT_MODIFY_CONFIG"):
+        with_settings(spark.range(3), {"spark.checkpoint.dir": str(tmp_path)})
