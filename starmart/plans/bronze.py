@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.session import concurrently
-from starmart.sources.files import read_csv, read_jsonl, write_csv, write_jsonl
+from starmart.sources.files import read_csv, read_jsonl, write_counted, write_csv, write_jsonl
 from starmart.sources.layers import Layer
 from starmart.sources.tables import INPUT_SCHEMAS, Feeds
 
@@ -28,17 +28,17 @@ BRONZE_TABLES = {
 }
 
 
-def land_bronze(spark: SparkSession, root: str, feeds: Feeds) -> None:
-    """Replace the bronze layer with these feeds.
+def land_bronze(spark: SparkSession, root: str, feeds: Feeds) -> dict[str, int]:
+    """Replace the bronze layer with these feeds; returns the row count of each table.
 
     Each record carries its ``seq``, so the order of rows survives without sorting any file.
     """
     with Layer(spark, root, "bronze").replacing() as folder:
         writes = {
-            feed: partial(table.write, feeds[feed], f"{folder}/{table.name}")
+            table.name: partial(write_counted, table.write, feeds[feed], f"{folder}/{table.name}")
             for feed, table in BRONZE_TABLES.items()
         }
-        concurrently(spark, writes)
+        return concurrently(spark, writes)
 
 
 def read_bronze(spark: SparkSession, root: str) -> Feeds:

@@ -82,12 +82,18 @@ def publish_star(
     return findings
 
 
-def refresh_gold(spark: SparkSession, root: str, on_written: Progress | None = None) -> None:
-    """Rebuild all six gold tables from the stored silver tables."""
+def refresh_gold(
+    spark: SparkSession, root: str, on_written: Progress | None = None
+) -> dict[str, int]:
+    """Rebuild all six gold tables from the stored silver tables.
+
+    Returns the row counts of both facts, which the gate has confirmed.
+    """
     silver = read_silver(spark, root)
-    fact_rows = {GOLD.review: silver["reviews"].count, GOLD.premium: silver["policies"].count}
-    star = build_star(**silver)
-    publish_star(spark, root, star, GOLD, concurrently(spark, fact_rows), on_written)
+    counting = {GOLD.review: silver["reviews"].count, GOLD.premium: silver["policies"].count}
+    fact_rows = concurrently(spark, counting)
+    publish_star(spark, root, build_star(**silver), GOLD, fact_rows, on_written)
+    return fact_rows
 
 
 def read_gold(spark: SparkSession, root: str, with_months: bool = False) -> Tables:

@@ -36,7 +36,8 @@ def refresh(
     stopped refresh is resumed by running the stage that stopped and those after it. Only the
     bronze stage needs ``feeds``. A stage that fails leaves its layer as it was.
 
-    Logs and returns, by stage, the row count of every table written.
+    Logs and returns, by stage, the row count of every table written. Only dimensions and marts are
+    read back for that; :func:`count_outputs` reads back all.
     """
     if stage not in (*STAGES, "all"):
         raise ValueError(f"Unknown stage {stage!r}; choose all or one of {', '.join(STAGES)}.")
@@ -51,8 +52,8 @@ def refresh(
     }
     counts = {}
     for name in stages:
-        jobs[name]()
-        counts[name] = dict(row_counts(read_layer(spark, root, name, sql_dir)).collect())
+        counted = jobs[name]()
+        counts[name] = dict(row_counts(read_layer(spark, root, name, sql_dir), counted).collect())
         _log.info("Refreshed %s/%s, rows: %s", root, name, counts[name])
     return counts
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.operators.relational import union_labelled
 from starmart.plans.bronze import by_table_name, read_bronze
 from starmart.session import concurrently
-from starmart.sources.files import read_parquet, write_parquet
+from starmart.sources.files import read_parquet, write_counted, write_parquet
 from starmart.sources.layers import Layer
 from starmart.sources.scratch import materialize
 from starmart.sources.tables import Feeds
@@ -40,28 +40,30 @@ SILVER_SCHEMAS = {
 }
 
 
-def refresh_silver(spark: SparkSession, root: str) -> None:
-    """Rebuild the three silver tables from the bronze files."""
-    write_silver(spark, root, read_bronze(spark, root))
+def refresh_silver(spark: SparkSession, root: str) -> dict[str, int]:
+    """Rebuild the three silver tables from the bronze files; returns their row counts."""
+    return write_silver(spark, root, read_bronze(spark, root))
 
 
-def write_silver(spark: SparkSession, root: str, feeds: Feeds) -> None:
+def write_silver(spark: SparkSession, root: str, feeds: Feeds) -> dict[str, int]:
     """Clean and store feeds. Companies go first, as the others are tested against their ids.
 
-    Reviews and policies are read repeatedly, so they should be stored.
+    Reviews and policies are read repeatedly, so they should be stored. Returns the row counts.
     """
     with Layer(spark, root, "silver").replacing() as folder:
-        write_parquet(clean_companies(feeds["company_feed"]), f"{folder}/companies")
+        companies = clean_companies(feeds["company_feed"])
+        counts = {"companies": write_counted(write_parquet, companies, f"{folder}/companies")}
         known = known_ids(read_parquet(spark, f"{folder}/companies", SILVER_SCHEMAS["companies"]))
 
-        def write(name: str, rules: RecordRules) -> None:
-            write_parquet(rules.clean(feeds[rules.feed], known, stored=True), f"{folder}/{name}")
+        def write(name: str, rules: RecordRules) -> int:
+            cleaned = rules.clean(feeds[rules.feed], known, stored=True)
+            return write_counted(write_parquet, cleaned, f"{folder}/{name}")
 
         writes = {
             name: partial(write, name, rules)
             for name, rules in (("reviews", REVIEWS), ("policies", POLICIES))
         }
-        concurrently(spark, writes)
+        return counts | concurrently(spark, writes)
 
 
 def read_silver(spark: SparkSession, root: str) -> Tables:

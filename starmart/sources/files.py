@@ -1,11 +1,13 @@
 """Parquet, JSON lines and CSV, with the options that let every value survive a round trip."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.session import with_settings
+
 Schema = StructType | str
 
 # Standard CSV: quotes are doubled, and padding, line breaks and NUL inside values are data.
@@ -81,6 +83,21 @@ def write_csv(
     writer.partitionBy(*partition_by).csv(path, mode="overwrite")
 
 
+def write_counted(write: Callable[[DataFrame, str], None], df: DataFrame, path: str) -> int:
+    """Store a table with one of these writers; returns its rows, counted on their way out.
+
+    A copy of the session does the work, because a session that has observed anything can no longer
+    be serialised, as fitted MLlib models need it to be.
+    """
+    # Without the filter, handing a cached table over would drop it from the cache.
+    rows, written = with_settings(df.where("true"), {}), Observation()
+    write(rows.observe(written, F.count("*").alias("rows")), path)
+    count = written.get["rows"]
+    # The observation's listener would keep the copy alive until the application ends.
+    rows.sparkSession._jsparkSession.listenerManager().clear()
+    return count
+
+
 def file_position() -> Column:
     """A value that sorts the rows of a scan by file name, then by place in the file.
 

@@ -4,7 +4,7 @@ The checks take the six tables by name and a layout that says which is which, so
 warehouse and a foreign one alike. A failed check is a row, never an error.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,9 +99,16 @@ def audit_star(tables: Tables, layout: StarLayout = GOLD) -> DataFrame:
     )
 
 
-def row_counts(tables: Tables) -> DataFrame:
-    """``table_name`` and ``row_count`` of each table."""
-    counts = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()}
+def row_counts(tables: Tables, known: Mapping[str, int] | None = None) -> DataFrame:
+    """``table_name`` and ``row_count`` of each table. One whose count is ``known`` isn't read."""
+
+    def count(name: str, rows: DataFrame) -> DataFrame:
+        if known and name in known:
+            one_row = rows.sparkSession.range(0, 1, numPartitions=1)
+            return one_row.select(F.lit(known[name]).cast("bigint"))
+        return rows.agg(F.count("*"))
+
+    counts = {name: count(name, rows).toDF("row_count") for name, rows in tables.items()}
     return union_labelled("table_name", counts)
 
 

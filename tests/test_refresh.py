@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starmart.__main__ import main
 from starmart.plans import bronze, gold, marts, silver
 from starmart.plans.migration import migrate_archive
-from starmart.plans.refresh import count_outputs, reconcile_layers, refresh
+from starmart.plans.refresh import count_outputs, read_layer, reconcile_layers, refresh
 from starmart.session import session_settings
 from starmart.sources.layers import IncompleteLayerError, Layer
 from starmart.sources.tables import FEED_FIELDS, InputTables
@@ -22,15 +22,23 @@ from starmart.warehouse.marts import MART_SQL_DIR, MARTS, TOP_MART
 from tests.support import (
     assert_same_rows,
     by_sql,
+    delivered,
     file_contents,
     frame,
     plan_of,
     recorded_plans,
+    rows_read,
     tuples,
 )
 
 POLICY_HEADER = ",".join(["seq", "landed_on", *FEED_FIELDS["policy_feed"]])
 
+# Made-up records: many sound ones, then null, empty and multi-line values in rows that come twice.
+REGISTER = delivered(("C000001", "Alder", "Farming", "Ashby", "2020-01-01"))
+SOUND = [(f"R{n}", "C000001", "4", "2025-01-10", "active") for n in range(3000)]
+ODD = [(None,) * 5, ("",) * 5, ('a\r\n"b', "C000001", "3", "2025-01-12", None)]
+RECORDS = delivered(*SOUND) + delivered(*ODD, first_seq=len(SOUND) + 1) * 2
+
 
 @pytest.fixture(scope="module")
 def built(spark, awkward_data, tmp_path_factory):
@@ -304,3 +312,17 @@ def test_layers_reconcile_from_a_bronze_far_smaller_than_its_text(spark, built):
     parts = [part.read_bytes() for part in (built / "bronze").rglob("part-*")]
     assert 2 * sum(map(len, parts)) < sum(len(gzip.decompress(part)) for part in parts)
     assert [row.balanced for row in reconcile_layers(spark, str(built)).collect()] == [True, True]
+
+
+def test_stages_report_their_rows_without_reading_them_back(spark, inputs, tmp_path):
+    data = inputs(company_feed=REGISTER, review_feed=RECORDS, policy_feed=RECORDS)
+    feeds, counts = InputTables(spark, data), {}
+
+    def passes(stage):
+        read = rows_read(spark, lambda: counts.update(refresh(spark, str(tmp_path), stage, feeds)))
+        return round(read / (2 * len(RECORDS)))
+
+    assert [passes("bronze"), passes("silver")] == [1, 3]
+    for stage, rows in (("bronze", len(RECORDS)), ("silver", len(SOUND) + 1)):
+        stored = {name: df.count() for name, df in read_layer(spark, str(tmp_path), stage).items()}
+        assert counts[stage] == stored == {"companies": 1, "reviews": rows, "policies": rows}

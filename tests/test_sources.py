@@ -243,3 +243,18 @@ def test_a_session_joined_with_another_checkpoint_folder_can_be_copied(spark, tm
     assert copied.sparkSession.conf.get("spark.sql.shuffle.partitions") == "5"
     with pytest.raises(AnalysisException, match="CANNOT_MODIFY_CONFIG"):
         with_settings(spark.range(3), {"spark.checkpoint.dir": str(tmp_path)})
+
+
+@pytest.mark.parametrize("write", [files.write_parquet, files.write_jsonl, files.write_csv])
+def test_a_counted_write_of_nothing_counts_zero(spark, tmp_path, write):
+    for empty in (spark.range(5).limit(0), spark.range(5).distinct().where("hash(id) = 0")):
+        assert files.write_counted(write, empty, str(tmp_path)) == 0
+
+
+def test_a_counted_write_leaves_the_session_serialisable_and_its_cache_alone(spark, tmp_path):
+    cached = spark.range(7).cache()
+    assert files.write_counted(files.write_parquet, cached, str(tmp_path)) == 7
+    assert cached.storageLevel.useMemory
+    cached.unpersist()
+    java_io = spark._jvm.java.io
+    java_io.ObjectOutputStream(java_io.ByteArrayOutputStream()).writeObject(spark._jsparkSession)
