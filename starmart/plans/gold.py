@@ -7,14 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.operators.relational import union_all
+from starmart.operators.relational import add_up, union_all
 from starmart.plans.silver import read_silver
 from starmart.session import concurrently, with_settings
 from starmart.sources.files import UNSORTED_PARTITION_WRITES, read_parquet, write_parquet
 from starmart.sources.layers import Layer
 from starmart.sources.scratch import materialize
 from starmart.warehouse.audit import broken_references
-from starmart.warehouse.gold import FACT_MONTH, FACT_SCHEMAS, GOLD, StarLayout, Tables, build_star
+from starmart.warehouse.gold import (
+    FACT_MONTH,
+    FACT_SCHEMAS,
+    GOLD,
+    StarLayout,
+    Tables,
+    build_star,
+    outline_records,
+)
 
 Progress = Callable[[str], None]
 
@@ -90,9 +98,10 @@ def refresh_gold(
     Returns the row counts of both facts, which the gate has confirmed.
     """
     silver = read_silver(spark, root)
-    counting = {GOLD.review: silver["reviews"].count, GOLD.premium: silver["policies"].count}
-    fact_rows = concurrently(spark, counting)
-    publish_star(spark, root, build_star(**silver), GOLD, fact_rows, on_written)
+    outline = outline_records(silver["reviews"], silver["policies"])
+    totals = dict(add_up(outline, ["fact"], ["row_count"]).collect())
+    fact_rows = {fact: totals.get(fact, 0) for fact in FACT_SCHEMAS}
+    publish_star(spark, root, build_star(**silver, outline=outline), GOLD, fact_rows, on_written)
     return fact_rows
 
 

@@ -12,6 +12,7 @@ from starmart.operators.dimensions import calendar_dimension, day_range, lookup_
 from starmart.operators.history import backdate_first_versions, build_timeline, build_versions
 from starmart.operators.intervals import AsOfIndex
 from starmart.operators.numbering import number_rows
+from starmart.operators.relational import union_labelled
 from starmart.operators.skew import join_skewed
 from starmart.session import concurrently
 from starmart.sources.scratch import materialize
@@ -166,6 +167,26 @@ def fact_policy_premium(
     )
 
 
+def outline_records(reviews: DataFrame, policies: DataFrame) -> DataFrame:
+    """Per ``fact`` and ``label``: the records' ``row_count``, ``first_time`` and ``last_time``.
+
+    This stored table takes one scan of each, and holds all that dimensions and gate ask of them.
+    """
+
+    def outline(records: DataFrame, label: str, time: str) -> DataFrame:
+        return records.groupBy(F.col(label).alias("label")).agg(
+            F.count("*").alias("row_count"),
+            F.min(time).alias("first_time"),
+            F.max(time).alias("last_time"),
+        )
+
+    outlines = {
+        GOLD.review: outline(reviews, "channel", "review_date"),
+        GOLD.premium: outline(policies, "status", "start_date"),
+    }
+    return materialize(union_labelled("fact", outlines))
+
+
 def build_dimensions(companies: DataFrame, reviews: DataFrame, policies: DataFrame) -> Tables:
     """The four dimensions. The silver tables are read repeatedly, so they should be stored."""
     spark = companies.sparkSession
@@ -187,9 +208,26 @@ def build_dimensions(companies: DataFrame, reviews: DataFrame, policies: DataFra
     }
 
 
-def build_star(companies: DataFrame, reviews: DataFrame, policies: DataFrame) -> Tables:
-    """All six gold tables from stored silver tables. All but the premium fact are stored."""
-    dims = build_dimensions(companies, reviews, policies)
+def build_star(
+    companies: DataFrame, reviews: DataFrame, policies: DataFrame, outline: DataFrame | None = None
+) -> Tables:
+    """All six gold tables from stored silver tables. All but the premium fact are stored.
+
+    ``outline`` is the result of :func:`outline_records`, if the caller has it already.
+    """
+    if outline is None:
+        outline = outline_records(reviews, policies)
+
+    def extremes(fact: str) -> DataFrame:
+        times = F.explode(F.array("first_time", "last_time"))
+        return outline.where(F.col("fact") == fact).select("label", times)
+
+    # Each label's first and last record give the same dimensions as all records do.
+    dims = build_dimensions(
+        companies,
+        extremes(GOLD.review).toDF("channel", "review_date"),
+        extremes(GOLD.premium).toDF("status", "start_date"),
+    )
     return {**dims, **build_facts(dims, reviews, policies)}
 
 

@@ -29,6 +29,7 @@ CLUSTER_LIKE = {
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
+    "tinyint": pa.int8(),
     "double": pa.float64(),
     "string": pa.string(),
     "boolean": pa.bool_(),

@@ -5,6 +5,7 @@ import gzip
 import json
 import re
 import shutil
+from datetime import datetime
 
 import pytest
 from pyspark.errors import AnalysisException, ArithmeticException
@@ -18,6 +19,7 @@ from starmart.session import session_settings
 from starmart.sources.layers import IncompleteLayerError, Layer
 from starmart.sources.tables import FEED_FIELDS, InputTables
 from starmart.warehouse.audit import audit_star
+from starmart.warehouse.gold import build_dimensions, build_star
 from starmart.warehouse.marts import MART_SQL_DIR, MARTS, TOP_MART
 from tests.support import (
     assert_same_rows,
@@ -326,3 +328,27 @@ def test_stages_report_their_rows_without_reading_them_back(spark, inputs, tmp_p
     for stage, rows in (("bronze", len(RECORDS)), ("silver", len(SOUND) + 1)):
         stored = {name: df.count() for name, df in read_layer(spark, str(tmp_path), stage).items()}
         assert counts[stage] == stored == {"companies": 1, "reviews": rows, "policies": rows}
+
+
+def test_gold_scans_silver_once_for_all_dimensions_and_counts(spark, root):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        with recorded_plans(spark) as plans:
+            gold.refresh_gold(spark, str(root))
+    # The premium fact isn't stored, so it is evaluated for the gate and again to be written.
+    for table, fact_scans in (("reviews", 1), ("policies", 2)):
+        assert len(re.findall(rf"/silver/[ab]/{table}\b", "".join(plans))) == 1 + fact_scans
+
+
+def test_dimensions_from_the_outline_equal_those_from_all_records(spark):
+    # Made-up records: the earliest has no label, one has no time, and each comes twice.
+    times = [datetime(2024, 12, 30, 23, 59), None, datetime(2025, 1, 1), datetime(2025, 1, 2)]
+    rows = [(None, "C000001", 4, *rest) for rest in zip(times, [None, "", "web", "web"])] * 2
+    tables = {
+        name: frame(spark, schema, rows if name == "reviews" else [])
+        for name, schema in silver.SILVER_SCHEMAS.items()
+    }
+    star = build_star(**tables)
+    for name, expected in build_dimensions(**tables).items():
+        assert_same_rows(star[name], expected)
+    assert star["dim_date"].count() == 4
+    assert_same_rows(star["dim_channel"], [(1, ""), (2, "web")])
